@@ -1,0 +1,140 @@
+"""Scoring one tile and keeping only the best matches, so that the other pairs never become rows."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelrank.functions.lists import DECIMALS
+from reelrank.kernels.arrays import flatten, from_matrix, to_matrix, to_recs, unit_rows
+
+SCALE = 10.0**DECIMALS
+CELLS_AT_ONCE = 4_000_000
+
+
+class MatchRule(NamedTuple):
+    """Which targets make a list: the best ``limit`` (None for all) whose rounded score exceeds ``threshold``.
+
+    The score is a dot product, or a ``cosine``. With ``round_scores`` it is also reported rounded.
+    """
+
+    threshold: float
+    limit: int | None = None
+    cosine: bool = False
+    round_scores: bool = False
+
+
+def best_positions(scores: np.ndarray, lowest: float, limit: int | None) -> np.ndarray:
+    """Positions of the best scores from ``lowest`` up: by rounded score, then by position."""
+    if limit is not None and len(scores) >= 16 * limit:
+        # The limit-th best of some group maxima cannot exceed the limit-th best of all.
+        groups = 8 * limit
+        maxima = scores[: len(scores) // groups * groups].reshape(-1, groups).max(axis=0)
+        lowest = max(lowest, np.partition(maxima, -limit)[-limit] - 1 / SCALE)
+    kept = np.flatnonzero(scores >= lowest)
+    return kept[np.argsort(-_rounded(scores[kept]), kind="stable")[:limit]]
+
+
+def match_vectors(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
+    """``owner, recs, n_matches`` for each seeker with a match. Targets are the tile's rows with a ``mid``."""
+    targets = tile.filter(pc.is_valid(tile["mid"])).sort_by("mid")
+    seekers = tile.filter(pc.is_null(tile["mid"]))
+    if not len(targets) or not len(seekers):
+        return
+    prepare = unit_rows if rule.cosine else np.asarray
+    mids, weights = np.asarray(targets["mid"]), np.asarray(targets["weight"])
+    columns = prepare(to_matrix(targets["features"])).T
+    lowest = (_rounded(rule.threshold) + 0.5) / SCALE
+    counted = np.flatnonzero(weights)
+
+    for chunk in seekers.combine_chunks().to_batches(max(1, CELLS_AT_ONCE // len(mids))):
+        scores = prepare(to_matrix(chunk["features"])) @ columns
+        banned, bounds = flatten(chunk["banned"])
+        places = np.searchsorted(mids, banned).clip(max=len(mids) - 1)
+        here = mids[places] == banned
+        scores[np.repeat(np.arange(len(chunk)), np.diff(bounds))[here], places[here]] = -np.inf
+
+        best = [best_positions(row, lowest, rule.limit) for row in scores]
+        values = [_rounded(row[kept]) / SCALE if rule.round_scores else row[kept] for row, kept in zip(scores, best)]
+        lists = pa.record_batch(
+            {
+                "owner": chunk["owner"],
+                "recs": to_recs([mids[kept] for kept in best], values),
+                "n_matches": (scores[:, counted] >= lowest) @ weights[counted],
+            }
+        )
+        yield lists.filter([len(kept) > 0 for kept in best])
+
+
+def match_terms(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``query_id, num, recs`` for a tile with one row per field and term: its postings and who asks for it.
+
+    A movie's score is the sum of its weights for the query's terms in its best field. If the tile
+    flags ``champions``, only movies with a flagged posting for one of the query's terms are scored.
+    """
+    posted_mids, bounds = flatten(tile["mids"])
+    mids, documents = np.unique(posted_mids, return_inverse=True)
+    rows = np.repeat(np.arange(len(tile)), np.diff(bounds))
+    order = np.argsort(rows * len(mids) + documents)
+    fields = np.asarray(tile["field"].combine_chunks().dictionary_encode().indices)
+    n_fields = int(fields.max()) + 1
+
+    def per_term(values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values[order], bounds[1:-1])
+
+    cells, weights = per_term(documents * n_fields + fields[rows]), per_term(flatten(tile["weights"])[0])
+    champions = None
+    if "champions" in tile.column_names:
+        champions = [part[flags] for part, flags in zip(cells, per_term(flatten(tile["champions"])[0]))]
+
+    def best_for(query: dict) -> tuple[np.ndarray, np.ndarray]:
+        terms = sorted(query["row_list"])
+        postings = [(cells[row], weights[row]) for row in terms]
+        if champions:
+            candidates = np.unique(np.concatenate([champions[row] for row in terms]))
+            postings = [_restricted(*posting, candidates) for posting in postings]
+        matched, scores = _sum_by_cell(postings, len(mids) * n_fields, query["needed"])
+        if n_fields > 1 and len(matched):
+            starts = np.flatnonzero(np.diff(matched // n_fields, prepend=-1))
+            matched, scores = matched[starts] // n_fields, np.maximum.reduceat(scores, starts)
+        if query["banned"] is not None and len(matched):
+            scores[mids[matched] == query["banned"]] = -np.inf
+        best = best_positions(scores, 0.0, query["num"])
+        return mids[matched[best]], scores[best].astype(np.float64)
+
+    askers = tile["askers"].combine_chunks()
+    clauses = pa.Table.from_struct_array(askers.flatten()).append_column("row", pc.list_parent_indices(askers))
+    queries = clauses.group_by(["query_id", "num", "needed", "banned"], use_threads=False).aggregate([("row", "list")])
+    for chunk in queries.to_batches(max(1, CELLS_AT_ONCE // len(mids))):
+        found, values = zip(*map(best_for, chunk.to_pylist()))
+        lists = chunk.select(["query_id", "num"]).append_column("recs", to_recs(found, values))
+        yield lists.filter([len(part) > 0 for part in found])
+
+
+def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:
+    """For each vector, the numbers of the ``n`` unit ``centres`` closest in direction, closest first."""
+    order = np.argsort(-to_matrix(vectors) @ centres.T, axis=1)
+    return from_matrix(order[:, :n].astype(np.int32))
+
+
+def _restricted(cells: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A sorted posting list cut down to the ``wanted`` cells, without reading all of it."""
+    places = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+    places = places[cells[places] == wanted]
+    return cells[places], weights[places]
+
+
+def _sum_by_cell(postings: list, n_cells: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that are in at least ``needed`` posting lists, in order, and their summed weights."""
+    cells, weights = map(np.concatenate, zip(*postings))
+    if len(cells) * 8 < n_cells:
+        present, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        return present[counts >= needed], np.bincount(places, weights)[counts >= needed]
+    matched = np.flatnonzero(np.bincount(cells) >= needed)
+    return matched, np.bincount(cells, weights)[matched]
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * SCALE + 0.5)

@@ -5,3 +5,33 @@ a job does so in a fresh store under ``spark.checkpoint.dir`` and returns what t
 
 Each ``*_sql`` module states the results of the module beside it in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.queries import (
+    browsing,
+    loading,
+    maintenance,
+    models,
+    neighbours,
+    picks,
+    popularity,
+    replay,
+    search,
+    streams,
+)
+
+MODULES = (loading, popularity, browsing, maintenance, models, neighbours, search, replay, streams, picks)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions that the modules of this package define."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,10 +1,34 @@
-"""Comparing results: rows in any order, floats to nine digits."""
+"""Building small tables, and comparing results: rows in any order, floats to nine digits."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
+    "array<struct<mid:bigint,score:double>>": pa.list_(pa.struct({"mid": pa.int64(), "score": pa.float64()})),
+}
+
+
+def arrow_table(rows, schema: str) -> pa.Table:
+    """Tuples as an Arrow table with the columns of a Spark schema text."""
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", ")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """Tuples as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def plain(value):
@@ -14,13 +38,13 @@ def plain(value):
     return tuple(map(plain, value)) if isinstance(value, (list, tuple)) else value
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows of a DataFrame as plain tuples."""
-    return [plain(row) for row in frame.collect()]
+    return [plain(row) for row in result.collect()]
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    """Both hold the same rows, each as often. Either may be a DataFrame or a list of tuples."""
+    """Both hold the same rows, each as often. Either may be a DataFrame or an iterable of tuples."""
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(plain, rows), key=_order)
         for rows in (actual, expected)
@@ -30,22 +54,21 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def duck(data_dir) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view on each Parquet table in the folder."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(sql: str, data_dir) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that an in-process DuckDB gives, with a view on each Parquet table in the folder."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        relation = connection.sql(sql)
+        return relation.columns, relation.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir) -> int:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> int:
     """The DataFrame has the columns and rows that DuckDB gives for ``sql``. Returns the number of rows."""
-    with duck(data_dir) as connection:
-        relation = connection.sql(sql)
-        assert frame.columns == relation.columns
-        expected = relation.fetchall()
-    assert_same_rows(frame, expected)
+    columns, expected = run_sql(sql, data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, expected)
     return len(expected)
 
 

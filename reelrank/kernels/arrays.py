@@ -1,9 +1,13 @@
-"""Between Arrow list columns and NumPy arrays."""
+"""Between Arrow columns and NumPy arrays."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelrank.functions.lists import DECIMALS
+
+SCALE = 10.0**DECIMALS
+
 
 def flatten(lists) -> tuple[np.ndarray, np.ndarray]:
     """All values of a column of number lists, and the bounds between the rows. Null lists are empty."""
@@ -16,6 +20,11 @@ def bounds_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(bounds: np.ndarray) -> np.ndarray:
+    """For each value in a run of lists, the number of the list that holds it."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def to_matrix(vectors) -> np.ndarray:
     """A non-empty column of equally long vectors as the rows of a matrix."""
     values, bounds = flatten(vectors)
@@ -30,13 +39,29 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(matrix.ravel()))
 
 
-def to_recs(mids: list[np.ndarray], scores: list[np.ndarray]) -> pa.ListArray:
-    """One recommendation list for each pair of arrays."""
-    entries = pa.StructArray.from_arrays([np.concatenate(mids), np.concatenate(scores)], ["mid", "score"])
-    return pa.ListArray.from_arrays(pa.array(bounds_of([len(part) for part in mids]), pa.int32()), entries)
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as bytes, which Spark copies in one piece instead of number by number."""
+    row_type, data = pa.binary(matrix[0].nbytes), pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
+
+
+def unpack(vectors: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The matrix of ``dtype`` numbers that :func:`pack` was given."""
+    return np.frombuffer(b"".join(vectors.to_numpy()), dtype).reshape(len(vectors), -1)
+
+
+def to_recs(mids: np.ndarray, scores: np.ndarray, lengths) -> pa.ListArray:
+    """A run of entries cut into recommendation lists of the given lengths."""
+    entries = pa.StructArray.from_arrays([mids, scores], ["mid", "score"])
+    return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), entries)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1, safely even for very large or very small numbers."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def in_steps(scores):
+    """Scores as the whole numbers of steps of ``1 / SCALE`` by which they are compared."""
+    return np.floor(scores * SCALE + 0.5)

@@ -1,0 +1,97 @@
+"""Adding up the term weights of one tile of queries and movies, and keeping only each query's best movies."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelrank.kernels.arrays import bounds_of, flatten, in_steps, owners_of, to_recs
+
+QUERIES_AT_ONCE = 256
+
+
+def match_terms(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``query_id, depth, num, recs`` for a tile with one row per field and term: its postings and its askers."""
+    tile = tile.sort_by([("field", "ascending"), ("term", "ascending")])
+    askers = tile["askers"].combine_chunks()
+    clauses = pa.Table.from_struct_array(askers.flatten())
+    by_query = clauses.append_column("row", pc.list_parent_indices(askers)).group_by(clauses.column_names, False)
+    shard = Shard(tile, pruned=clauses["depth"].null_count < len(clauses))
+
+    for chunk in by_query.aggregate([("row", "list")]).to_batches(QUERIES_AT_ONCE):
+        mids, scores = zip(*(shard.best(**query) for query in chunk.drop_columns("query_id").to_pylist()))
+        lengths = np.array([len(part) for part in mids])
+        recs = to_recs(np.concatenate(mids), np.concatenate(scores, dtype=float), lengths)
+        yield chunk.select(["query_id", "depth", "num"]).append_column("recs", recs).filter(lengths > 0)
+
+
+class Shard:
+    """The postings of a tile. A *cell* is one field of one movie, and a term is known by its row in the tile."""
+
+    def __init__(self, tile: pa.Table, pruned: bool):
+        posted, bounds = flatten(tile["mids"])
+        terms = owners_of(bounds)
+        fields = np.asarray(tile["field"].combine_chunks().dictionary_encode().indices)
+        self.mids, documents = np.unique(posted, return_inverse=True)
+        self.n_fields = int(fields.max()) + 1
+        self.n_cells = len(self.mids) * self.n_fields
+        cells = documents * self.n_fields + fields[terms]
+        weights = flatten(tile["weights"])[0] * np.asarray(tile["idf"])[terms]
+        if pruned:
+            heaviest_first = np.lexsort((cells, -weights, terms))
+            cells, weights = cells[heaviest_first], weights[heaviest_first]
+            by_cell = np.argsort(cells, kind="stable")
+            self.cell_bounds = bounds_of(np.bincount(cells))
+            self.cell_terms, self.cell_weights = terms[by_cell], weights[by_cell]
+        self.cells, self.weights = np.split(cells, bounds[1:-1]), np.split(weights, bounds[1:-1])
+
+    def best(self, row_list: list[int], num: int, needed: int, banned: int | None, depth: int | None):
+        """The ids and scores of the ``num`` best movies that hold ``needed`` of the terms in one field.
+
+        With a ``depth``, only that many postings of each term are read, and only that many of the
+        cells that they favour most are scored in full.
+        """
+        terms = sorted(row_list)
+        if depth is None:
+            cells, scores = self._sum_postings(terms, needed)
+        else:
+            cells, hints = self._sum_postings(terms, 1, depth)
+            cells, scores = self._sum_cells(np.sort(cells[_best_positions(hints, depth)]), terms, needed)
+        documents = cells // self.n_fields
+        if self.n_fields > 1 and len(cells):
+            starts = np.flatnonzero(np.diff(documents, prepend=-1))
+            documents, scores = documents[starts], np.maximum.reduceat(scores, starts)
+        best = _best_positions(scores, num + 1)
+        if banned is not None:
+            best = best[self.mids[documents[best]] != banned]
+        return self.mids[documents[best[:num]]], scores[best[:num]]
+
+    def _sum_postings(self, terms: list[int], needed: int, depth: int | None = None):
+        """The cells that are in ``needed`` of the terms' posting lists, in order, and their summed weights."""
+        cells = np.concatenate([self.cells[term][:depth] for term in terms])
+        weights = np.concatenate([self.weights[term][:depth] for term in terms])
+        if len(cells) * 16 < self.n_cells:
+            present, places, counts = np.unique(cells, return_inverse=True, return_counts=True)
+            return present[counts >= needed], np.bincount(places, weights)[counts >= needed]
+        matched = np.flatnonzero(np.bincount(cells) >= needed)
+        return matched, np.bincount(cells, weights)[matched]
+
+    def _sum_cells(self, cells: np.ndarray, terms: list[int], needed: int):
+        """The same for given cells, from their own postings, so a common term costs no more than a rare one."""
+        starts = self.cell_bounds[cells]
+        lengths = self.cell_bounds[cells + 1] - starts
+        bounds = bounds_of(lengths)
+        places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+        asked = np.zeros(len(self.cells))
+        asked[terms] = 1
+        hits = asked[self.cell_terms[places]]
+        matched = np.add.reduceat(hits, bounds[:-1]) >= needed
+        return cells[matched], np.add.reduceat(hits * self.cell_weights[places], bounds[:-1])[matched]
+
+
+def _best_positions(scores: np.ndarray, n: int) -> np.ndarray:
+    """The positions of the ``n`` best scores: by rounded score, then by position."""
+    steps = in_steps(scores)
+    kept = np.flatnonzero(steps >= np.partition(steps, -n)[-n]) if n < len(steps) else np.arange(len(steps))
+    return kept[np.argsort(-steps[kept], kind="stable")[:n]]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import comma_pieces, name_id
-from reelrank.operators.changes import by_reason, delete_by_key
+from reelrank.operators.changes import Screened, by_reason
 from reelrank.operators.history import SLICE_ROWS, with_previous
 from reelrank.operators.lookups import of_kind
 from reelrank.operators.skew import lookup
@@ -22,6 +22,9 @@ REFUSAL = """CASE WHEN username IS NULL THEN 'missing_username'
                   WHEN NOT present THEN 'unknown_account'
                   WHEN kind = 'pref' AND arg IS NULL THEN 'missing_genres' END"""
 
+# An account's accepted genre choices in arrival order. All of them end up in its one list.
+CHOICES = "sort_array(collect_list(struct(seq, pieces)) FILTER (WHERE kind = 'pref')) AS choices"
+
 
 class AccountUpdate(NamedTuple):
     """The resulting account rows, and the requests that were refused with their ``reason``."""
@@ -34,15 +37,15 @@ def register_users(users: DataFrame, requests: DataFrame) -> AccountUpdate:
     """Apply the 'register' requests. The first to ask for a free name gets it; ids may collide."""
     signups = of_kind(requests, "register")
     firsts = signups.groupBy("username").agg(F.expr("min(seq) AS first_seq"))
-    turns = lookup(_with_stored_flag(signups, users), firsts, "username", "left")
-    accepted, refused = by_reason(_judge(turns, "stored OR seq > first_seq"))
-    return AccountUpdate(users.unionByName(_new_accounts(accepted)), refused)
+    accepted, refused = _judge(lookup(signups, firsts, "username", "left"), users, "stored OR seq > first_seq")
+    return AccountUpdate(users.unionByName(accepted.select("username", *_new_account("ts"))), refused)
 
 
 def add_preferences(users: DataFrame, requests: DataFrame) -> AccountUpdate:
     """Apply the 'pref' requests: append the chosen genres as they are and clear ``is_first``."""
-    accepted, refused = by_reason(_judge(_with_stored_flag(of_kind(requests, "pref"), users), "stored"))
-    return AccountUpdate(_with_choices(users, accepted), refused)
+    accepted, refused = _judge(of_kind(requests, "pref"), users, "stored")
+    choices = accepted.withColumn("pieces", comma_pieces("arg")).groupBy("username").agg(F.expr(CHOICES))
+    return AccountUpdate(_apply_choices(users.join(choices, "username", "left")), refused)
 
 
 def account_changes(users: DataFrame, requests: DataFrame, slice_rows: int = SLICE_ROWS) -> AccountUpdate:
@@ -51,46 +54,43 @@ def account_changes(users: DataFrame, requests: DataFrame, slice_rows: int = SLI
     No request has to wait for the verdict on an earlier one. A name is present after any sign-up
     and absent after any removal, whether or not that request was itself refused.
     """
-    requests = _with_stored_flag(of_kind(requests, *ACCOUNT_KINDS), users)
+    requests = of_kind(requests, *ACCOUNT_KINDS)
     leaves_present = "CASE kind WHEN 'register' THEN true WHEN 'remove_user' THEN false END"
     turns = with_previous(requests.where("username IS NOT NULL"), "username", leaves_present, slice_rows)
     turns = turns.unionByName(requests.where("username IS NULL"), allowMissingColumns=True)
-    accepted, refused = by_reason(_judge(turns, "coalesce(previous, stored)"))
+    accepted, refused = _judge(turns, users, "coalesce(previous, stored)")
 
     removals = of_kind(accepted, "remove_user").groupBy("username").agg(F.expr("max(seq) AS removed_at"))
-    lasting = lookup(accepted, removals, "username", "left").where("removed_at IS NULL OR removed_at < seq")
-    signups, choices = of_kind(lasting, "register"), of_kind(lasting, "pref")
-    never_removed = choices.where("removed_at IS NULL").select("username").distinct()
-    alive = users.join(never_removed, "username", "left_semi").unionByName(_new_accounts(signups))
-    gone = delete_by_key(removals, signups.select("username")).selectExpr("username", "true AS removed")
-    changed = _with_choices(alive, choices).withColumn("removed", F.lit(False))
-    return AccountUpdate(changed.unionByName(gone, allowMissingColumns=True), refused)
+    lasting = lookup(accepted, removals, "username", "left").where("removed_at IS NULL OR removed_at <= seq")
+    effects = (
+        lasting.withColumn("pieces", comma_pieces("arg"))
+        .groupBy("username")
+        .agg(
+            F.expr("every(kind = 'remove_user') AS removed"),
+            F.expr("max(ts) FILTER (WHERE kind = 'register') AS signed_up"),
+            F.expr(CHOICES),
+        )
+    )
+    stored = users.selectExpr("username", "struct(uid, is_first, ts, pref_genres) AS account")
+    account = F.when(F.isnull("signed_up"), F.col("account")).otherwise(F.struct(*_new_account("signed_up")))
+    changed = effects.join(stored, "username", "left").withColumn("account", account)
+    return AccountUpdate(_apply_choices(changed.select("username", "account.*", "removed", "choices")), refused)
 
 
-def _with_stored_flag(requests: DataFrame, users: DataFrame) -> DataFrame:
+def _judge(requests: DataFrame, users: DataFrame, present: str) -> Screened:
+    """Screen requests by the SQL condition ``present``, which may use whether the name is ``stored``."""
     flagged = lookup(requests, users.selectExpr("username", "true AS stored"), "username", "left")
-    return flagged.withColumn("stored", F.expr("stored IS NOT NULL"))
-
+    turns = flagged.fillna({"stored": False}).withColumn("present", F.expr(present))
+    return by_reason(materialize(turns.withColumn("reason", F.expr(REFUSAL))))
 
-def _judge(requests: DataFrame, present: str) -> DataFrame:
-    return materialize(requests.withColumn("present", F.expr(present)).withColumn("reason", F.expr(REFUSAL)))
 
+def _new_account(ts: str) -> list[Column]:
+    rest = ("true AS is_first", f"{ts} AS ts", "CAST(array() AS array<string>) AS pref_genres")
+    return [name_id("username").alias("uid"), *map(F.expr, rest)]
 
-def _new_accounts(signups: DataFrame) -> DataFrame:
-    named = signups.withColumn("uid", name_id("username"))
-    return named.selectExpr("username", "uid", "true AS is_first", "ts", "CAST(array() AS array<string>) AS pref_genres")
 
-
-def _with_choices(users: DataFrame, choices: DataFrame) -> DataFrame:
-    chosen = (
-        choices.withColumn("pieces", comma_pieces("arg"))
-        .groupBy("username")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(seq, pieces))).pieces) AS chosen"))
-    )
-    return users.join(chosen, "username", "left").selectExpr(
-        "username",
-        "uid",
-        "is_first AND chosen IS NULL AS is_first",
-        "ts",
-        "coalesce(concat(pref_genres, chosen), pref_genres, chosen) AS pref_genres",
-    )
+def _apply_choices(accounts: DataFrame) -> DataFrame:
+    chose = "coalesce(array_size(choices), 0) > 0"
+    genres = f"if({chose}, concat(coalesce(pref_genres, array()), flatten(choices.pieces)), pref_genres)"
+    chosen = accounts.withColumns({"is_first": F.expr(f"is_first AND NOT {chose}"), "pref_genres": F.expr(genres)})
+    return chosen.drop("choices")

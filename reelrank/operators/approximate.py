@@ -7,34 +7,34 @@ scores are always exact, and samples are drawn by hash, so a rerun gives the sam
 """
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.kernels.arrays import from_matrix
-from reelrank.kernels.scoring import MatchRule, nearest_centres
+from reelrank.kernels.arrays import from_matrix, to_matrix, unit_rows
+from reelrank.kernels.products import MatchRule, nearest_centres
 from reelrank.operators.factors import USER_LIST_LENGTH, FactorModel, user_recs
 from reelrank.operators.lookups import SHELF_LENGTH
-from reelrank.operators.ranking import first_per_key, unpack_recs
-from reelrank.operators.search import Likeness, best_documents, likeness_clauses, weigh_terms
+from reelrank.operators.ranking import unpack_recs
+from reelrank.operators.search import Corpus, Likeness, best_documents, likeness_clauses, posting_lists
 from reelrank.operators.similarity import SIMILAR, cosine_pairs
-from reelrank.operators.skew import lookup, matching
-from reelrank.operators.tiles import best_matches, best_matches_in_cells, non_zero
-from reelrank.session import materialize, spread
+from reelrank.operators.skew import lookup, semi_join
+from reelrank.operators.tiles import best_matches, best_matches_in_cells, merge_lists, non_zero
+from reelrank.session import materialize, side_by_side, spread
 
 RECALL = 0.96
-SAMPLE_ROWS = 1_000
+SAMPLE_ROWS = 1_600
+
 MAX_CELLS = 2_048
 TRAINING_ROWS_PER_CELL = 30
+CLUSTERING_STEPS = 6
+
+# The greatest depths that are still cheaper than the exact methods.
 MAX_PROBES = 64
 MAX_SHORTLIST = 50_000
-MAX_CHAMPIONS = 1_000
+POSTING_DEPTHS = (16, 32, 64, 128, 256, 512, 1_024)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float = RECALL) -> DataFrame:
@@ -43,25 +43,24 @@ def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float
     Movies are clustered by direction, and each is compared only with those in its nearest cells
     (an inverted file; Jegou et al., 2011).
     """
-    vectors = non_zero(spread(vectors.select("mid", "features")))
+    vectors = non_zero(vectors.select("mid", "features"))
     n_movies = vectors.count()
     if n_movies < 2:
         return cosine_pairs(vectors, threshold).drop("rank")
-    centres = _cluster_directions(vectors, "mid", math.isqrt(n_movies))
-    placed = vectors.withColumns({"cells": _nearest(centres, MAX_PROBES), "banned": F.expr("array(mid)")})
-    placed = materialize(placed)
+    cells = _nearest(_cluster_directions(vectors, "mid", math.isqrt(n_movies)), MAX_PROBES)
+    placed = materialize(spread(vectors).withColumns({"cells": cells, "banned": F.array("mid")}))
     rule = MatchRule(threshold, cosine=True)
 
-    truth = unpack_recs(best_matches(_sample(placed, "mid"), placed, rule), mid="other")
+    truth = unpack_recs(best_matches(materialize(_sample(placed, "mid")), placed, rule), mid="other")
     probes = _depth_for(
-        lookup(truth, placed.selectExpr("mid AS other", "cells AS theirs"), "other"),
+        lookup(truth, placed.selectExpr("mid AS other", "cells AS theirs"), "other", "left"),
         "least(nullif(array_position(cells, theirs[0]), 0), nullif(array_position(theirs, cells[0]), 0))",
         recall,
     )
     if probes is None:
         return cosine_pairs(placed, threshold).drop("rank")
 
-    seekers = placed.selectExpr("mid", "features", "banned", f"posexplode(slice(cells, 1, {probes})) AS (probe, cell)")
+    seekers = placed.selectExpr("mid", "features", "banned", f"explode(slice(cells, 1, {probes})) AS cell")
     lists = best_matches_in_cells(seekers, placed.withColumn("cell", F.expr("cells[0]")), rule)
     return (
         unpack_recs(lists, mid="other")
@@ -78,58 +77,62 @@ def user_lists(model: FactorModel, n: int = USER_LIST_LENGTH, recall: float = RE
     Users are clustered by taste, and each is scored only against the movies that suit the cluster
     best. Anyone whom that leaves with a short list is scored against all movies.
     """
-    users, movies = non_zero(spread(model.users.select("uid", "features"))), model.movies.select("mid", "features")
-    n_users = users.count()
+    spark, rule = model.users.sparkSession, MatchRule(0.0, n)
+    users, movies = non_zero(model.users.select("uid", "features")), model.movies.select("mid", "features")
+    n_users, n_movies = side_by_side(spark, users.count, movies.count)
     if n_users < 2:
         return user_recs(model, n)
     centres = _cluster_directions(users, "uid", math.isqrt(n_users) // 4)
-    placed = materialize(users.withColumn("cell", _nearest(centres, 1)[0]))
-    tastes = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "features": from_matrix(centres)})
-    longest = min(max(movies.count() // 3, SAMPLE_ROWS), MAX_SHORTLIST)
-    shortlists = best_matches(users.sparkSession.createDataFrame(tastes), movies, MatchRule(-math.inf, longest))
-    shortlisted = unpack_recs(materialize(shortlists.select("cell", "recs")))
+    placed = materialize(spread(users).withColumn("cell", _nearest(centres, 1)[0]))
 
-    truth = unpack_recs(best_matches(_sample(placed, "uid"), movies, MatchRule(0.0, n))).select("cell", "mid")
-    depth = _depth_for(truth.join(shortlisted, ["cell", "mid"], "left"), "rank", recall)
+    tastes = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "features": from_matrix(centres)})
+    longest = MatchRule(-math.inf, min(max(n_movies // 4, SAMPLE_ROWS), MAX_SHORTLIST))
+    shortlisted, truth = side_by_side(
+        spark,
+        lambda: unpack_recs(materialize(best_matches(spark.createDataFrame(tastes), movies, longest))),
+        lambda: unpack_recs(best_matches(materialize(_sample(placed, "uid")), movies, rule)),
+    )
+    standings = truth.select("cell", "mid").join(shortlisted.hint("merge"), ["cell", "mid"], "left")
+    depth = _depth_for(standings, "rank", recall)
     if depth is None:
         return user_recs(model, n)
 
-    targets = shortlisted.where(f"rank <= {max(depth, n)}").join(movies, "mid")
-    full = materialize(best_matches_in_cells(placed, targets, MatchRule(0.0, n)).where(f"size(recs) = {n}"))
+    targets = lookup(shortlisted.where(F.col("rank") <= max(depth, n)), movies, "mid", "left")
+    lists = merge_lists(best_matches_in_cells(placed, targets, rule), ["uid"], n)
+    full = materialize(lists.where(F.size("recs") == n).select("uid", "recs"))
     rest = materialize(placed.join(full.select("uid"), "uid", "left_anti"))
-    return full.select("uid", "recs").unionByName(user_recs(FactorModel(rest, movies), n))
+    return full.unionByName(user_recs(FactorModel(rest, movies), n))
 
 
 def text_neighbours(
-    pooled_terms: DataFrame, n: int = SHELF_LENGTH, recall: float = RECALL, likeness: Likeness = Likeness()
+    corpus: Corpus, n: int = SHELF_LENGTH, recall: float = RECALL, likeness: Likeness = Likeness()
 ) -> DataFrame:
     """``mid, recs``: for every movie, lists that hold about ``recall`` of the ``n`` best text neighbours.
 
-    Only the *champions* of a seed's terms, the movies in which a term weighs most, are scored
-    (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one.
+    Candidates come only from the *champions* of a seed's terms, the movies in which a term weighs
+    most (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one.
     """
-    postings = weigh_terms(pooled_terms)
-    seeds = pooled_terms.selectExpr("mid", f"{n} AS num")
-    clauses = materialize(likeness_clauses(seeds, postings, likeness))
-    postings = replace(postings, rows=materialize(matching(postings.rows, clauses.select("term")).select("field", "term", "mid", "weight")))
-    standings = materialize(first_per_key(postings.rows, ["term"], "weight DESC, mid", MAX_CHAMPIONS).select("term", "mid", "rank"))
-
-    sampled = clauses.join(_sample(clauses.select("query_id").distinct(), "query_id"), "query_id")
-    truth = unpack_recs(best_documents(sampled, postings)).select("query_id", "mid")
-    best_standing = (
-        lookup(truth.join(sampled, "query_id"), standings, ["term", "mid"], "left")
+    clauses = likeness_clauses(corpus.counts.select("mid", F.lit(n).alias("num")), corpus, likeness)
+    postings = posting_lists(corpus, clauses)
+    postings = postings._replace(rows=materialize(postings.rows))
+
+    sampled = semi_join(clauses, F.broadcast(_sample(clauses.select("query_id").distinct(), "query_id")))
+    trials = materialize(sampled).withColumn("depth", F.explode(F.lit([*POSTING_DEPTHS, None])))
+    found_at = (
+        best_documents(trials, postings)
+        .selectExpr("query_id", "explode(recs.mid) AS mid", "coalesce(depth, 0) AS depth")
         .groupBy("query_id", "mid")
-        .agg(F.expr("min(rank) AS rank"))
+        .agg(F.expr("collect_list(depth) AS depths"))
     )
-    depth = _depth_for(best_standing, "rank", recall)
-    if depth is not None:
-        flagged = postings.rows.join(standings.where(f"rank <= {depth}"), ["term", "mid"], "left")
-        postings = replace(postings, rows=flagged.withColumn("champion", F.expr("rank IS NOT NULL")))
-    return best_documents(clauses, postings).withColumnRenamed("query_id", "mid")
+    true_entries = found_at.where("array_contains(depths, 0)").selectExpr("explode(depths) AS depth")
+    found = dict(true_entries.groupBy("depth").count().collect())
+    depth = next((depth for depth in POSTING_DEPTHS if found.get(depth, 0) >= recall * found.get(0, 1)), None)
+    lists = best_documents(clauses.withColumn("depth", F.lit(depth).cast("int")), postings)
+    return lists.selectExpr("query_id AS mid", "recs")
 
 
 def _sample(rows: DataFrame, key: str, n: int = SAMPLE_ROWS) -> DataFrame:
-    return materialize(rows.orderBy(F.expr(f"xxhash64({key}, {n})"), key).limit(n))
+    return rows.orderBy(F.xxhash64(key, F.lit(n)), key).limit(n)
 
 
 def _depth_for(truth: DataFrame, depth: str, recall: float) -> int | None:
@@ -140,12 +143,16 @@ def _depth_for(truth: DataFrame, depth: str, recall: float) -> int | None:
 
 
 def _cluster_directions(vectors: DataFrame, key: str, cells: int) -> np.ndarray:
-    """Unit centres of up to ``cells`` clusters, learned from a sample of bounded size."""
+    """Unit centres of up to ``cells`` clusters, by spherical k-means on a sample of bounded size."""
     cells = min(max(cells, 2), MAX_CELLS)
-    sample = _sample(vectors, key, cells * TRAINING_ROWS_PER_CELL).select(array_to_vector("features").alias("vector"))
-    directions = Normalizer(inputCol="vector", outputCol="features").transform(sample)
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=3, seed=1).fit(directions).clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+    points = unit_rows(to_matrix(_sample(vectors, key, cells * TRAINING_ROWS_PER_CELL).toArrow()["features"]))
+    centres = points[:cells]
+    for _ in range(CLUSTERING_STEPS):
+        sums = np.zeros_like(centres)
+        for part in np.array_split(points, TRAINING_ROWS_PER_CELL):
+            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
+        centres = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centres))
+    return centres
 
 
 def _nearest(centres: np.ndarray, n: int) -> Column:

@@ -47,8 +47,8 @@ def hybrid_recs(
     gathered = top_recs(gathered, stream, "uid", "stream")
     pooled = ", ".join(_from_source(source, source, weight) for source, weight in weights.items())
     order = f"struct(-round(rec.score, {DECIMALS}) AS worse, rec.mid AS mid, rec.source AS source, rec AS rec)"
-    blended = gathered.selectExpr(*requests.columns, f"sort_array(transform(concat({pooled}), rec -> {order})).rec AS recs")
-    return blended.withColumn("recs", first_entries("recs", "num"))
+    blended = f"sort_array(transform(concat({pooled}), rec -> {order})).rec AS recs"
+    return gathered.selectExpr(*requests.columns, blended).withColumn("recs", first_entries("recs", "num"))
 
 
 def model_recs(requests: DataFrame, user_lists: DataFrame) -> DataFrame:

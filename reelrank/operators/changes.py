@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from reelrank.operators.catalog import MOVIE_TEXTS
 from reelrank.operators.lookups import with_account
 from reelrank.operators.ranking import first_per_key
-from reelrank.operators.skew import broadcast_if_small, lookup, not_matching, repeat_rows
-from reelrank.session import materialize
+from reelrank.operators.skew import broadcast_if_small, lookup, not_matching, repeat_rows, semi_join
+from reelrank.session import materialize, stage
 
 RATING_FIELDS = ["uid", "mid", "score", "ts"]
 TAG_KEY = ["uid", "mid", "tag"]
 
+# Of a pair's stored ratings, the least in this order is the one that rating again changes.
+RERATING_ORDER = "struct(ts, rerated IS NOT TRUE, score)"
+
 
 class Screened(NamedTuple):
     """Input divided into what can be used and what is set aside with a ``reason``."""
@@ -59,23 +62,30 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame, order: str = "seq") ->
 
     A new pair is 'inserted'. Of a known pair exactly one row, the first by time and score, is
     'updated': it takes the new score and keeps its time. All other rows, even its copies, are 'kept'.
-    With a small batch the table is only scanned, never shuffled.
+    That row is flagged as ``rerated``, so that later batches pick it again whatever its score has
+    become. With a small batch the table is only scanned, never shuffled.
     """
-    changes = materialize(net_ratings(events, order).select(RATING_FIELDS))
+    flag = F.expr("coalesce(rerated, false)" if "rerated" in ratings.columns else "false")
+    ratings = ratings.select(*RATING_FIELDS, flag.alias("rerated"))
+    changes = stage(net_ratings(events, order).select(RATING_FIELDS))
     n_changes = changes.count()
-    firsts = (
-        lookup(ratings, broadcast_if_small(changes.select("uid", "mid"), n_changes), ["uid", "mid"], "left_semi")
-        .groupBy(RATING_FIELDS)
+
+    touched = semi_join(ratings, broadcast_if_small(changes.select("uid", "mid"), n_changes))
+    firsts = materialize(
+        touched.groupBy(ratings.columns)
         .agg(F.expr("count(*) AS copies"))
+        .groupBy("uid", "mid")
+        .agg(F.expr(f"min_by(struct(score, ts, rerated, copies), {RERATING_ORDER}) AS first"))
+        .select("uid", "mid", "first.*")
     )
-    firsts = materialize(first_per_key(firsts, ["uid", "mid"], "ts, score", 1).drop("rank"))
-    untouched = lookup(ratings, broadcast_if_small(firsts.drop("copies"), n_changes), RATING_FIELDS, "left_anti")
+    untouched = lookup(ratings, broadcast_if_small(firsts.drop("copies"), n_changes), ratings.columns, "left_anti")
     other_copies = repeat_rows(firsts.withColumn("copies", F.expr("copies - 1"))).drop("copy")
     changed = changes.join(firsts.selectExpr("uid", "mid", "ts AS stored_ts"), ["uid", "mid"], "left").selectExpr(
         "uid",
         "mid",
         "score",
         "coalesce(stored_ts, ts) AS ts",
+        "stored_ts IS NOT NULL AS rerated",
         "if(stored_ts IS NULL, 'inserted', 'updated') AS outcome",
     )
     return untouched.unionByName(other_copies).withColumn("outcome", F.lit("kept")).unionByName(changed)
@@ -138,9 +148,9 @@ def one_movie_per_id(delivered: DataFrame) -> DataFrame:
 def merge_catalog(movies: DataFrame, delivered: DataFrame) -> DataFrame:
     """The catalog after a delivery with one row per id. ``outcome`` is 'inserted', 'updated' or 'kept'."""
     texts = f"struct({', '.join(MOVIE_TEXTS)})"
-    both = movies.selectExpr("mid", f"{texts} AS old").join(delivered.selectExpr("mid", f"{texts} AS new"), "mid", "full")
+    old, new = movies.selectExpr("mid", f"{texts} AS old"), delivered.selectExpr("mid", f"{texts} AS new")
     outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR new <=> old THEN 'kept' ELSE 'updated' END"
-    merged = both.selectExpr("mid", "coalesce(new, old) AS texts", f"{outcome} AS outcome")
+    merged = old.join(new, "mid", "full").selectExpr("mid", "coalesce(new, old) AS texts", f"{outcome} AS outcome")
     return merged.select("mid", "texts.*", "outcome")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
-from reelrank.kernels.scoring import MatchRule
+from reelrank.kernels.products import MatchRule
 from reelrank.operators.skew import lookup
 from reelrank.operators.statistics import rating_months
 from reelrank.operators.tiles import best_matches

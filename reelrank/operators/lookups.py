@@ -40,7 +40,7 @@ def find_users(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def first_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per user and movie: the first by time, then score. It is the row that a re-rating changes."""
+    """One row per user and movie: the first by time, then score."""
     firsts = ratings.groupBy("uid", "mid").agg(F.expr("min(struct(ts, score)) AS first"))
     return firsts.select("uid", "mid", "first.score", "first.ts")
 
@@ -84,7 +84,7 @@ def rating_histogram(accounts: DataFrame, ratings: DataFrame, bars: int = 10, st
         matching(ratings, accounts.select("uid"))
         .selectExpr("uid", f"score / {step}D + 0.5D AS steps")
         .where(f"steps >= 1 AND steps < {bars + 1}")
-        .groupBy("uid", F.expr("int(floor(steps)) - 1").alias("bucket"))
+        .groupBy("uid", F.expr("try_cast(floor(steps - 1) AS INT)").alias("bucket"))
         .agg(F.expr("count(*) AS n"))
     )
     charts = accounts.selectExpr("username", "uid", f"explode(sequence(0, {bars - 1})) AS bucket")

@@ -1,6 +1,7 @@
 """Real-time lists: on each rating, similar unseen movies are scored against the user's recent ratings.
 
-The stream and the batch replay share these functions. All of them take complete events only.
+The stream and the batch replay share these functions. All of them take complete events only. The
+work is partitioned by event, never by user or movie, so a hot key is spread like any other.
 """
 
 from __future__ import annotations
@@ -12,14 +13,18 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_day
 from reelrank.functions.lists import DECIMALS, or_empty
-from reelrank.operators.history import with_recent
+from reelrank.operators.history import with_previous, with_recent
 from reelrank.operators.ranking import first_per_key, pack_recs, top_n
 from reelrank.operators.similarity import sorted_lists
-from reelrank.operators.skew import lookup, matching
-from reelrank.session import materialize, spread
+from reelrank.operators.skew import broadcast_if_small, lookup, matching, semi_join
+from reelrank.session import materialize, shuffle_partitions, spread, stage
 
 QUEUE_LENGTH = 40
-BEFORE_ALL_EVENTS = f"{-(2**63)}L"
+BEFORE_ALL_EVENTS = -(2**63)
+
+# A join reads an id and a similarity per list entry, and a row's overhead is that of a few entries.
+ENTRY_BYTES = 16
+ENTRIES_PER_ROW = 6
 
 
 @dataclass(frozen=True)
@@ -37,11 +42,16 @@ class Scoring:
 
 
 def scoring_lists(neighbours: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """Prepare similarity lists once: ``recs`` best first, and the entries that are ``close`` enough to match."""
+    """Prepare similarity lists once: ``mids, sims`` best first, and the ``close_`` ones that can match a rating."""
     similarity = f"round(rec.score, {DECIMALS})" if scoring.rounded else "rec.score"
     close = F.expr(f"filter(recs, rec -> {similarity} > {scoring.min_similarity}D)")
-    prepared = sorted_lists(spread(neighbours).withColumn("close", close), scoring.rounded)
-    return materialize(prepared.selectExpr("mid", "recs", "close.mid AS close_mids", "close.score AS close_sims"))
+    prepared = materialize(
+        sorted_lists(spread(neighbours).withColumn("close", close), scoring.rounded).selectExpr(
+            "mid", "recs.mid AS mids", "recs.score AS sims", "close.mid AS close_mids", "close.score AS close_sims"
+        )
+    )
+    n_entries = prepared.selectExpr(f"coalesce(sum(size(mids) + {ENTRIES_PER_ROW}), 0)").first()[0]
+    return broadcast_if_small(prepared, n_entries, ENTRY_BYTES)
 
 
 def recent_ratings(events: DataFrame, n: int = Scoring.recent) -> DataFrame:
@@ -57,43 +67,36 @@ def recent_queues(events: DataFrame, n: int = QUEUE_LENGTH) -> DataFrame:
 
 def push_recent(queues: DataFrame, events: DataFrame, n: int = QUEUE_LENGTH) -> DataFrame:
     """The queues of the users in ``events``, with those events in front and the oldest beyond ``n`` gone."""
-    both = recent_queues(events, n).join(queues.selectExpr("uid", "recent AS earlier"), "uid", "left")
+    earlier = queues.selectExpr("uid", "recent AS earlier").hint("merge")
+    both = recent_queues(events, n).join(earlier, "uid", "left")
     return both.selectExpr("uid", f"coalesce(slice(concat(recent, earlier), 1, {n}), recent) AS recent")
 
 
 def recent_as_of(events: DataFrame, n: int = Scoring.recent) -> DataFrame:
-    """Add ``recent``: ``mid, score`` of the user's last ``n`` events up to this one, newest first."""
-    return with_recent(events, "uid", "struct(mid, score)", n)
+    """``seq, uid, recent``: ``mid, score`` of the user's last ``n`` events up to each one, newest first."""
+    return with_recent(events.select("seq", "uid", "mid", "score"), "uid", "struct(mid, score)", n).drop("mid", "score")
 
 
 def seen_since(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """``uid, mid, since``: from which ``seq`` on each live user has rated a movie."""
-    stored = matching(ratings, events.select("uid")).selectExpr("uid", "mid", f"{BEFORE_ALL_EVENTS} AS seq")
+    stored = matching(ratings, events.select("uid")).select("uid", "mid", F.lit(BEFORE_ALL_EVENTS).alias("seq"))
     both = stored.unionByName(events.select("uid", "mid", "seq"))
-    return both.groupBy("uid", "mid").agg(F.expr("min(seq) AS since"))
+    seen = stage(both.groupBy("uid", "mid").agg(F.expr("min(seq) AS since")))
+    return broadcast_if_small(seen, seen.count())
 
 
 def unseen_candidates(triggers: DataFrame, lists: DataFrame, seen: DataFrame, n: int = Scoring.candidates) -> DataFrame:
-    """``seq, uid, recs``: the ``n`` movies closest to each trigger's ``mid`` that its user had not seen by then.
-
-    Which entries of a list a user has rated, and since when, is worked out once per user and movie.
-    Each trigger then reads just far enough into the list to pass over them.
-    """
-    entries = lookup(triggers.select("uid", "mid").distinct(), lists.selectExpr("mid", "recs.mid AS others"), "mid")
-    rated = (
-        lookup(
-            entries.selectExpr("uid", "mid", "explode(others) AS other"),
-            seen.selectExpr("uid", "mid AS other", "since"),
-            ["uid", "other"],
-        )
-        .groupBy("uid", "mid")
-        .agg(F.expr("collect_list(struct(other, since)) AS rated"))
-    )
-    marked = lookup(triggers.select("seq", "uid", "mid"), rated, ["uid", "mid"], "left").selectExpr(
-        "seq", "uid", "mid", "coalesce(filter(rated, entry -> entry.since <= seq).other, array()) AS skipped"
+    """``seq, rank, uid, cand, sim``: the ``n`` movies closest to each trigger's ``mid`` that its user had not seen."""
+    listed = lookup(_by_event(triggers.select("seq", "uid", "mid")), lists.select("mid", "mids", "sims"), "mid")
+    entries = listed.selectExpr("seq", "uid", "sims", "posexplode(mids) AS (place, cand)")
+    marked = lookup(
+        entries.selectExpr("seq", "uid", "place", "cand", "sims[place] AS sim"),
+        seen.withColumnRenamed("mid", "cand"),
+        ["uid", "cand"],
+        "left",
     )
-    unseen = f"filter(slice(recs, 1, {n} + size(skipped)), rec -> NOT array_contains(skipped, rec.mid))"
-    return lookup(marked, lists.select("mid", "recs"), "mid").selectExpr("seq", "uid", f"slice({unseen}, 1, {n}) AS recs")
+    unseen = marked.where("since IS NULL OR since > seq")
+    return first_per_key(unseen, ["seq"], "place", n).select("seq", "rank", "uid", "cand", "sim")
 
 
 def priority_scores(
@@ -104,18 +107,18 @@ def priority_scores(
     A rating matches if its movie is close in the candidate's own list. The score is the mean of
     similarity times rating, raised by log10 of the liked matches and lowered by log10 of the others.
     """
-    histories = recent.selectExpr("seq", "recent.mid AS recent_mids", "recent.score AS recent_scores")
-    pairs = candidates.selectExpr("seq", "uid", "recs.mid AS mids").join(histories, "seq")
-    pairs = pairs.selectExpr("* EXCEPT (mids)", "explode(mids) AS mid")
+    histories = _by_event(recent.selectExpr("seq", "recent.mid AS recent_mids", "recent.score AS recent_scores"))
+    pairs = candidates.selectExpr("seq", "uid", "cand AS mid").join(histories.hint("merge"), "seq")
     matches = (
         lookup(pairs, lists.select("mid", "close_mids", "close_sims"), "mid")
-        .selectExpr("*", "posexplode(recent_mids) AS (age, recent_mid)")
-        .where("array_contains(close_mids, recent_mid)")
+        .selectExpr("*", "explode(array_intersect(close_mids, recent_mids)) AS shared")
+        .selectExpr("*", "posexplode(recent_mids) AS (age, rated)")
+        .where("rated = shared")
         .selectExpr(
             "seq",
             "uid",
             "mid",
-            "close_sims[int(array_position(close_mids, recent_mid)) - 1] AS sim",
+            "close_sims[int(array_position(close_mids, shared)) - 1] AS sim",
             "recent_scores[age] AS rating",
         )
     )
@@ -133,37 +136,44 @@ def current_lists(queues: DataFrame, lists: DataFrame, rated: DataFrame, scoring
     triggers = queues.selectExpr(
         "recent[0].seq AS seq", "uid", "recent[0].mid AS mid", f"slice(recent, 1, {scoring.recent}) AS recent"
     )
-    seen = rated.select("uid", "mid").distinct().withColumn("since", F.expr(BEFORE_ALL_EVENTS))
+    seen = rated.select("uid", "mid").distinct().withColumn("since", F.lit(BEFORE_ALL_EVENTS))
     scored = priority_scores(unseen_candidates(triggers, lists, seen, scoring.candidates), triggers, lists, scoring)
-    answered = triggers.select("uid", "seq").join(pack_recs(scored, ["seq"]), "seq", "left")
+    answered = triggers.select("uid", "seq").join(pack_recs(scored, ["seq"]).hint("merge"), "seq", "left")
     return answered.select("uid", "seq", or_empty("recs").alias("recs"))
 
 
 def final_lists(events: DataFrame, ratings: DataFrame, lists: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """What streaming ``events`` would leave as each user's list, worked out from the last events alone."""
     queues = materialize(recent_queues(events, scoring.recent))
-    rated = lookup(ratings, queues.select("uid"), "uid", "left_semi").unionByName(events.select(ratings.columns))
+    users = broadcast_if_small(queues.select("uid"), queues.count())
+    rated = semi_join(ratings, users).select("uid", "mid").union(events.select("uid", "mid"))
     return current_lists(queues, lists, rated, scoring)
 
 
 def replay(events: DataFrame, ratings: DataFrame, lists: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """:func:`priority_scores` for every event, each from its user's history up to that moment."""
-    candidates = unseen_candidates(spread(events), lists, seen_since(ratings, events), scoring.candidates)
+    candidates = unseen_candidates(events, lists, seen_since(ratings, events), scoring.candidates)
     return priority_scores(candidates, recent_as_of(events, scoring.recent), lists, scoring)
 
 
 def daily_hit_rate(events: DataFrame, replayed: DataFrame) -> DataFrame:
     """Per UTC day: how often a user's next rating was on the list of the one before, and how high."""
     trials = (
-        with_recent(events, "uid", "struct(seq, ts)", 2)
-        .where("size(recent) = 2")
-        .select(F.expr("recent[1].seq AS seq"), utc_day("recent[1].ts").alias("event_day"), F.expr("mid AS next_mid"))
+        with_previous(events, "uid", "struct(seq, ts)")
+        .where("previous IS NOT NULL")
+        .select(F.expr("previous.seq AS trial"), utc_day("previous.ts").alias("event_day"), F.expr("mid AS next_mid"))
     )
-    offered = pack_recs(replayed, ["seq"]).selectExpr("seq", "recs.mid AS offered")
-    outcomes = trials.join(offered, "seq", "left").withColumn("place", F.expr("array_position(offered, next_mid)"))
+    # The head of a list shows that the list is not empty; of the other entries only a hit matters.
+    outcomes = trials.join(replayed.hint("merge"), F.expr("seq = trial AND (rank = 1 OR mid = next_mid)"), "left")
+    n_trials = "count_if(rank IS NULL OR rank = 1)"
     return outcomes.groupBy("event_day").agg(
-        F.expr("count(*) AS n_trials"),
-        F.expr("count(place) AS n_listed"),
-        F.expr("count_if(place > 0) AS n_hits"),
-        F.expr("avg(if(place > 0, 1 / place, 0D)) AS mrr"),
+        F.expr(f"{n_trials} AS n_trials"),
+        F.expr("count_if(rank = 1) AS n_listed"),
+        F.expr("count_if(mid = next_mid) AS n_hits"),
+        F.expr(f"sum(if(mid = next_mid, 1 / rank, 0D)) / {n_trials} AS mrr"),
     )
+
+
+def _by_event(rows: DataFrame) -> DataFrame:
+    """Each row is about to grow into hundreds, so the number of partitions is fixed instead of left to shrink."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "seq")

@@ -1,4 +1,4 @@
-"""Searching the catalog with whole tables of queries: free text, misspelt genres and similar texts.
+"""Searching the catalog with whole tables of queries: free text, and movies whose texts resemble a movie's.
 
 Scores are BM25 (Robertson and Zaragoza, 2009) with the IDF form that is never negative.
 """
@@ -7,23 +7,29 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.lists import RECS, best_first, first_entries
-from reelrank.kernels.scoring import match_terms
-from reelrank.operators.ranking import first_per_key, top_n, unpack_recs
+from reelrank.kernels.postings import match_terms
+from reelrank.operators.ranking import first_per_key, unpack_recs
 from reelrank.operators.skew import lookup, matching
 from reelrank.operators.statistics import PAGE_LENGTH
-from reelrank.operators.terms import with_terms
-from reelrank.operators.tiles import SMALLEST_BLOCK, TILE_ROWS, apply_per_tile
-from reelrank.session import block_count, materialize
+from reelrank.operators.terms import document_frequencies, with_lengths, with_terms
+from reelrank.operators.tiles import apply_per_tile
+from reelrank.session import block_count, materialize, side_by_side, stage
 
 SEARCH_FIELDS = ("name", "descri")
+
+# BM25's saturation of term frequency and its normalisation by length.
 K1 = 1.2
 B = 0.75
+
 SHARD_POSTINGS = 5_000_000
+SMALLEST_QUERY_BLOCK = 800
+LARGEST_QUERY_BLOCK = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,136 +42,116 @@ class Likeness:
     match_percent: int = 30
 
 
-@dataclass(frozen=True)
-class Postings:
-    """A term table with each row's ``idf`` and BM25 ``weight``, and the number of shards to search it in.
+class Corpus(NamedTuple):
+    """Term ``counts`` with the two factors of BM25: ``idf`` in the ``vocabulary``, ``weight`` in the ``postings``.
 
-    With a further flag ``champion``, a movie is found only through its flagged rows.
+    ``shards`` is how many parts the movies must be cut into for a task to hold one part's postings.
     """
 
+    counts: DataFrame
+    vocabulary: DataFrame
+    postings: DataFrame
+    shards: int
+
+
+class PostingLists(NamedTuple):
+    """``term, field, shard, mids, weights``: a term's postings as one row for each of the ``shards``."""
+
     rows: DataFrame
     shards: int
 
 
-def weigh_terms(terms: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Postings:
-    """Weigh a term table with the statistics of each of its few fields."""
-    per_movie = terms.groupBy("field", "mid").agg(F.expr("sum(tf) AS dl"), F.expr("count(*) AS n_terms"))
-    fields = per_movie.groupBy("field").agg(F.expr("count(*)"), F.expr("avg(dl)"), F.expr("sum(n_terms)")).collect()
+def weigh_terms(counts: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Corpus:
+    """Weigh rows ``field, term, mid, tf`` with the statistics of each of their few fields."""
+    counts = counts.select("field", "term", "mid", "tf")
+    fields = (
+        counts.groupBy("field", "mid")
+        .agg(F.expr("sum(tf) AS dl"), F.expr("count(*) AS n_terms"))
+        .groupBy("field")
+        .agg(F.expr("count(*) AS n_movies"), F.expr("avg(dl) AS avgdl"), F.expr("sum(n_terms) AS n_postings"))
+        .collect()
+    )
+
+    def of_field(statistic: str) -> Column:
+        cases = (F.when(F.col("field") == row.field, float(row[statistic])) for row in fields)
+        return F.coalesce(*cases, F.lit(1.0))
 
-    def by_field(position: int) -> str:
-        return f"CASE field {' '.join(f'WHEN {row[0]!r} THEN {row[position]!r}D' for row in fields)} END" if fields else "1D"
+    df, tf = F.col("df"), F.col("tf")
+    idf = F.ln(1 + (of_field("n_movies") - df + 0.5) / (df + 0.5))
+    weight = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("dl") / of_field("avgdl")))
+    shards = max(1, math.ceil(sum(row.n_postings for row in fields) / shard_postings))
+    vocabulary = document_frequencies(counts).withColumn("idf", idf)
+    return Corpus(counts, vocabulary, with_lengths(counts).withColumn("weight", weight), shards)
 
-    weighted = terms.selectExpr("*", f"ln(1 + ({by_field(1)} - df + 0.5D) / (df + 0.5D)) AS idf").selectExpr(
-        "*", f"idf * {K1 + 1}D * tf / (tf + {K1}D * ({1 - B}D + {B}D * dl / {by_field(2)})) AS weight"
+
+def posting_lists(corpus: Corpus, clauses: DataFrame) -> PostingLists:
+    """Pack the postings of the terms that ``clauses`` ask for. Shards bound the list of even the commonest word."""
+    packed = (
+        matching(corpus.postings, clauses.select("field", "term"))
+        .groupBy("term", "field", F.expr(f"int(pmod(xxhash64(mid), {corpus.shards}))").alias("shard"))
+        .agg(F.expr("collect_list(struct(mid, weight)) AS entries"))
     )
-    return Postings(weighted, max(1, math.ceil(sum(row[3] for row in fields) / shard_postings)))
+    rows = packed.selectExpr("term", "field", "shard", "entries.mid AS mids", "entries.weight AS weights")
+    return PostingLists(rows, corpus.shards)
 
 
-def best_documents(clauses: DataFrame, postings: Postings) -> DataFrame:
-    """``query_id, recs``: each query's ``num`` best movies, by the summed weights in their best field.
+def best_documents(clauses: DataFrame, postings: PostingLists) -> DataFrame:
+    """``query_id, depth, recs``: each query's ``num`` best movies, by the summed weights in their best field.
 
-    ``clauses`` has one row per ``query_id, field, term`` with the query's ``num``, the number of
-    terms a match has ``needed``, and a ``banned`` movie or null.
+    ``clauses`` has one row per ``query_id, field, term`` with the term's ``idf``, the query's ``num``,
+    the number of terms a match has ``needed``, and a ``banned`` movie or null. The search is exact
+    unless there is also a ``depth``, the number of postings to read per term.
 
     Joining queries to postings row by row would pair every query holding a common word with every
-    movie holding it. Instead a term's postings are packed per shard of movies and its askers per
-    block of queries. The join then moves one row per term and tile, and a tile emits only its best.
+    movie holding it. Instead a term's askers are packed per block of queries. The join then moves
+    one row per term and tile, and a tile emits only its best.
     """
-    clauses, shards = materialize(clauses), postings.shards
-    blocks = block_count(clauses.sparkSession, clauses.count(), 4 * SMALLEST_BLOCK, 4 * TILE_ROWS)
+    if "depth" not in clauses.columns:
+        clauses = clauses.withColumn("depth", F.expr("int(NULL)"))
+    shards = postings.shards
+    blocks = block_count(clauses.sparkSession, clauses.count(), SMALLEST_QUERY_BLOCK, LARGEST_QUERY_BLOCK)
     asked = (
-        clauses.groupBy("field", "term", F.expr(f"int(pmod(xxhash64(query_id), {blocks}))").alias("block"))
-        .agg(F.expr("collect_list(struct(query_id, num, needed, banned)) AS askers"))
+        clauses.groupBy("term", "field", "idf", F.expr(f"int(pmod(xxhash64(query_id), {blocks}))").alias("block"))
+        .agg(F.expr("collect_list(struct(query_id, num, needed, banned, depth)) AS askers"))
         .withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
     )
-    parts = [name for name in ("mid", "weight", "champion") if name in postings.rows.columns]
-    packed = (
-        matching(postings.rows, clauses.select("field", "term"))
-        .groupBy("term", "field", F.expr(f"int(pmod(xxhash64(mid), {shards}))").alias("shard"))
-        .agg(F.collect_list(F.struct(*parts)).alias("entries"))
-    )
-    tiles = packed.join(asked.hint("shuffle_hash"), ["term", "field", "shard"]).selectExpr(
-        f"block * {shards} + shard AS tile", "field", "askers", *(f"entries.{part} AS {part}s" for part in parts)
-    )
-    lists = apply_per_tile(tiles, blocks * shards, match_terms, f"query_id bigint, num int, recs {RECS}")
+    tiles = postings.rows.join(asked.hint("merge"), ["term", "field", "shard"])
+    tiles = tiles.withColumn("tile", F.expr(f"block * {shards} + shard"))
+    lists = apply_per_tile(tiles, blocks * shards, match_terms, f"query_id bigint, depth int, num int, recs {RECS}")
     if shards > 1:
-        lists = lists.groupBy("query_id", "num").agg(F.expr("flatten(collect_list(recs)) AS recs"))
+        lists = lists.groupBy("query_id", "depth", "num").agg(F.expr("flatten(collect_list(recs)) AS recs"))
         lists = lists.withColumn("recs", best_first("recs")).withColumn("recs", first_entries("recs", "num"))
     return lists.drop("num")
 
 
-def text_search(queries: DataFrame, terms: DataFrame, n: int = PAGE_LENGTH) -> DataFrame:
+def text_search(
+    queries: DataFrame, counts: DataFrame, n: int = PAGE_LENGTH, shard_postings: int = SHARD_POSTINGS
+) -> DataFrame:
     """``query, rank, mid, score``: the ``n`` best movies for each distinct ``query``, by title or synopsis."""
-    distinct = queries.select("query").dropna().distinct()
-    numbered = materialize(distinct.withColumn("query_id", F.monotonically_increasing_id()))
-    clauses = (
-        with_terms(numbered, "query")
-        .distinct()
-        .withColumn("field", F.explode(F.lit(list(SEARCH_FIELDS))))
-        .selectExpr("*", f"{n} AS num", "1 AS needed", "bigint(NULL) AS banned")
+    distinct = queries.select("query").dropna().distinct().withColumn("query_id", F.monotonically_increasing_id())
+    searched = counts.where(F.col("field").isin(*SEARCH_FIELDS))
+    numbered, corpus = side_by_side(
+        queries.sparkSession, lambda: materialize(distinct), lambda: weigh_terms(searched, shard_postings)
     )
-    lists = best_documents(clauses, weigh_terms(terms.where(F.col("field").isin(*SEARCH_FIELDS))))
-    return unpack_recs(lists.join(numbered, "query_id").select("query", "recs"))
 
+    asked = with_terms(numbered, "query").distinct().withColumn("field", F.explode(F.lit(list(SEARCH_FIELDS))))
+    known = lookup(asked, corpus.vocabulary, ["field", "term"])
+    clauses = stage(known.selectExpr("*", f"{n} AS num", "1 AS needed", "bigint(NULL) AS banned"))
+    lists = best_documents(clauses, posting_lists(corpus, clauses))
+    return unpack_recs(lists.join(numbered, "query_id", "left").select("query", "recs"))
 
-def likeness_clauses(seeds: DataFrame, postings: Postings, likeness: Likeness = Likeness()) -> DataFrame:
+
+def likeness_clauses(seeds: DataFrame, corpus: Corpus, likeness: Likeness = Likeness()) -> DataFrame:
     """The clauses that look for movies like each seed ``mid``, for the longest list ``num`` asked of it."""
     wanted = seeds.where("num > 0").groupBy("mid").agg(F.expr("max(num) AS num"))
-    eligible = postings.rows.where(f"tf >= {likeness.min_tf} AND df >= {likeness.min_df}")
-    picks = first_per_key(lookup(eligible, wanted, "mid"), ["mid"], "tf * idf DESC, term", likeness.max_terms)
-    needed = f"greatest(1, count(*) OVER (PARTITION BY mid) * {likeness.match_percent} DIV 100)"
-    return picks.selectExpr("mid AS query_id", "field", "term", "num", f"{needed} AS needed", "mid AS banned")
-
-
-def more_like_this(seeds: DataFrame, pooled_terms: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``mid, recs``: for each seed ``mid``, the ``num`` movies whose text, cast and tags resemble it most."""
-    postings = weigh_terms(pooled_terms)
-    return best_documents(likeness_clauses(seeds, postings, likeness), postings).withColumnRenamed("query_id", "mid")
-
-
-def fuzzy_terms(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``query, term, score`` for the terms within each lower-cased query's allowance of edits.
-
-    The allowance is 0 edits up to 2 characters, 1 up to 5 and otherwise 2. Cut into one part more
-    than that, a query keeps one part intact, and that part sits at nearly the same place in the
-    term. So an equi-join on parts finds every match without comparing all pairs.
-    """
-    edits = "CASE WHEN size <= 2 THEN 0 WHEN size <= 5 THEN 1 ELSE 2 END"
+    repeated = lookup(corpus.counts.where(F.col("tf") >= likeness.min_tf), wanted, "mid")
+    eligible = lookup(repeated, corpus.vocabulary.where(F.col("df") >= likeness.min_df), ["field", "term"])
+    picks = first_per_key(eligible, ["mid"], "tf * idf DESC, term", likeness.max_terms)
+    needed = f"greatest(1, count(*) OVER (PARTITION BY mid) * {likeness.match_percent} DIV 100) AS needed"
+    return stage(picks.selectExpr("mid AS query_id", "field", "term", "idf", "num", needed, "mid AS banned"))
 
-    def with_parts(rows: DataFrame) -> DataFrame:
-        parts = rows.selectExpr("*", f"{edits} AS edits").selectExpr("*", "explode(sequence(0, edits)) AS part")
-        return parts.selectExpr(
-            "*", "int(part * size DIV (edits + 1)) AS start", "int((part + 1) * size DIV (edits + 1)) AS stop"
-        )
 
-    asked = queries.select("query").dropna().distinct().selectExpr("query", "lower(query) AS text")
-    asked = with_parts(asked.selectExpr("*", "length(text) AS size")).selectExpr(
-        "query", "text", "edits", "size", "part", "substr(text, start + 1, stop - start) AS piece"
-    )
-    offered = (
-        with_parts(vocabulary.selectExpr("term", "explode(sequence(length(term) - 2, length(term) + 2)) AS size"))
-        .where("abs(size - length(term)) <= edits")
-        .selectExpr("*", "explode(sequence(greatest(start - edits, 0), start + edits)) AS shifted")
-        .selectExpr("term", "size", "part", "substr(term, shifted + 1, stop - start) AS piece")
-    )
-    return (
-        asked.join(offered, ["size", "part", "piece"])
-        .withColumn("distance", F.expr("levenshtein(text, term)"))
-        .where("distance <= edits")
-        .selectExpr("query", "term", "1 - distance / greatest(size, length(term)) AS score")
-        .distinct()
-    )
-
-
-def fuzzy_genre_search(queries: DataFrame, movies: DataFrame, n: int = PAGE_LENGTH) -> DataFrame:
-    """``query, rank, mid, score``: the ``n`` movies with the genre word closest to each distinct ``query``.
-
-    All movies with a word score the same and ties go to the lower id, so only a word's first ``n``
-    movies can ever be shown.
-    """
-    postings = with_terms(movies.select("mid", "genres"), "genres").distinct()
-    firsts = first_per_key(postings, ["term"], "mid", n).groupBy("term").agg(F.expr("collect_list(mid) AS mids"))
-    firsts = materialize(firsts)
-    hits = lookup(fuzzy_terms(queries, firsts), firsts, "term").selectExpr("query", "explode(mids) AS mid", "score")
-    best = hits.groupBy("query", "mid").agg(F.expr("max(score) AS score"))
-    return top_n(best, ["query"], n).select("query", "rank", "mid", "score")
+def more_like_this(seeds: DataFrame, corpus: Corpus, likeness: Likeness = Likeness()) -> DataFrame:
+    """``mid, recs``: for each seed ``mid``, the ``num`` movies that resemble it most in a corpus of one field."""
+    clauses = likeness_clauses(seeds, corpus, likeness)
+    return best_documents(clauses, posting_lists(corpus, clauses)).selectExpr("query_id AS mid", "recs")

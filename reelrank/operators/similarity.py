@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.lists import best_first
-from reelrank.kernels.scoring import MatchRule
+from reelrank.kernels.products import MatchRule
 from reelrank.operators.ranking import unpack_recs
 from reelrank.operators.skew import lookup
 from reelrank.operators.tiles import best_matches

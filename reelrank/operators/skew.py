@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few numbers each: at most some 50 MB.
-BROADCAST_ROWS = 1_000_000
+from reelrank.session import shuffle_partitions
+
+BROADCAST_BYTES = 64 * 2**20
+NARROW_ROW_BYTES = 64
 COPIES_PER_CHUNK = 100_000
 
 
@@ -22,9 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`matching` for ``keys`` that are already distinct or marked for broadcast."""
+    return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. Null matches nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+    return semi_join(rows, keys.distinct())
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -32,13 +39,18 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
-def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark fixed-width rows for broadcast if there are few; otherwise the join shuffles.
+def fits_broadcast(n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether so many fixed-width rows, by default of a few numbers each, may go to every executor."""
+    return n_rows * row_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Mark counted, fixed-width rows for broadcast if they fit; otherwise the join shuffles.
 
     Deciding before the join starts spares the large side a shuffle that adaptive execution
     would already have begun by the time it has measured the small one.
     """
-    return F.broadcast(narrow_rows) if n_rows <= BROADCAST_ROWS else narrow_rows
+    return F.broadcast(rows) if fits_broadcast(n_rows, row_bytes) else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies", chunk: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -47,12 +59,11 @@ def repeat_rows(rows: DataFrame, copies: str = "copies", chunk: int = COPIES_PER
     The first ``chunk`` copies of a row are made where it lies. Further chunks are dealt out over
     the cluster first, so no task has to produce a huge group of copies alone.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_chunks = rows.where(f"{copies} > 0").withColumn("start", F.expr("1L"))
     later_chunks = (
         rows.where(f"{copies} > {chunk}")
         .withColumn("start", F.expr(f"explode(sequence({chunk + 1}L, {copies}, {chunk}L))"))
-        .repartition(tasks)
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
     return (
         first_chunks.unionByName(later_chunks)

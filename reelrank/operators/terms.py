@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
 from reelrank.operators.catalog import distinct_tags
-from reelrank.operators.skew import lookup, matching, not_matching
-from reelrank.session import materialize, spread
+from reelrank.operators.skew import lookup, matching, not_matching, semi_join
+from reelrank.session import spread, stage
 
 CATALOG_FIELDS = ("name", "descri", "genres", "actors", "directors")
 TERM_COLUMNS = ["field", "term", "mid", "tf", "dl", "df"]
@@ -18,14 +18,12 @@ TERM_COLUMNS = ["field", "term", "mid", "tf", "dl", "df"]
 
 def catalog_texts(movies: DataFrame, fields: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
     """``mid, field, text``: one row per movie and searchable field."""
-    pairs = ", ".join(f"'{field}', {field}" for field in fields)
-    return spread(movies.select("mid", *fields)).selectExpr("mid", f"stack({len(fields)}, {pairs}) AS (field, text)")
+    return spread(movies.select("mid", *fields)).unpivot("mid", list(fields), "field", "text")
 
 
 def tag_texts(tags: DataFrame, movies: DataFrame) -> DataFrame:
     """``mid, field, text``: one row per tag of a catalog movie. A movie's tags are never gathered in one place."""
-    known = lookup(tags, movies.select("mid"), "mid", "left_semi")
-    return known.selectExpr("mid", "'tags' AS field", "tag AS text")
+    return semi_join(tags, movies.select("mid")).selectExpr("mid", "'tags' AS field", "tag AS text")
 
 
 def document_texts(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -36,54 +34,54 @@ def document_texts(movies: DataFrame, tags: DataFrame) -> DataFrame:
 def with_terms(rows: DataFrame, text: str = "text") -> DataFrame:
     """Replace ``text`` by one row per ``term`` in it: lower-cased words, without stemming or stop words."""
     exploded = rows.withColumn("term", F.explode(words(text))).drop(text)
-    return exploded.withColumn("term", F.expr("lower(term)"))
+    return exploded.withColumn("term", F.lower("term"))
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """``field, term, mid, tf``: how often each term occurs in a movie's field."""
-    return with_terms(texts).groupBy("field", "term", "mid").agg(F.expr("count(*) AS tf"))
+    """``field, term, mid, tf``: how often each term occurs in a movie's field. Staged, as it is always read twice."""
+    return stage(with_terms(texts).groupBy("term", "mid", "field").agg(F.expr("count(*) AS tf")))
+
+
+def pooled_term_counts(texts: DataFrame) -> DataFrame:
+    """:func:`term_counts` of whole documents, with all fields taken as one."""
+    return term_counts(texts.withColumn("field", F.lit("all")))
 
 
 def term_stats(texts: DataFrame) -> DataFrame:
     """The term table: ``tf`` with the field's length ``dl`` and the number of movies ``df`` that hold the term."""
-    counts = materialize(term_counts(texts))
-    frequencies = counts.groupBy("field", "term").agg(F.expr("count(*) AS df"))
-    return lookup(_with_lengths(counts), frequencies, ["field", "term"]).select(TERM_COLUMNS)
+    counts = term_counts(texts)
+    return lookup(with_lengths(counts), document_frequencies(counts), ["field", "term"], "left").select(TERM_COLUMNS)
+
+
+def with_lengths(counts: DataFrame) -> DataFrame:
+    """Add ``dl``, the number of tokens in the movie's field."""
+    return lookup(counts, counts.groupBy("field", "mid").agg(F.expr("sum(tf) AS dl")), ["field", "mid"], "left")
 
 
-def pooled_term_stats(texts: DataFrame) -> DataFrame:
-    """The term table of whole documents, with all fields taken as one."""
-    return term_stats(texts.withColumn("field", F.lit("all")))
+def document_frequencies(counts: DataFrame) -> DataFrame:
+    """``field, term, df``: how many movies hold each term in each field."""
+    return counts.groupBy("field", "term").agg(F.expr("count(*) AS df"))
 
 
 def refresh_term_stats(terms: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """The term table with the texts ``added`` and without the movies ``removed``.
 
-    Only the added texts are tokenised and only the fields they extend are recounted. All other
-    rows just have their ``df`` moved by the difference.
+    Only the added texts are tokenised, only the fields that they extend are measured again, and
+    only the terms of those fields and of the removed movies are counted again.
     """
-    removed = removed.select("mid")
-    additions = materialize(term_counts(not_matching(added, removed)))
+    removed = stage(removed.select("mid").distinct())
+    additions = term_counts(not_matching(added, removed))
     extended = additions.select("field", "mid")
-    recounted = (
-        matching(terms, extended)
-        .select(additions.columns)
-        .unionByName(additions)
-        .groupBy("field", "term", "mid")
-        .agg(F.expr("sum(tf) AS tf"))
-    )
-    recounted = materialize(recounted)
+    combined = matching(terms, extended).select(additions.columns).unionByName(additions)
+    recounted = stage(combined.groupBy("field", "term", "mid").agg(F.expr("sum(tf) AS tf")))
     kept = not_matching(not_matching(terms, removed), extended)
 
-    affected = additions.select("field", "term").unionByName(matching(terms, removed).select("field", "term"))
-    rows = kept.unionByName(_with_lengths(recounted), allowMissingColumns=True)
-    frequencies = (
-        matching(rows, affected.unionByName(recounted.select("field", "term")))
-        .groupBy("field", "term")
-        .agg(F.expr("count(*) AS new_df"))
-    )
-    updated = lookup(rows, frequencies, ["field", "term"], "left")
-    return updated.withColumn("df", F.expr("coalesce(new_df, df)")).select(TERM_COLUMNS)
+    term = ["field", "term"]
+    affected = recounted.select(term).union(semi_join(terms, removed).select(term))
+    frequencies = document_frequencies(kept.select(term).union(recounted.select(term)))
+    renewed = stage(matching(frequencies, affected).withColumnRenamed("df", "new_df"))
+    rows = lookup(kept.unionByName(with_lengths(recounted), allowMissingColumns=True), renewed, term, "left")
+    return rows.withColumn("df", F.coalesce("new_df", "df")).select(TERM_COLUMNS)
 
 
 def term_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -96,7 +94,3 @@ def term_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.expr("sum(if(later, tf, 0)) AS tf_after"),
     )
     return totals.where("df_before != df_after OR tf_before != tf_after")
-
-
-def _with_lengths(counts: DataFrame) -> DataFrame:
-    return lookup(counts, counts.groupBy("field", "mid").agg(F.expr("sum(tf) AS dl")), ["field", "mid"])

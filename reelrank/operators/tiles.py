@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.functions.lists import RECS, best_first, first_entries
-from reelrank.kernels.scoring import MatchRule, match_vectors
-from reelrank.operators.skew import lookup
-from reelrank.session import block_count, materialize
+from reelrank.kernels.products import MatchRule, match_vectors
+from reelrank.operators.skew import lookup, semi_join
+from reelrank.session import block_count, materialize, side_by_side
 
 TILE_ROWS = 50_000
 SMALLEST_BLOCK = 200
@@ -57,23 +57,20 @@ def best_matches(
     ``mid, features`` and optionally ``weight``, which ``n_matches`` sums over all matches before
     the cut. Both tables are counted first, so they should be stored or materialized.
     """
-    blocks = block_count(seekers.sparkSession, seekers.count(), SMALLEST_BLOCK, tile_rows)
-    shards = max(1, math.ceil(targets.count() / tile_rows))
+    spark = seekers.sparkSession
+    n_seekers, n_targets = side_by_side(spark, seekers.count, targets.count)
+    blocks, shards = block_count(spark, n_seekers, SMALLEST_BLOCK, tile_rows), max(1, math.ceil(n_targets / tile_rows))
     shard = F.expr(f"int(pmod(xxhash64(mid), {shards}))")
 
     left = _seeker_rows(seekers, rule).withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
     if excluded is not None:
-        keys = [name for name in excluded.columns if name != "mid"]
-        relevant = lookup(excluded, targets.select("mid"), "mid", "left_semi").withColumn("shard", shard)
-        per_shard = relevant.groupBy(*keys, "shard").agg(F.expr("collect_set(mid) AS excluded"))
-        left = left.select("*", *(f"owner.{key}" for key in keys)).join(per_shard, [*keys, "shard"], "left")
-        left = left.selectExpr("owner", "features", "coalesce(concat(banned, excluded), banned) AS banned", "shard")
+        left = _with_exclusions(left, semi_join(excluded, targets.select("mid")).withColumn("shard", shard))
     left = left.withColumn("tile", F.expr(f"int(pmod(xxhash64(owner), {blocks})) * {shards} + shard"))
     right = _target_rows(targets, rule).withColumn("shard", shard)
     right = right.withColumn("tile", F.expr(f"explode(sequence(shard, {blocks * shards - 1}, {shards}))"))
 
     lists = _score(left, right, blocks * shards, rule)
-    return (lists if shards == 1 else _merge(lists, rule)).select("owner.*", "recs", "n_matches")
+    return lists if shards == 1 else merge_lists(lists, left.schema["owner"].dataType.names, rule.limit)
 
 
 def best_matches_in_cells(
@@ -81,8 +78,8 @@ def best_matches_in_cells(
 ) -> DataFrame:
     """Like :func:`best_matches`, but a seeker meets only the targets of the same integer ``cell``.
 
-    A seeker or a target may be in several cells, as long as no pair shares two. Crowded cells
-    are cut into as many tiles as they need.
+    A seeker or a target may be in several cells, as long as no pair shares two. Crowded cells are
+    cut into as many tiles as they need. A seeker gets one list per tile, for :func:`merge_lists`.
     """
     left, right = _seeker_rows(seekers, rule, "cell"), _target_rows(targets, rule, "cell")
     sides = left.selectExpr("cell", "true AS seeks").unionByName(right.selectExpr("cell", "false AS seeks"))
@@ -91,7 +88,9 @@ def best_matches_in_cells(
     n_seekers, n_targets = sizes.selectExpr("coalesce(sum(seekers), 0)", "coalesce(sum(targets), 0)").first()
     n_tasks = block_count(seekers.sparkSession, n_seekers + n_targets, SMALLEST_BLOCK, 4 * tile_rows)
     block_rows = min(tile_rows, max(SMALLEST_BLOCK, n_seekers // (4 * n_tasks)))
-    grids = sizes.selectExpr("cell", f"ceil(seekers / {block_rows}) AS blocks", f"ceil(targets / {tile_rows}) AS shards")
+    grids = sizes.selectExpr(
+        "cell", f"ceil(seekers / {block_rows}) AS blocks", f"ceil(targets / {tile_rows}) AS shards"
+    )
 
     tile = F.expr("int(cell + block * shards + shard)")
     left = lookup(left, grids, "cell").selectExpr(
@@ -100,8 +99,16 @@ def best_matches_in_cells(
     right = lookup(right, grids, "cell").selectExpr(
         "*", "pmod(xxhash64(mid), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
     )
-    lists = _score(left.withColumn("tile", tile), right.withColumn("tile", tile), n_tasks, rule, "cell")
-    return _merge(lists, rule).select("owner.*", "recs", "n_matches")
+    return _score(left.withColumn("tile", tile), right.withColumn("tile", tile), n_tasks, rule, "cell")
+
+
+def merge_lists(lists: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
+    """Join each seeker's best-first lists from several tiles, which hold at most ``limit`` entries each."""
+    joined = lists.groupBy(keys).agg(
+        F.expr("flatten(collect_list(recs)) AS recs"), F.expr("sum(n_matches) AS n_matches"), F.expr("count(*) AS n")
+    )
+    ordered = joined.withColumn("recs", F.when(F.col("n") > 1, best_first("recs")).otherwise(F.col("recs"))).drop("n")
+    return ordered if limit is None else ordered.withColumn("recs", first_entries("recs", limit))
 
 
 def non_zero(vectors: DataFrame) -> DataFrame:
@@ -122,6 +129,14 @@ def _target_rows(targets: DataFrame, rule: MatchRule, *keys: str) -> DataFrame:
     return usable.selectExpr("mid", "CAST(features AS array<double>)", weight, *keys)
 
 
+def _with_exclusions(seekers: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Add excluded movies to ``banned``. They are gathered per shard, so not even a heavy rater's can outgrow one."""
+    keys = [name for name in excluded.columns if name not in ("mid", "shard")]
+    per_shard = excluded.groupBy(*keys, "shard").agg(F.expr("collect_set(mid) AS excluded"))
+    both = seekers.select("*", *(f"owner.{key}" for key in keys)).join(per_shard, [*keys, "shard"], "left")
+    return both.selectExpr("owner", "features", "coalesce(concat(banned, excluded), banned) AS banned", "shard")
+
+
 def _score(left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *keys: str) -> DataFrame:
     if rule.limit is not None and rule.limit < 1:
         raise ValueError("a list needs room for at least one entry")
@@ -129,13 +144,5 @@ def _score(left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *ke
         right.select("tile", *keys, "mid", "features", "weight"), allowMissingColumns=True
     )
     schema = StructType([rows.schema["owner"], *StructType.fromDDL(f"recs {RECS}, n_matches bigint")])
-    return apply_per_tile(rows, n_tasks, partial(match_vectors, rule=rule), schema, *keys)
-
-
-def _merge(lists: DataFrame, rule: MatchRule) -> DataFrame:
-    """Join each seeker's lists from several tiles: at most ``limit`` entries from each."""
-    joined = lists.groupBy("owner").agg(
-        F.expr("flatten(collect_list(recs)) AS recs"), F.expr("sum(n_matches) AS n_matches"), F.expr("count(*) AS tiles")
-    )
-    ordered = joined.withColumn("recs", F.when(F.expr("tiles > 1"), best_first("recs")).otherwise(F.col("recs")))
-    return ordered if rule.limit is None else ordered.withColumn("recs", first_entries("recs", rule.limit))
+    lists = apply_per_tile(rows, n_tasks, partial(match_vectors, rule=rule), schema, *keys)
+    return lists.select("owner.*", "recs", "n_matches")

@@ -7,14 +7,14 @@ from reelrank.operators import statistics
 from reelrank.operators.catalog import movies_with_tags
 from reelrank.operators.content import content_neighbours
 from reelrank.operators.terms import document_texts, term_stats
-from reelrank.session import materialize
+from reelrank.session import materialize, stage
 from reelrank.sources.store import Store
 
 
 def publish_statistics(store: Store) -> None:
     """Replace the rating counts, monthly counts, averages and genre lists, reading the ratings once."""
-    monthly = materialize(statistics.monthly_rating_counts(store.read(tables.RATINGS)))
-    totals = statistics.combine_totals(monthly)
+    monthly = stage(statistics.monthly_rating_counts(store.read(tables.RATINGS)))
+    totals = materialize(statistics.combine_totals(monthly))
     genre_lists = statistics.genre_lists(store.read(tables.MOVIES), totals, store.read(tables.GENRE_LABELS))
     store.commit(
         tables.RATING_COUNTS.replace(totals),

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
-from reelrank.operators import blend, catalog, realtime, search, statistics
+from reelrank.operators import blend, catalog, fuzzy, realtime, search, statistics
 from reelrank.operators.changes import complete_events
 from reelrank.operators.factors import FactorModel, user_recs
 from reelrank.operators.lookups import SHELF_LENGTH, of_kind, visitors, with_account
 from reelrank.operators.ranking import top_recs, unpack_recs
 from reelrank.operators.similarity import sorted_lists
 from reelrank.operators.skew import matching
-from reelrank.operators.terms import catalog_texts, document_texts, pooled_term_stats, term_stats
-from reelrank.session import in_parallel, materialize, spread
+from reelrank.operators.terms import catalog_texts, document_texts, pooled_term_counts, term_counts
+from reelrank.session import materialize, side_by_side
 from reelrank.sources.store import Store, Table
 
 SHELF_COLUMNS = ["rank", "mid", "name", "avg_score"]
@@ -51,49 +52,57 @@ class Site:
         """The catalog."""
         return self.store.read(tables.MOVIES)
 
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """The stored ratings."""
+        return self.store.read(tables.RATINGS)
+
     @cached_property
     def averages(self) -> DataFrame:
         """``mid, n, avg_score`` of every rated movie."""
-        stored = self._published(tables.AVERAGE_SCORES)
-        return (stored or statistics.average_scores(self.store.read(tables.RATINGS))).select("mid", "n", "avg_score")
+        return self._stored_or(tables.AVERAGE_SCORES, lambda: statistics.average_scores(self.ratings)).drop("total")
 
     @cached_property
     def genre_lists(self) -> DataFrame:
         """``genre, recs``: each genre's best movies."""
-        stored = self._published(tables.GENRE_LISTS)
-        return stored or statistics.genre_lists(self.movies, self.averages, self.store.read(tables.GENRE_LABELS))
+        return self._stored_or(
+            tables.GENRE_LISTS,
+            lambda: statistics.genre_lists(self.movies, self.averages, self.store.read(tables.GENRE_LABELS)),
+        )
 
     def neighbours(self, seeds: DataFrame) -> DataFrame:
         """``mid, recs``: the best-first similarity lists of the movies ``seeds``."""
-        return sorted_lists(matching(spread(self.store.read(tables.MOVIE_NEIGHBOURS)), seeds.select("mid")))
+        return sorted_lists(matching(self.store.read(tables.MOVIE_NEIGHBOURS), seeds.select("mid")))
 
     def user_lists(self, users: DataFrame) -> DataFrame:
         """``uid, recs``: the factor model's lists, for the given ``users`` at least."""
-        if stored := self._published(tables.USER_LISTS):
-            return stored
-        asking = materialize(matching(self.store.read(tables.USER_FACTORS), users.select("uid")))
-        return user_recs(FactorModel(asking, self.store.read(tables.MOVIE_FACTORS)))
+
+        def from_vectors() -> DataFrame:
+            asking = materialize(matching(self.store.read(tables.USER_FACTORS), users.select("uid")))
+            return user_recs(FactorModel(asking, self.store.read(tables.MOVIE_FACTORS)))
+
+        return self._stored_or(tables.USER_LISTS, from_vectors)
 
     def stream_lists(self, users: DataFrame) -> DataFrame:
         """``uid, recs``: the latest real-time lists, for the given ``users`` at least."""
-        if stored := self._published(tables.STREAM_LISTS):
-            return stored
-        events = matching(complete_events(self.store.read(tables.RATING_EVENTS)), users.select("uid"))
-        lists = realtime.scoring_lists(self.store.read(tables.MOVIE_NEIGHBOURS))
-        return materialize(realtime.final_lists(events, self.store.read(tables.RATINGS), lists))
 
-    def pooled_terms(self) -> DataFrame:
-        """The term table of whole documents: all of a movie's fields and tags as one text."""
-        return pooled_term_stats(document_texts(self.movies, self.store.read(tables.TAGS)))
+        def from_events() -> DataFrame:
+            lists = realtime.scoring_lists(self.store.read(tables.MOVIE_NEIGHBOURS))
+            return materialize(realtime.final_lists(matching(self._events(), users.select("uid")), self.ratings, lists))
+
+        return self._stored_or(tables.STREAM_LISTS, from_events)
+
+    def documents(self) -> search.Corpus:
+        """The corpus of whole documents: all of a movie's fields and tags as one text."""
+        return search.weigh_terms(pooled_term_counts(document_texts(self.movies, self.store.read(tables.TAGS))))
 
     def text_lists(self, seeds: DataFrame) -> DataFrame:
         """``mid, recs``: the ``num`` best text neighbours of each seed ``mid``."""
-        return search.more_like_this(seeds, self.pooled_terms())
+        return search.more_like_this(seeds, self.documents())
 
     def hot_movies(self, n: int = statistics.PAGE_LENGTH) -> DataFrame:
         """The most rated movies of the latest months, with their details."""
-        stored = self._published(tables.MONTHLY_COUNTS)
-        monthly = stored or statistics.monthly_rating_counts(self.store.read(tables.RATINGS))
+        monthly = self._stored_or(tables.MONTHLY_COUNTS, lambda: statistics.monthly_rating_counts(self.ratings))
         return catalog.with_details(statistics.hot_movies(monthly, n), self.movies, self.averages)
 
     def most_rated_movies(self, n: int = statistics.PAGE_LENGTH) -> DataFrame:
@@ -120,31 +129,26 @@ class Site:
 
     def text_search(self, requests: DataFrame) -> DataFrame:
         """The best matches in titles and synopses for each distinct ``arg``, with name and average."""
-        terms = self._published(tables.TERM_STATS) or term_stats(catalog_texts(self.movies, search.SEARCH_FIELDS))
-        return self._named(search.text_search(requests.selectExpr("arg AS query"), terms))
+        fields = search.SEARCH_FIELDS
+        counts = self._stored_or(tables.TERM_STATS, lambda: term_counts(catalog_texts(self.movies, fields)))
+        return self._named(search.text_search(requests.selectExpr("arg AS query"), counts))
 
     def genre_search(self, requests: DataFrame) -> DataFrame:
         """The movies with a genre close to each distinct ``arg``, with name and average."""
-        return self._named(search.fuzzy_genre_search(requests.selectExpr("arg AS query"), self.movies))
+        return self._named(fuzzy.fuzzy_genre_search(requests.selectExpr("arg AS query"), self.movies))
 
     def with_accounts(self, requests: DataFrame) -> DataFrame:
         """``seq, mid, num, uid, pref_genres`` for the requests whose ``username`` has an account."""
-        known = with_account(requests, self.users, "pref_genres")
-        return known.select("seq", "mid", "num", "uid", "pref_genres")
+        return with_account(requests, self.users, "pref_genres").select("seq", "mid", "num", "uid", "pref_genres")
 
     def hybrid_recs(self, asked: DataFrame) -> DataFrame:
         """Add the blended list ``recs`` to rows with ``uid, mid, num``."""
-        queues = self._published(tables.RECENT_QUEUES)
-        if queues:
-            last_rated = queues.selectExpr("uid", "recent[0].mid AS mid")
-        else:
-            last_rated = blend.last_rated(complete_events(self.store.read(tables.RATING_EVENTS)))
-        seeded = materialize(blend.with_seed(asked.where("num > 0"), last_rated).hint("rebalance"))
-        content, stream = self._side_by_side(
-            lambda: materialize(self.text_lists(seeded.selectExpr("seed AS mid", "num"))),
-            lambda: self.stream_lists(seeded),
+        seeded = materialize(blend.with_seed(asked.where("num > 0"), self._last_rated()).hint("rebalance"))
+        seeds = seeded.selectExpr("seed AS mid", "num")
+        content, stream = side_by_side(
+            self.store.spark, lambda: materialize(self.text_lists(seeds)), lambda: self.stream_lists(seeded)
         )
-        return blend.hybrid_recs(seeded, self.neighbours(seeded.selectExpr("seed AS mid")), content, stream)
+        return blend.hybrid_recs(seeded, self.neighbours(seeds), content, stream)
 
     def guess_movies(self, asked: DataFrame) -> DataFrame:
         """Served rows of the blended list, or of a preferred genre's where that is empty."""
@@ -160,15 +164,23 @@ class Site:
         self.averages = materialize(self.averages)
         accounts = visitors(requests, self.users)
         asked = materialize(accounts.selectExpr("username", "uid", "pref_genres", "bigint(NULL) AS mid", f"{n} AS num"))
-        guess, wish = self._side_by_side(lambda: self.guess_movies(asked), lambda: self.wish_movies(asked))
-        personal = _stack_shelves({"guess": guess, "wish": wish}, "username")
-        shared = _stack_shelves({"hot": self.hot_movies(n), "rate": self.most_rated_movies(n), "new": self.new_movies(n)})
+        guess, wish = side_by_side(self.store.spark, lambda: self.guess_movies(asked), lambda: self.wish_movies(asked))
+        personal = _stack_shelves(["username"], guess=guess, wish=wish)
+        shared = _stack_shelves([], hot=self.hot_movies(n), rate=self.most_rated_movies(n), new=self.new_movies(n))
         # At most 3 * n entries, so they can travel as one value.
         entries = shared.agg(F.collect_list(F.struct(*shared.columns))).scalar()
         return personal.unionByName(asked.withColumn("entries", entries).selectExpr("username", "inline(entries)"))
 
-    def _published(self, table: Table) -> DataFrame | None:
-        return self.store.read(table) if self.store.has(table) else None
+    def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self.store.read(table) if self.store.has(table) else derive()
+
+    def _events(self) -> DataFrame:
+        return complete_events(self.store.read(tables.RATING_EVENTS))
+
+    def _last_rated(self) -> DataFrame:
+        if self.store.has(tables.RECENT_QUEUES):
+            return self.store.read(tables.RECENT_QUEUES).selectExpr("uid", "recent[0].mid AS mid")
+        return blend.last_rated(self._events())
 
     def _served(self, lists: DataFrame) -> DataFrame:
         return catalog.hydrate_recs(lists, self.movies, self.averages)
@@ -176,15 +188,12 @@ class Site:
     def _named(self, rows: DataFrame) -> DataFrame:
         return catalog.with_details(rows, self.movies.select("mid", "name"), self.averages)
 
-    def _side_by_side(self, *builders) -> list[DataFrame]:
-        return in_parallel(self.store.spark, lambda build: build(), builders)
-
 
 def publish_home_shelves(store: Store, requests: DataFrame) -> None:
-    """Replace the stored home page shelves with those of the visitors in ``requests``."""
-    store.commit(tables.HOME_SHELVES.replace(Site(store).home_shelves(requests)))
+    """Replace the stored home page shelves with those of the visitors in the 'home' ``requests``."""
+    store.commit(tables.HOME_SHELVES.replace(Site(store).home_shelves(of_kind(requests, "home"))))
 
 
-def _stack_shelves(shelves: dict[str, DataFrame], *keys: str) -> DataFrame:
+def _stack_shelves(keys: list[str], **shelves: DataFrame) -> DataFrame:
     labelled = (rows.selectExpr(*keys, f"'{shelf}' AS shelf", *SHELF_COLUMNS) for shelf, rows in shelves.items())
     return reduce(DataFrame.unionByName, labelled)

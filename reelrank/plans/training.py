@@ -72,8 +72,13 @@ def tune_model(
     settings: AlsSettings = AlsSettings(),
 ) -> AlsSettings:
     """Store the held-out error of every combination and return ``settings`` with the winning one."""
-    results = store.replace(tables.TUNING_RESULTS, tuning.tune(store.read(tables.RATINGS), ranks, regs, settings))
-    best = results.where("is_best").first()
+    store.commit(tables.TUNING_RESULTS.replace(tuning.tune(store.read(tables.RATINGS), ranks, regs, settings)))
+    return tuned_settings(store, settings)
+
+
+def tuned_settings(store: Store, settings: AlsSettings = AlsSettings()) -> AlsSettings:
+    """``settings`` with the rank and regularisation that won the last tuning."""
+    best = store.read(tables.TUNING_RESULTS).where("is_best").first()
     return replace(settings, rank=best.model_rank, reg=best.reg)
 
 

@@ -51,6 +51,7 @@ def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that remain in the movie, rating, tag and account tables after the removal requests."""
     store = Store.scratch(spark, data_dir)
     maintenance.apply_removals(store, store.read(tables.REQUESTS))
-    parts = (store.read(table).withColumn("table_name", F.lit(table.name)) for table, _ in maintenance.REMOVALS.values())
+    changed = [table for table, _ in maintenance.REMOVALS.values()]
+    parts = (store.read(table).withColumn("table_name", F.lit(table.name)) for table in changed)
     together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
     return together.select("table_name", "username", "uid", "mid", "tag", "score", "ts")

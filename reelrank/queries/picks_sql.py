@@ -14,7 +14,8 @@ starters AS (
 
 BLENDED = f"""{EVENTS}, {EDGES}, {scoring()}, {ALIKE},
 seeded AS (
-    SELECT asked.*, coalesce(asked.mid, e.mid) AS seed, e.seq AS last_seq FROM asked LEFT JOIN last_events e USING (uid)),
+    SELECT asked.*, coalesce(asked.mid, e.mid) AS seed, e.seq AS last_seq
+    FROM asked LEFT JOIN last_events e USING (uid)),
 pooled AS (
     SELECT seq, num, 'cf' AS source, other AS mid, sim * 0.3 AS score
     FROM seeded JOIN edges ON edges.mid = seed WHERE rank <= num
@@ -48,7 +49,8 @@ QUALIFY rank = min(rank) OVER (PARTITION BY seq, picks.mid)"""
 
 def _asked(kind: str) -> str:
     return f"""
-asked AS (SELECT seq, username, a.uid, mid, num FROM requests JOIN app_users a USING (username) WHERE kind = '{kind}')"""
+asked AS (
+    SELECT seq, username, a.uid, mid, num FROM requests JOIN app_users a USING (username) WHERE kind = '{kind}')"""
 
 
 COLD_START_RECS = statement("SELECT * FROM starters WHERE rank <= 6", STARTERS)

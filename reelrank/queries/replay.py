@@ -7,22 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank import tables
 from reelrank.operators import realtime
 from reelrank.operators.changes import complete_events
-from reelrank.operators.ranking import unpack_recs
-from reelrank.session import spread
 from reelrank.sources.store import Store
 
 
 def recent_ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every live rating, the 20 recent ratings that scoring saw at that moment."""
     events = complete_events(Store.scratch(spark, data_dir).read(tables.RATING_EVENTS))
-    return realtime.recent_as_of(events.select("seq", "uid", "mid", "score")).select("seq", "uid", "recent")
+    return realtime.recent_as_of(events)
 
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every live rating, the 20 most similar movies that the user had not rated by then."""
     events, ratings, lists = _inputs(spark, data_dir)
-    candidates = realtime.unseen_candidates(spread(events), lists, realtime.seen_since(ratings, events))
-    return unpack_recs(candidates, mid="cand", score="sim").select("seq", "rank", "uid", "cand", "sim")
+    return realtime.unseen_candidates(events, lists, realtime.seen_since(ratings, events))
 
 
 def realtime_replay(spark: SparkSession, data_dir: str) -> DataFrame:

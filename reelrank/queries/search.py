@@ -57,5 +57,5 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_text_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the six best text neighbours of every catalog movie."""
-    lists = approximate.text_neighbours(Site.over(spark, data_dir).pooled_terms())
+    lists = approximate.text_neighbours(Site.over(spark, data_dir).documents())
     return unpack_recs(lists.withColumnRenamed("mid", "seed")).select("seed", "mid", "rank", "score")

@@ -11,7 +11,7 @@ from reelrank.plans.training import publish_movie_lists
 from reelrank.session import scratch_folder
 from reelrank.sources.feeds import replay
 from reelrank.sources.store import Store, Table
-from reelrank.streaming.ratings import forward_payloads, start_log_stream, start_rating_stream
+from reelrank.streaming.ratings import PAYLOAD_SCHEMA, forward_payloads, start_log_stream, start_rating_stream
 from reelrank.streaming.requests import start_account_stream, start_tag_stream
 from reelrank.streaming.runner import UNTIL_DRAINED
 
@@ -21,7 +21,7 @@ def log_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store, feed = Store.scratch(spark, data_dir), scratch_folder(spark, "payloads")
     lines, progress = _feed(store, tables.SERVER_LOG), store.progress_folder("forward_payloads")
     forward_payloads(lines, progress, {"path": feed}, interval=UNTIL_DRAINED).awaitTermination()
-    return spark.read.schema("seq bigint, payload string").parquet(feed)
+    return spark.read.schema(PAYLOAD_SCHEMA).parquet(feed)
 
 
 def parse_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,32 +7,39 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Joins rely on adaptive execution: it broadcasts a side once it has measured it as small,
-# and otherwise cuts the partitions of hot keys into several tasks.
-JOIN_SETTINGS = {
+# Joins rely on adaptive execution: it broadcasts a side once it has measured it as small, and
+# otherwise cuts the partitions of hot keys into several tasks.
+ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# With less than this per core, a table has too few row groups to give every core a task.
+BYTES_PER_CORE = 16 * 2**20
+
 
 def build_session(
     app_name: str = "reelrank", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,8 +50,8 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of the join settings that the session's owner has left unset."""
-    defaults = dict(JOIN_SETTINGS)
+    """Apply those of the adaptive settings that the session's owner has left unset."""
+    defaults = dict(ADAPTIVE_SETTINGS)
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         del defaults["spark.sql.adaptive.autoBroadcastJoinThreshold"]
     for key, value in defaults.items():
@@ -70,22 +77,40 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a checkpoint in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table that lasts until the application ends.
+
+    That suits many narrow rows that are read several times: scans are vectorised and pruned, and
+    joins are planned from the real size instead of an estimate.
+    """
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).create_temporary("reelrank-staged") + "/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work, also when ``rows`` come from only a few files."""
+    """Use every core for costly per-row work on a small table. A large one is left as it is."""
     cores = parallelism(rows.sparkSession)
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * BYTES_PER_CORE else rows
 
 
 def block_count(spark: SparkSession, n_rows: int, smallest: int, largest: int) -> int:
@@ -103,3 +128,8 @@ def in_parallel(
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """:func:`in_parallel` for a few different actions."""
+    return in_parallel(spark, lambda action: action(), actions)

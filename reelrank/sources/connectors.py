@@ -12,8 +12,6 @@ def import_table(store: Store, table: Table, format: str, options: Mapping[str,
     store.commit(table.replace(store.spark.read.load(format=format, schema=table.schema, **options)))
 
 
-def export_table(
-    store: Store, table: Table, format: str, options: Mapping[str, str], mode: str = "errorifexists"
-) -> None:
-    """Write a stored table to an outside collection. By default, one that already exists is left alone."""
-    store.read(table).write.save(format=format, mode=mode, **options)
+def export_table(store: Store, table: Table, format: str, options: Mapping[str, str], append: bool = False) -> None:
+    """Write a stored table to a new outside collection, or ``append`` it to one. Nothing is ever overwritten."""
+    store.read(table).write.save(format=format, mode="append" if append else "errorifexists", **options)

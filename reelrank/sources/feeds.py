@@ -2,53 +2,63 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.session import block_count
+
 REPLAY_BATCHES = 3
-FILE_ROWS = 250_000
+SMALLEST_FILE = 20_000
+LARGEST_FILE = 5_000_000
 
 
 def read_feed(
     spark: SparkSession,
-    folder: str,
+    source: str,
     schema: str | StructType,
-    files_per_batch: int | None = None,
     format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream the files that appear in ``folder``, oldest first. Later files must hold later ``seq`` values."""
-    reader = spark.readStream.format(format).schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
-
+    """Stream the files that appear in the folder ``source``, oldest first, or the Kafka topic of that name.
 
-def read_topic(spark: SparkSession, options: Mapping[str, str], column: str = "line") -> DataFrame:
-    """Stream a Kafka topic as ``seq`` and the text ``column``. Needs Spark's Kafka connector."""
-    return topic_messages(spark.readStream.format("kafka").options(**options).load(), column)
+    Later files must hold later ``seq`` values. A topic needs Spark's Kafka connector.
+    """
+    reader = spark.readStream.format(format).options(**(options or {}))
+    if format == "kafka":
+        return topic_messages(reader.option("subscribe", source).load(), schema)
+    return reader.schema(schema).load(source)
 
 
-def topic_messages(records: DataFrame, column: str = "line") -> DataFrame:
-    """Give Kafka records a unique ``seq`` that rises within each partition.
+def topic_messages(records: DataFrame, schema: str | StructType) -> DataFrame:
+    """Kafka records as rows of ``schema``: a value is the one text column there is, or else a JSON object.
 
-    That is arrival order for every user, provided that the producer keys its records by user.
+    ``seq`` is unique and rises within each partition. That is arrival order for every user,
+    provided that the producer keys its records by user.
     """
-    return records.selectExpr("shiftleft(`offset`, 16) + `partition` AS seq", f"CAST(value AS STRING) AS {column}")
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    content = StructType([column for column in columns if column.name != "seq"])
+    seq, text = F.expr("shiftleft(`offset`, 16) + `partition` AS seq"), F.col("value").cast("string")
+    if len(content) == 1:
+        return records.select(seq, text.alias(content.names[0]))
+    return records.select(seq, F.from_json(text, content).alias("fields")).select("seq", "fields.*")
 
 
-def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES, file_rows: int = FILE_ROWS) -> DataFrame:
+def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Append ``rows`` to a feed folder and stream them in about equal micro-batches of rising ``seq``.
 
     Each batch is written after the one before and as the same number of files, so that reading
     that many files per trigger never mixes two of them. Drain the feed before appending again.
     """
-    shares = ", ".join(f"{index / batches}D" for index in range(1, batches + 1))
-    n_rows, cuts = rows.selectExpr("count(*)", f"percentile_approx(seq, array({shares}))").first()
-    files = max(1, math.ceil(n_rows / batches / file_rows))
+    spark, seq = rows.sparkSession, F.col("seq")
+    shares = [index / batches for index in range(1, batches + 1)]
+    n_rows, cuts = rows.select(F.count("*"), F.percentile_approx(seq, shares)).first()
+    files = block_count(spark, n_rows // batches, SMALLEST_FILE, LARGEST_FILE)
     for after, up_to in pairwise([None, *sorted(set(cuts or []))[:-1], None]):
-        part = rows if after is None else rows.where(f"seq > {after}L")
-        part = part if up_to is None else part.where(f"seq <= {up_to}L")
-        part.repartition(files, "seq").write.mode("append").parquet(folder)
-    return read_feed(rows.sparkSession, folder, rows.schema, files)
+        part = rows if after is None else rows.where(seq > after)
+        part = part if up_to is None else part.where(seq <= up_to)
+        part.repartition(files, seq).write.mode("append").parquet(folder)
+    return read_feed(spark, folder, rows.schema, options={"maxFilesPerTrigger": str(files)})

@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -30,6 +30,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path(name))]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._file_system.getContentSummary(self._hadoop_path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path(name))
@@ -47,14 +51,18 @@ class Folder:
         finally:
             stream.close()
         try:
-            created = not self.exists(name) and self._file_system.rename(draft, self._hadoop_path(name))
+            return not self.exists(name) and self._file_system.rename(draft, self._hadoop_path(name))
         except Py4JJavaError:
             if not self.exists(name):
                 raise
-            created = False
-        if not created:
-            self._file_system.delete(draft, False)
-        return created
+            return False
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new subfolder with a random name, to be removed when the application ends; return its path."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._hadoop_path(name))
+        self._file_system.deleteOnExit(self._hadoop_path(name))
+        return self.path(name)
 
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))

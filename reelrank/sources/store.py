@@ -1,47 +1,58 @@
-"""Named tables in a folder, changed by atomic commits.
+"""Named tables in a folder, which jobs change all at once or not at all.
 
-Spark writes every piece of data to a folder of its own. A small numbered manifest then lists the
-folders that make up each table, and publishing that one file is the commit. So readers never see
-half a write, several tables can advance together, and a job that stops midway changes nothing.
-Nothing is overwritten or deleted; :meth:`Store.unused_folders` tells what can be cleared away.
+Spark writes every piece of data to a new folder, and a manifest then publishes the folders. So
+readers never see half a write, several tables can advance together, and a job that stops midway
+changes nothing. Nothing is overwritten or deleted; :meth:`Store.unused_folders` tells what can go.
 """
 
 from __future__ import annotations
 
-import json
+import math
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.operators.skew import semi_join
 from reelrank.session import configure, in_parallel, scratch_folder
 from reelrank.sources.files import Folder
+from reelrank.sources.manifest import Manifest, Manifests, Parts
 
 # A stream adds a folder per batch. This many of them are gathered into one, this many of those
 # again into one, and so on, which keeps folders few while rewriting each row only a few times.
 GATHER = 16
 
+BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema.
+    """A table's name and schema, and the ``options`` that Spark writes it with.
 
-    ``fold(rows, changes)`` merges committed changes into the rows when the table is read. That
-    lets a micro-batch write only what it changed, however large the table is. A table that
-    ``starts_empty`` can be read before its first commit; reading any other one then is an error.
-    ``options`` go to Spark's writer.
+    ``fold(rows, changes)`` merges committed changes into the rows when the table is read, so a
+    micro-batch writes only what it changed. It finds the rows it needs by the column ``lookup_key``.
+    A table that ``starts_empty`` can be read before its first commit; for any other that is an error.
+    ``optional`` columns are null where a writer or the base folder leaves them out.
     """
 
     name: str
     schema: str
     fold: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    lookup_key: str | None = None
     starts_empty: bool = False
+    optional: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
+    @property
+    def change_schema(self) -> str:
+        """The schema of committed changes. Later commits have a greater ``version``."""
+        return f"{self.schema}, removed boolean, version bigint"
+
     def replace(self, rows: DataFrame) -> Write:
         """Make ``rows`` the whole table."""
         return Write(self, rows, "replace")
@@ -59,22 +70,14 @@ class Table:
         flagged = changes if "removed" in changes.columns else changes.withColumn("removed", F.lit(False))
         return Write(self, flagged, "merge")
 
-    @property
-    def change_schema(self) -> str:
-        """The schema of committed changes. Later commits have a greater ``version``."""
-        return f"{self.schema}, removed boolean, version bigint"
-
 
 class Write(NamedTuple):
     """One table's part in a commit."""
 
     table: Table
     rows: DataFrame
-    mode: str
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table while this one was writing it."""
+    mode: Literal["replace", "append", "merge"]
+    buckets: int = 1
 
 
 class Store:
@@ -91,64 +94,48 @@ class Store:
         base: str | None = None,
         format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.spark = configure(spark)
         self.format = format
         self.options = dict(options or {})
+        self.bucket_bytes = bucket_bytes
         self._root = Folder(spark, root)
         self._base = Folder(spark, base) if base else None
-        manifests = (name for name in self._root.children("commits") if name.endswith(".json"))
-        self._latest = self._load(max((int(name.removesuffix(".json")) for name in manifests), default=0))
+        self._manifests = Manifests(self._root)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, base: str | None = None, **settings: Any) -> Store:
+    def scratch(cls, spark: SparkSession, base: str | None = None) -> Store:
         """A new store in the shared checkpoint folder. Nothing is created until the first commit."""
-        return cls(spark, scratch_folder(spark, "store"), base, **settings)
+        return cls(spark, scratch_folder(spark, "store"), base)
 
     def has(self, table: Table) -> bool:
         """Whether the table has been committed or lies in the base folder."""
-        return any(self._entry(self._manifest(), table).values())
-
-    def read(self, table: Table, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of the latest commit. ``only`` narrows it to some keys before changes are merged."""
-        entry = self._readable_entry(table)
-        narrow = only or (lambda rows: rows)
-        rows = narrow(self._rows(table, entry))
-        if not entry["changes"]:
-            return rows
-        return table.fold(rows, narrow(self._scan(table.change_schema, entry["changes"])))
-
-    def history(self, table: Table) -> DataFrame:
-        """The table's rows and its changes, not merged. ``version`` is null on the rows."""
-        entry = self._readable_entry(table)
-        changes = self._scan(table.change_schema, entry["changes"])
-        return self._rows(table, entry).unionByName(changes, allowMissingColumns=True)
+        return bool(self._parts(table, self._manifests.latest()))
+
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the latest commit, or only its rows that agree with a row of ``keys``."""
+        rows, changes = self._rows_and_changes(table, keys)
+        return rows if changes is None else table.fold(rows, changes)
+
+    def history(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but the changes are listed instead of merged. ``version`` is null on the rows."""
+        rows, changes = self._rows_and_changes(table, keys)
+        rows = rows.selectExpr("*", "false AS removed", "bigint(NULL) AS version")
+        return rows if changes is None else rows.unionByName(changes)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job committed along with its tables to remember how far it got."""
-        return self._manifest()["marks"].get(name, default)
+        return self._manifests.latest().marks.get(name, default)
 
     def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
         """Carry out the writes, at most one per table, and publish them together with the ``marks``."""
-        if len({write.table.name for write in writes}) < len(writes):
+        names = [write.table.name for write in writes]
+        if len(set(names)) < len(names):
             raise ValueError("a commit takes at most one write per table")
-        start = self._manifest()
-        entries = dict(in_parallel(self.spark, lambda write: self._write(write, start), writes))
-        while True:
-            latest = self._manifest()
-            for name in entries:
-                if latest["tables"].get(name) != start["tables"].get(name):
-                    raise ConcurrentWriteError(f"{name} was changed by another job")
-            manifest = {
-                "version": latest["version"] + 1,
-                "tables": {**latest["tables"], **entries},
-                "marks": {**latest["marks"], **(marks or {})},
-            }
-            name = _manifest_name(manifest["version"])
-            if self._root.create_text(name, json.dumps(manifest, indent=1)):
-                return
-            if not self._root.exists(name):
-                raise OSError(f"could not create {self._root.path(name)}")
+        start = self._manifests.latest()
+        written = in_parallel(self.spark, lambda write: self._write(write, start), writes)
+        self._manifests.publish(start, dict(zip(names, written)), marks or {})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the whole table and return it as stored."""
@@ -156,8 +143,15 @@ class Store:
         return self.read(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder with its changes merged in, which makes reading it cheap again."""
-        self.commit(table.replace(self.read(table).hint("rebalance")))
+        """Rewrite the table with its changes merged in, and in buckets by its lookup key if it is large."""
+        wanted = math.ceil(sum(self._sizes(table)) / self.bucket_bytes) if table.lookup_key else 1
+        self.commit(Write(table, self.read(table).hint("rebalance"), "replace", min(max(wanted, 1), MAX_BUCKETS)))
+
+    def needs_compaction(self, table: Table) -> bool:
+        """Whether a lookup by key scans far more than it has to: unbucketed rows, or many changes."""
+        row_bytes, change_bytes = self._sizes(table)
+        unbucketed = self._readable_parts(table).buckets == 1 and row_bytes > 2 * self.bucket_bytes
+        return unbucketed or change_bytes > max(self.bucket_bytes, row_bytes / 100)
 
     def progress_folder(self, stream: str) -> str:
         """Where the named stream keeps its offsets, so that they stay with the tables they belong to."""
@@ -165,77 +159,96 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the latest commit: older versions, and writes that are not (yet) published."""
-        entries = self._manifest()["tables"].values()
-        used = {folder for entry in entries for folder in entry["rows"] + entry["changes"]}
+        used = {folder for parts in self._manifests.latest().tables.values() for folder in parts.rows + parts.changes}
         tables = (f"tables/{name}" for name in self._root.children("tables"))
         folders = (f"{table}/{name}" for table in tables for name in self._root.children(table))
         return sorted(self._root.path(folder) for folder in folders if folder not in used)
 
-    def _write(self, write: Write, manifest: dict) -> tuple[str, dict]:
-        table, rows, mode = write
-        entry, version = self._entry(manifest, table), manifest["version"] + 1
-        part, schema = ("changes", table.change_schema) if mode == "merge" else ("rows", table.schema)
-        if mode == "merge":
-            rows = rows.withColumn("version", F.lit(version))
-        columns = StructType.fromDDL(schema)
-        rows = rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in columns))
-
-        if mode == "replace":
-            entry, kept, tier = {"base": False, "rows": [], "changes": []}, [], "whole"
+    def _write(self, write: Write, start: Manifest) -> Parts:
+        table, version = write.table, start.version + 1
+        folder = f"tables/{table.name}/{version:08d}-{uuid.uuid4().hex[:12]}"
+        if write.mode == "replace":
+            self._save(_conform(write.rows, table, table.schema), table, folder, write.buckets)
+            return Parts(rows=[folder], buckets=write.buckets)
+        parts = self._parts(table, start)
+        if write.mode == "append":
+            return replace(parts, rows=self._add(parts.rows, folder, write.rows, table, table.schema))
+        changes = write.rows.withColumn("version", F.lit(version))
+        return replace(parts, changes=self._add(parts.changes, folder, changes, table, table.change_schema))
+
+    def _add(self, folders: list[str], folder: str, rows: DataFrame, table: Table, schema: str) -> list[str]:
+        """Add a folder of ``rows``. Its suffix counts how many times it has gathered smaller folders."""
+        kept, tier = folders, 0
+        while sum(name.endswith(f"-{tier}") for name in kept) >= GATHER - 1:
+            kept, tier = kept[: 1 - GATHER], tier + 1
+        rows = _conform(rows, table, schema)
+        if tier:
+            rows = rows.unionByName(self._scan(schema, folders[len(kept) :])).hint("rebalance")
+        self._save(rows, table, f"{folder}-{tier}")
+        return [*kept, f"{folder}-{tier}"]
+
+    def _save(self, rows: DataFrame, table: Table, folder: str, buckets: int = 1) -> None:
+        writer = rows.write
+        if buckets > 1:
+            bucketed = rows.withColumn("bucket", _bucket(table, buckets))
+            writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.save(self._root.path(folder), self.format, **{**table.options, **self.options})
+
+    def _rows_and_changes(self, table: Table, keys: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        parts = self._readable_parts(table)
+        if parts.base:
+            rows = self.spark.read.schema(table.schema).parquet(self._base.path(f"{table.name}.parquet"))
+            rows = rows.unionByName(self._scan(table.schema, parts.rows)) if parts.rows else rows
         else:
-            kept, gathered, tier = _due_for_gathering(entry[part])
-            if gathered:
-                rows = rows.unionByName(self._scan(schema, gathered)).hint("rebalance")
-        folder = f"tables/{table.name}/{version:08d}-{uuid.uuid4().hex[:12]}-{tier}"
-        rows.write.save(self._root.path(folder), self.format, **{**table.options, **self.options})
-        return table.name, {**entry, part: [*kept, folder]}
-
-    def _rows(self, table: Table, entry: dict) -> DataFrame:
-        if not entry["base"]:
-            return self._scan(table.schema, entry["rows"])
-        if self._base is None:
-            raise FileNotFoundError(f"{table.name} builds on a base folder, but the store was opened without one")
-        base = self.spark.read.schema(table.schema).parquet(self._base.path(f"{table.name}.parquet"))
-        return base.unionByName(self._scan(table.schema, entry["rows"])) if entry["rows"] else base
+            rows = self._scan(table.schema, self._row_folders(table, parts, keys))
+        changes = self._scan(table.change_schema, parts.changes) if parts.changes else None
+        if keys is None:
+            return rows, changes
+        return semi_join(rows, keys), None if changes is None else semi_join(changes, keys)
+
+    def _row_folders(self, table: Table, parts: Parts, keys: DataFrame | None) -> list[str]:
+        """The folders that can hold ``keys``. What is collected is bounded by the number of buckets."""
+        if parts.buckets == 1 or keys is None or table.lookup_key not in keys.columns:
+            return parts.rows
+        touched = keys.select(_bucket(table, parts.buckets)).distinct().collect()
+        return list(filter(self._root.exists, (f"{parts.rows[0]}/bucket={row[0]}" for row in touched)))
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-        return self.spark.read.load([self._root.path(name) for name in folders], self.format, schema, **self.options)
+        paths = [self._root.path(name) for name in folders]
+        return self.spark.read.load(paths, self.format, schema, recursiveFileLookup=True, **self.options)
+
+    def _sizes(self, table: Table) -> tuple[int, int]:
+        parts = self._readable_parts(table)
+        base_bytes = self._base.size(f"{table.name}.parquet") if parts.base else 0
+        return base_bytes + sum(map(self._root.size, parts.rows)), sum(map(self._root.size, parts.changes))
 
-    def _readable_entry(self, table: Table) -> dict:
-        entry = self._entry(self._manifest(), table)
-        if not any(entry.values()) and not table.starts_empty:
+    def _readable_parts(self, table: Table) -> Parts:
+        parts = self._parts(table, self._manifests.latest())
+        if not parts and not table.starts_empty:
             raise FileNotFoundError(f"no table {table.name} in {self._root.location} or its base folder")
-        return entry
-
-    def _entry(self, manifest: dict, table: Table) -> dict:
-        if table.name in manifest["tables"]:
-            return manifest["tables"][table.name]
-        in_base = self._base is not None and self._base.exists(f"{table.name}.parquet")
-        return {"base": in_base, "rows": [], "changes": []}
-
-    def _manifest(self) -> dict:
-        version = self._latest["version"]
-        while self._root.exists(_manifest_name(version + 1)):
-            version += 1
-        if version > self._latest["version"]:
-            self._latest = self._load(version)
-        return self._latest
-
-    def _load(self, version: int) -> dict:
-        if version == 0:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(self._root.read_text(_manifest_name(version)))
-
-
-def _due_for_gathering(folders: list[str]) -> tuple[list[str], list[str], int]:
-    """The folders that stay, those that the next one absorbs, and that folder's tier."""
-    kept, tier = folders, 0
-    while sum(folder.endswith(f"-{tier}") for folder in kept) >= GATHER - 1:
-        kept, tier = kept[: 1 - GATHER], tier + 1
-    return kept, folders[len(kept) :], tier
-
-
-def _manifest_name(version: int) -> str:
-    return f"commits/{version:08d}.json"
+        if parts.base and self._base is None:
+            raise FileNotFoundError(f"{table.name} builds on a base folder, but the store was opened without one")
+        return parts
+
+    def _parts(self, table: Table, manifest: Manifest) -> Parts:
+        if table.name in manifest.tables:
+            return manifest.tables[table.name]
+        return Parts(base=self._base is not None and self._base.exists(f"{table.name}.parquet"))
+
+
+def _bucket(table: Table, buckets: int) -> Column:
+    """Keys are hashed as text, so that the width of an integer column cannot change its bucket."""
+    return F.expr(f"pmod(xxhash64(string({table.lookup_key})), {buckets})")
+
+
+def _conform(rows: DataFrame, table: Table, schema: str) -> DataFrame:
+    missing = set(table.optional) - set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({'NULL' if column.name in missing else column.name} AS {column.dataType.simpleString()}) "
+            f"AS {column.name}"
+            for column in StructType.fromDDL(schema)
+        )
+    )

@@ -9,7 +9,6 @@ from reelrank import tables
 from reelrank.operators.accounts import ACCOUNT_KINDS, account_changes
 from reelrank.operators.changes import net_tag_changes, screen_tags
 from reelrank.operators.lookups import of_kind
-from reelrank.operators.skew import matching
 from reelrank.session import materialize
 from reelrank.sources.store import Store, Write
 from reelrank.streaming.runner import BATCH_INTERVAL, MicroBatch, start_stream
@@ -19,7 +18,7 @@ def start_account_stream(store: Store, requests: DataFrame, interval: str | None
     """Merge sign-ups, genre choices and removals into the account table, and set refused ones aside."""
 
     def writes_for(batch: MicroBatch) -> list[Write]:
-        named = store.read(tables.USERS, only=lambda users: matching(users, batch.rows.select("username")))
+        named = store.read(tables.USERS, batch.rows.select("username").distinct())
         changed, refused = account_changes(materialize(named), batch.rows)
         return [tables.USERS.merge(changed), tables.REFUSED_ACCOUNT_REQUESTS.append(refused)]
 

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.session import materialize
 from reelrank.sources.store import Store, Write
 
 BATCH_INTERVAL = "2 seconds"
 UNTIL_DRAINED = None
+BATCHES_PER_COMPACTION_CHECK = 100
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The checkpointed rows of one trigger, and their number."""
+    """The cached rows of one trigger, and their number."""
 
     rows: DataFrame
     size: int
@@ -27,7 +27,7 @@ def start_stream(
     store: Store,
     name: str,
     stream: DataFrame,
-    writes_for: Callable[[MicroBatch], Iterable[Write]],
+    writes_for: Callable[[MicroBatch], list[Write]],
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Commit ``writes_for`` each micro-batch, every ``interval`` or, with None, until the source is drained.
@@ -38,11 +38,21 @@ def start_stream(
     mark = f"stream:{name}"
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.mark(mark, -1):
+        applied = store.mark(mark, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"stream {name} has lost its progress: batch {applied} is stored, {batch_id} offered")
+        if batch_id == applied:
             return
-        rows = materialize(rows)
-        if size := rows.count():
-            store.commit(*writes_for(MicroBatch(rows, size)), marks={mark: batch_id})
+        try:
+            size = rows.persist().count()
+            writes = writes_for(MicroBatch(rows, size)) if size else []
+            store.commit(*writes, marks={mark: batch_id})
+        finally:
+            rows.unpersist()
+        if batch_id % BATCHES_PER_COMPACTION_CHECK == 0:
+            for write in writes:
+                if write.mode == "merge" and store.needs_compaction(write.table):
+                    store.compact(write.table)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", store.progress_folder(name))
     return with_trigger(writer, interval).start()

@@ -12,13 +12,14 @@ from reelrank.operators.tuning import TUNING_SCHEMA
 from reelrank.sources.store import Table
 
 _MOVIE = "mid bigint, " + ", ".join(f"{text} string" for text in MOVIE_TEXTS)
-_RATING = "uid bigint, mid bigint, score double, ts bigint"
-_EVENT = f"seq bigint, {_RATING}"
+RATING_SCHEMA = "uid bigint, mid bigint, score double, ts bigint"
+_EVENT = f"seq bigint, {RATING_SCHEMA}"
 _REQUEST = "seq bigint, kind string, username string, uid bigint, mid bigint, arg string, num int, ts bigint"
 
 
 def _keyed(name: str, schema: str, *key: str, starts_empty: bool = False) -> Table:
-    return Table(name, schema, partial(fold_by_key, key=list(key)), starts_empty)
+    """A table with one row per ``key``, which is looked up by the key's first column."""
+    return Table(name, schema, partial(fold_by_key, key=list(key)), key[0], starts_empty)
 
 
 def _lists(name: str, key: str) -> Table:
@@ -31,31 +32,32 @@ def _log(name: str, schema: str) -> Table:
 
 
 # The site's own records. Ratings, tags and the movie rows as delivered have no unique key.
+# Of several ratings of one pair, ``rerated`` marks the one that has been taking the new scores.
 MOVIES = Table("movies", _MOVIE)
 DELIVERED_MOVIES = Table("delivered_movies", _MOVIE)
-RATINGS = Table("ratings", _RATING, fold_ratings)
-COMPACTED_RATINGS = Table("compacted_ratings", f"{_RATING}, n_rows bigint")
-TAGS = Table("movie_tags", "uid bigint, mid bigint, tag string, ts bigint", fold_tags)
+RATINGS = Table("ratings", f"{RATING_SCHEMA}, rerated boolean", fold_ratings, lookup_key="uid", optional=("rerated",))
+COMPACTED_RATINGS = Table("compacted_ratings", f"{RATING_SCHEMA}, n_rows bigint")
+TAGS = Table("movie_tags", "uid bigint, mid bigint, tag string, ts bigint", fold_tags, lookup_key="mid")
 USERS = _keyed(
     "app_users", "username string, uid bigint, is_first boolean, ts bigint, pref_genres array<string>", "username"
 )
 GENRE_LABELS = Table("genre_labels", "genre string")
 
 # Input that has arrived but has not been applied.
-RATING_EVENTS = Table("rating_events", _EVENT)
+RATING_EVENTS = _log("rating_events", _EVENT)
 SERVER_LOG = Table("server_log", "seq bigint, line string")
 DUMP_LINES = Table("dump_lines", "line_id bigint, file_name string, line string")
 REQUESTS = Table("requests", _REQUEST)
 
 # Popularity.
 RATING_COUNTS = _keyed("rating_counts", "mid bigint, n bigint", "mid")
-MONTHLY_COUNTS = _keyed("monthly_counts", "yearmonth int, mid bigint, n bigint", "yearmonth", "mid")
+MONTHLY_COUNTS = _keyed("monthly_counts", "yearmonth int, mid bigint, n bigint", "mid", "yearmonth")
 AVERAGE_SCORES = _keyed("average_scores", "mid bigint, n bigint, total double, avg_score double", "mid")
 GENRE_LISTS = _lists("genre_lists", "genre string")
 
-# The factor model, and the lists made from it or from genres. Imported vectors may lack ``n_ratings``.
-USER_FACTORS = Table("user_factors", "uid bigint, features array<double>, n_ratings bigint")
-MOVIE_FACTORS = Table("movie_factors", "mid bigint, features array<double>, n_ratings bigint")
+# The factor model, and the lists made from it or from genres.
+USER_FACTORS = Table("user_factors", "uid bigint, features array<double>, n_ratings bigint", optional=("n_ratings",))
+MOVIE_FACTORS = Table("movie_factors", "mid bigint, features array<double>, n_ratings bigint", optional=("n_ratings",))
 TUNING_RESULTS = Table("tuning_results", TUNING_SCHEMA)
 USER_LISTS = _lists("user_lists", "uid bigint")
 MOVIE_NEIGHBOURS = _lists("movie_neighbours", "mid bigint")

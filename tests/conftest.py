@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reelrank.session import CHECKPOINT_SETTING, build_session
+from reelrank.sources.delivery import LAYOUTS
 from reelrank.sources.store import Store
 from tests import odd_site
 
@@ -53,6 +54,16 @@ def empty_dir(tmp_path_factory, odd_rows) -> str:
     return odd_site.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows, []))
 
 
+@pytest.fixture(scope="session")
+def delivery(tmp_path_factory, odd_rows) -> str:
+    """The odd site's delivery as three text files."""
+    folder = tmp_path_factory.mktemp("delivery")
+    for name in LAYOUTS:
+        lines = [line for _, file_name, line in odd_rows["dump_lines"] if file_name == name]
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path, odd_dir) -> Store:
     """A new store on top of the odd site."""

@@ -61,7 +61,8 @@ def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write each table as ``<name>.parquet`` and return the folder."""
     folder.mkdir(exist_ok=True)
     for name, table_rows in rows.items():
-        schema = tables.BY_NAME[name].schema.removesuffix(", n_ratings bigint")
+        table = tables.BY_NAME[name]
+        schema = ", ".join(column for column in table.schema.split(", ") if not column.startswith(table.optional))
         pq.write_table(arrow_table(table_rows, schema), folder / f"{name}.parquet")
     return str(folder)
 

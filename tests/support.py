@@ -1,7 +1,9 @@
 """Building small tables, and comparing results: rows in any order, floats to nine digits."""
 
+import io
 import math
 import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,35 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def vector_frame(spark: SparkSession, vectors: dict, key: str = "mid") -> DataFrame:
+    """Vectors by id as a table of ``key, features``."""
+    rows = [(owner, list(vector)) for owner, vector in vectors.items()]
+    return frame(spark, rows, f"{key} bigint, features array<double>")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that last for the block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def plain(value):
     """Rows, structs and lists as nested tuples."""
     if isinstance(value, dict):

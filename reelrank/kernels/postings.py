@@ -49,15 +49,16 @@ class Shard:
     def best(self, row_list: list[int], num: int, needed: int, banned: int | None, depth: int | None):
         """The ids and scores of the ``num`` best movies that hold ``needed`` of the terms in one field.
 
-        With a ``depth``, only that many postings of each term are read, and only that many of the
-        cells that they favour most are scored in full.
+        With a ``depth``, only that many postings of each term are read, and only the cells that they
+        favour most are scored in full.
         """
         terms = sorted(row_list)
         if depth is None:
             cells, scores = self._sum_postings(terms, needed)
         else:
             cells, hints = self._sum_postings(terms, 1, depth)
-            cells, scores = self._sum_cells(np.sort(cells[_best_positions(hints, depth)]), terms, needed)
+            favoured = _best_positions(hints, max(depth // 4, min(depth, 5 * num)))
+            cells, scores = self._sum_cells(np.sort(cells[favoured]), terms, needed)
         documents = cells // self.n_fields
         if self.n_fields > 1 and len(cells):
             starts = np.flatnonzero(np.diff(documents, prepend=-1))

@@ -9,9 +9,16 @@ import pyarrow.compute as pc
 
 from reelrank.kernels.arrays import SCALE, flatten, from_matrix, in_steps, owners_of, to_matrix, to_recs, unit_rows
 
-# Products are formed in slabs that fit the processor's cache, which is several times faster.
-SLAB_SEEKERS = 128
-SLAB_TARGETS = 384
+# Square slabs of this many vectors a side fit the processor's cache.
+SLAB = 256
+ENTRIES_AT_ONCE = 4_000_000
+
+# Targets are screened in groups, which pays if at most a small share of them has to be looked at again.
+GROUP = 16
+PROMISING_SHARE = 0.1
+SINGLE_PRECISION_RANGE = 1e15
+
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 class MatchRule(NamedTuple):
@@ -26,26 +33,31 @@ class MatchRule(NamedTuple):
     round_scores: bool = False
 
 
+class Contenders(NamedTuple):
+    """The cells of a score matrix that may make a list, row by row, and each row's summed weight of all matches."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
+    n_matches: np.ndarray
+
+
 def match_vectors(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
     """``owner, recs, n_matches`` for each seeker with a match. Targets are the tile's rows with a ``mid``."""
-    targets = tile.select(["mid", "features", "weight"]).filter(pc.is_valid(tile["mid"]))
     seekers = tile.select(["owner", "features", "banned"]).filter(pc.is_null(tile["mid"]))
-    if not len(targets) or not len(seekers):
+    if len(seekers) in (0, len(tile)):
         return
-    prepare = unit_rows if rule.cosine else np.asarray
-    by_id = np.argsort(np.asarray(targets["mid"]))
-    mids, weights = np.asarray(targets["mid"])[by_id], np.asarray(targets["weight"])[by_id]
-    vectors = prepare(to_matrix(targets["features"])[by_id])
-
-    for chunk in seekers.combine_chunks().to_batches(SLAB_SEEKERS):
-        slabs = _slabs(prepare(to_matrix(chunk["features"])), vectors, *_banned_cells(chunk["banned"], mids))
-        rows, columns, scores, n_matches = _contenders(slabs, len(chunk), weights, rule)
-        order = np.lexsort((-in_steps(scores), rows))
+    targets = Targets(tile.select(["mid", "features", "weight"]).filter(pc.is_valid(tile["mid"])), rule)
+
+    longest_list = min(rule.limit or len(tile), len(targets.mids))
+    for chunk in seekers.combine_chunks().to_batches(min(SLAB, 1 + ENTRIES_AT_ONCE // longest_list)):
+        rows, columns, scores, n_matches = targets.contenders(chunk["features"], chunk["banned"])
+        order = np.lexsort((-in_steps(scores), rows.astype(np.int16)))
         if rule.limit is not None:
-            order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < rule.limit]
+            order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < rule.limit]
         reported = in_steps(scores[order]) / SCALE if rule.round_scores else scores[order]
         lengths = np.bincount(rows[order], minlength=len(chunk))
-        recs = to_recs(mids[columns[order]], reported, lengths)
+        recs = to_recs(targets.mids[columns[order]], reported, lengths)
         yield pa.record_batch({"owner": chunk["owner"], "recs": recs, "n_matches": n_matches}).filter(lengths > 0)
 
 
@@ -55,52 +67,70 @@ def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:
     return from_matrix(order[:, :n].astype(np.int32))
 
 
-def _banned_cells(banned: pa.ListArray, mids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the banned pairs whose movie is among the sorted ``mids``, in column order."""
-    movies, bounds = flatten(banned)
-    columns = np.searchsorted(mids, movies).clip(max=len(mids) - 1)
-    present = np.flatnonzero(mids[columns] == movies)
-    present = present[np.argsort(columns[present])]
-    return owners_of(bounds)[present], columns[present]
-
-
-def _slabs(seekers: np.ndarray, targets: np.ndarray, banned_rows: np.ndarray, banned_columns: np.ndarray):
-    """The score matrix in slabs of columns, each with the number of its first column."""
-    starts = range(0, len(targets), SLAB_TARGETS)
-    cuts = np.searchsorted(banned_columns, [*starts, len(targets)]).tolist()
-    for start, first, last in zip(starts, cuts, cuts[1:]):
-        scores = seekers @ targets[start : start + SLAB_TARGETS].T
-        if first < last:
-            scores[banned_rows[first:last], banned_columns[first:last] - start] = -np.inf
-        yield start, scores
-
-
-def _contenders(slabs, n_seekers: int, weights: np.ndarray, rule: MatchRule) -> tuple[np.ndarray, ...]:
-    """Row, column and score of the cells that may make a list, and each row's summed weight of all matches.
-
-    The ``limit``-th best of some of a row's scores cannot exceed that of all of them, so it is a
-    floor below which cells are passed over. The floor is raised whenever the slabs seen have doubled.
-    """
-    lowest = max((in_steps(rule.threshold) + 0.5) / SCALE, np.finfo(float).min)
-    floors, n_matches = np.full((n_seekers, 1), lowest), np.zeros(n_seekers, np.int64)
-    counting, pruning, found = weights.any(), rule.limit is not None and rule.limit < SLAB_TARGETS, []
-    leaders = np.full((n_seekers, SLAB_TARGETS), -np.inf)
-
-    def raised_floors() -> np.ndarray:
-        return np.maximum(floors, np.partition(leaders, -rule.limit)[:, [-rule.limit]] - 1 / SCALE)
-
-    for seen, (start, scores) in enumerate(slabs):
-        if counting:
-            n_matches += (scores >= lowest) @ weights[start : start + SLAB_TARGETS]
-        if pruning and seen == 0:
-            leaders[:, : scores.shape[1]] = scores
-        if pruning and seen.bit_count() <= 1:
-            floors = raised_floors()
-        cells = np.flatnonzero(scores >= floors)
-        (rows, columns), values = np.divmod(cells, scores.shape[1]), scores.take(cells)
-        found.append((rows, start + columns, values))
-        if pruning:
-            leaders[rows, columns] = np.maximum(leaders[rows, columns], values)
-    rows, columns, values = map(np.concatenate, zip(*found))
-    kept = values >= raised_floors()[rows, 0] if pruning else slice(None)
-    return rows[kept].astype(np.int16), columns[kept], values[kept], n_matches
+class Targets:
+    """The movies of a tile in the order of their ids, which is the order that breaks ties."""
+
+    def __init__(self, table: pa.Table, rule: MatchRule):
+        self.rule = rule
+        self.lowest = max((in_steps(rule.threshold) + 0.5) / SCALE, np.finfo(float).min)
+        by_id = np.argsort(np.asarray(table["mid"]))
+        self.mids, self.weights = np.asarray(table["mid"])[by_id], np.asarray(table["weight"])[by_id]
+        self.vectors = np.pad(self._matrix(table["features"])[by_id], ((0, -len(table) % GROUP), (0, 0)))
+
+        enough = len(table) * PROMISING_SHARE > GROUP * (rule.limit or GROUP)
+        in_range = np.abs(self.vectors).max() < SINGLE_PRECISION_RANGE
+        self.screens = enough and in_range and rule.threshold >= 0 and not self.weights.any()
+        if self.screens:
+            self.slabs = np.split(self.vectors.astype(np.float32), range(SLAB, len(self.vectors), SLAB))
+            self.longest = np.sqrt(np.vecdot(self.vectors, self.vectors).max())
+
+    def contenders(self, features: pa.Array, banned: pa.Array) -> Contenders:
+        """At least the cells that make the lists of the given seekers, and none of their ``banned`` movies."""
+        seekers, (movies, bounds) = self._matrix(features), flatten(banned)
+        columns = np.searchsorted(self.mids, movies).clip(max=len(self.mids) - 1)
+        present = self.mids[columns] == movies
+        cells = owners_of(bounds)[present], columns[present]
+        screens = self.screens and np.abs(seekers).max() < SINGLE_PRECISION_RANGE
+        return (self._screened(seekers, cells) if screens else None) or self._complete(seekers, cells)
+
+    def _complete(self, seekers: np.ndarray, banned: Cells) -> Contenders:
+        scores = seekers @ self.vectors[: len(self.mids)].T
+        scores[banned] = -np.inf
+        counted = np.flatnonzero(self.weights)
+        n_matches = (scores[:, counted] >= self.lowest) @ self.weights[counted]
+        cells = np.flatnonzero(scores >= self._floors(scores, 1 / SCALE))
+        return Contenders(*np.divmod(cells, len(self.mids)), scores.take(cells), n_matches)
+
+    def _screened(self, seekers: np.ndarray, banned: Cells) -> Contenders | None:
+        """Find each group's best score in single precision, and score exactly only the groups that come close.
+
+        ``margin`` exceeds the worst rounding error, so no match is lost. None if too many groups come close.
+        """
+        rough, (n_seekers, rank) = seekers.T.astype(np.float32), seekers.shape
+        maxima = np.concatenate([(slab @ rough).reshape(-1, GROUP, n_seekers).max(axis=1) for slab in self.slabs]).T
+        lengths = np.linalg.norm(seekers, axis=1, keepdims=True)
+        margin = (rank + 4) * np.finfo(np.float32).eps * lengths * self.longest + 1 / SCALE
+        allowed = maxima.copy()
+        allowed[banned[0], banned[1] // GROUP] = -np.inf
+        floors = self._floors(allowed, margin)
+        rows, groups = np.divmod(np.flatnonzero(maxima >= floors - margin), maxima.shape[1])
+        if len(rows) > PROMISING_SHARE * maxima.size:
+            return None
+
+        grouped, scores = self.vectors.reshape(-1, GROUP, rank), np.empty((len(rows), GROUP))
+        for part in (slice(start, start + SLAB // 4) for start in range(0, len(rows), SLAB // 4)):
+            scores[part] = (grouped[groups[part]] @ seekers[rows[part], :, None])[:, :, 0]
+        found, offsets = np.nonzero(scores >= floors[rows])
+        rows, columns = rows[found], groups[found] * GROUP + offsets
+        kept = ~np.isin(columns * n_seekers + rows, banned[1] * n_seekers + banned[0])
+        return Contenders(rows[kept], columns[kept], scores[found, offsets][kept], np.zeros(n_seekers, np.int64))
+
+    def _floors(self, scores: np.ndarray, margin: float | np.ndarray) -> np.ndarray:
+        """Per row, the score below which a cell cannot make the list, given some of that row's scores."""
+        limit = self.rule.limit
+        if limit is None or limit > scores.shape[1]:
+            return np.full((len(scores), 1), self.lowest)
+        return np.maximum(np.partition(scores, -limit)[:, [-limit]] - margin, self.lowest)
+
+    def _matrix(self, features) -> np.ndarray:
+        return unit_rows(to_matrix(features)) if self.rule.cosine else to_matrix(features)

@@ -25,7 +25,7 @@ from reelrank.operators.tiles import best_matches, best_matches_in_cells, merge_
 from reelrank.session import materialize, side_by_side, spread
 
 RECALL = 0.96
-SAMPLE_ROWS = 1_600
+SAMPLE_ROWS = 750
 
 MAX_CELLS = 2_048
 TRAINING_ROWS_PER_CELL = 30
@@ -33,8 +33,8 @@ CLUSTERING_STEPS = 6
 
 # The greatest depths that are still cheaper than the exact methods.
 MAX_PROBES = 64
-MAX_SHORTLIST = 50_000
-POSTING_DEPTHS = (16, 32, 64, 128, 256, 512, 1_024)
+MIN_SHORTLIST, MAX_SHORTLIST = 1_500, 50_000
+POSTING_DEPTHS = (32, 64, 128, 256, 512, 1_024, 2_048)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float = RECALL) -> DataFrame:
@@ -86,7 +86,7 @@ def user_lists(model: FactorModel, n: int = USER_LIST_LENGTH, recall: float = RE
     placed = materialize(spread(users).withColumn("cell", _nearest(centres, 1)[0]))
 
     tastes = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "features": from_matrix(centres)})
-    longest = MatchRule(-math.inf, min(max(n_movies // 4, SAMPLE_ROWS), MAX_SHORTLIST))
+    longest = MatchRule(-math.inf, min(max(n_movies // 4, MIN_SHORTLIST), MAX_SHORTLIST))
     shortlisted, truth = side_by_side(
         spark,
         lambda: unpack_recs(materialize(best_matches(spark.createDataFrame(tastes), movies, longest))),

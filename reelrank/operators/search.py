@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.lists import RECS, best_first, first_entries
 from reelrank.kernels.postings import match_terms
 from reelrank.operators.ranking import first_per_key, unpack_recs
-from reelrank.operators.skew import lookup, matching
+from reelrank.operators.skew import broadcast_if_small, lookup, matching
 from reelrank.operators.statistics import PAGE_LENGTH
-from reelrank.operators.terms import document_frequencies, with_lengths, with_terms
+from reelrank.operators.terms import document_frequencies, with_terms
 from reelrank.operators.tiles import apply_per_tile
 from reelrank.session import block_count, materialize, side_by_side, stage
 
@@ -64,10 +64,9 @@ class PostingLists(NamedTuple):
 def weigh_terms(counts: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Corpus:
     """Weigh rows ``field, term, mid, tf`` with the statistics of each of their few fields."""
     counts = counts.select("field", "term", "mid", "tf")
+    lengths = materialize(counts.groupBy("field", "mid").agg(F.expr("sum(tf) AS dl"), F.expr("count(*) AS n_terms")))
     fields = (
-        counts.groupBy("field", "mid")
-        .agg(F.expr("sum(tf) AS dl"), F.expr("count(*) AS n_terms"))
-        .groupBy("field")
+        lengths.groupBy("field")
         .agg(F.expr("count(*) AS n_movies"), F.expr("avg(dl) AS avgdl"), F.expr("sum(n_terms) AS n_postings"))
         .collect()
     )
@@ -81,7 +80,9 @@ def weigh_terms(counts: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Corp
     weight = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("dl") / of_field("avgdl")))
     shards = max(1, math.ceil(sum(row.n_postings for row in fields) / shard_postings))
     vocabulary = document_frequencies(counts).withColumn("idf", idf)
-    return Corpus(counts, vocabulary, with_lengths(counts).withColumn("weight", weight), shards)
+    lengths = broadcast_if_small(lengths.drop("n_terms"), sum(row.n_movies for row in fields))
+    postings = lookup(counts, lengths, ["field", "mid"], "left").withColumn("weight", weight)
+    return Corpus(counts, vocabulary, postings, shards)
 
 
 def posting_lists(corpus: Corpus, clauses: DataFrame) -> PostingLists:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,15 @@ SMALLEST_BLOCK = 200
 MAX_TASKS = 100_000
 
 
+def deal(rows: DataFrame, n_tasks: int, number: str, *keys: str) -> GroupedData:
+    """Group rows by the integer column ``number`` (and further ``keys``), and deal the groups to tasks in turn.
+
+    Hashing would give some tasks several groups and others none, and adaptive execution would merge
+    tasks that are small in bytes but heavy in arithmetic.
+    """
+    return rows.repartitionById(min(n_tasks, MAX_TASKS), number).groupBy(number, *keys)
+
+
 def apply_per_tile(
     rows: DataFrame,
     n_tasks: int,
@@ -31,16 +40,12 @@ def apply_per_tile(
     schema: StructType | str,
     *keys: str,
 ) -> DataFrame:
-    """Run ``kernel`` on the rows of each ``tile`` (and further ``keys``).
-
-    Tiles are dealt to tasks by number. Hashing would give some tasks several and others none, and
-    adaptive execution would merge tasks that are small in bytes but heavy in arithmetic.
-    """
+    """Run ``kernel`` on the rows of each ``tile`` (and further ``keys``), passing its output on batch by batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(pa.Table.from_batches(list(batches)))
 
-    return rows.repartitionById(min(n_tasks, MAX_TASKS), "tile").groupBy("tile", *keys).applyInArrow(run, schema)
+    return deal(rows, n_tasks, "tile", *keys).applyInArrow(run, schema)
 
 
 def best_matches(
@@ -66,7 +71,7 @@ def best_matches(
     if excluded is not None:
         left = _with_exclusions(left, semi_join(excluded, targets.select("mid")).withColumn("shard", shard))
     left = left.withColumn("tile", F.expr(f"int(pmod(xxhash64(owner), {blocks})) * {shards} + shard"))
-    right = _target_rows(targets, rule).withColumn("shard", shard)
+    right = _target_rows(targets if n_seekers else targets.limit(0), rule).withColumn("shard", shard)
     right = right.withColumn("tile", F.expr(f"explode(sequence(shard, {blocks * shards - 1}, {shards}))"))
 
     lists = _score(left, right, blocks * shards, rule)

@@ -17,7 +17,7 @@ from reelrank.operators.ranking import top_recs, unpack_recs
 from reelrank.operators.similarity import sorted_lists
 from reelrank.operators.skew import matching
 from reelrank.operators.terms import catalog_texts, document_texts, pooled_term_counts, term_counts
-from reelrank.session import materialize, side_by_side
+from reelrank.session import materialize, shuffle_partitions, side_by_side
 from reelrank.sources.store import Store, Table
 
 SHELF_COLUMNS = ["rank", "mid", "name", "avg_score"]
@@ -143,10 +143,12 @@ class Site:
 
     def hybrid_recs(self, asked: DataFrame) -> DataFrame:
         """Add the blended list ``recs`` to rows with ``uid, mid, num``."""
-        seeded = materialize(blend.with_seed(asked.where("num > 0"), self._last_rated()).hint("rebalance"))
+        spark = self.store.spark
+        seeded = blend.with_seed(asked.where("num > 0"), self._last_rated())
+        seeded = materialize(seeded.repartition(shuffle_partitions(spark)))
         seeds = seeded.selectExpr("seed AS mid", "num")
         content, stream = side_by_side(
-            self.store.spark, lambda: materialize(self.text_lists(seeds)), lambda: self.stream_lists(seeded)
+            spark, lambda: materialize(self.text_lists(seeds)), lambda: self.stream_lists(seeded)
         )
         return blend.hybrid_recs(seeded, self.neighbours(seeds), content, stream)
 

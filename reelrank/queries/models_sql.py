@@ -1,6 +1,6 @@
 """What follows from the saved vectors, in DuckDB SQL."""
 
-from reelrank.queries.shared_sql import USER_TOPS, YEARMONTH, rank_by, statement
+from reelrank.queries.shared_sql import EVENTS, USER_TOPS, YEARMONTH, rank_by, statement
 
 ERRORS = """
 errors AS (
@@ -25,3 +25,28 @@ FACTOR_RMSE = statement(
         FROM (SELECT {YEARMONTH} AS period, err FROM errors) GROUP BY ROLLUP (period)""",
     ERRORS,
 )
+
+LIST_ACCURACY = statement(
+    """SELECT source, count(*) AS n_users, count(*) FILTER (served) AS n_served, CAST(sum(hits) AS BIGINT) AS n_hits,
+              avg(hits / 20) AS precision, avg(hits / n_liked) AS recall,
+              avg(gain / list_sum([1 / log2(place + 2) FOR place IN range(least(n_liked, 20))])) AS ndcg
+       FROM per_user GROUP BY source""",
+    EVENTS,
+    USER_TOPS,
+    f"""
+likes AS (
+    SELECT uid, mid, true AS hit FROM events ANTI JOIN ratings USING (uid, mid)
+    GROUP BY uid, mid HAVING arg_max(score, seq) > 3),
+judges AS (SELECT uid, count(*) AS n_liked FROM likes GROUP BY uid),
+most_rated AS (SELECT mid, {rank_by("count(*) DESC, mid")} FROM ratings GROUP BY mid QUALIFY rank <= 20),
+entries AS (
+    SELECT 'model' AS source, uid, rank, mid FROM user_tops
+    UNION ALL SELECT 'model_unseen', uid, rank, mid FROM ({FACTOR_UNSEEN_RECS})
+    UNION ALL SELECT 'most_rated', uid, rank, mid FROM judges, most_rated),
+per_user AS (
+    SELECT source, uid, n_liked, count(rank) > 0 AS served, count(hit) AS hits,
+           sum(CASE WHEN hit THEN 1 / log2(rank + 1) ELSE 0 END) AS gain
+    FROM (SELECT *, unnest(['model', 'model_unseen', 'most_rated']) AS source FROM judges)
+    LEFT JOIN entries USING (source, uid) LEFT JOIN likes USING (uid, mid)
+    GROUP BY source, uid, n_liked)""",
+)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelrank.kernels.products import SLAB_TARGETS, MatchRule
+from reelrank.kernels.products import MatchRule
 from reelrank.operators import content, tiles
 from reelrank.queries import loading_sql, neighbours
 from tests import brute_force
@@ -12,8 +12,8 @@ from tests.support import assert_same_rows, frame, run_sql, vector_frame
 
 @pytest.fixture(scope="module")
 def movies() -> dict[int, np.ndarray]:
-    """Enough vectors for several slabs. A third are equal, one is zero, and coarse values make many ties."""
-    vectors = np.random.default_rng(5).integers(-3, 4, (3 * SLAB_TARGETS + 17, 4)) / 2
+    """A third of the vectors are equal, one is zero, and coarse values make many ties."""
+    vectors = np.random.default_rng(5).integers(-3, 4, (1_169, 4)) / 2
     vectors[::3], vectors[1] = [1.0, 0.5, 0.0, -1.0], 0.0
     return {7 * index - 2_000: vector for index, vector in enumerate(vectors)}
 

@@ -40,11 +40,14 @@ class Scoring:
     liked_above: float = 3.0
     rounded: bool = False
 
+    def is_close(self, similarity: str, rounded: bool) -> str:
+        """The SQL condition under which a rating matches a candidate."""
+        return f"{f'round({similarity}, {DECIMALS})' if rounded else similarity} > {self.min_similarity}D"
+
 
 def scoring_lists(neighbours: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """Prepare similarity lists once: ``mids, sims`` best first, and the ``close_`` ones that can match a rating."""
-    similarity = f"round(rec.score, {DECIMALS})" if scoring.rounded else "rec.score"
-    close = F.expr(f"filter(recs, rec -> {similarity} > {scoring.min_similarity}D)")
+    close = F.expr(f"filter(recs, rec -> {scoring.is_close('rec.score', scoring.rounded)})")
     prepared = materialize(
         sorted_lists(spread(neighbours).withColumn("close", close), scoring.rounded).selectExpr(
             "mid", "recs.mid AS mids", "recs.score AS sims", "close.mid AS close_mids", "close.score AS close_sims"
@@ -102,11 +105,7 @@ def unseen_candidates(triggers: DataFrame, lists: DataFrame, seen: DataFrame, n:
 def priority_scores(
     candidates: DataFrame, recent: DataFrame, lists: DataFrame, scoring: Scoring = Scoring()
 ) -> DataFrame:
-    """``seq, uid, mid, n_matches, score, rank`` for the candidates that match a recent rating.
-
-    A rating matches if its movie is close in the candidate's own list. The score is the mean of
-    similarity times rating, raised by log10 of the liked matches and lowered by log10 of the others.
-    """
+    """:func:`score_matches` for candidates and the ``recent`` ratings whose movies are close in their own lists."""
     histories = _by_event(recent.selectExpr("seq", "recent.mid AS recent_mids", "recent.score AS recent_scores"))
     pairs = candidates.selectExpr("seq", "uid", "cand AS mid").join(histories.hint("merge"), "seq")
     matches = (
@@ -122,31 +121,51 @@ def priority_scores(
             "recent_scores[age] AS rating",
         )
     )
+    return score_matches(matches, scoring)
+
+
+def score_matches(matches: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+    """``seq, uid, mid, n_matches, score, rank`` from a row with ``sim, rating`` per candidate and matching rating.
+
+    The score is the mean of similarity times rating, raised by log10 of the number of liked matches
+    and lowered by log10 of the number of others.
+    """
     liked = f"count_if(rating > {scoring.liked_above}D)"
     score = f"avg(sim * rating) + log10(greatest({liked}, 1)) - log10(greatest(count(*) - {liked}, 1))"
     scored = matches.groupBy("seq", "uid", "mid").agg(F.expr("int(count(*)) AS n_matches"), F.expr(f"{score} AS score"))
     return top_n(scored, ["seq"], scoring.candidates)
 
 
+def newest_events(queues: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+    """``seq, uid, mid, recent``: each queue's newest event with the ratings that it is scored against."""
+    recent = f"slice(recent, 1, {scoring.recent}) AS recent"
+    return queues.selectExpr("recent[0].seq AS seq", "uid", "recent[0].mid AS mid", recent)
+
+
+def list_per_trigger(triggers: DataFrame, scored: DataFrame) -> DataFrame:
+    """``uid, seq, recs``: each trigger's scored candidates as one list, which may be empty."""
+    answered = triggers.select("uid", "seq").join(pack_recs(scored, ["seq"]).hint("merge"), "seq", "left")
+    return answered.select("uid", "seq", or_empty("recs").alias("recs"))
+
+
 def current_lists(queues: DataFrame, lists: DataFrame, rated: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """``uid, seq, recs``: the list that each queue's newest event produces, empty ones included.
 
     ``rated`` has a ``uid, mid`` row, or several, for everything these users have rated so far.
     """
-    triggers = queues.selectExpr(
-        "recent[0].seq AS seq", "uid", "recent[0].mid AS mid", f"slice(recent, 1, {scoring.recent}) AS recent"
-    )
+    triggers = newest_events(queues, scoring)
     seen = rated.select("uid", "mid").distinct().withColumn("since", F.lit(BEFORE_ALL_EVENTS))
-    scored = priority_scores(unseen_candidates(triggers, lists, seen, scoring.candidates), triggers, lists, scoring)
-    answered = triggers.select("uid", "seq").join(pack_recs(scored, ["seq"]).hint("merge"), "seq", "left")
-    return answered.select("uid", "seq", or_empty("recs").alias("recs"))
+    candidates = unseen_candidates(triggers, lists, seen, scoring.candidates)
+    return list_per_trigger(triggers, priority_scores(candidates, triggers, lists, scoring))
 
 
-def final_lists(events: DataFrame, ratings: DataFrame, lists: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
-    """What streaming ``events`` would leave as each user's list, worked out from the last events alone."""
-    queues = materialize(recent_queues(events, scoring.recent))
-    users = broadcast_if_small(queues.select("uid"), queues.count())
-    rated = semi_join(ratings, users).select("uid", "mid").union(events.select("uid", "mid"))
+def final_lists(
+    users: DataFrame, events: DataFrame, ratings: DataFrame, lists: DataFrame, scoring: Scoring = Scoring()
+) -> DataFrame:
+    """What streaming ``events`` would leave as the lists of ``users``, worked out from the last events alone."""
+    queues = materialize(matching(recent_queues(events, scoring.recent), users.select("uid")))
+    active = broadcast_if_small(queues.select("uid"), queues.count())
+    rated = semi_join(ratings.select("uid", "mid").union(events.select("uid", "mid")), active)
     return current_lists(queues, lists, rated, scoring)
 
 

@@ -88,7 +88,7 @@ class Site:
 
         def from_events() -> DataFrame:
             lists = realtime.scoring_lists(self.store.read(tables.MOVIE_NEIGHBOURS))
-            return materialize(realtime.final_lists(matching(self._events(), users.select("uid")), self.ratings, lists))
+            return materialize(realtime.final_lists(users, self._events(), self.ratings, lists))
 
         return self._stored_or(tables.STREAM_LISTS, from_events)
 

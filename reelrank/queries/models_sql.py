@@ -37,16 +37,16 @@ LIST_ACCURACY = statement(
 likes AS (
     SELECT uid, mid, true AS hit FROM events ANTI JOIN ratings USING (uid, mid)
     GROUP BY uid, mid HAVING arg_max(score, seq) > 3),
-judges AS (SELECT uid, count(*) AS n_liked FROM likes GROUP BY uid),
+audience AS (SELECT uid, count(*) AS n_liked FROM likes GROUP BY uid),
 most_rated AS (SELECT mid, {rank_by("count(*) DESC, mid")} FROM ratings GROUP BY mid QUALIFY rank <= 20),
 entries AS (
     SELECT 'model' AS source, uid, rank, mid FROM user_tops
     UNION ALL SELECT 'model_unseen', uid, rank, mid FROM ({FACTOR_UNSEEN_RECS})
-    UNION ALL SELECT 'most_rated', uid, rank, mid FROM judges, most_rated),
+    UNION ALL SELECT 'most_rated', uid, rank, mid FROM audience, most_rated),
 per_user AS (
     SELECT source, uid, n_liked, count(rank) > 0 AS served, count(hit) AS hits,
            sum(CASE WHEN hit THEN 1 / log2(rank + 1) ELSE 0 END) AS gain
-    FROM (SELECT *, unnest(['model', 'model_unseen', 'most_rated']) AS source FROM judges)
+    FROM (SELECT *, unnest(['model', 'model_unseen', 'most_rated']) AS source FROM audience)
     LEFT JOIN entries USING (source, uid) LEFT JOIN likes USING (uid, mid)
     GROUP BY source, uid, n_liked)""",
 )

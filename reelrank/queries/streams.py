@@ -39,6 +39,11 @@ def realtime_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     return _list_rows(_drain_events(spark, data_dir, "lists"))
 
 
+def realtime_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final real-time lists when similarities come from the saved movie vectors, with no pair lists stored."""
+    return _list_rows(_drain_events(spark, data_dir, "lists_from_vectors"))
+
+
 def realtime_restart_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final lists when the stream is stopped halfway, given new similarity lists and resumed."""
     store, feed = Store.scratch(spark, data_dir), scratch_folder(spark, "feed")

@@ -39,11 +39,13 @@ LOG_TO_RECOMMENDATIONS = statement(_FINAL_LISTS, LOGGED_EVENTS, EDGES, scoring()
 
 REALTIME_RECOMMENDER = statement(_FINAL_LISTS, EVENTS, EDGES, scoring())
 
+REALTIME_FROM_VECTORS = statement(_FINAL_LISTS, EVENTS, FACTOR_EDGES, scoring("factor_edges"))
+
 REALTIME_RESTART_NEW_MODEL = f"""
 SELECT uid, rank, seq, 'old' AS model, mid, score FROM ({REALTIME_RECOMMENDER})
 WHERE 2 * seq <= (SELECT min(seq) + max(seq) FROM rating_events)
 UNION ALL
-SELECT uid, rank, seq, 'new', mid, score FROM ({statement(_FINAL_LISTS, EVENTS, FACTOR_EDGES, scoring("factor_edges"))})
+SELECT uid, rank, seq, 'new', mid, score FROM ({REALTIME_FROM_VECTORS})
 WHERE 2 * seq > (SELECT min(seq) + max(seq) FROM rating_events)"""
 
 RATING_INTAKE_STREAM = statement(

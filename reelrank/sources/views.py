@@ -8,25 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_views(spark: SparkSession, tables: Mapping[str, DataFrame], statements: Mapping[str, str]) -> DataFrame:
-    """Run ``statements`` in order and return the last one's result.
+    """Run the queries ``statements`` in order and return the last one's result.
 
-    Each statement sees the ``tables`` and the results of earlier statements under their names.
-    The views last only for the call; views of the session that they hid come back afterwards.
+    Each sees the ``tables`` and the results of earlier statements under their names. The names are
+    bound for that statement alone, so callers who share a session cannot see each other's views.
     """
     if not statements:
         raise ValueError("give at least one statement")
-    names = {name.lower() for name in (*tables, *statements)}
-    session_views = {row.viewName.lower() for row in spark.sql("SHOW VIEWS").where("isTemporary").collect()}
-    hidden = {name: spark.table(name) for name in names & session_views}
-    try:
-        for name, table in tables.items():
-            table.createOrReplaceTempView(name)
-        for name, statement in statements.items():
-            result = spark.sql(statement)
-            result.createOrReplaceTempView(name)
-        return result
-    finally:
-        for name in names:
-            spark.catalog.dropTempView(name)
-        for name, view in hidden.items():
-            view.createOrReplaceTempView(name)
+    views = dict(tables)
+    for name, statement in statements.items():
+        views[name] = result = _run(spark, statement, views)
+    return result
+
+
+def _run(spark: SparkSession, statement: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    if not views:
+        return spark.sql(statement)
+    arguments = {f"view{index}": rows for index, rows in enumerate(views.values())}
+    definitions = ", ".join(f"`{name}` AS (TABLE {{{argument}}})" for name, argument in zip(views, arguments))
+    query = statement.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} (\n{query}\n)", **arguments)

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+from numpy.linalg import norm, solve
 
 
 def ranked(scores: dict[int, float], threshold: float, limit: int | None = None) -> list[tuple[int, float]]:
@@ -15,7 +16,7 @@ def ranked(scores: dict[int, float], threshold: float, limit: int | None = None)
 def cosines(vector, others: dict) -> dict[int, float]:
     """The cosine with each of the other vectors. Zero vectors have none."""
     usable = {mid: other for mid, other in others.items() if np.any(other) and np.any(vector)}
-    return {mid: np.dot(vector, other) / np.linalg.norm(vector) / np.linalg.norm(other) for mid, other in usable.items()}
+    return {mid: np.dot(vector, other) / norm(vector) / norm(other) for mid, other in usable.items()}
 
 
 def neighbours(vectors: dict, limit: int | None = None) -> dict[int, list]:
@@ -39,7 +40,7 @@ def ridge(rows: list[tuple], fixed: dict, reg: float) -> dict:
     fitted = {}
     for key, entries in by_key.items():
         design, scores = map(np.array, zip(*entries))
-        fitted[key] = np.linalg.solve(design.T @ design + reg * len(scores) * np.eye(design.shape[1]), design.T @ scores)
+        fitted[key] = solve(design.T @ design + reg * len(scores) * np.eye(design.shape[1]), design.T @ scores)
     return fitted
 
 

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
     }
-    session = build_session("reelrank-tests", "local[3]", settings)
+    session = build_session("reelrank-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

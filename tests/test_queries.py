@@ -1,14 +1,24 @@
 """Every query whose result SQL can state is compared with that statement, run by DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reelrank.queries import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 QUERIES = all_queries()
 
+# The queries that report something even about empty tables, with their number of rows.
+ROWS_WHEN_EMPTY = {
+    "als_grid_search": 12,
+    "batch_refresh": 11,
+    "factor_rmse": 1,
+    "integrity_report": 9,
+    "rating_matrix_profile": 1,
+}
+
 
 def statement_of(name: str) -> str | None:
     """The constant named after the query in the SQL module beside it."""
@@ -19,27 +29,40 @@ def statement_of(name: str) -> str | None:
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir) > 0
+@pytest.fixture(scope="module")
+def folders(odd_dir, empty_dir, samples) -> dict[str, str]:
+    return {"odd": odd_dir, "sample": str(samples / "sf0.001"), "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future columns and rows of all selected cases. Small queries leave most cores idle, so they overlap."""
+
+    def run(name: str, site: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](spark, folders[site])
+        return result.columns, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["site"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("site", ["odd", "sample"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_the_sample(spark, samples, name):
-    data_dir = str(samples / "sf0.001")
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir) > 0
+def test_query_matches_its_sql(results, folders, name, site):
+    columns, rows = results[name, site].result()
+    expected_columns, expected_rows = run_sql(statement_of(name), folders[site])
+    assert columns == expected_columns
+    assert expected_rows
+    assert_same_rows(rows, expected_rows)
 
 
+@pytest.mark.parametrize("site", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {
-        "als_grid_search": 12,
-        "batch_refresh": 11,
-        "factor_rmse": 1,
-        "integrity_report": 9,
-        "rating_matrix_profile": 1,
-    }
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+def test_query_runs_without_any_input(results, name, site):
+    _, rows = results[name, site].result()
+    assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
 def test_every_query_says_what_it_returns():

@@ -16,9 +16,10 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of,
 
 def test_text_search_over_many_shards(store, odd_dir):
     site = Site(store)
-    queries, counts = site.requests("search").selectExpr("arg AS query"), terms.term_counts(terms.catalog_texts(site.movies))
+    counts = terms.term_counts(terms.catalog_texts(site.movies))
+    found = search.text_search(site.requests("search").selectExpr("arg AS query"), counts, 7, shard_postings=90)
     _, hits = run_sql(search_sql.TEXT_SEARCH, odd_dir)
-    assert_same_rows(search.text_search(queries, counts, 7, shard_postings=90), [hit[:4] for hit in hits if hit[1] <= 7])
+    assert_same_rows(found, [hit[:4] for hit in hits if hit[1] <= 7])
 
 
 def test_more_like_this_over_many_shards_and_query_blocks(store, odd_dir, monkeypatch):

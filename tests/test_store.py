@@ -114,7 +114,10 @@ def test_a_table_survives_export_and_import_and_nothing_is_overwritten(store, tm
 
 def test_sql_statements_chain_and_leave_the_views_of_the_session_alone(spark):
     spark.range(1).createOrReplaceTempView("numbers")
-    statements = {"doubled": "SELECT 2 * id AS id FROM numbers", "total": "SELECT sum(id) FROM doubled"}
-    assert rows_of(sql_views(spark, {"numbers": spark.range(4)}, statements)) == [(12,)]
+    statements = {
+        "doubled": "SELECT 2 * id AS id FROM numbers -- twice",
+        "report": "WITH large AS (SELECT * FROM doubled WHERE id > 2) SELECT id, '{x}' FROM large ORDER BY id DESC;",
+    }
+    assert rows_of(sql_views(spark, {"numbers": spark.range(4)}, statements)) == [(6, "{x}"), (4, "{x}")]
     assert spark.table("numbers").count() == 1
     assert not spark.catalog.tableExists("doubled")

@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from reelrank.operators.catalog import MOVIE_TEXTS
 from reelrank.operators.lookups import with_account
 from reelrank.operators.ranking import first_per_key
-from reelrank.operators.skew import broadcast_if_small, lookup, not_matching, repeat_rows, semi_join
-from reelrank.session import materialize, stage
+from reelrank.operators.skew import (
+    anti_join,
+    broadcast_if_small,
+    hot_keys,
+    lookup,
+    not_matching,
+    repeat_rows,
+    semi_join,
+)
+from reelrank.session import stage
 
 RATING_FIELDS = ["uid", "mid", "score", "ts"]
 TAG_KEY = ["uid", "mid", "tag"]
@@ -71,14 +79,14 @@ def upsert_ratings(ratings: DataFrame, events: DataFrame, order: str = "seq") ->
     n_changes = changes.count()
 
     touched = semi_join(ratings, broadcast_if_small(changes.select("uid", "mid"), n_changes))
-    firsts = materialize(
+    firsts = stage(
         touched.groupBy(ratings.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy("uid", "mid")
         .agg(F.expr(f"min_by(struct(score, ts, rerated, copies), {RERATING_ORDER}) AS first"))
         .select("uid", "mid", "first.*")
     )
-    untouched = lookup(ratings, broadcast_if_small(firsts.drop("copies"), n_changes), ratings.columns, "left_anti")
+    untouched = anti_join(ratings, broadcast_if_small(firsts.drop("copies"), n_changes))
     other_copies = repeat_rows(firsts.withColumn("copies", F.expr("copies - 1"))).drop("copy")
     changed = changes.join(firsts.selectExpr("uid", "mid", "ts AS stored_ts"), ["uid", "mid"], "left").selectExpr(
         "uid",
@@ -163,8 +171,8 @@ def fold_tags(tags: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge batches of :func:`net_tag_changes`. A removal hits the rows of all earlier versions."""
     last_removals = changes.where("removed").groupBy(TAG_KEY).agg(F.expr("max(version) AS removed_in"))
     rows = append_tags(tags.withColumn("version", F.expr("0L")), changes.where("NOT removed"))
-    remaining = lookup(rows, last_removals, TAG_KEY, "left").where("removed_in IS NULL OR removed_in <= version")
-    return remaining.select(tags.columns)
+    marked = lookup(rows, last_removals, TAG_KEY, "left", hot_keys(rows, *TAG_KEY))
+    return marked.where("removed_in IS NULL OR removed_in <= version").select(tags.columns)
 
 
 def fold_by_key(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:

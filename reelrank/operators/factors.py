@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.kernels.products import MatchRule
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import hot_keys, lookup
 from reelrank.operators.statistics import rating_months
 from reelrank.operators.tiles import best_matches
 
@@ -28,8 +28,10 @@ def predict(model: FactorModel, pairs: DataFrame, how: str = "left") -> DataFram
 
     Where either has no vector it is null or, if ``how`` is "inner", the row drops out.
     """
-    with_user = lookup(pairs, model.users.selectExpr("uid", "features AS taste"), "uid", how)
-    with_both = lookup(with_user, model.movies.selectExpr("mid", "features AS traits"), "mid", how)
+    tastes = model.users.selectExpr("uid", "features AS taste")
+    traits = model.movies.selectExpr("mid", "features AS traits")
+    with_user = lookup(pairs, tastes, "uid", how, hot_keys(pairs, "uid"))
+    with_both = lookup(with_user, traits, "mid", how, hot_keys(pairs, "mid"))
     return with_both.select(*pairs.columns, dot("taste", "traits").alias("prediction"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.lists import RECS, best_first, first_entries
 from reelrank.kernels.postings import match_terms
 from reelrank.operators.ranking import first_per_key, unpack_recs
-from reelrank.operators.skew import broadcast_if_small, lookup, matching
+from reelrank.operators.skew import broadcast_if_small, lookup
 from reelrank.operators.statistics import PAGE_LENGTH
 from reelrank.operators.terms import document_frequencies, with_terms
 from reelrank.operators.tiles import apply_per_tile
@@ -88,7 +88,7 @@ def weigh_terms(counts: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Corp
 def posting_lists(corpus: Corpus, clauses: DataFrame) -> PostingLists:
     """Pack the postings of the terms that ``clauses`` ask for. Shards bound the list of even the commonest word."""
     packed = (
-        matching(corpus.postings, clauses.select("field", "term"))
+        lookup(corpus.postings, clauses.select("field", "term").distinct(), ["field", "term"], "left_semi")
         .groupBy("term", "field", F.expr(f"int(pmod(xxhash64(mid), {corpus.shards}))").alias("shard"))
         .agg(F.expr("collect_list(struct(mid, weight)) AS entries"))
     )

@@ -1,42 +1,74 @@
-"""Joins and row expansion that stay balanced when one key holds much of a table."""
+"""Joins and row expansion that stay balanced when one key holds much of a table.
+
+Adaptive execution splits a partition that is large in bytes, which is enough where the rows of a
+hot key differ. Copies of one row compress to almost nothing and would escape it, so in tables that
+can hold such copies the hot keys are found first and salted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.session import shuffle_partitions
+from reelrank.session import estimated_bytes, is_small, shuffle_partitions, stage
 
 BROADCAST_BYTES = 64 * 2**20
 NARROW_ROW_BYTES = 64
+PARQUET_EXPANSION = 8
+
+HOT_SHARE = 0.01
 COPIES_PER_CHUNK = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", hot: Sequence[int] = ()
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with one row per key.
 
     Spark cuts a hot partition into several tasks only when both sides of the join come straight
     from a shuffle, and it would skip the shuffle of a table that was just aggregated by the join
     key. Restating the key as an expression keeps that shuffle. If the table turns out to be small
     it is broadcast as usual and the expression costs nothing.
+
+    The rows of keys that :func:`hot_keys` found ``hot`` are dealt over all partitions, and the
+    table's row for such a key is copied to each.
     """
     keys = [on] if isinstance(on, str) else on
-    return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
+    if not hot:
+        return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
+    is_hot, salts = _fingerprint(keys).isin(*hot), shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
+    """Fingerprints of at most a hundred keys, among them all that hold a hundredth of a large table's rows."""
+    if is_small(rows):
+        return []
+    return rows.select(_fingerprint(keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """:func:`matching` for ``keys`` that are already distinct or marked for broadcast."""
-    return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
+    return _filter(rows, keys, "left_semi")
+
+
+def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`semi_join` leaves out."""
+    return _filter(rows, keys, "left_anti")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns. Null matches nothing."""
-    return semi_join(rows, keys.distinct())
+    return semi_join(rows, _measured(keys.distinct(), rows))
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`matching` leaves out."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
+    return anti_join(rows, _measured(keys.distinct(), rows))
 
 
 def fits_broadcast(n_rows: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
@@ -70,3 +102,18 @@ def repeat_rows(rows: DataFrame, copies: str = "copies", chunk: int = COPIES_PER
         .withColumn("copy", F.expr(f"explode(sequence(start, least(start + {chunk - 1}, {copies})))"))
         .drop("start", copies)
     )
+
+
+def _filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    shuffles = estimated_bytes(keys) * PARQUET_EXPANSION > BROADCAST_BYTES
+    return lookup(rows, keys, keys.columns, how, hot_keys(rows, *keys.columns) if shuffles else ()).select(rows.columns)
+
+
+def _measured(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Spark knows the size of staged keys before it plans the join, so few keys never make a large table shuffle."""
+    return keys if is_small(rows) else stage(keys)
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that the two sides may hold integers of different widths."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

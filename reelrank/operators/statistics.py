@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import yearmonth
 from reelrank.operators.ranking import first_overall, pack_recs, top_n
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import hot_keys, lookup
 from reelrank.session import materialize
 
 GENRE_LIST_LENGTH = 10
@@ -138,7 +138,7 @@ def genre_audience(ratings: DataFrame, movies: DataFrame, labels: DataFrame, err
     members = genre_members(movies.select("mid", "genres"), labels)
     movie_labels = materialize(members.groupBy("mid").agg(F.expr("collect_list(genre) AS labels")))
     return (
-        lookup(rating_months(ratings), movie_labels, "mid")
+        lookup(rating_months(ratings), movie_labels, "mid", hot=hot_keys(ratings, "mid"))
         .selectExpr("uid", "yearmonth", "explode(labels) AS genre")
         .selectExpr("uid", "genre", "explode(array(yearmonth, 0)) AS yearmonth")
         .groupBy("genre", "yearmonth")

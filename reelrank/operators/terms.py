@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
 from reelrank.operators.catalog import distinct_tags
-from reelrank.operators.skew import lookup, matching, not_matching, semi_join
+from reelrank.operators.skew import anti_join, lookup, matching, not_matching, semi_join
 from reelrank.session import spread, stage
 
 CATALOG_FIELDS = ("name", "descri", "genres", "actors", "directors")
@@ -23,7 +23,8 @@ def catalog_texts(movies: DataFrame, fields: Sequence[str] = CATALOG_FIELDS) ->
 
 def tag_texts(tags: DataFrame, movies: DataFrame) -> DataFrame:
     """``mid, field, text``: one row per tag of a catalog movie. A movie's tags are never gathered in one place."""
-    return semi_join(tags, movies.select("mid")).selectExpr("mid", "'tags' AS field", "tag AS text")
+    known = lookup(tags, movies.select("mid"), "mid", "left_semi")
+    return known.selectExpr("mid", "'tags' AS field", "tag AS text")
 
 
 def document_texts(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -70,11 +71,11 @@ def refresh_term_stats(terms: DataFrame, added: DataFrame, removed: DataFrame) -
     only the terms of those fields and of the removed movies are counted again.
     """
     removed = stage(removed.select("mid").distinct())
-    additions = term_counts(not_matching(added, removed))
+    additions = term_counts(anti_join(added, removed))
     extended = additions.select("field", "mid")
     combined = matching(terms, extended).select(additions.columns).unionByName(additions)
     recounted = stage(combined.groupBy("field", "term", "mid").agg(F.expr("sum(tf) AS tf")))
-    kept = not_matching(not_matching(terms, removed), extended)
+    kept = not_matching(anti_join(terms, removed), extended)
 
     term = ["field", "term"]
     affected = recounted.select(term).union(semi_join(terms, removed).select(term))

@@ -106,11 +106,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate: the size of the files for a scan, and far too much for a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too few to keep the cluster busy."""
+    return estimated_bytes(rows) < parallelism(rows.sparkSession) * BYTES_PER_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a small table. A large one is left as it is."""
-    cores = parallelism(rows.sparkSession)
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * BYTES_PER_CORE else rows
+    return rows.repartition(parallelism(rows.sparkSession)) if is_small(rows) else rows
 
 
 def block_count(spark: SparkSession, n_rows: int, smallest: int, largest: int) -> int:

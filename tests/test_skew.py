@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.operators import history, skew
 from reelrank.queries import all_queries
 from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, settings
@@ -19,6 +20,15 @@ SMALL_PARTITIONS = {
 }
 
 
+@pytest.fixture
+def large_tables(spark, monkeypatch):
+    """Makes the library and Spark treat every table as too large for any shortcut."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(session, "BYTES_PER_CORE", 0)
+    with settings(spark, NO_BROADCAST):
+        yield
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_key_with_a_third_of_the_rows_is_split_in_a_join_to_an_aggregate(spark, how):
     rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS load")
@@ -29,6 +39,16 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_join_to_an_aggregate(spark
     assert max(task.n for task in tasks) < 6_000
 
 
+@pytest.mark.parametrize("join, expected", [(skew.matching, 40_000), (skew.not_matching, 20_000)])
+def test_a_third_of_the_rows_being_copies_of_one_is_salted(spark, large_tables, join, expected):
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
+        kept = join(rows, spark.range(30_000).selectExpr("int(id) AS key"))
+        tasks = [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == expected
+    assert max(tasks) < 6_000
+
+
 def test_only_what_is_counted_as_small_is_broadcast(spark):
     rows = spark.range(10)
     with settings(spark, NO_BROADCAST):
@@ -79,18 +99,18 @@ def test_previous_items_do_not_depend_on_slicing(spark, visits, slice_rows):
         "genre_top_movies",
         "movie_detail_pages",
         "upsert_ratings",
+        "delete_by_key",
+        "factor_rmse",
         "factor_unseen_recs",
         "fuzzy_genre_search",
         "text_search",
         "realtime_replay",
         "realtime_recommender",
+        "tag_change_stream",
         "guess_movies",
     ],
 )
-def test_query_is_right_and_free_of_cross_joins_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    with settings(spark, NO_BROADCAST):
-        result = all_queries()[name](spark, odd_dir)
-        assert_matches_sql(result, statement_of(name), odd_dir)
-        plan = plan_of(result)
-    assert [node for node in ("Broadcast", "CartesianProduct", "BatchEvalPython") if node in plan] == []
+def test_query_is_right_and_free_of_cross_joins_on_the_path_for_large_tables(spark, odd_dir, large_tables, name):
+    result = all_queries()[name](spark, odd_dir)
+    assert_matches_sql(result, statement_of(name), odd_dir)
+    assert [node for node in ("Broadcast", "CartesianProduct", "BatchEvalPython") if node in plan_of(result)] == []

@@ -21,7 +21,7 @@ from reelrank.operators.ranking import unpack_recs
 from reelrank.operators.search import Corpus, Likeness, best_documents, likeness_clauses, posting_lists
 from reelrank.operators.similarity import SIMILAR, cosine_pairs
 from reelrank.operators.skew import lookup, semi_join
-from reelrank.operators.tiles import best_matches, best_matches_in_cells, merge_lists, non_zero
+from reelrank.operators.tiles import TILE_ROWS, best_matches, best_matches_in_cells, non_zero
 from reelrank.session import materialize, side_by_side, spread
 
 RECALL = 0.96
@@ -33,7 +33,7 @@ CLUSTERING_STEPS = 6
 
 # The greatest depths that are still cheaper than the exact methods.
 MAX_PROBES = 64
-MIN_SHORTLIST, MAX_SHORTLIST = 1_500, 50_000
+MIN_SHORTLIST, MAX_SHORTLIST = 1_500, TILE_ROWS
 POSTING_DEPTHS = (32, 64, 128, 256, 512, 1_024, 2_048)
 
 
@@ -87,18 +87,20 @@ def user_lists(model: FactorModel, n: int = USER_LIST_LENGTH, recall: float = RE
 
     tastes = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "features": from_matrix(centres)})
     longest = MatchRule(-math.inf, min(max(n_movies // 4, MIN_SHORTLIST), MAX_SHORTLIST))
-    shortlisted, truth = side_by_side(
+    shortlists, truth = side_by_side(
         spark,
-        lambda: unpack_recs(materialize(best_matches(spark.createDataFrame(tastes), movies, longest))),
-        lambda: unpack_recs(best_matches(materialize(_sample(placed, "uid")), movies, rule)),
+        lambda: materialize(best_matches(spark.createDataFrame(tastes), movies, longest)),
+        lambda: materialize(best_matches(materialize(_sample(placed, "uid")), movies, rule)),
     )
-    standings = truth.select("cell", "mid").join(shortlisted.hint("merge"), ["cell", "mid"], "left")
-    depth = _depth_for(standings, "rank", recall)
+    shortlists = shortlists.selectExpr("cell", "recs.mid AS shortlist")
+    true_entries = truth.join(shortlists, "cell", "left").selectExpr("shortlist", "explode(recs.mid) AS mid")
+    depth = _depth_for(true_entries, "nullif(array_position(shortlist, mid), 0)", recall)
     if depth is None:
         return user_recs(model, n)
 
-    targets = lookup(shortlisted.where(F.col("rank") <= max(depth, n)), movies, "mid", "left")
-    lists = merge_lists(best_matches_in_cells(placed, targets, rule), ["uid"], n)
+    # A shortlist fits one tile, so each user gets a single list.
+    offered = shortlists.selectExpr("cell", f"explode(slice(shortlist, 1, {max(depth, n)})) AS mid")
+    lists = best_matches_in_cells(placed, materialize(offered.join(movies, "mid")), rule)
     full = materialize(lists.where(F.size("recs") == n).select("uid", "recs"))
     rest = materialize(placed.join(full.select("uid"), "uid", "left_anti"))
     return full.unionByName(user_recs(FactorModel(rest, movies), n))

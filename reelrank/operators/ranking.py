@@ -9,19 +9,28 @@ from reelrank.functions.lists import DECIMALS, first_entries
 from reelrank.operators.skew import lookup
 
 
+def by_score(score: str = "score") -> str:
+    """The SQL order of every ranking of movies: by rounded score, then by ``mid``."""
+    return f"round({score}, {DECIMALS}) DESC, mid"
+
+
+def with_rank(rows: DataFrame, keys: list[str], order: str, rank: str = "rank") -> DataFrame:
+    """Number each key's rows from 1 in the SQL ``order``. Only for keys with a bounded number of rows."""
+    return rows.withColumn(rank, F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"))
+
+
 def first_per_key(rows: DataFrame, keys: list[str], order: str, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each key in the SQL ``order``, numbered from 1.
 
     Spark cuts every input partition to ``n`` rows per key before it shuffles (for ``n`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot key never gathers in one task.
     """
-    position = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
-    return rows.withColumn(rank, position).where(f"{rank} <= {n}")
+    return with_rank(rows, keys, order, rank).where(f"{rank} <= {n}")
 
 
 def top_n(rows: DataFrame, keys: list[str], n: int, score: str = "score") -> DataFrame:
-    """The ``n`` best movies of each key with their ``rank``: by rounded score, then by ``mid``."""
-    return first_per_key(rows, keys, f"round({score}, {DECIMALS}) DESC, mid", n)
+    """The ``n`` best movies of each key with their ``rank``."""
+    return first_per_key(rows, keys, by_score(score), n)
 
 
 def first_overall(rows: DataFrame, order: list[Column], n: int) -> DataFrame:

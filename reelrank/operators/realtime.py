@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import utc_day
 from reelrank.functions.lists import DECIMALS, or_empty
 from reelrank.operators.history import with_previous, with_recent
-from reelrank.operators.ranking import first_per_key, pack_recs, top_n
+from reelrank.operators.ranking import by_score, first_per_key, pack_recs, with_rank
 from reelrank.operators.similarity import sorted_lists
 from reelrank.operators.skew import broadcast_if_small, lookup, matching, semi_join
 from reelrank.session import materialize, shuffle_partitions, spread, stage
@@ -133,7 +133,7 @@ def score_matches(matches: DataFrame, scoring: Scoring = Scoring()) -> DataFrame
     liked = f"count_if(rating > {scoring.liked_above}D)"
     score = f"avg(sim * rating) + log10(greatest({liked}, 1)) - log10(greatest(count(*) - {liked}, 1))"
     scored = matches.groupBy("seq", "uid", "mid").agg(F.expr("int(count(*)) AS n_matches"), F.expr(f"{score} AS score"))
-    return top_n(scored, ["seq"], scoring.candidates)
+    return with_rank(scored, ["seq"], by_score())
 
 
 def newest_events(queues: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:

@@ -10,9 +10,9 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from reelrank.functions.lists import RECS, best_first, first_entries
 from reelrank.kernels.products import MatchRule, match_vectors
@@ -21,6 +21,7 @@ from reelrank.session import block_count, materialize, side_by_side
 
 TILE_ROWS = 50_000
 SMALLEST_BLOCK = 200
+TARGETS_PER_SEEKER = 12
 MAX_TASKS = 100_000
 
 
@@ -64,7 +65,9 @@ def best_matches(
     """
     spark = seekers.sparkSession
     n_seekers, n_targets = side_by_side(spark, seekers.count, targets.count)
-    blocks, shards = block_count(spark, n_seekers, SMALLEST_BLOCK, tile_rows), max(1, math.ceil(n_targets / tile_rows))
+    # Every block gets its own copy of the targets. If lists are short, that pays only for a block of some size.
+    smallest = SMALLEST_BLOCK if rule.limit is None else max(SMALLEST_BLOCK, n_targets // TARGETS_PER_SEEKER)
+    blocks, shards = block_count(spark, n_seekers, smallest, tile_rows), max(1, math.ceil(n_targets / tile_rows))
     shard = F.expr(f"int(pmod(xxhash64(mid), {shards}))")
 
     left = _seeker_rows(seekers, rule).withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
@@ -145,9 +148,17 @@ def _with_exclusions(seekers: DataFrame, excluded: DataFrame) -> DataFrame:
 def _score(left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *keys: str) -> DataFrame:
     if rule.limit is not None and rule.limit < 1:
         raise ValueError("a list needs room for at least one entry")
+    nobody = F.struct(*map(_blank, left.schema["owner"].dataType)).alias("owner")
     rows = left.select("tile", *keys, "owner", "features", "banned").unionByName(
-        right.select("tile", *keys, "mid", "features", "weight"), allowMissingColumns=True
+        right.select("tile", *keys, nobody, "features", _blank(left.schema["banned"]), "mid", "weight"),
+        allowMissingColumns=True,
     )
     schema = StructType([rows.schema["owner"], *StructType.fromDDL(f"recs {RECS}, n_matches bigint")])
     lists = apply_per_tile(rows, n_tasks, partial(match_vectors, rule=rule), schema, *keys)
     return lists.select("owner.*", "recs", "n_matches")
+
+
+def _blank(column: StructField) -> Column:
+    """A stand-in for a column of the other side. Spark writes runs of null arrays to Arrow in quadratic time."""
+    value = "array()" if isinstance(column.dataType, ArrayType) else "NULL"
+    return F.expr(f"CAST({value} AS {column.dataType.simpleString()}) AS {column.name}")

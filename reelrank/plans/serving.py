@@ -17,7 +17,7 @@ from reelrank.operators.ranking import top_recs, unpack_recs
 from reelrank.operators.similarity import sorted_lists
 from reelrank.operators.skew import matching
 from reelrank.operators.terms import catalog_texts, document_texts, pooled_term_counts, term_counts
-from reelrank.session import materialize, shuffle_partitions, side_by_side
+from reelrank.session import materialize, shuffle_partitions, side_by_side, spread
 from reelrank.sources.store import Store, Table
 
 SHELF_COLUMNS = ["rank", "mid", "name", "avg_score"]
@@ -72,7 +72,7 @@ class Site:
 
     def neighbours(self, seeds: DataFrame) -> DataFrame:
         """``mid, recs``: the best-first similarity lists of the movies ``seeds``."""
-        return sorted_lists(matching(self.store.read(tables.MOVIE_NEIGHBOURS), seeds.select("mid")))
+        return sorted_lists(spread(matching(self.store.read(tables.MOVIE_NEIGHBOURS), seeds.select("mid"))))
 
     def user_lists(self, users: DataFrame) -> DataFrame:
         """``uid, recs``: the factor model's lists, for the given ``users`` at least."""

@@ -7,6 +7,7 @@ changes nothing. Nothing is overwritten or deleted; :meth:`Store.unused_folders`
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from collections.abc import Callable, Mapping
@@ -22,6 +23,8 @@ from reelrank.session import configure, in_parallel, scratch_folder
 from reelrank.sources.files import Folder
 from reelrank.sources.manifest import Manifest, Manifests, Parts
 
+log = logging.getLogger(__name__)
+
 # A stream adds a folder per batch. This many of them are gathered into one, this many of those
 # again into one, and so on, which keeps folders few while rewriting each row only a few times.
 GATHER = 16
@@ -116,13 +119,13 @@ class Store:
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table as of the latest commit, or only its rows that agree with a row of ``keys``."""
         rows, changes = self._rows_and_changes(table, keys)
-        return rows if changes is None else table.fold(rows, changes)
+        return _only(rows, keys) if changes is None else table.fold(_only(rows, keys), _only(changes, keys))
 
     def history(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, but the changes are listed instead of merged. ``version`` is null on the rows."""
         rows, changes = self._rows_and_changes(table, keys)
         rows = rows.selectExpr("*", "false AS removed", "bigint(NULL) AS version")
-        return rows if changes is None else rows.unionByName(changes)
+        return _only(rows if changes is None else rows.unionByName(changes), keys)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job committed along with its tables to remember how far it got."""
@@ -136,6 +139,7 @@ class Store:
         start = self._manifests.latest()
         written = in_parallel(self.spark, lambda write: self._write(write, start), writes)
         self._manifests.publish(start, dict(zip(names, written)), marks or {})
+        log.info("committed %s, progress %s", ", ".join(names) or "no table", dict(marks or {}))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the whole table and return it as stored."""
@@ -201,10 +205,7 @@ class Store:
             rows = rows.unionByName(self._scan(table.schema, parts.rows)) if parts.rows else rows
         else:
             rows = self._scan(table.schema, self._row_folders(table, parts, keys))
-        changes = self._scan(table.change_schema, parts.changes) if parts.changes else None
-        if keys is None:
-            return rows, changes
-        return semi_join(rows, keys), None if changes is None else semi_join(changes, keys)
+        return rows, self._scan(table.change_schema, parts.changes) if parts.changes else None
 
     def _row_folders(self, table: Table, parts: Parts, keys: DataFrame | None) -> list[str]:
         """The folders that can hold ``keys``. What is collected is bounded by the number of buckets."""
@@ -238,17 +239,18 @@ class Store:
         return Parts(base=self._base is not None and self._base.exists(f"{table.name}.parquet"))
 
 
+def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else semi_join(rows, keys)
+
+
 def _bucket(table: Table, buckets: int) -> Column:
     """Keys are hashed as text, so that the width of an integer column cannot change its bucket."""
     return F.expr(f"pmod(xxhash64(string({table.lookup_key})), {buckets})")
 
 
 def _conform(rows: DataFrame, table: Table, schema: str) -> DataFrame:
-    missing = set(table.optional) - set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({'NULL' if column.name in missing else column.name} AS {column.dataType.simpleString()}) "
-            f"AS {column.name}"
-            for column in StructType.fromDDL(schema)
-        )
-    )
+    """Exactly the columns of ``schema``, in its order and types."""
+    for name in set(table.optional) - set(rows.columns):
+        rows = rows.withColumn(name, F.lit(None))
+    columns = StructType.fromDDL(schema)
+    return rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in columns))

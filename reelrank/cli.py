@@ -15,7 +15,7 @@ from reelrank.operators import tuning
 from reelrank.operators.als import AlsSettings
 from reelrank.plans import loading, maintenance, publishing, refresh, serving, training
 from reelrank.queries import all_queries
-from reelrank.session import build_session
+from reelrank.session import build_session, scratch_folder
 from reelrank.sources import connectors, delivery, feeds
 from reelrank.sources.store import Store, Table
 from reelrank.sources.views import sql_views
@@ -48,17 +48,21 @@ REQUEST_STREAMS = {"accounts": requests.start_account_stream, "tags": requests.s
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, in ``spark`` or in a new session."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    needed = "base" if args.command == "query" else "store"
+    if getattr(args, needed) is None:
+        parser.error(f"{args.command} needs --{needed}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = spark or build_session(f"reelrank {args.command}", args.master)
-    args.handler(Store(spark, args.store, args.base, args.store_format), args)
+    args.handler(Store(spark, args.store or scratch_folder(spark, "store"), args.base, args.store_format), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all :data:`COMMANDS`."""
     parser = argparse.ArgumentParser(prog="reelrank", description="The data jobs of a movie recommendation site.")
-    parser.add_argument("--store", required=True, help="the folder that jobs keep their tables in")
+    parser.add_argument("--store", help="the folder that jobs keep their tables in")
     parser.add_argument("--base", help="a folder of <name>.parquet tables to start from; it is only read")
     parser.add_argument("--store-format", default="parquet", help="the Spark file format of the store")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -92,7 +96,7 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 DELIVERY = _argument("delivery", "the folder with movies.csv, ratings.csv and tags.csv")
 STRICT = _argument("--strict", "fail on an invalid line instead of setting it aside", action="store_true")
-TABLE = _argument("table", "a table's name", choices=sorted(tables.BY_NAME), metavar="table")
+TABLE = _argument("table", "one of %(choices)s", choices=sorted(tables.BY_NAME), metavar="table")
 MAX_NEIGHBOURS = _argument("--max-neighbours", "keep only so many similar movies per movie", type=int)
 RANK = _argument("--rank", "the length of the vectors", type=int, default=AlsSettings.rank)
 REG = _argument("--reg", "the regularisation per rating", type=float, default=AlsSettings.reg)
@@ -282,13 +286,11 @@ def _sql(store: Store, args: Namespace) -> None:
 
 @_command(
     "query",
-    _argument("name", "the query's name", choices=sorted(all_queries()), metavar="name"),
+    _argument("name", "one of %(choices)s", choices=sorted(all_queries()), metavar="name"),
     _argument("--output", "a new folder for the result; without it the first rows are shown"),
 )
 def _query(store: Store, args: Namespace) -> None:
-    """Run a ready-made query on the tables in --base, leaving the store as it is."""
-    if not args.base:
-        raise SystemExit("reelrank query: --base is required")
+    """Run a ready-made query on the tables in --base; it needs no store."""
     _deliver(all_queries()[args.name](store.spark, args.base), args.output)
 
 

@@ -102,8 +102,8 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has before adaptive execution merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of a shuffle whose partitions must not be merged: the session's setting, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or parallelism(spark))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -91,8 +91,15 @@ def test_streams_trigger_every_two_seconds_unless_told_otherwise():
     assert parse("--store s stream-ratings events feed --drain".split()).interval is None
 
 
+@pytest.mark.parametrize("arguments, missing", [("statistics", "--store"), ("query hot_movies", "--base")])
+def test_a_missing_folder_is_named(arguments, missing, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(arguments.split())
+    assert f"needs {missing}" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_command_has_help(name, capsys):
     with pytest.raises(SystemExit, match="0"):
-        cli.main(["--store", "unused", name, "--help"])
+        cli.main([name, "--help"])
     assert f"{name} [-h]" in " ".join(capsys.readouterr().out.split())

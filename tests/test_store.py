@@ -112,6 +112,14 @@ def test_a_table_survives_export_and_import_and_nothing_is_overwritten(store, tm
     assert_same_rows(store.read(tables.DELIVERED_MOVIES), odd_rows["movies"])
 
 
+def test_a_typed_scan_ignores_further_fields_of_a_document(spark, root, tmp_path):
+    documents = tmp_path / "documents.json"
+    documents.write_text('{"_id": {"oid": "a1"}, "id": 9007199254740993, "value": ""}\n{"id": 2}\n')
+    store = Store(spark, root)
+    import_table(store, KEYED, "json", {"path": str(documents)})
+    assert_same_rows(store.read(KEYED), [(2**53 + 1, ""), (2, None)])
+
+
 def test_sql_statements_chain_and_leave_the_views_of_the_session_alone(spark):
     spark.range(1).createOrReplaceTempView("numbers")
     statements = {

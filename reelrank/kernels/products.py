@@ -52,7 +52,7 @@ def match_vectors(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
     longest_list = min(rule.limit or len(tile), len(targets.mids))
     for chunk in seekers.combine_chunks().to_batches(min(SLAB, 1 + ENTRIES_AT_ONCE // longest_list)):
         rows, columns, scores, n_matches = targets.contenders(chunk["features"], chunk["banned"])
-        order = np.lexsort((-in_steps(scores), rows.astype(np.int16)))
+        order = _best_first(rows, in_steps(scores))
         if rule.limit is not None:
             order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < rule.limit]
         reported = in_steps(scores[order]) / SCALE if rule.round_scores else scores[order]
@@ -134,3 +134,12 @@ class Targets:
 
     def _matrix(self, features) -> np.ndarray:
         return unit_rows(to_matrix(features)) if self.rule.cosine else to_matrix(features)
+
+
+def _best_first(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The order by row, falling score and position. Sorting all three as one integer is far faster, if they fit."""
+    n_cells, shortfalls = len(rows), steps.max(initial=0) - steps
+    span = shortfalls.max(initial=0) + 1
+    if not 0 < span * SLAB * n_cells < 2**62:
+        return np.lexsort((-steps, rows))
+    return np.sort((rows * int(span) + shortfalls.astype(np.int64)) * n_cells + np.arange(n_cells)) % n_cells

@@ -18,7 +18,7 @@ from reelrank.kernels.products import MatchRule, nearest_centres
 from reelrank.operators.factors import USER_LIST_LENGTH, FactorModel, user_recs
 from reelrank.operators.lookups import SHELF_LENGTH
 from reelrank.operators.ranking import unpack_recs
-from reelrank.operators.search import Corpus, Likeness, best_documents, likeness_clauses, posting_lists
+from reelrank.operators.search import Corpus, Likeness, PostingLists, best_documents, likeness_clauses, posting_lists
 from reelrank.operators.similarity import SIMILAR, cosine_pairs
 from reelrank.operators.skew import lookup, semi_join
 from reelrank.operators.tiles import TILE_ROWS, best_matches, best_matches_in_cells, non_zero
@@ -33,9 +33,12 @@ CLUSTERING_STEPS = 6
 
 # The greatest depths that are still cheaper than the exact methods.
 MAX_PROBES = 64
-MIN_SHORTLIST, MAX_SHORTLIST = 1_500, TILE_ROWS
+MAX_SHORTLIST = TILE_ROWS
 POSTING_DEPTHS = (32, 64, 128, 256, 512, 1_024, 2_048)
 
+# A shortlist may reach a quarter of the catalog, or all of one that is this small.
+SMALL_CATALOG = 1_500
+
 
 def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float = RECALL) -> DataFrame:
     """``mid, other, sim``: about ``recall`` of the pairs whose cosine exceeds ``threshold``, in both directions.
@@ -86,7 +89,7 @@ def user_lists(model: FactorModel, n: int = USER_LIST_LENGTH, recall: float = RE
     placed = materialize(spread(users).withColumn("cell", _nearest(centres, 1)[0]))
 
     tastes = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "features": from_matrix(centres)})
-    longest = MatchRule(-math.inf, min(max(n_movies // 4, MIN_SHORTLIST), MAX_SHORTLIST))
+    longest = MatchRule(-math.inf, min(max(n_movies // 4, SMALL_CATALOG), MAX_SHORTLIST))
     shortlists, truth = side_by_side(
         spark,
         lambda: materialize(best_matches(spark.createDataFrame(tastes), movies, longest)),
@@ -117,20 +120,22 @@ def text_neighbours(
     clauses = likeness_clauses(corpus.counts.select("mid", F.lit(n).alias("num")), corpus, likeness)
     postings = posting_lists(corpus, clauses)
     postings = postings._replace(rows=materialize(postings.rows))
+    depth = F.lit(_posting_depth(clauses, postings, recall)).cast("int")
+    return best_documents(clauses.withColumn("depth", depth), postings).selectExpr("query_id AS mid", "recs")
+
 
+def _posting_depth(clauses: DataFrame, postings: PostingLists, recall: float) -> int | None:
+    """Answer a sample of the queries at every depth and exactly, and pick the least depth that reaches ``recall``."""
     sampled = semi_join(clauses, F.broadcast(_sample(clauses.select("query_id").distinct(), "query_id")))
     trials = materialize(sampled).withColumn("depth", F.explode(F.lit([*POSTING_DEPTHS, None])))
-    found_at = (
+    true_entries = (
         best_documents(trials, postings)
-        .selectExpr("query_id", "explode(recs.mid) AS mid", "coalesce(depth, 0) AS depth")
-        .groupBy("query_id", "mid")
-        .agg(F.expr("collect_list(depth) AS depths"))
+        .selectExpr("query_id", "explode(recs.mid) AS mid", "depth")
+        .withColumn("is_true", F.expr("any(depth IS NULL) OVER (PARTITION BY query_id, mid)"))
+        .where("is_true")
     )
-    true_entries = found_at.where("array_contains(depths, 0)").selectExpr("explode(depths) AS depth")
     found = dict(true_entries.groupBy("depth").count().collect())
-    depth = next((depth for depth in POSTING_DEPTHS if found.get(depth, 0) >= recall * found.get(0, 1)), None)
-    lists = best_documents(clauses.withColumn("depth", F.lit(depth).cast("int")), postings)
-    return lists.selectExpr("query_id AS mid", "recs")
+    return next((depth for depth in POSTING_DEPTHS if found.get(depth, 0) >= recall * found.get(None, 1)), None)
 
 
 def _sample(rows: DataFrame, key: str, n: int = SAMPLE_ROWS) -> DataFrame:

@@ -139,7 +139,8 @@ class Store:
         start = self._manifests.latest()
         written = in_parallel(self.spark, lambda write: self._write(write, start), writes)
         self._manifests.publish(start, dict(zip(names, written)), marks or {})
-        log.info("committed %s, progress %s", ", ".join(names) or "no table", dict(marks or {}))
+        if names:
+            log.info("committed %s", ", ".join(names))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the whole table and return it as stored."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.sources.store import Store, Write
 
+log = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "2 seconds"
 UNTIL_DRAINED = None
 BATCHES_PER_COMPACTION_CHECK = 100
@@ -45,6 +48,7 @@ def start_stream(
             return
         try:
             size = rows.persist().count()
+            log.info("%s: batch %d has %d rows", name, batch_id, size)
             writes = writes_for(MicroBatch(rows, size)) if size else []
             store.commit(*writes, marks={mark: batch_id})
         finally:

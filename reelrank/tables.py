@@ -11,8 +11,8 @@ from reelrank.operators.changes import fold_by_key, fold_ratings, fold_tags
 from reelrank.operators.tuning import TUNING_SCHEMA
 from reelrank.sources.store import Table
 
-_MOVIE = "mid bigint, " + ", ".join(f"{text} string" for text in MOVIE_TEXTS)
 RATING_SCHEMA = "uid bigint, mid bigint, score double, ts bigint"
+_MOVIE = "mid bigint, " + ", ".join(f"{text} string" for text in MOVIE_TEXTS)
 _EVENT = f"seq bigint, {RATING_SCHEMA}"
 _REQUEST = "seq bigint, kind string, username string, uid bigint, mid bigint, arg string, num int, ts bigint"
 
@@ -28,6 +28,7 @@ def _lists(name: str, key: str) -> Table:
 
 
 def _log(name: str, schema: str) -> Table:
+    """A table of things that happened, which is simply empty until one has."""
     return Table(name, schema, starts_empty=True)
 
 

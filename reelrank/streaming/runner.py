@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelrank.session import is_small, materialize
 from reelrank.sources.store import Store, Write
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ BATCHES_PER_COMPACTION_CHECK = 100
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached rows of one trigger, and their number."""
+    """The rows of one trigger, and their number."""
 
     rows: DataFrame
     size: int
@@ -46,13 +47,12 @@ def start_stream(
             raise RuntimeError(f"stream {name} has lost its progress: batch {applied} is stored, {batch_id} offered")
         if batch_id == applied:
             return
-        try:
-            size = rows.persist().count()
-            log.info("%s: batch %d has %d rows", name, batch_id, size)
-            writes = writes_for(MicroBatch(rows, size)) if size else []
-            store.commit(*writes, marks={mark: batch_id})
-        finally:
-            rows.unpersist()
+        # A batch is read several times. That is cheapest from its own files if they are known to be small.
+        rows = rows if is_small(rows) else materialize(rows)
+        size = rows.count()
+        log.info("%s: batch %d has %d rows", name, batch_id, size)
+        writes = writes_for(MicroBatch(rows, size)) if size else []
+        store.commit(*writes, marks={mark: batch_id})
         if batch_id % BATCHES_PER_COMPACTION_CHECK == 0:
             for write in writes:
                 if write.mode == "merge" and store.needs_compaction(write.table):

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank.session import spread
+from reelrank.operators.skew import broadcast_if_small
+from reelrank.session import spread, stage
 
 BLOCK_BYTES = 2**20
 ROW_BYTES = 128
 HASH_RANGE = 2**40
+SUM_WIDTH = 32
 
 
 def whole_text(column: str = "text") -> Column:
@@ -67,16 +69,57 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``keys`` and so the same on every run.
+def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` occurs in ``chosen``, where null equals null. Few ids spare the texts a shuffle."""
+    return _by_id(docs, chosen, "left_semi")
+
+
+def without_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that :func:`with_ids` leaves out."""
+    return _by_id(docs, chosen, "left_anti")
+
+
+def sum_over_blocks(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The array of this shape to which ``add`` has added every block. Tasks keep subtotals, and Spark sums those."""
+    size = int(np.prod(shape))
+    n_rows, cells = -(-size // SUM_WIDTH), [f"cell_{place}" for place in range(SUM_WIDTH)]
+
+    def subtotal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((n_rows, SUM_WIDTH))
+        for block in blocks(batches):
+            add(table.reshape(-1)[:size].reshape(shape), block)
+        used = np.flatnonzero(table.any(axis=1))
+        yield pa.record_batch([used, *table[used].T.copy()], ["place", *cells])
+
+    subtotals = rows.mapInArrow(subtotal, ", ".join(["place long", *(f"{cell} double" for cell in cells)]))
+    places, *sums = subtotals.groupBy("place").sum(*cells).toArrow().columns
+    total = np.zeros((n_rows, SUM_WIDTH))
+    total[places.to_numpy()] = np.column_stack(sums)
+    return total.reshape(-1)[:size].reshape(shape)
 
-    The rows are thinned where they lie, so the final cut sees little more than ``limit`` however many tasks there are.
-    """
-    share = min(1.0, (1.1 * limit + 100) / max(rows.count(), 1))
-    lot = F.pmod(F.xxhash64(*keys), F.lit(HASH_RANGE))
-    return rows.where(lot < int(share * HASH_RANGE)).orderBy(lot, F.xxhash64(*rows.columns)).limit(limit)
+
+def thinned(rows: DataFrame, expected: float, *keys: str) -> DataFrame:
+    """About ``expected`` rows, chosen by a hash of ``keys`` and so the same on every run."""
+    return rows.where(_lot(keys) < int(min(1.0, expected / max(rows.count(), 1)) * HASH_RANGE))
+
+
+def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most ``limit`` rows. They are thinned first, so the cut sees few more however many tasks there are."""
+    return thinned(rows, 1.1 * limit + 100, *keys).orderBy(_lot(keys), F.xxhash64(*rows.columns)).limit(limit)
 
 
 def held_out() -> Column:
     """Marks the third of all documents, by the CRC-32 of their id, that no model may learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    ids = stage(chosen.select("doc_id").distinct())
+    ids = broadcast_if_small(ids, ids.count())
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+
+def _lot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(HASH_RANGE))

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import licenses, packing, quality_classifier, quality_rules, token_files
+from reelrank.llm import (
+    decontamination,
+    html_text,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    token_files,
+)
 from reelrank.llm.frames import held_out
+from reelrank.llm.personal_patterns import PATTERN_KINDS
+from reelrank.llm.sketches import Similarity
 from reelrank.llm.statistics import document_statistics
 from reelrank.llm.tokenizing import Encoder, read_tokenizer
 from reelrank.session import configure, shared_folder, stage
@@ -21,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component, where documents are linked if they share 90% of their three-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from trees that never saw the labels of the held-out third."""
     statistics = stage(document_statistics(read_table(spark, data_dir, "documents")))
@@ -38,6 +56,18 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return html_text.extract_main_text(pages, html_text.train_block_classifier(pages))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, with the evidence."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, and whether the weighted votes of the rules keep it."""
     statistics = stage(document_statistics(read_table(spark, data_dir, "documents")))
@@ -54,6 +84,31 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a network that never saw the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = language.identify_languages(docs, language.train_language_model(docs.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the counts and a digest of the spans that patterns find, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), personal_data.train_tagger())
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return packing_layout(read_table(spark, data_dir, "documents"))

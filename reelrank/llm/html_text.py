@@ -25,7 +25,7 @@ TRAINING_PAGES = 2_000
 TRAINING_BLOCKS = 50_000
 
 # The weights that fitting starts from and is drawn towards, in the order of the features.
-PRIOR_WEIGHTS = (-3.0, 1.0, -4.0, 1.0, 0.5, 1.5)
+PRIOR_WEIGHTS = (-1.5, 1.0, -4.0, 1.0, 0.5, 1.5)
 PRIOR_STRENGTH = 20.0
 
 # Log odds: the most that the text alone may say, and what markup adds.

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import repeat
+from collections.abc import Iterable, Sequence
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelrank.llm.text import bounds_of, cut_at, flat_bytes, ranges
@@ -22,15 +24,19 @@ WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-WORDWISE_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+BYTE_SPELLER = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+WORDWISE_SPLITTERS = ([{**BYTE_SPELLER, "use_regex": True}], [WORD_SPLITTER, BYTE_SPELLER])
+
+# A word of Latin-1 letters, which those steps never split and at most put in lower case.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Byte-level vocabularies spell a byte as its Latin-1 character, and the invisible ones in order from U+0100.
+INVISIBLE_BYTES = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -42,12 +48,17 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, plus an end id.
 
     Most words of a corpus are repeats. If the tokenizer is known to treat words separately, texts are cut
-    at the ends of words and only words that the task has not met lately are passed to it.
+    at the ends of words and only words that the task has not met lately are passed to it. Plain words need
+    no splitting, so they go straight to its model.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID):
         self.definition, self.end_id = definition, end_id
-        self.wordwise = _is_wordwise(json.loads(definition))
+        parsed = json.loads(definition)
+        normalizers = _steps(parsed["normalizer"], "normalizers")
+        splitters = _steps(parsed["pre_tokenizer"], "pretokenizers")
+        self.wordwise = _is_wordwise(normalizers, splitters, parsed["added_tokens"])
+        self._lowers, self._drops_spaces = {"type": "Lowercase"} in normalizers, BYTE_SPELLER in splitters
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._tokenizer: Tokenizer | None = None
         self._forget()
@@ -63,56 +74,71 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_at(data, cuts).dictionary_encode()
-        slots = self._slots_of(words.dictionary.to_numpy(zero_copy_only=False))
+        slots = self._slots_of(words.dictionary)
         codes = words.indices.to_numpy()
         starts, counts = self._bounds[slots][codes], (self._bounds[slots + 1] - self._bounds[slots])[codes]
         bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(self._ids[ranges(starts, counts)], bounds[1:], self.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
         if len(self._slots) > CACHED_WORDS or len(self._ids) > 10 * CACHED_WORDS:
             self._forget()
+        words = distinct.to_numpy(zero_copy_only=False)
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        if new := words[slots < 0].tolist():
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-            fresh = range(len(self._slots), len(self._slots) + len(new))
-            slots[slots < 0] = fresh
-            self._slots.update(zip(new, fresh))
-            self._ids = np.concatenate([self._ids, np.array(encoding.ids, "<u4")])
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
+        new = np.flatnonzero(slots < 0)
+        plain = self.wordwise & pc.match_substring_regex(distinct.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for places, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_any)):
+            if chosen := words[places].tolist():
+                ids, counts = encode(chosen)
+                slots[places] = len(self._slots) + np.arange(len(chosen))
+                self._slots.update(zip(chosen, slots[places].tolist()))
+                self._ids = np.concatenate([self._ids, np.fromiter(ids, "<u4")])
+                self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
         return slots
 
+    def _encode_any(self, words: list[str]) -> tuple[Iterable[int], Sequence[int]]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+
+    def _encode_plain(self, words: list[str]) -> tuple[Iterable[int], Sequence[int]]:
+        joined = ",".join(words).lower() if self._lowers else ",".join(words)
+        joined = joined.replace(" ", "") if self._drops_spaces else joined
+        spelled = joined.encode().decode("latin-1").translate([INVISIBLE_BYTES.get(byte, byte) for byte in range(256)])
+        ids = [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled.split(","))]
+        return chain.from_iterable(ids), list(map(len, ids))
+
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
         self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
 
-def _is_wordwise(definition: dict) -> bool:
-    def steps(part: str, sequence: str) -> list[dict]:
-        return definition[part].get(sequence, [definition[part]]) if definition.get(part) else []
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        all(step in WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and bool(splitters)
-        and splitters[0] in WORDWISE_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-            for token in definition.get("added_tokens", [])
-        )
-    )
+def _steps(part: dict | None, sequence: str) -> list[dict]:
+    return part.get(sequence, [part]) if part else []
+
+
+def _is_wordwise(normalizers: list[dict], splitters: list[dict], added_tokens: list[dict]) -> bool:
+    def stands_apart(token: dict) -> bool:
+        takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (takes_context or token["content"].isalpha() or set(token["content"]) & set(" \n.,"))
+
+    known = all(step in WORDWISE_NORMALIZERS for step in normalizers) and splitters in WORDWISE_SPLITTERS
+    return known and all(map(stands_apart, added_tokens))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks blanks after a character that is surely no white space, and stops and commas after an ASCII letter."""
+    """Marks places that no token spans.
+
+    Those are a blank after a character that is surely no white space, an ASCII letter after such a line feed,
+    and a stop or comma after an ASCII letter.
+    """
     padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
     here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     after_visible = (
         ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last < 0xE0)) | (third_last >= 0xE4)
     )
-    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    is_letter = ((padded | 0x20) >= ord("a")) & ((padded | 0x20) <= ord("z"))
     blank, mark = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
-    return (blank & after_visible) | (mark & after_letter)
+    cuts = (blank & after_visible) | (mark & is_letter[2:-1])
+    cuts[1:] |= cuts[:-1] & (data == ord("\n")) & is_letter[4:]
+    return cuts

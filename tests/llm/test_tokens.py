@@ -22,7 +22,7 @@ from reelrank.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
-PARTS = [*"aZ9'.,!é日😀 \n\t\r\x1c\x85\xa0 　́Σİ", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+PARTS = [*"aZ9'.,!éÉíßà×日😀 \n\t\r\x1c\x85\xa0 　́Σİ", "  ", "'s", "'ll", " word", "<|endoftext|>"]
 
 
 def encoded(definition: str, texts) -> list[list[int]]:

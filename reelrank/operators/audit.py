@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import trimmed_sql
+from reelrank.session import stage
 
 HALF_STARS = ", ".join(f"{halves / 2}D" for halves in range(1, 11))
 
@@ -17,7 +18,8 @@ def integrity_report(
 ) -> DataFrame:
     """``finding, n``: the number of rows with each of nine faults, 0 if there are none.
 
-    Rows are counted per key before any join, so a hot key reaches a join as a single row.
+    The ratings are scanned once. Rows are counted per key before any join, so a hot key reaches a join as a
+    single row.
     """
 
     def counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -26,12 +28,22 @@ def integrity_report(
     def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         return counts(rows, key).join(parents, key, "left_anti")
 
+    off_scale = F.expr(f"count_if(score NOT IN ({HALF_STARS})) AS off_scale")
+    pairs = ratings.groupBy("uid", "mid").agg(F.expr("count(*) AS n"), off_scale)
+    per_id = stage(
+        pairs.selectExpr("stack(2, true, uid, false, mid) AS (is_user, id)", "n", "off_scale")
+        .groupBy("is_user", "id")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(n - 1) AS repeats"), F.expr("sum(off_scale) AS off_scale"))
+    )
+    per_user = per_id.where("is_user").withColumnRenamed("id", "uid")
+    per_movie = per_id.where("NOT is_user").withColumnRenamed("id", "mid")
+
     movie_ids, accounts_per_uid = movies.select("mid"), counts(users, "uid")
     findings = {
-        "rating_unknown_movie": orphans(ratings, movie_ids, "mid"),
-        "rating_unknown_user": orphans(ratings, accounts_per_uid, "uid"),
-        "rating_repeated_pair": counts(ratings, "uid", "mid").selectExpr("n - 1 AS n"),
-        "rating_off_scale": counts(ratings.where(f"score NOT IN ({HALF_STARS})")),
+        "rating_unknown_movie": per_movie.join(movie_ids, "mid", "left_anti"),
+        "rating_unknown_user": per_user.join(accounts_per_uid, "uid", "left_anti"),
+        "rating_repeated_pair": per_movie.selectExpr("repeats AS n"),
+        "rating_off_scale": per_movie.selectExpr("off_scale AS n"),
         "tag_unknown_movie": orphans(tags, movie_ids, "mid"),
         "tag_unknown_user": orphans(tags, accounts_per_uid, "uid"),
         "tag_blank": counts(tags.where(f"tag IS NULL OR {trimmed_sql('tag')} = ''")),

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.kernels.products import MatchRule
-from reelrank.operators.skew import hot_keys, lookup
+from reelrank.operators.skew import hot_keys_of_each, lookup
 from reelrank.operators.statistics import rating_months
 from reelrank.operators.tiles import best_matches
 
 USER_LIST_LENGTH = 20
 
+HotIds = list[list[int]]
+
 
 class FactorModel(NamedTuple):
     """``uid, features`` and ``mid, features``. The dot product of two vectors predicts a score."""
@@ -23,21 +25,30 @@ class FactorModel(NamedTuple):
     movies: DataFrame
 
 
-def predict(model: FactorModel, pairs: DataFrame, how: str = "left") -> DataFrame:
+def hot_ids(pairs: DataFrame) -> HotIds:
+    """The users and the movies whose rows a join has to spread over several tasks."""
+    return hot_keys_of_each(pairs, ["uid"], ["mid"])
+
+
+def predict(model: FactorModel, pairs: DataFrame, how: str = "left", hot: HotIds | None = None) -> DataFrame:
     """Add the unclipped ``prediction`` to rows with ``uid, mid``.
 
-    Where either has no vector it is null or, if ``how`` is "inner", the row drops out.
+    Where either has no vector it is null or, if ``how`` is "inner", the row drops out. Several
+    models that score the same rows can share their :func:`hot_ids`.
     """
+    hot_users, hot_movies = hot or hot_ids(pairs)
     tastes = model.users.selectExpr("uid", "features AS taste")
     traits = model.movies.selectExpr("mid", "features AS traits")
-    with_user = lookup(pairs, tastes, "uid", how, hot_keys(pairs, "uid"))
-    with_both = lookup(with_user, traits, "mid", how, hot_keys(pairs, "mid"))
+    with_user = lookup(pairs, tastes, "uid", how, hot_users)
+    with_both = lookup(with_user, traits, "mid", how, hot_movies)
     return with_both.select(*pairs.columns, dot("taste", "traits").alias("prediction"))
 
 
-def prediction_errors(model: FactorModel, ratings: DataFrame, how: str = "left") -> DataFrame:
+def prediction_errors(
+    model: FactorModel, ratings: DataFrame, how: str = "left", hot: HotIds | None = None
+) -> DataFrame:
     """:func:`predict` with ``err``, the score minus the prediction."""
-    return predict(model, ratings, how).withColumn("err", F.expr("score - prediction"))
+    return predict(model, ratings, how, hot).withColumn("err", F.expr("score - prediction"))
 
 
 def rmse(errors: DataFrame, *keys: str) -> DataFrame:

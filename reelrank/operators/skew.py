@@ -19,6 +19,8 @@ NARROW_ROW_BYTES = 64
 PARQUET_EXPANSION = 8
 
 HOT_SHARE = 0.01
+# The least share that Spark's search for frequent items accepts.
+SMALLEST_HOT_SHARE = 1e-4
 COPIES_PER_CHUNK = 100_000
 
 
@@ -45,10 +47,17 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> list[int]:
-    """Fingerprints of at most a hundred keys, among them all that hold a hundredth of a large table's rows."""
+    """Fingerprints of a bounded number of keys, among them all that could fill a partition of a large table alone."""
+    return hot_keys_of_each(rows, keys)[0]
+
+
+def hot_keys_of_each(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """:func:`hot_keys` for several keys, from one scan."""
     if is_small(rows):
-        return []
-    return rows.select(_fingerprint(keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+        return [[] for _ in keys]
+    share = max(min(HOT_SHARE, 1 / shuffle_partitions(rows.sparkSession)), SMALLEST_HOT_SHARE)
+    fingerprints = rows.select([_fingerprint(key).alias(f"key_{place}") for place, key in enumerate(keys)])
+    return list(fingerprints.freqItems(fingerprints.columns, share).first())
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank import tables
 from reelrank.operators import tuning
 from reelrank.operators.als import AlsSettings
-from reelrank.plans import loading, maintenance, publishing, refresh, serving, training
+from reelrank.plans import exporting, loading, maintenance, publishing, refresh, serving, training, upkeep
 from reelrank.queries import all_queries
 from reelrank.session import build_session, scratch_folder
 from reelrank.sources import connectors, delivery, feeds
@@ -43,7 +43,11 @@ RATING_FEEDS = {
     "payloads": (ratings.PAYLOAD_SCHEMA, ratings.start_payload_stream),
     "log": (tables.SERVER_LOG.schema, ratings.start_log_stream),
 }
-REQUEST_STREAMS = {"accounts": requests.start_account_stream, "tags": requests.start_tag_stream}
+REQUEST_STREAMS = {
+    "accounts": requests.start_account_stream,
+    "tags": requests.start_tag_stream,
+    "catalog": requests.start_catalog_stream,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -53,6 +57,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     needed = "base" if args.command == "query" else "store"
     if getattr(args, needed) is None:
         parser.error(f"{args.command} needs --{needed}")
+    if args.command == "query" and args.store:
+        parser.error("query reads only --base; use serve or sql to answer from a store")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = spark or build_session(f"reelrank {args.command}", args.master)
@@ -113,15 +119,15 @@ FEED = (
     _argument("--interval", "the time between batches", default=BATCH_INTERVAL),
     _argument("--drain", "work off what is there and stop", dest="interval", action="store_const", const=UNTIL_DRAINED),
 )
-
-
-def _grid(ranks: Sequence[int], regs: Sequence[float]) -> tuple[Argument, ...]:
-    return (
-        _argument("--ranks", "the vector lengths to try", type=int, nargs="+", default=ranks),
-        _argument("--regs", "the regularisations to try", type=float, nargs="+", default=regs),
-        ITERATIONS,
-        SEED,
-    )
+GRID = (
+    _argument("--ranks", "the vector lengths to try", type=int, nargs="+", default=tuning.GRID_RANKS),
+    _argument("--regs", "the regularisations to try", type=float, nargs="+", default=tuning.GRID_REGS),
+    ITERATIONS,
+    SEED,
+)
+KEEP = _argument("--keep", "what to keep current", nargs="*", choices=ratings.OUTPUTS, default=["lists"])
+REQUESTS = _argument("requests", "Parquet files of site requests")
+OUTPUT = _argument("--output", "a new folder for the result; without it the first rows are shown")
 
 
 @_command("validate", DELIVERY)
@@ -150,7 +156,7 @@ def _statistics(store: Store, _args: Namespace) -> None:
     publishing.publish_statistics(store)
 
 
-@_command("tune", *_grid(tuning.GRID_RANKS, tuning.GRID_REGS))
+@_command("tune", *GRID)
 def _tune(store: Store, args: Namespace) -> None:
     """Find the model's rank and regularisation with the least held-out error."""
     best = training.tune_model(store, args.ranks, args.regs, _settings(args))
@@ -186,11 +192,16 @@ def _content(store: Store, args: Namespace) -> None:
 @_command("index")
 def _index(store: Store, _args: Namespace) -> None:
     """Rebuild the search documents and the term table."""
-    publishing.publish_search_documents(store)
-    publishing.publish_term_stats(store)
+    publishing.publish_index(store)
+
 
+@_command("serve", REQUESTS, OUTPUT)
+def _serve(store: Store, args: Namespace) -> None:
+    """Answer picks, similar movies, searches and home pages from the published tables."""
+    _deliver(serving.serve(store, _input(store, tables.REQUESTS, args.requests)), args.output)
 
-@_command("shelves", _argument("requests", "Parquet files of site requests"))
+
+@_command("shelves", REQUESTS)
 def _shelves(store: Store, args: Namespace) -> None:
     """Precompute the home page of everyone who asked for it."""
     serving.publish_home_shelves(store, _input(store, tables.REQUESTS, args.requests))
@@ -198,7 +209,7 @@ def _shelves(store: Store, args: Namespace) -> None:
 
 @_command("refresh", DELIVERY, _argument("--only", "run just this job", choices=refresh.JOBS), *MODEL)
 def _refresh(store: Store, args: Namespace) -> None:
-    """Run load, statistics, train and content in order, going on where a stopped run left off."""
+    """Run load, statistics, index, train and content in order, going on where a stopped run left off."""
     refresh.batch_refresh(store, args.delivery, args.only, _settings(args), args.max_neighbours)
     if args.only is None:
         refresh.publication_report(store).show()
@@ -207,12 +218,13 @@ def _refresh(store: Store, args: Namespace) -> None:
 @_command(
     "retrain",
     _argument("--events", "Parquet files of live ratings that no stream has applied"),
-    *_grid(refresh.RETRAIN_RANKS, refresh.RETRAIN_REGS),
+    *GRID,
+    MAX_NEIGHBOURS,
 )
 def _retrain(store: Store, args: Namespace) -> None:
     """Merge live ratings, tune and retrain the model, and renew every served list."""
     events = _input(store, tables.RATING_EVENTS, args.events) if args.events else None
-    refresh.retrain(store, events, args.ranks, args.regs, _settings(args))
+    refresh.retrain(store, events, args.ranks, args.regs, _settings(args), args.max_neighbours)
 
 
 @_command("apply", _argument("kind", "what to apply", choices=CHANGES), _argument("changes", "Parquet files"))
@@ -226,7 +238,7 @@ def _apply(store: Store, args: Namespace) -> None:
     "stream-ratings",
     _argument("form", "typed events, payloads or raw log lines", choices=RATING_FEEDS),
     *FEED,
-    _argument("--keep", "what to keep current", nargs="*", choices=ratings.OUTPUTS, default=["lists"]),
+    KEEP,
 )
 def _stream_ratings(store: Store, args: Namespace) -> None:
     """Keep ratings, queues, real-time lists and statistics current from live ratings."""
@@ -234,9 +246,26 @@ def _stream_ratings(store: Store, args: Namespace) -> None:
     start(store, _feed(store, schema, args), args.keep, args.interval).awaitTermination()
 
 
+@_command(
+    "stream-topic",
+    *FEED,
+    KEEP,
+    _argument("--consumer", "a name for this reader's progress; a new one starts over", default="live"),
+    _argument("--start", "the first offset to read as PARTITION=OFFSET", type=_key_and_value, nargs="*", default=[]),
+)
+def _stream_topic(store: Store, args: Namespace) -> None:
+    """Stream a partitioned topic of ratings, or go back and recover what an earlier consumer missed."""
+    records, offsets = _feed(store, ratings.TOPIC_SCHEMA, args), {int(key): int(value) for key, value in args.start}
+    query = ratings.start_topic_stream(
+        store, records, args.keep, args.interval, consumer=args.consumer, starting_offsets=offsets
+    )
+    query.awaitTermination()
+    store.read(tables.TOPIC_REPORT).groupBy("consumer", "topic_partition").sum("n_recovered", "n_repeated").show()
+
+
 @_command("stream-requests", _argument("target", "the table to maintain", choices=REQUEST_STREAMS), *FEED)
 def _stream_requests(store: Store, args: Namespace) -> None:
-    """Maintain the account or the tag table from a stream of site requests."""
+    """Maintain the accounts, the tags, or the tags and the catalog from a stream of site requests."""
     REQUEST_STREAMS[args.target](store, _feed(store, tables.REQUESTS.schema, args), args.interval).awaitTermination()
 
 
@@ -248,10 +277,13 @@ def _forward_log(store: Store, args: Namespace) -> None:
     ratings.forward_payloads(lines, progress, options, args.format, args.interval).awaitTermination()
 
 
-@_command("compact", TABLE)
+@_command("compact", (TABLE[0], {**TABLE[1], "nargs": "?"}))
 def _compact(store: Store, args: Namespace) -> None:
-    """Rewrite a table with its pending changes merged in."""
-    store.compact(tables.BY_NAME[args.table])
+    """Rewrite a table with its pending changes merged in or, without a name, compact all that are due."""
+    if args.table:
+        store.compact(tables.BY_NAME[args.table])
+    else:
+        print(*upkeep.compact_where_due(store), sep="\n")
 
 
 @_command("unused")
@@ -267,16 +299,33 @@ def _import(store: Store, args: Namespace) -> None:
     connectors.import_table(store, tables.BY_NAME[args.table], args.format, dict(args.option))
 
 
-@_command("export", TABLE, *CONNECTOR, _argument("--append", "add to an existing collection", action="store_true"))
+@_command(
+    "export",
+    TABLE,
+    *CONNECTOR,
+    _argument("--mode", "what to do about an existing collection", choices=connectors.SAVE_MODES, default="create"),
+)
 def _export(store: Store, args: Namespace) -> None:
-    """Write a table to a new collection of any Spark data source."""
-    connectors.export_table(store, tables.BY_NAME[args.table], args.format, dict(args.option), args.append)
+    """Write a table to a collection of any Spark data source."""
+    connectors.export_table(store, tables.BY_NAME[args.table], args.format, dict(args.option), args.mode)
+
+
+@_command(
+    "export-site",
+    _argument("destination", "the folder of the collections"),
+    *CONNECTOR,
+    _argument("--replace", "replace collections that exist", action="store_true"),
+)
+def _export_site(store: Store, args: Namespace) -> None:
+    """Export the base, search and statistics tables as collections of files."""
+    destination = connectors.Collections(store.spark, args.destination, args.format, **dict(args.option))
+    exporting.export_site(store, destination, args.replace)
 
 
 @_command(
     "sql",
     _argument("statements", "NAME=SELECT ...; later ones can read earlier ones", type=_key_and_value, nargs="+"),
-    _argument("--output", "a new folder for the result; without it the first rows are shown"),
+    OUTPUT,
 )
 def _sql(store: Store, args: Namespace) -> None:
     """Run SQL on the stored tables, each a view under its name."""
@@ -287,7 +336,7 @@ def _sql(store: Store, args: Namespace) -> None:
 @_command(
     "query",
     _argument("name", "one of %(choices)s", choices=sorted(all_queries()), metavar="name"),
-    _argument("--output", "a new folder for the result; without it the first rows are shown"),
+    OUTPUT,
 )
 def _query(store: Store, args: Namespace) -> None:
     """Run a ready-made query on the tables in --base; it needs no store."""

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.kernels.arrays import SCALE, flatten, from_matrix, in_steps, owners_of, to_matrix, to_recs, unit_rows
+from reelrank.kernels.arrays import SCALE, flatten, in_steps, owners_of, to_matrix, to_recs, unit_rows
 
 # Square slabs of this many vectors a side fit the processor's cache.
 SLAB = 256
@@ -61,12 +61,6 @@ def match_vectors(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"owner": chunk["owner"], "recs": recs, "n_matches": n_matches}).filter(lengths > 0)
 
 
-def nearest_centres(vectors: pa.Array, centres: np.ndarray, n: int) -> pa.Array:
-    """For each vector, the numbers of the ``n`` unit ``centres`` closest in direction, closest first."""
-    order = np.argsort(-to_matrix(vectors) @ centres.T, axis=1)
-    return from_matrix(order[:, :n].astype(np.int32))
-
-
 class Targets:
     """The movies of a tile in the order of their ids, which is the order that breaks ties."""
 

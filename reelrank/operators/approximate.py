@@ -1,68 +1,63 @@
 """Nearly complete lists for catalogs in which scoring every pair costs too much.
 
-Each method looks only to some depth: so many cells, so long a shortlist, so many postings. The
-depth is not a guess. A small sample is answered exactly, and the depth is the least that finds the
-wanted share of those answers. If no affordable depth does, the exact method runs instead. Returned
-scores are always exact, and samples are drawn by hash, so a rerun gives the same rows.
+Each method looks only to some depth: so many cells, so long a shortlist, so many postings. The depth is not
+a guess and has no cap. A sample is answered exactly, and the depth grows until it finds the wanted share of
+those answers. Returned scores are always exact, and samples are drawn by hash, so a rerun gives the same rows.
 """
 
+import logging
 import math
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.kernels.arrays import from_matrix, to_matrix, unit_rows
-from reelrank.kernels.products import MatchRule, nearest_centres
+from reelrank.kernels.products import MatchRule
+from reelrank.operators import search
 from reelrank.operators.factors import USER_LIST_LENGTH, FactorModel, user_recs
 from reelrank.operators.lookups import SHELF_LENGTH
-from reelrank.operators.ranking import unpack_recs
-from reelrank.operators.search import Corpus, Likeness, PostingLists, best_documents, likeness_clauses, posting_lists
-from reelrank.operators.similarity import SIMILAR, cosine_pairs
+from reelrank.operators.ranking import first_per_key, pack_recs, unpack_recs
+from reelrank.operators.search import Corpus, Likeness
+from reelrank.operators.similarity import SIMILAR
 from reelrank.operators.skew import lookup, semi_join
-from reelrank.operators.tiles import TILE_ROWS, best_matches, best_matches_in_cells, non_zero
-from reelrank.session import materialize, side_by_side, spread
+from reelrank.operators.tiles import TILE_ROWS, best_matches, best_matches_in_cells, merge_lists, non_zero
+from reelrank.session import materialize, side_by_side, stage
 
-RECALL = 0.96
-SAMPLE_ROWS = 750
-
-MAX_CELLS = 2_048
-TRAINING_ROWS_PER_CELL = 30
-CLUSTERING_STEPS = 6
+log = logging.getLogger(__name__)
 
-# The greatest depths that are still cheaper than the exact methods.
-MAX_PROBES = 64
-MAX_SHORTLIST = TILE_ROWS
-POSTING_DEPTHS = (32, 64, 128, 256, 512, 1_024, 2_048)
+RECALL = 0.96
+CLUSTERING_STEPS = 3
+SHARD_MOVIES = TILE_ROWS // 2
 
-# A shortlist may reach a quarter of the catalog, or all of one that is this small.
-SMALL_CATALOG = 1_500
+# A sample has this many rows for each unit of the square root of its table's size.
+SAMPLE_FACTOR = 12
+# Directions are summed as whole multiples of this, so that the order of summing cannot change a centre.
+DIRECTION_STEP = 2.0**-20
 
 
 def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float = RECALL) -> DataFrame:
     """``mid, other, sim``: about ``recall`` of the pairs whose cosine exceeds ``threshold``, in both directions.
 
-    Movies are clustered by direction, and each is compared only with those in its nearest cells
-    (an inverted file; Jegou et al., 2011).
+    Movies are clustered by direction into as many cells as the square root of their number, and each is
+    compared only with those in its nearest cells (an inverted file; Jegou et al., 2011).
     """
-    vectors = non_zero(vectors.select("mid", "features"))
-    n_movies = vectors.count()
-    if n_movies < 2:
-        return cosine_pairs(vectors, threshold).drop("rank")
-    cells = _nearest(_cluster_directions(vectors, "mid", math.isqrt(n_movies)), MAX_PROBES)
-    placed = materialize(spread(vectors).withColumns({"cells": cells, "banned": F.array("mid")}))
-    rule = MatchRule(threshold, cosine=True)
-
-    truth = unpack_recs(best_matches(materialize(_sample(placed, "mid")), placed, rule), mid="other")
-    probes = _depth_for(
-        lookup(truth, placed.selectExpr("mid AS other", "cells AS theirs"), "other", "left"),
-        "least(nullif(array_position(cells, theirs[0]), 0), nullif(array_position(theirs, cells[0]), 0))",
-        recall,
+    vectors = non_zero(vectors.select("mid", "features")).withColumn("banned", F.array("mid"))
+    n_movies, rule = vectors.count(), MatchRule(threshold, cosine=True)
+    sample = materialize(_sample(vectors, "mid", n_movies))
+    centres, truth = side_by_side(
+        vectors.sparkSession,
+        lambda: _cluster_directions(vectors, "mid", math.isqrt(n_movies)),
+        lambda: materialize(best_matches(sample, vectors, rule).selectExpr("mid", "explode(recs.mid) AS other")),
     )
-    if probes is None:
-        return cosine_pairs(placed, threshold).drop("rank")
-
+    reach = "least(nullif(array_position(cells, theirs[0]), 0), nullif(array_position(theirs, cells[0]), 0))"
+    for level in count():
+        placed = materialize(_with_cells(vectors, "mid", centres, 32 * 4**level))
+        cells = placed.select("mid", "cells")
+        true_pairs = lookup(lookup(truth, cells, "mid"), cells.toDF("other", "theirs"), "other")
+        if probes := _depth_for(true_pairs, reach, recall):
+            break
+
+    log.info("each of %d movies meets those of %d cells out of about %d", n_movies, probes, math.isqrt(n_movies))
     seekers = placed.selectExpr("mid", "features", "banned", f"explode(slice(cells, 1, {probes})) AS cell")
     lists = best_matches_in_cells(seekers, placed.withColumn("cell", F.expr("cells[0]")), rule)
     return (
@@ -77,33 +72,35 @@ def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float
 def user_lists(model: FactorModel, n: int = USER_LIST_LENGTH, recall: float = RECALL) -> DataFrame:
     """``uid, recs``: lists that hold about ``recall`` of the users' ``n`` highest positive predictions.
 
-    Users are clustered by taste, and each is scored only against the movies that suit the cluster
-    best. Anyone whom that leaves with a short list is scored against all movies.
+    Users are clustered by taste, and each is scored only against the movies that suit the cluster best in
+    every shard of the catalog. Anyone whom that leaves with a short list is scored against the rest as well.
     """
     spark, rule = model.users.sparkSession, MatchRule(0.0, n)
     users, movies = non_zero(model.users.select("uid", "features")), model.movies.select("mid", "features")
     n_users, n_movies = side_by_side(spark, users.count, movies.count)
-    if n_users < 2:
-        return user_recs(model, n)
-    centres = _cluster_directions(users, "uid", math.isqrt(n_users) // 4)
-    placed = materialize(spread(users).withColumn("cell", _nearest(centres, 1)[0]))
-
-    tastes = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "features": from_matrix(centres)})
-    longest = MatchRule(-math.inf, min(max(n_movies // 4, SMALL_CATALOG), MAX_SHORTLIST))
-    shortlists, truth = side_by_side(
+    sample = materialize(_sample(users, "uid", n_users))
+    centres, truth = side_by_side(
         spark,
-        lambda: materialize(best_matches(spark.createDataFrame(tastes), movies, longest)),
-        lambda: materialize(best_matches(materialize(_sample(placed, "uid")), movies, rule)),
+        lambda: _cluster_directions(users, "uid", math.isqrt(n_users)),
+        lambda: materialize(best_matches(sample, movies, rule).selectExpr("uid", "explode(recs.mid) AS mid")),
     )
-    shortlists = shortlists.selectExpr("cell", "recs.mid AS shortlist")
-    true_entries = truth.join(shortlists, "cell", "left").selectExpr("shortlist", "explode(recs.mid) AS mid")
-    depth = _depth_for(true_entries, "nullif(array_position(shortlist, mid), 0)", recall)
-    if depth is None:
-        return user_recs(model, n)
-
-    # A shortlist fits one tile, so each user gets a single list.
-    offered = shortlists.selectExpr("cell", f"explode(slice(shortlist, 1, {max(depth, n)})) AS mid")
-    lists = best_matches_in_cells(placed, materialize(offered.join(movies, "mid")), rule)
+    placed = materialize(_with_cells(users, "uid", centres, 1).selectExpr("uid", "features", "cells[0] AS cell"))
+    truth = truth.join(placed.select("uid", "cell"), "uid")
+
+    shards = max(1, math.ceil(n_movies / SHARD_MOVIES))
+    tastes = centres.selectExpr("mid AS taste", "features", f"explode(sequence(0, {shards - 1})) AS cell")
+    sharded = movies.withColumn("cell", F.expr(f"pmod(hash(mid), {shards})"))
+    for level in count():
+        longest = MatchRule(-math.inf, math.ceil(50 * n * 4**level / shards))
+        lists = best_matches_in_cells(tastes, sharded, longest)
+        shortlists = stage(unpack_recs(lists).selectExpr("int(taste) AS cell", "mid", "rank"))
+        if depth := _depth_for(truth.join(shortlists, ["cell", "mid"], "left"), "rank", recall):
+            break
+
+    depth = max(depth, math.ceil(n / shards))
+    log.info("each of %d users meets %d movies out of %d", n_users, min(depth * shards, n_movies), n_movies)
+    offered = materialize(lookup(shortlists.where(F.col("rank") <= depth), movies, "mid"))
+    lists = merge_lists(best_matches_in_cells(placed, offered, rule), ["uid"], n, shards)
     full = materialize(lists.where(F.size("recs") == n).select("uid", "recs"))
     rest = materialize(placed.join(full.select("uid"), "uid", "left_anti"))
     return full.unionByName(user_recs(FactorModel(rest, movies), n))
@@ -117,54 +114,58 @@ def text_neighbours(
     Candidates come only from the *champions* of a seed's terms, the movies in which a term weighs
     most (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one.
     """
-    clauses = likeness_clauses(corpus.counts.select("mid", F.lit(n).alias("num")), corpus, likeness)
-    postings = posting_lists(corpus, clauses)
-    postings = postings._replace(rows=materialize(postings.rows))
-    depth = F.lit(_posting_depth(clauses, postings, recall)).cast("int")
-    return best_documents(clauses.withColumn("depth", depth), postings).selectExpr("query_id AS mid", "recs")
-
-
-def _posting_depth(clauses: DataFrame, postings: PostingLists, recall: float) -> int | None:
-    """Answer a sample of the queries at every depth and exactly, and pick the least depth that reaches ``recall``."""
-    sampled = semi_join(clauses, F.broadcast(_sample(clauses.select("query_id").distinct(), "query_id")))
-    trials = materialize(sampled).withColumn("depth", F.explode(F.lit([*POSTING_DEPTHS, None])))
-    true_entries = (
-        best_documents(trials, postings)
-        .selectExpr("query_id", "explode(recs.mid) AS mid", "depth")
-        .withColumn("is_true", F.expr("any(depth IS NULL) OVER (PARTITION BY query_id, mid)"))
-        .where("is_true")
-    )
-    found = dict(true_entries.groupBy("depth").count().collect())
-    return next((depth for depth in POSTING_DEPTHS if found.get(depth, 0) >= recall * found.get(None, 1)), None)
-
-
-def _sample(rows: DataFrame, key: str, n: int = SAMPLE_ROWS) -> DataFrame:
-    return rows.orderBy(F.xxhash64(key, F.lit(n)), key).limit(n)
+    clauses = search.likeness_clauses(corpus.counts, corpus, likeness)
+    corpus = corpus._replace(postings=stage(corpus.postings.select("field", "term", "mid", "weight")))
+    trial = _sample(clauses, "query_id", clauses.select("query_id").distinct().count())
+    exact = search.best_per_query(search.likeness_scores(search.matching_postings(trial, corpus)), n)
+    truth = materialize(exact.select("query_id", "mid"))
+    enough, depth = recall * truth.count(), 8 * n
+    while semi_join(truth, _best_among_champions(trial, corpus, depth, n).select(truth.columns)).count() < enough:
+        depth *= 2
+    log.info("reading %d postings of each term", depth)
+    return pack_recs(_best_among_champions(clauses, corpus, depth, n), ["query_id"]).toDF("mid", "recs")
+
+
+def _best_among_champions(clauses: DataFrame, corpus: Corpus, depth: int, n: int) -> DataFrame:
+    """Rank movies by the ``depth`` heaviest postings of each term, and score as many of the best in full."""
+    champions, heaviest_first = corpus.postings, "weight DESC, mid"
+    if corpus.shards > 1:
+        shard = f"pmod(hash(mid), {corpus.shards})"
+        champions = first_per_key(champions, ["field", "term", shard], heaviest_first, depth)
+    champions = first_per_key(champions, ["field", "term"], heaviest_first, depth)
+    hinted = search.matching_postings(clauses, corpus._replace(postings=champions)).withColumn("needed", F.lit(1))
+    candidates = search.best_per_query(search.likeness_scores(hinted), depth).select("query_id", "mid")
+    matches = lookup(candidates.join(clauses, "query_id"), corpus.postings, ["mid", "field", "term"])
+    return search.best_per_query(search.likeness_scores(matches), n)
+
+
+def _sample(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
+    lot = F.xxhash64(key, F.lit(SAMPLE_FACTOR)) / 2.0**64 + 0.5
+    return rows.where(lot < SAMPLE_FACTOR / math.sqrt(max(n_keys, 1)))
 
 
 def _depth_for(truth: DataFrame, depth: str, recall: float) -> int | None:
-    """The least depth that reaches ``recall`` of the rows. A null depth is out of reach."""
+    """The least depth that reaches ``recall`` of the rows, or None if too many have a null one, beyond reach."""
     quantile = f"percentile_disc({recall}D) WITHIN GROUP (ORDER BY coalesce(double({depth}), double('Infinity')))"
-    needed = truth.selectExpr(quantile).first()[0]
-    return None if needed is None or math.isinf(needed) else int(needed)
+    needed = truth.selectExpr(quantile).first()[0] or 1
+    return None if math.isinf(needed) else int(needed)
 
 
-def _cluster_directions(vectors: DataFrame, key: str, cells: int) -> np.ndarray:
-    """Unit centres of up to ``cells`` clusters, by spherical k-means on a sample of bounded size."""
-    cells = min(max(cells, 2), MAX_CELLS)
-    points = unit_rows(to_matrix(_sample(vectors, key, cells * TRAINING_ROWS_PER_CELL).toArrow()["features"]))
-    centres = points[:cells]
+def _cluster_directions(vectors: DataFrame, key: str, cells: int) -> DataFrame:
+    """``mid, features``: the numbers and centres of up to ``cells`` clusters, by spherical k-means on all vectors."""
+    (rank,) = vectors.selectExpr("size(features)").first() or [1]
+    largest = "greatest(array_max(features), -array_min(features)) AS largest"
+    sums = F.array(*(F.expr(f"double(sum(floor(features[{i}] / largest / {DIRECTION_STEP}D)))") for i in range(rank)))
+    seeds = vectors.groupBy(F.expr(f"pmod(xxhash64({key}), {max(cells, 1)})").alias("cell"))
+    centres = materialize(seeds.agg(F.min_by("features", key)).toDF("mid", "features"))
     for _ in range(CLUSTERING_STEPS):
-        sums = np.zeros_like(centres)
-        for part in np.array_split(points, TRAINING_ROWS_PER_CELL):
-            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
-        centres = unit_rows(np.where(sums.any(axis=1, keepdims=True), sums, centres))
+        members = _with_cells(vectors, key, centres, 1).selectExpr("bigint(cells[0]) AS mid", "features", largest)
+        moved = non_zero(members.groupBy("mid").agg(sums.alias("features"))).toDF("mid", "moved")
+        centres = materialize(centres.join(moved, "mid", "left").selectExpr("mid", "nvl(moved, features) AS features"))
     return centres
 
 
-def _nearest(centres: np.ndarray, n: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def cells(features: pa.Array) -> pa.Array:
-        return nearest_centres(features, centres, n)
-
-    return cells("features")
+def _with_cells(vectors: DataFrame, key: str, centres: DataFrame, n: int) -> DataFrame:
+    """Add ``cells``: the numbers of the ``n`` centres closest in direction, closest first."""
+    nearest = best_matches(vectors.select(key, "features"), centres, MatchRule(-math.inf, n, cosine=True))
+    return vectors.join(nearest.selectExpr(key, "CAST(recs.mid AS array<int>) AS cells"), key)

@@ -14,17 +14,19 @@ from reelrank.operators.statistics import PAGE_LENGTH
 MOVIE_TEXTS = ("name", "descri", "timelong", "issue", "shoot", "lang", "genres", "actors", "directors")
 
 
-def distinct_tags(tags: DataFrame) -> DataFrame:
-    """``mid, tag``: each movie's different tags, compared exactly."""
-    return tags.select("mid", "tag").where("tag IS NOT NULL").distinct()
+def searchable_tags(tags: DataFrame) -> DataFrame:
+    """``mid, tag, seq``: each movie's different loaded tags, compared exactly, and all that have a ``seq``."""
+    seq = "seq" if "seq" in tags.columns else "bigint(NULL) AS seq"
+    return tags.selectExpr("mid", "tag", seq).where("tag IS NOT NULL").distinct()
 
 
 def tag_rollup(tags: DataFrame) -> DataFrame:
-    """``mid, tags``: a movie's different tags in code-point order, joined with pipes.
+    """``mid, tags``: a movie's loaded tags in code-point order, then the submitted ones in turn, joined with pipes.
 
     Repeats are removed across the cluster first, so a task holds no more than the text it returns.
     """
-    return distinct_tags(tags).groupBy("mid").agg(F.expr("array_join(sort_array(collect_list(tag)), '|') AS tags"))
+    joined = F.expr("array_join(sort_array(collect_list(struct(seq, tag))).tag, '|') AS tags")
+    return searchable_tags(tags).groupBy("mid").agg(joined)
 
 
 def movies_with_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 Changes carry their arrival order in ``seq``; their own ``ts`` orders nothing. The ``fold_*``
 functions merge the net changes of several batches, which are told apart by ``version``.
+
+Feeds number their ratings independently. An *era* is a stretch of batches from one feed, so a rating's
+turn is its era and then its ``seq``, in whatever order the batches of that era arrive.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import MOVIE_TEXTS
@@ -56,47 +59,44 @@ def screen_events(events: DataFrame) -> Screened:
     return Screened(complete_events(events), refused)
 
 
-def net_ratings(events: DataFrame, order: str = "seq") -> DataFrame:
+def net_ratings(events: DataFrame, era: int = 0) -> DataFrame:
     """What complete events amount to per user and movie: the last score and the first event's time."""
     return events.groupBy("uid", "mid").agg(
-        F.expr(f"max_by(score, {order}) AS score"),
-        F.expr(f"min_by(ts, {order}) AS ts"),
-        F.expr(f"min({order}) AS first_{order}"),
+        F.expr("max_by(score, seq) AS score"),
+        F.expr("min_by(ts, seq) AS ts"),
+        F.expr(f"struct({era} AS era, min(seq) AS seq) AS first_event"),
+        F.expr(f"struct({era} AS era, max(seq) AS seq) AS last_event"),
     )
 
 
-def upsert_ratings(ratings: DataFrame, events: DataFrame, order: str = "seq") -> DataFrame:
+def upsert_ratings(ratings: DataFrame, events: DataFrame, era: int = 0) -> DataFrame:
     """The rating table after complete ``events``, each row with its ``outcome``.
 
     A new pair is 'inserted'. Of a known pair exactly one row, the first by time and score, is
     'updated': it takes the new score and keeps its time. All other rows, even its copies, are 'kept'.
     That row is flagged as ``rerated``, so that later batches pick it again whatever its score has
-    become. With a small batch the table is only scanned, never shuffled.
+    become. A late event has the effect that it would have had in its turn. With a small batch the
+    table is only scanned, never shuffled.
     """
-    flag = F.expr("coalesce(rerated, false)" if "rerated" in ratings.columns else "false")
-    ratings = ratings.select(*RATING_FIELDS, flag.alias("rerated"))
-    changes = stage(net_ratings(events, order).select(RATING_FIELDS))
-    n_changes = changes.count()
+    return _merge_ratings(ratings, net_ratings(events, era))
 
-    touched = semi_join(ratings, broadcast_if_small(changes.select("uid", "mid"), n_changes))
-    firsts = stage(
-        touched.groupBy(ratings.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy("uid", "mid")
-        .agg(F.expr(f"min_by(struct(score, ts, rerated, copies), {RERATING_ORDER}) AS first"))
-        .select("uid", "mid", "first.*")
-    )
-    untouched = anti_join(ratings, broadcast_if_small(firsts.drop("copies"), n_changes))
-    other_copies = repeat_rows(firsts.withColumn("copies", F.expr("copies - 1"))).drop("copy")
-    changed = changes.join(firsts.selectExpr("uid", "mid", "ts AS stored_ts"), ["uid", "mid"], "left").selectExpr(
-        "uid",
-        "mid",
-        "score",
-        "coalesce(stored_ts, ts) AS ts",
-        "stored_ts IS NOT NULL AS rerated",
-        "if(stored_ts IS NULL, 'inserted', 'updated') AS outcome",
-    )
-    return untouched.unionByName(other_copies).withColumn("outcome", F.lit("kept")).unionByName(changed)
+
+def rating_moves(known: DataFrame, net: DataFrame) -> DataFrame:
+    """For each pair of :func:`net_ratings`, its ``score, ts`` and the ``old_score, old_ts`` that they replace.
+
+    ``known`` holds the stored rows and unmerged changes of those pairs. A new pair's old values are null, and
+    ``first_seq`` is the first of the batch's events.
+    """
+
+    def state(rows: str, prefix: str) -> list[Column]:
+        only = f"FILTER (WHERE {rows})"
+        score = f"max_by(score, last_event) {only}, min_by(score, {RERATING_ORDER}) {only}"
+        ts = f"min(ts) FILTER (WHERE first_event IS NULL), min_by(ts, first_event) {only}"
+        return [F.expr(f"coalesce({score}) AS {prefix}score"), F.expr(f"coalesce({ts}) AS {prefix}ts")]
+
+    both = known.unionByName(net.withColumn("first_seq", F.col("first_event.seq")), allowMissingColumns=True)
+    first_seq = F.expr("min(first_seq) AS first_seq")
+    return both.groupBy("uid", "mid").agg(*state("true", ""), *state("first_seq IS NULL", "old_"), first_seq)
 
 
 def compact_ratings(ratings: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ def net_tag_changes(additions: DataFrame, removals: DataFrame) -> DataFrame:
     """What one batch amounts to: the keys it ``removed``, and the added rows that no later removal hit."""
     last_removals = removals.dropna(subset=TAG_KEY).groupBy(TAG_KEY).agg(F.expr("max(seq) AS removed_at"))
     survivors = lookup(additions, last_removals, TAG_KEY, "left").where("removed_at IS NULL OR removed_at < seq")
-    return survivors.selectExpr(*TAG_KEY, "ts", "false AS removed").unionByName(
-        last_removals.selectExpr(*TAG_KEY, "bigint(NULL) AS ts", "true AS removed")
+    return survivors.selectExpr(*TAG_KEY, "ts", "seq", "false AS removed").unionByName(
+        last_removals.selectExpr(*TAG_KEY, "true AS removed"), allowMissingColumns=True
     )
 
 
@@ -164,7 +164,13 @@ def merge_catalog(movies: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def fold_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge batches of :func:`net_ratings`."""
-    return upsert_ratings(ratings, changes, "version").drop("outcome")
+    net = changes.groupBy("uid", "mid").agg(
+        F.expr("max_by(score, last_event) AS score"),
+        F.expr("min_by(ts, first_event) AS ts"),
+        F.expr("min(first_event) AS first_event"),
+        F.expr("max(last_event) AS last_event"),
+    )
+    return _merge_ratings(ratings, net).drop("outcome")
 
 
 def fold_tags(tags: DataFrame, changes: DataFrame) -> DataFrame:
@@ -180,3 +186,35 @@ def fold_by_key(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFram
     latest = first_per_key(changes, key, "version DESC", 1, "age").where("NOT removed")
     unchanged = rows.join(changes.select(key), key, "left_anti")
     return unchanged.select(rows.columns).unionByName(latest.select(rows.columns))
+
+
+def _merge_ratings(ratings: DataFrame, net: DataFrame) -> DataFrame:
+    changes = stage(net)
+    n_changes = changes.count()
+    flag = F.expr("coalesce(rerated, false)" if "rerated" in ratings.columns else "false")
+    turns = [turn for turn in changes.schema[-2:] if turn.name not in ratings.columns]
+    ratings = ratings.withColumns({"rerated": flag, **{turn.name: F.lit(None).cast(turn.dataType) for turn in turns}})
+    ratings = ratings.select(*RATING_FIELDS, "rerated", "first_event", "last_event")
+
+    touched = semi_join(ratings, broadcast_if_small(changes.select("uid", "mid"), n_changes))
+    firsts = stage(
+        touched.groupBy(ratings.columns)
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy("uid", "mid")
+        .agg(F.expr(f"min_by(struct(score, ts, rerated, first_event, last_event, copies), {RERATING_ORDER}) AS old"))
+    )
+    targets = firsts.select("uid", "mid", "old.*")
+    untouched = anti_join(ratings, broadcast_if_small(targets.select(*RATING_FIELDS, "rerated"), n_changes))
+    other_copies = repeat_rows(targets.withColumn("copies", F.expr("copies - 1"))).drop("copy")
+    comes_first = "old IS NULL OR first_event < old.first_event"
+    changed = changes.join(firsts, ["uid", "mid"], "left").selectExpr(
+        "uid",
+        "mid",
+        "if(old.last_event > last_event, old.score, score) AS score",
+        f"if({comes_first}, ts, old.ts) AS ts",
+        "old IS NOT NULL AS rerated",
+        f"if({comes_first}, first_event, old.first_event) AS first_event",
+        "greatest(last_event, old.last_event) AS last_event",
+        "if(old IS NULL, 'inserted', 'updated') AS outcome",
+    )
+    return untouched.unionByName(other_copies).withColumn("outcome", F.lit("kept")).unionByName(changed)

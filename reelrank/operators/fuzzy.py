@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelrank.operators.ranking import first_per_key, top_n
 from reelrank.operators.skew import lookup
 from reelrank.operators.statistics import PAGE_LENGTH
-from reelrank.operators.terms import with_terms
 from reelrank.session import materialize
 
 
@@ -46,13 +45,13 @@ def fuzzy_terms(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_genre_search(queries: DataFrame, movies: DataFrame, n: int = PAGE_LENGTH) -> DataFrame:
+def fuzzy_genre_search(queries: DataFrame, counts: DataFrame, n: int = PAGE_LENGTH) -> DataFrame:
     """``query, rank, mid, score``: the ``n`` movies with the genre word closest to each distinct ``query``.
 
-    All movies with a word score the same and ties go to the lower id, so only a word's first ``n``
-    movies can ever be shown.
+    ``counts`` has a row per ``field, term, mid``. All movies with a word score the same and ties go to
+    the lower id, so only a word's first ``n`` movies can ever be shown.
     """
-    postings = with_terms(movies.select("mid", "genres"), "genres").distinct()
+    postings = counts.where("field = 'genres'").select("term", "mid")
     firsts = first_per_key(postings, ["term"], "mid", n).groupBy("term").agg(F.expr("collect_list(mid) AS mids"))
     firsts = materialize(firsts)
     hits = lookup(fuzzy_terms(queries, firsts), firsts, "term").selectExpr("query", "explode(mids) AS mid", "score")

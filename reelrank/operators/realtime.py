@@ -68,11 +68,19 @@ def recent_queues(events: DataFrame, n: int = QUEUE_LENGTH) -> DataFrame:
     return newest.groupBy("uid").agg(F.expr("sort_array(collect_list(struct(seq, mid, score)), false) AS recent"))
 
 
-def push_recent(queues: DataFrame, events: DataFrame, n: int = QUEUE_LENGTH) -> DataFrame:
-    """The queues of the users in ``events``, with those events in front and the oldest beyond ``n`` gone."""
-    earlier = queues.selectExpr("uid", "recent AS earlier").hint("merge")
-    both = recent_queues(events, n).join(earlier, "uid", "left")
-    return both.selectExpr("uid", f"coalesce(slice(concat(recent, earlier), 1, {n}), recent) AS recent")
+def push_recent(queues: DataFrame, events: DataFrame, era: int = 0, n: int = QUEUE_LENGTH) -> DataFrame:
+    """The queues of the users in ``events``, with those events in their places and the oldest beyond ``n`` gone.
+
+    A queue's first ``n_in_era`` entries are of its ``era``. Events of that era are merged with them by ``seq``,
+    however late they come, and those of a later era go in front.
+    """
+    earlier = queues.selectExpr("uid", "recent AS earlier", f"if(era = {era}, n_in_era, 0) AS n_peers").hint("merge")
+    merged = "sort_array(array_union(recent, coalesce(slice(earlier, 1, n_peers), array())), false) AS merged"
+    older = f"coalesce(slice(earlier, n_peers + 1, {n}), array()) AS older"
+    both = recent_queues(events, n).join(earlier, "uid", "left").selectExpr("uid", merged, older)
+    return both.selectExpr(
+        "uid", f"slice(concat(merged, older), 1, {n}) AS recent", f"{era} AS era", "size(merged) AS n_in_era"
+    )
 
 
 def recent_as_of(events: DataFrame, n: int = Scoring.recent) -> DataFrame:
@@ -89,9 +97,15 @@ def seen_since(ratings: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def unseen_candidates(triggers: DataFrame, lists: DataFrame, seen: DataFrame, n: int = Scoring.candidates) -> DataFrame:
-    """``seq, rank, uid, cand, sim``: the ``n`` movies closest to each trigger's ``mid`` that its user had not seen."""
-    listed = lookup(_by_event(triggers.select("seq", "uid", "mid")), lists.select("mid", "mids", "sims"), "mid")
-    entries = listed.selectExpr("seq", "uid", "sims", "posexplode(mids) AS (place, cand)")
+    """``seq, rank, uid, cand, sim``: the ``n`` movies closest to each trigger's ``mid`` that its user had not seen.
+
+    They lie among the first ``n`` entries of the list plus one for each movie that the user has seen, so no
+    more are read, however long the list is.
+    """
+    reach = lookup(triggers.select("seq", "uid", "mid"), seen.groupBy("uid").count(), "uid", "left")
+    listed = lookup(_by_event(reach), lists.select("mid", "mids", "sims"), "mid")
+    head = f"slice(mids, 1, int(least({n} + nvl(count, 0), size(mids))))"
+    entries = listed.selectExpr("seq", "uid", "sims", f"posexplode({head}) AS (place, cand)")
     marked = lookup(
         entries.selectExpr("seq", "uid", "place", "cand", "sims[place] AS sim"),
         seen.withColumnRenamed("mid", "cand"),

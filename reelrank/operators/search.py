@@ -12,14 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.lists import RECS, best_first, first_entries
-from reelrank.kernels.postings import match_terms
-from reelrank.operators.ranking import first_per_key, unpack_recs
-from reelrank.operators.skew import broadcast_if_small, lookup
+from reelrank.functions.lists import DECIMALS, first_entries
+from reelrank.operators.ranking import first_per_key, pack_recs
+from reelrank.operators.skew import NARROW_ROW_BYTES, broadcast_if_small, fits_broadcast, lookup
 from reelrank.operators.statistics import PAGE_LENGTH
 from reelrank.operators.terms import document_frequencies, with_terms
-from reelrank.operators.tiles import apply_per_tile
-from reelrank.session import block_count, materialize, side_by_side, stage
+from reelrank.session import materialize, shuffle_partitions, side_by_side, stage
 
 SEARCH_FIELDS = ("name", "descri")
 
@@ -28,8 +26,10 @@ K1 = 1.2
 B = 0.75
 
 SHARD_POSTINGS = 5_000_000
-SMALLEST_QUERY_BLOCK = 800
-LARGEST_QUERY_BLOCK = 500_000
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+# The order of every ranking, in a form that is cheap enough to evaluate for every match.
+BY_SCORE = f"floor(score * {10**DECIMALS} + 0.5) DESC, mid"
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Likeness:
 class Corpus(NamedTuple):
     """Term ``counts`` with the two factors of BM25: ``idf`` in the ``vocabulary``, ``weight`` in the ``postings``.
 
-    ``shards`` is how many parts the movies must be cut into for a task to hold one part's postings.
+    ``shards`` is how many parts the movies must be cut into for a task to score one part.
     """
 
     counts: DataFrame
@@ -54,13 +54,6 @@ class Corpus(NamedTuple):
     shards: int
 
 
-class PostingLists(NamedTuple):
-    """``term, field, shard, mids, weights``: a term's postings as one row for each of the ``shards``."""
-
-    rows: DataFrame
-    shards: int
-
-
 def weigh_terms(counts: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Corpus:
     """Weigh rows ``field, term, mid, tf`` with the statistics of each of their few fields."""
     counts = counts.select("field", "term", "mid", "tf")
@@ -85,44 +78,24 @@ def weigh_terms(counts: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Corp
     return Corpus(counts, vocabulary, postings, shards)
 
 
-def posting_lists(corpus: Corpus, clauses: DataFrame) -> PostingLists:
-    """Pack the postings of the terms that ``clauses`` ask for. Shards bound the list of even the commonest word."""
-    packed = (
-        lookup(corpus.postings, clauses.select("field", "term").distinct(), ["field", "term"], "left_semi")
-        .groupBy("term", "field", F.expr(f"int(pmod(xxhash64(mid), {corpus.shards}))").alias("shard"))
-        .agg(F.expr("collect_list(struct(mid, weight)) AS entries"))
-    )
-    rows = packed.selectExpr("term", "field", "shard", "entries.mid AS mids", "entries.weight AS weights")
-    return PostingLists(rows, corpus.shards)
-
+def matching_postings(clauses: DataFrame, corpus: Corpus) -> DataFrame:
+    """Every posting with each of the staged ``clauses`` that asks for its ``field, term``.
 
-def best_documents(clauses: DataFrame, postings: PostingLists) -> DataFrame:
-    """``query_id, depth, recs``: each query's ``num`` best movies, by the summed weights in their best field.
+    Postings are dealt to tasks by movie, and the clauses go to all of them. So a word that every movie holds
+    is no hot key, and where the clauses can be broadcast, sums per movie need no further shuffle.
+    """
+    postings = corpus.postings.select("field", "term", "mid", "weight")
+    shards = max(corpus.shards, shuffle_partitions(clauses.sparkSession))
+    (n_bytes,) = clauses.selectExpr(f"coalesce(sum(octet_length(term) + {2 * NARROW_ROW_BYTES}), 0)").first()
+    if fits_broadcast(n_bytes, 1):
+        return postings.repartition(shards, "mid").join(F.broadcast(clauses), ["field", "term"])
+    copies = clauses.withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
+    return postings.withColumn("shard", F.expr(f"pmod(hash(mid), {shards})")).join(copies, ["field", "term", "shard"])
 
-    ``clauses`` has one row per ``query_id, field, term`` with the term's ``idf``, the query's ``num``,
-    the number of terms a match has ``needed``, and a ``banned`` movie or null. The search is exact
-    unless there is also a ``depth``, the number of postings to read per term.
 
-    Joining queries to postings row by row would pair every query holding a common word with every
-    movie holding it. Instead a term's askers are packed per block of queries. The join then moves
-    one row per term and tile, and a tile emits only its best.
-    """
-    if "depth" not in clauses.columns:
-        clauses = clauses.withColumn("depth", F.expr("int(NULL)"))
-    shards = postings.shards
-    blocks = block_count(clauses.sparkSession, clauses.count(), SMALLEST_QUERY_BLOCK, LARGEST_QUERY_BLOCK)
-    asked = (
-        clauses.groupBy("term", "field", "idf", F.expr(f"int(pmod(xxhash64(query_id), {blocks}))").alias("block"))
-        .agg(F.expr("collect_list(struct(query_id, num, needed, banned, depth)) AS askers"))
-        .withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
-    )
-    tiles = postings.rows.join(asked.hint("merge"), ["term", "field", "shard"])
-    tiles = tiles.withColumn("tile", F.expr(f"block * {shards} + shard"))
-    lists = apply_per_tile(tiles, blocks * shards, match_terms, f"query_id bigint, depth int, num int, recs {RECS}")
-    if shards > 1:
-        lists = lists.groupBy("query_id", "depth", "num").agg(F.expr("flatten(collect_list(recs)) AS recs"))
-        lists = lists.withColumn("recs", best_first("recs")).withColumn("recs", first_entries("recs", "num"))
-    return lists.drop("num")
+def best_per_query(scored: DataFrame, n: int) -> DataFrame:
+    """``query_id, rank, mid, score``: each query's ``n`` best. Every task cuts its rows before the shuffle."""
+    return first_per_key(scored.select("query_id", "mid", "score"), ["query_id"], BY_SCORE, n)
 
 
 def text_search(
@@ -137,22 +110,42 @@ def text_search(
 
     asked = with_terms(numbered, "query").distinct().withColumn("field", F.explode(F.lit(list(SEARCH_FIELDS))))
     known = lookup(asked, corpus.vocabulary, ["field", "term"])
-    clauses = stage(known.selectExpr("*", f"{n} AS num", "1 AS needed", "bigint(NULL) AS banned"))
-    lists = best_documents(clauses, posting_lists(corpus, clauses))
-    return unpack_recs(lists.join(numbered, "query_id", "left").select("query", "recs"))
+    per_field = (f"if(field = '{field}', idf, 0D) AS {field}" for field in SEARCH_FIELDS)
+    clauses = stage(known.selectExpr("query_id", "field", "term", *per_field))
+    best_field = F.greatest(*(F.sum(F.col("weight") * F.col(field)) for field in SEARCH_FIELDS))
+    scored = matching_postings(clauses, corpus).groupBy("mid", "query_id").agg(best_field.alias("score"))
+    return best_per_query(scored, n).join(numbered, "query_id", "left").select("query", "rank", "mid", "score")
 
 
-def likeness_clauses(seeds: DataFrame, corpus: Corpus, likeness: Likeness = Likeness()) -> DataFrame:
-    """The clauses that look for movies like each seed ``mid``, for the longest list ``num`` asked of it."""
-    wanted = seeds.where("num > 0").groupBy("mid").agg(F.expr("max(num) AS num"))
-    repeated = lookup(corpus.counts.where(F.col("tf") >= likeness.min_tf), wanted, "mid")
+def likeness_clauses(seed_counts: DataFrame, corpus: Corpus, likeness: Likeness = Likeness()) -> DataFrame:
+    """``query_id, field, term, idf, needed``: the terms that stand for each movie, and how many a match needs."""
+    repeated = seed_counts.where(F.col("tf") >= likeness.min_tf)
     eligible = lookup(repeated, corpus.vocabulary.where(F.col("df") >= likeness.min_df), ["field", "term"])
     picks = first_per_key(eligible, ["mid"], "tf * idf DESC, term", likeness.max_terms)
-    needed = f"greatest(1, count(*) OVER (PARTITION BY mid) * {likeness.match_percent} DIV 100) AS needed"
-    return stage(picks.selectExpr("mid AS query_id", "field", "term", "idf", "num", needed, "mid AS banned"))
+    needed = F.expr(f"greatest(1, count(*) OVER (PARTITION BY mid) * {likeness.match_percent} DIV 100)")
+    return stage(picks.withColumn("needed", needed).withColumnRenamed("mid", "query_id").drop("tf", "df", "rank"))
+
+
+def likeness_scores(matches: DataFrame) -> DataFrame:
+    """``query_id, mid, score`` of the other movies that hold enough of a seed's terms."""
+    scored = matches.where("mid != query_id").groupBy("mid", "query_id", "needed")
+    return scored.agg(F.expr("sum(weight * idf) AS score"), F.expr("count(*) AS n_terms")).where("n_terms >= needed")
 
 
 def more_like_this(seeds: DataFrame, corpus: Corpus, likeness: Likeness = Likeness()) -> DataFrame:
-    """``mid, recs``: for each seed ``mid``, the ``num`` movies that resemble it most in a corpus of one field."""
-    clauses = likeness_clauses(seeds, corpus, likeness)
-    return best_documents(clauses, posting_lists(corpus, clauses)).selectExpr("query_id AS mid", "recs")
+    """``mid, recs``: for each seed ``mid``, the ``num`` movies that resemble it most in a corpus of one field.
+
+    Lists too long for Spark to cut before the shuffle are ranked apart, so that they cost the others nothing.
+    """
+    wanted = seeds.where("num > 0").groupBy("mid").agg(F.expr("max(num) AS num"))
+    clauses = likeness_clauses(lookup(corpus.counts, wanted, "mid"), corpus, likeness)
+    is_short = F.col("num") <= int(seeds.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+    short, long = clauses.select(F.max(F.when(is_short, F.col("num"))), F.max(F.when(~is_short, F.col("num")))).first()
+
+    def best(chosen: Column, n: int) -> DataFrame:
+        return best_per_query(likeness_scores(matching_postings(clauses.where(chosen), corpus)), n)
+
+    ranked = best(is_short, short or 1)
+    lists = pack_recs(ranked.union(best(~is_short, long)) if long else ranked, ["query_id"])
+    cut = lists.withColumnRenamed("query_id", "mid").join(wanted, "mid")
+    return cut.select("mid", first_entries("recs", "num").alias("recs"))

@@ -36,6 +36,12 @@ def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     return by_month.agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total"))
 
 
+def monthly_moves(moves: DataFrame) -> DataFrame:
+    """``yearmonth, mid, n``: by how much monthly counts change when ratings go from ``old_ts``, if any, to ``ts``."""
+    ends = moves.where("NOT old_ts <=> ts").selectExpr("mid", "stack(2, ts, 1L, old_ts, -1L) AS (ts, n)")
+    return rating_months(ends.where("ts IS NOT NULL")).groupBy("yearmonth", "mid").agg(F.expr("sum(n) AS n"))
+
+
 def combine_totals(totals: DataFrame) -> DataFrame:
     """``mid, n, total, avg_score`` from partial counts and sums, without rereading the ratings."""
     combined = totals.groupBy("mid").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import words
-from reelrank.operators.catalog import distinct_tags
+from reelrank.operators.catalog import searchable_tags
 from reelrank.operators.skew import anti_join, lookup, matching, not_matching, semi_join
 from reelrank.session import spread, stage
 
@@ -28,8 +28,8 @@ def tag_texts(tags: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def document_texts(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """All searchable text: the catalog's fields and each movie's distinct tags."""
-    return catalog_texts(movies).unionByName(tag_texts(distinct_tags(tags), movies))
+    """All searchable text: the catalog's fields and each movie's tags."""
+    return catalog_texts(movies).unionByName(tag_texts(searchable_tags(tags), movies))
 
 
 def with_terms(rows: DataFrame, text: str = "text") -> DataFrame:
@@ -48,12 +48,31 @@ def pooled_term_counts(texts: DataFrame) -> DataFrame:
     return term_counts(texts.withColumn("field", F.lit("all")))
 
 
+def pool_fields(counts: DataFrame) -> DataFrame:
+    """:func:`pooled_term_counts` from the counts per field, without the texts."""
+    return stage(counts.groupBy("term", "mid", F.lit("all").alias("field")).agg(F.expr("sum(tf) AS tf")))
+
+
 def term_stats(texts: DataFrame) -> DataFrame:
     """The term table: ``tf`` with the field's length ``dl`` and the number of movies ``df`` that hold the term."""
     counts = term_counts(texts)
     return lookup(with_lengths(counts), document_frequencies(counts), ["field", "term"], "left").select(TERM_COLUMNS)
 
 
+def reindexed_terms(texts: DataFrame, mids: DataFrame) -> DataFrame:
+    """Changes to the term table that give the movies ``mids`` just the terms of ``texts``."""
+    erased = mids.selectExpr("mid", "true AS removed")
+    return with_lengths(term_counts(texts)).selectExpr("*", "false AS removed").unionByName(erased, True)
+
+
+def fold_terms(terms: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge batches of :func:`reindexed_terms`: a movie's latest replaces all its rows, and ``df`` is counted anew."""
+    latest = changes.groupBy("mid").agg(F.expr("max(version) AS version"))
+    renewed = lookup(changes.where("NOT removed"), latest, ["mid", "version"], "left_semi")
+    rows = lookup(terms, latest, "mid", "left_anti").unionByName(renewed.select(TERM_COLUMNS)).drop("df")
+    return lookup(rows, document_frequencies(rows), ["field", "term"], "left").select(TERM_COLUMNS)
+
+
 def with_lengths(counts: DataFrame) -> DataFrame:
     """Add ``dl``, the number of tokens in the movie's field."""
     return lookup(counts, counts.groupBy("field", "mid").agg(F.expr("sum(tf) AS dl")), ["field", "mid"], "left")

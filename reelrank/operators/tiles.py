@@ -23,6 +23,7 @@ TILE_ROWS = 50_000
 SMALLEST_BLOCK = 200
 TARGETS_PER_SEEKER = 12
 MAX_TASKS = 100_000
+LISTS_AT_ONCE = 32
 
 
 def deal(rows: DataFrame, n_tasks: int, number: str, *keys: str) -> GroupedData:
@@ -78,7 +79,7 @@ def best_matches(
     right = right.withColumn("tile", F.expr(f"explode(sequence(shard, {blocks * shards - 1}, {shards}))"))
 
     lists = _score(left, right, blocks * shards, rule)
-    return lists if shards == 1 else merge_lists(lists, left.schema["owner"].dataType.names, rule.limit)
+    return lists if shards == 1 else merge_lists(lists, left.schema["owner"].dataType.names, rule.limit, shards)
 
 
 def best_matches_in_cells(
@@ -110,13 +111,17 @@ def best_matches_in_cells(
     return _score(left.withColumn("tile", tile), right.withColumn("tile", tile), n_tasks, rule, "cell")
 
 
-def merge_lists(lists: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
-    """Join each seeker's best-first lists from several tiles, which hold at most ``limit`` entries each."""
-    joined = lists.groupBy(keys).agg(
-        F.expr("flatten(collect_list(recs)) AS recs"), F.expr("sum(n_matches) AS n_matches"), F.expr("count(*) AS n")
-    )
-    ordered = joined.withColumn("recs", F.when(F.col("n") > 1, best_first("recs")).otherwise(F.col("recs"))).drop("n")
-    return ordered if limit is None else ordered.withColumn("recs", first_entries("recs", limit))
+def merge_lists(lists: DataFrame, keys: list[str], limit: int | None, n_lists: int) -> DataFrame:
+    """Join each seeker's up to ``n_lists`` best-first lists, which hold at most ``limit`` entries each.
+
+    They are merged and cut as a tree, so a row never holds many more than ``LISTS_AT_ONCE`` of them. Without
+    a limit nothing could be cut, and the joined list is the result itself.
+    """
+    while limit is not None and n_lists > LISTS_AT_ONCE:
+        n_lists = math.ceil(n_lists / LISTS_AT_ONCE)
+        branches = lists.withColumn("branch", F.expr(f"pmod(xxhash64(recs[0].mid, {n_lists}), {n_lists})"))
+        lists = _join_lists(branches, [*keys, "branch"], limit)
+    return _join_lists(lists, keys, limit)
 
 
 def non_zero(vectors: DataFrame) -> DataFrame:
@@ -124,6 +129,14 @@ def non_zero(vectors: DataFrame) -> DataFrame:
     return vectors.where("array_max(features) != 0 OR array_min(features) != 0")
 
 
+def _join_lists(lists: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
+    joined = lists.groupBy(keys).agg(
+        F.expr("flatten(collect_list(recs)) AS recs"), F.expr("sum(n_matches) AS n_matches"), F.expr("count(*) AS n")
+    )
+    ordered = joined.withColumn("recs", F.when(F.col("n") > 1, best_first("recs")).otherwise(F.col("recs"))).drop("n")
+    return ordered if limit is None else ordered.withColumn("recs", first_entries("recs", limit))
+
+
 def _seeker_rows(seekers: DataFrame, rule: MatchRule, *keys: str) -> DataFrame:
     owner = ", ".join(name for name in seekers.columns if name not in ("features", "banned", *keys))
     banned = "banned" if "banned" in seekers.columns else "CAST(array() AS array<bigint>) AS banned"

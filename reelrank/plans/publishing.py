@@ -1,14 +1,21 @@
-"""Rebuilding the tables that are derived without a model: popularity, genre neighbours and search."""
+"""Building the tables that are derived without a model, and keeping them in step with their sources."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
 from reelrank import tables
 from reelrank.operators import statistics
 from reelrank.operators.catalog import movies_with_tags
+from reelrank.operators.changes import fold_tags
 from reelrank.operators.content import content_neighbours
-from reelrank.operators.terms import document_texts, term_stats
+from reelrank.operators.skew import anti_join, broadcast_if_small
+from reelrank.operators.terms import document_texts, reindexed_terms, term_stats
 from reelrank.session import materialize, stage
-from reelrank.sources.store import Store
+from reelrank.sources.store import Store, Write
 
 
 def publish_statistics(store: Store) -> None:
@@ -31,11 +38,76 @@ def publish_content_lists(store: Store, max_neighbours: int | None = None) -> No
 
 def publish_search_documents(store: Store) -> None:
     """Replace the search corpus with the catalog and its tags."""
-    store.commit(tables.SEARCH_DOCUMENTS.replace(movies_with_tags(store.read(tables.MOVIES), store.read(tables.TAGS))))
+    documents = movies_with_tags(store.read(tables.MOVIES), store.read(tables.TAGS, bookkeeping=True))
+    store.commit(tables.SEARCH_DOCUMENTS.replace(documents))
 
 
 def publish_term_stats(store: Store) -> None:
     """Replace the term table with that of the whole catalog and its tags."""
     movies = store.read(tables.MOVIES)
-    terms = term_stats(document_texts(movies, store.read(tables.TAGS)))
+    terms = term_stats(document_texts(movies, store.read(tables.TAGS, bookkeeping=True)))
     store.commit(tables.TERM_STATS.replace(terms), tables.INDEXED_MOVIES.replace(movies))
+
+
+def publish_index(store: Store) -> None:
+    """Replace the search documents and the term table together."""
+    with store.transaction() as draft:
+        publish_search_documents(draft)
+        publish_term_stats(draft)
+
+
+def catch_up(store: Store) -> None:
+    """Rebuild the statistics and search tables that have been published but are older than their sources."""
+    builders = {
+        tables.STATISTICS: publish_statistics,
+        (tables.SEARCH_DOCUMENTS,): publish_search_documents,
+        (tables.TERM_STATS,): publish_term_stats,
+    }
+    for derived, publish in builders.items():
+        if any(store.has(table) and not store.is_current(table) for table in derived):
+            publish(store)
+
+
+@contextmanager
+def in_step(store: Store) -> Iterator[Store]:
+    """A transaction that ends with :func:`catch_up`, so that readers never see a source ahead of those tables."""
+    with store.transaction() as draft:
+        yield draft
+        catch_up(draft)
+
+
+def catalog_writes(store: Store, tag_changes: DataFrame, removed_movies: DataFrame | None = None) -> list[Write]:
+    """The writes that apply net tag changes and remove movies, and those that keep derived tables in step.
+
+    Only the movies touched are read and indexed again, so the derived tables must be current.
+    """
+    named = tag_changes.select("mid")
+    named = stage((named if removed_movies is None else named.union(removed_movies)).dropna().distinct())
+    touched = broadcast_if_small(named, named.count())
+    writes, movies = [tables.TAGS.merge(tag_changes)], store.read(tables.MOVIES, touched)
+    gone = movies.limit(0).selectExpr("*", "true AS removed")
+    if removed_movies is not None:
+        gone = stage(movies.join(removed_movies, "mid", "left_semi").selectExpr("*", "true AS removed"))
+        movies = anti_join(movies, gone.select("mid"))
+        writes += [table.merge(gone) for table in (tables.MOVIES, tables.INDEXED_MOVIES) if store.has(table)]
+        if store.has(tables.GENRE_LISTS):
+            writes.append(tables.GENRE_LISTS.replace(_genre_lists_without(store, gone.select("mid"))))
+
+    if store.has(tables.SEARCH_DOCUMENTS) or store.has(tables.TERM_STATS):
+        stored = store.read(tables.TAGS, touched, bookkeeping=True)
+        tags = stage(fold_tags(stored, tag_changes.selectExpr("*", "1L AS version")))
+        if store.has(tables.SEARCH_DOCUMENTS):
+            documents = movies_with_tags(movies, tags).selectExpr("*", "false AS removed")
+            writes.append(tables.SEARCH_DOCUMENTS.merge(documents.unionByName(gone, allowMissingColumns=True)))
+        if store.has(tables.TERM_STATS):
+            writes.append(tables.TERM_STATS.merge(reindexed_terms(document_texts(movies, tags), named)))
+    return writes
+
+
+def _genre_lists_without(store: Store, mids: DataFrame) -> DataFrame:
+    """The lists are ranked again only if one of the movies is on them."""
+    lists = store.read(tables.GENRE_LISTS)
+    if lists.selectExpr("explode(recs.mid) AS mid").join(mids, "mid", "left_semi").isEmpty():
+        return lists
+    remaining = anti_join(store.read(tables.MOVIES), mids)
+    return statistics.genre_lists(remaining, store.read(tables.AVERAGE_SCORES), store.read(tables.GENRE_LABELS))

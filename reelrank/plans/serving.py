@@ -9,29 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
-from reelrank.operators import blend, catalog, fuzzy, realtime, search, statistics
+from reelrank.operators import blend, catalog, fuzzy, realtime, search, statistics, terms
 from reelrank.operators.changes import complete_events
 from reelrank.operators.factors import FactorModel, user_recs
 from reelrank.operators.lookups import SHELF_LENGTH, of_kind, visitors, with_account
 from reelrank.operators.ranking import top_recs, unpack_recs
 from reelrank.operators.similarity import sorted_lists
 from reelrank.operators.skew import matching
-from reelrank.operators.terms import catalog_texts, document_texts, pooled_term_counts, term_counts
-from reelrank.session import materialize, shuffle_partitions, side_by_side, spread
+from reelrank.session import in_parallel, materialize, shuffle_partitions, side_by_side, spread, stage
 from reelrank.sources.store import Store, Table
 
 SHELF_COLUMNS = ["rank", "mid", "name", "avg_score"]
+ANSWER_SCHEMA = (
+    "seq bigint, kind string, shelf string, rank int, mid bigint, score double, name string, avg_score double"
+)
+ANSWER_COLUMNS = [column.split()[0] for column in ANSWER_SCHEMA.split(", ")]
 
 
 class Site:
     """The lists that the site shows. Methods take a table of requests and answer all of them.
 
-    Where a job has published a table, answers come from it. Where none has run yet, the part that
-    the requests need is worked out from the site's own records, with the same result.
+    Where a job has published a table and it is current, answers come from it. Otherwise the part that the
+    requests need is worked out from the site's own records, with the same result, or a ``strict`` site raises
+    :class:`~reelrank.sources.store.OutdatedTableError`.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, strict: bool = False):
         self.store = store
+        self.strict = strict
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> Site:
@@ -72,7 +77,10 @@ class Site:
 
     def neighbours(self, seeds: DataFrame) -> DataFrame:
         """``mid, recs``: the best-first similarity lists of the movies ``seeds``."""
-        return sorted_lists(spread(matching(self.store.read(tables.MOVIE_NEIGHBOURS), seeds.select("mid"))))
+        table = tables.MOVIE_NEIGHBOURS
+        stored = self.store.read_current(table) if self.strict else self.store.read(table)
+        asked = matching(stored, seeds.select("mid"))
+        return asked if self.store.parts(table).notes.get("computed") else sorted_lists(spread(asked))
 
     def user_lists(self, users: DataFrame) -> DataFrame:
         """``uid, recs``: the factor model's lists, for the given ``users`` at least."""
@@ -92,18 +100,32 @@ class Site:
 
         return self._stored_or(tables.STREAM_LISTS, from_events)
 
+    @cached_property
+    def index(self) -> DataFrame | None:
+        """``field, term, mid, tf`` from the stored term table, or None if the texts have to be tokenised."""
+        stored = self._stored_or(tables.TERM_STATS, lambda: None)
+        if stored is None:
+            return None
+        counts = stored.select("field", "term", "mid", "tf")
+        return stage(counts) if self.store.parts(tables.TERM_STATS).changes else counts
+
+    @cached_property
     def documents(self) -> search.Corpus:
         """The corpus of whole documents: all of a movie's fields and tags as one text."""
-        return search.weigh_terms(pooled_term_counts(document_texts(self.movies, self.store.read(tables.TAGS))))
+        if self.index is not None:
+            return search.weigh_terms(terms.pool_fields(self.index))
+        texts = terms.document_texts(self.movies, self.store.read(tables.TAGS, bookkeeping=True))
+        return search.weigh_terms(terms.pooled_term_counts(texts))
 
     def text_lists(self, seeds: DataFrame) -> DataFrame:
         """``mid, recs``: the ``num`` best text neighbours of each seed ``mid``."""
-        return search.more_like_this(seeds, self.documents())
+        return search.more_like_this(seeds, self.documents)
 
     def hot_movies(self, n: int = statistics.PAGE_LENGTH) -> DataFrame:
         """The most rated movies of the latest months, with their details."""
-        monthly = self._stored_or(tables.MONTHLY_COUNTS, lambda: statistics.monthly_rating_counts(self.ratings))
-        return catalog.with_details(statistics.hot_movies(monthly, n), self.movies, self.averages)
+        monthly = self._stored_or(tables.MONTHLY_COUNTS, lambda: stage(statistics.monthly_rating_counts(self.ratings)))
+        averages = statistics.combine_totals(monthly) if "total" in monthly.columns else self.averages
+        return catalog.with_details(statistics.hot_movies(monthly, n), self.movies, averages)
 
     def most_rated_movies(self, n: int = statistics.PAGE_LENGTH) -> DataFrame:
         """The most rated movies of all time, with their details."""
@@ -111,7 +133,13 @@ class Site:
 
     def new_movies(self, n: int = statistics.PAGE_LENGTH) -> DataFrame:
         """The first movies by the text of their release date, with their averages."""
-        return catalog.movies_with_score(catalog.new_movies(self.movies, n), self.averages)
+        return self.with_averages(catalog.new_movies(self.movies, n))
+
+    def with_averages(self, page: DataFrame) -> DataFrame:
+        """Add ``avg_score`` to a short list of movies. No other movie's ratings are averaged for it."""
+        rated = self.ratings.join(page.select("mid"), "mid", "left_semi")
+        averages = self._stored_or(tables.AVERAGE_SCORES, lambda: statistics.average_scores(rated))
+        return catalog.movies_with_score(page, averages)
 
     def similar_movies(self, requests: DataFrame) -> DataFrame:
         """For requests ``seq, mid, num``: the stored nearest neighbours of the ``seed``, as served rows."""
@@ -129,13 +157,13 @@ class Site:
 
     def text_search(self, requests: DataFrame) -> DataFrame:
         """The best matches in titles and synopses for each distinct ``arg``, with name and average."""
-        fields = search.SEARCH_FIELDS
-        counts = self._stored_or(tables.TERM_STATS, lambda: term_counts(catalog_texts(self.movies, fields)))
+        counts = self.index or terms.term_counts(terms.catalog_texts(self.movies, search.SEARCH_FIELDS))
         return self._named(search.text_search(requests.selectExpr("arg AS query"), counts))
 
     def genre_search(self, requests: DataFrame) -> DataFrame:
         """The movies with a genre close to each distinct ``arg``, with name and average."""
-        return self._named(fuzzy.fuzzy_genre_search(requests.selectExpr("arg AS query"), self.movies))
+        counts = self.index or terms.with_terms(terms.catalog_texts(self.movies, ["genres"])).distinct()
+        return self._named(fuzzy.fuzzy_genre_search(requests.selectExpr("arg AS query"), counts))
 
     def with_accounts(self, requests: DataFrame) -> DataFrame:
         """``seq, mid, num, uid, pref_genres`` for the requests whose ``username`` has an account."""
@@ -173,14 +201,21 @@ class Site:
         entries = shared.agg(F.collect_list(F.struct(*shared.columns))).scalar()
         return personal.unionByName(asked.withColumn("entries", entries).selectExpr("username", "inline(entries)"))
 
-    def _stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
-        return self.store.read(table) if self.store.has(table) else derive()
+    def answer(self, kind: str, requests: DataFrame) -> DataFrame:
+        """``ANSWER_COLUMNS`` for requests of one of the ``LIST_KINDS``. But for 'home', ``shelf`` is the kind."""
+        rows = _ANSWERS[kind](self, requests).withColumnRenamed("rec_score", "score").withColumn("kind", F.lit(kind))
+        blanks = {"shelf": F.lit(kind), "score": F.lit(None).cast("double")}
+        rows = rows.withColumns({name: blank for name, blank in blanks.items() if name not in rows.columns})
+        return (rows if "name" in rows.columns else self._named(rows)).select(ANSWER_COLUMNS)
+
+    def _stored_or(self, table: Table, derive: Callable[[], DataFrame | None]) -> DataFrame | None:
+        return self.store.read_current(table) if self.strict or self.store.is_current(table) else derive()
 
     def _events(self) -> DataFrame:
         return complete_events(self.store.read(tables.RATING_EVENTS))
 
     def _last_rated(self) -> DataFrame:
-        if self.store.has(tables.RECENT_QUEUES):
+        if self.strict or self.store.has(tables.RECENT_QUEUES):
             return self.store.read(tables.RECENT_QUEUES).selectExpr("uid", "recent[0].mid AS mid")
         return blend.last_rated(self._events())
 
@@ -191,6 +226,34 @@ class Site:
         return catalog.with_details(rows, self.movies.select("mid", "name"), self.averages)
 
 
+_ANSWERS: dict[str, Callable[[Site, DataFrame], DataFrame]] = {
+    "wish": lambda site, asked: site.wish_movies(site.with_accounts(asked)),
+    "guess": lambda site, asked: site.guess_movies(site.with_accounts(asked)),
+    "same": Site.similar_movies,
+    "like": Site.more_like_this,
+    "top": Site.genre_recs,
+    "search": lambda site, asked: asked.selectExpr("seq", "arg AS query").join(site.text_search(asked), "query"),
+    "genres": lambda site, asked: asked.selectExpr("seq", "arg AS query").join(site.genre_search(asked), "query"),
+    "home": lambda site, asked: asked.select("seq", "username").join(site.home_shelves(asked), "username"),
+}
+LIST_KINDS = tuple(_ANSWERS)
+
+
+def serve(store: Store, requests: DataFrame, averages: bool = True) -> DataFrame:
+    """Answer every list request from one state of the published tables. Requests of other kinds are passed over.
+
+    Nothing is rebuilt: a table that some request needs and that is missing or outdated is an error.
+    Without ``averages`` the answers have no ``avg_score``, and searches then need no statistics.
+    """
+    site = Site(store.snapshot(), strict=True)
+    nothing = store.spark.createDataFrame([], ANSWER_SCHEMA).limit(0)
+    if not averages:
+        site.averages = nothing.selectExpr("mid", "seq AS n", "avg_score")
+    kinds = sorted(row.kind for row in of_kind(requests, *LIST_KINDS).select("kind").distinct().collect())
+    answers = in_parallel(store.spark, lambda kind: site.answer(kind, of_kind(requests, kind)), kinds)
+    return reduce(DataFrame.union, answers, nothing).select(ANSWER_COLUMNS if averages else ANSWER_COLUMNS[:-1])
+
+
 def publish_home_shelves(store: Store, requests: DataFrame) -> None:
     """Replace the stored home page shelves with those of the visitors in the 'home' ``requests``."""
     store.commit(tables.HOME_SHELVES.replace(Site(store).home_shelves(of_kind(requests, "home"))))

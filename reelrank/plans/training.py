@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank import tables
 from reelrank.operators import als, tuning
@@ -40,9 +41,8 @@ def publish_model(store: Store, settings: AlsSettings = AlsSettings(), max_neigh
     Scores are stored rounded, since single-precision training supports no more digits.
     """
     model = _fit(store, settings)
-    user_lists = user_recs(model, round_scores=True)
-    movie_lists = cosine_neighbours(model.movies, limit=max_neighbours, round_scores=True)
-    _save(store, model, settings, tables.USER_LISTS.replace(user_lists), tables.MOVIE_NEIGHBOURS.replace(movie_lists))
+    user_lists = tables.USER_LISTS.replace(user_recs(model, round_scores=True))
+    _save(store, model, settings, user_lists, _movie_lists(model.movies, max_neighbours, round_scores=True))
 
 
 def publish_user_lists(store: Store) -> None:
@@ -52,8 +52,7 @@ def publish_user_lists(store: Store) -> None:
 
 def publish_movie_lists(store: Store, max_neighbours: int | None = None, round_scores: bool = False) -> None:
     """Replace the similarity lists with those of the saved vectors. Movies without a neighbour lose their row."""
-    lists = cosine_neighbours(store.read(tables.MOVIE_FACTORS), limit=max_neighbours, round_scores=round_scores)
-    store.commit(tables.MOVIE_NEIGHBOURS.replace(lists))
+    store.commit(_movie_lists(store.read(tables.MOVIE_FACTORS), max_neighbours, round_scores))
 
 
 def continue_training(store: Store, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -86,6 +85,16 @@ def _fit(store: Store, settings: AlsSettings) -> FactorModel:
     return als.train(als.pack_ratings(store.read(tables.RATINGS)), settings)
 
 
+def _movie_lists(vectors: DataFrame, limit: int | None, round_scores: bool) -> Write:
+    """The notes tell readers that the similarities are computed, and whether the lists are cut."""
+    lists = cosine_neighbours(vectors, limit=limit, round_scores=round_scores)
+    return tables.MOVIE_NEIGHBOURS.replace(lists, computed=True, limit=limit)
+
+
 def _save(store: Store, model: FactorModel, settings: AlsSettings, *lists: Write) -> None:
-    vectors = tables.USER_FACTORS.replace(model.users), tables.MOVIE_FACTORS.replace(model.movies)
+    """A vector that is not finite fails its write, and with it the whole commit."""
+    finite = "array_max(features) < double('Infinity') AND array_min(features) > double('-Infinity')"
+    checked = F.expr(f"if({finite}, features, raise_error('training gave vectors that are not finite'))")
+    users, movies = (side.withColumn("features", checked) for side in model)
+    vectors = tables.USER_FACTORS.replace(users), tables.MOVIE_FACTORS.replace(movies)
     store.commit(*vectors, *lists, marks={MODEL_MARK: asdict(settings)})

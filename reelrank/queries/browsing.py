@@ -18,7 +18,7 @@ def new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_movies_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most recently released movies by calendar date."""
     site = Site.over(spark, data_dir)
-    latest = catalog.movies_with_score(catalog.new_movies_by_date(site.movies), site.averages)
+    latest = site.with_averages(catalog.new_movies_by_date(site.movies))
     return latest.select("rank", "mid", "name", "issue", "released", "avg_score")
 
 

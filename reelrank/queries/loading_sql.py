@@ -1,34 +1,7 @@
 """What loading a delivery gives, in DuckDB SQL."""
 
-from reelrank.operators.catalog import MOVIE_TEXTS
-from reelrank.queries.shared_sql import COMPLETE, RATING_FIELDS, TEXTS, integer, statement, trimmed
-
-_TRIMMED_TEXTS = ", ".join(f"{trimmed(f'f[{place}]')} AS {name}" for place, name in enumerate(MOVIE_TEXTS, 2))
-
-DELIVERY = f"""
-fields AS (
-    SELECT *, string_split(line, CASE file_name WHEN 'movies.csv' THEN '^' ELSE ',' END) AS f FROM dump_lines),
-movie_lines AS (
-    SELECT * FROM (SELECT line, {integer("f[1]")} AS mid, {_TRIMMED_TEXTS}
-                   FROM fields WHERE file_name = 'movies.csv' AND len(f) >= 10)
-    WHERE mid IS NOT NULL),
-delivered AS (
-    SELECT * EXCLUDE (line) FROM movie_lines QUALIFY row_number() OVER (PARTITION BY mid ORDER BY line DESC) = 1),
-typed AS (SELECT *, {RATING_FIELDS}, {trimmed("f[3]")} AS tag FROM fields),
-rating_lines AS (SELECT uid, mid, score, ts FROM typed WHERE file_name = 'ratings.csv' AND {COMPLETE}),
-tag_lines AS (
-    SELECT uid, mid, tag, ts FROM typed
-    WHERE file_name = 'tags.csv' AND uid IS NOT NULL AND mid IS NOT NULL AND ts IS NOT NULL),
-judged AS (
-    SELECT line_id, file_name, line,
-           CASE WHEN file_name NOT IN ('movies.csv', 'ratings.csv', 'tags.csv') THEN 'unknown_file'
-                WHEN len(f) < CASE file_name WHEN 'movies.csv' THEN 10 ELSE 4 END THEN 'too_few_fields'
-                WHEN file_name = 'movies.csv' THEN CASE WHEN {integer("f[1]")} IS NULL THEN 'bad_mid' END
-                WHEN uid IS NULL THEN 'bad_uid'
-                WHEN mid IS NULL THEN 'bad_mid'
-                WHEN score IS NULL AND file_name = 'ratings.csv' THEN 'bad_score'
-                WHEN ts IS NULL THEN 'bad_ts' END AS reason
-    FROM typed)"""
+from reelrank.queries.popularity_sql import STATISTICS_TABLES
+from reelrank.queries.shared_sql import DELIVERY, TEXTS, after, statement
 
 LOAD_MOVIES = statement(f"SELECT mid, {TEXTS} FROM movie_lines", DELIVERY)
 
@@ -61,3 +34,21 @@ MERGE_CATALOG_DELIVERY = statement(
 )
 
 DOCUMENT_ROUND_TRIP = "SELECT * FROM movies FULL JOIN movie_neighbours USING (mid)"
+
+_DOCUMENTS = f"""
+WITH statistics AS ({STATISTICS_TABLES})
+SELECT collection, uid, mid, name, tag, tags, score, ts, yearmonth, n, genre, recs FROM (
+    SELECT 'movies' AS collection, mid, name FROM ({LOAD_MOVIES})
+    UNION ALL BY NAME SELECT 'ratings' AS collection, * FROM ratings
+    UNION ALL BY NAME SELECT 'tags' AS collection, * FROM ({LOAD_TAGS})
+    UNION ALL BY NAME SELECT 'search_documents' AS collection, mid, name, tags FROM movies
+    UNION ALL BY NAME SELECT 'rating_counts' AS collection, mid, n FROM statistics WHERE stat = 'count'
+    UNION ALL BY NAME
+    SELECT 'monthly_counts' AS collection, mid, n, CAST(grp AS INT) AS yearmonth FROM statistics WHERE stat = 'monthly'
+    UNION ALL BY NAME
+    SELECT 'average_scores' AS collection, mid, avg_score AS score FROM statistics WHERE stat = 'average'
+    UNION ALL BY NAME
+    SELECT 'genre_lists' AS collection, grp AS genre, list({{mid: mid, score: avg_score}} ORDER BY rank) AS recs
+    FROM statistics WHERE stat = 'genre_top' GROUP BY grp)"""
+
+REPLACE_OUTSIDE_COLLECTIONS = after(_DOCUMENTS, movies=LOAD_DATASET, ratings=LOAD_RATINGS)

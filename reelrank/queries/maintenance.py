@@ -15,8 +15,7 @@ from reelrank.sources.store import Store
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating table after the live ratings: new pairs inserted, known ones with a new score."""
     store = Store.scratch(spark, data_dir)
-    merged = maintenance.upsert_ratings(store, store.read(tables.RATING_EVENTS))
-    return merged.select("uid", "mid", "score", "ts", "outcome")
+    return maintenance.upsert_ratings(store, store.read(tables.RATING_EVENTS))
 
 
 def compact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

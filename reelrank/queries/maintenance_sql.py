@@ -13,6 +13,8 @@ PIECES = "CASE WHEN rtrim(arg, ',') = '' THEN [] ELSE string_split(rtrim(arg, ',
 
 UPSERT_RATINGS = statement("SELECT * FROM merged", EVENTS, MERGED_RATINGS)
 
+UPSERTED_TABLE = f"SELECT uid, mid, score, ts FROM ({UPSERT_RATINGS})"
+
 COMPACT_RATINGS = """
 SELECT uid, mid, last(score ORDER BY ts, score) AS score, min(ts) AS ts, count(*) AS n_rows
 FROM ratings GROUP BY uid, mid"""

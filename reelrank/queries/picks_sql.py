@@ -1,10 +1,21 @@
 """Personal picks and the home page, in DuckDB SQL."""
 
-from reelrank.queries.browsing_sql import NEW_MOVIES
+from reelrank.queries.browsing_sql import GENRE_RECS, NEW_MOVIES, SIMILAR_MOVIES
+from reelrank.queries.maintenance_sql import UPSERTED_TABLE
 from reelrank.queries.popularity_sql import HOT_MOVIES, MOST_RATED_MOVIES
 from reelrank.queries.replay_sql import scoring
-from reelrank.queries.search_sql import ALIKE
-from reelrank.queries.shared_sql import AVERAGES, EDGES, EVENTS, GENRE_TOPS, USER_TOPS, rank_by, statement
+from reelrank.queries.search_sql import ALIKE, SEARCH_ANSWERS
+from reelrank.queries.shared_sql import (
+    AVERAGES,
+    EDGES,
+    EVENTS,
+    FACTOR_EDGES,
+    GENRE_TOPS,
+    USER_TOPS,
+    after,
+    rank_by,
+    statement,
+)
 
 STARTERS = f"""{AVERAGES}, {GENRE_TOPS},
 starters AS (
@@ -76,3 +87,20 @@ HOME_PAGE_SHELVES = statement(
         WHERE rank <= 6""",
     _VISITORS,
 )
+
+_ALL_ANSWERS = statement(
+    f"""SELECT seq, kind, coalesce(shelf, kind) AS shelf, rank, mid, score, name, avg_score FROM (
+            SELECT *, NULL AS shelf FROM ({SEARCH_ANSWERS})
+            UNION ALL SELECT seq, 'wish', rank, mid, rec_score, NULL FROM ({WISH_MOVIES})
+            UNION ALL SELECT seq, 'guess', rank, mid, rec_score, NULL FROM ({GUESS_MOVIES})
+            UNION ALL SELECT seq, 'same', rank, mid, rec_score, NULL FROM ({SIMILAR_MOVIES})
+            UNION ALL SELECT seq, 'top', rank, mid, score, NULL FROM ({GENRE_RECS})
+            UNION ALL
+            SELECT seq, kind, rank, shelves.mid, NULL, shelf
+            FROM requests JOIN ({HOME_PAGE_SHELVES}) shelves USING (username) WHERE kind = 'home')
+        JOIN served USING (mid)""",
+    AVERAGES,
+    FACTOR_EDGES,
+)
+
+SERVE_FROM_STORE = after(_ALL_ANSWERS.replace(EDGES, "edges AS (FROM factor_edges)"), ratings=UPSERTED_TABLE)

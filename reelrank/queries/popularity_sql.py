@@ -1,6 +1,20 @@
 """The statistics over the ratings, in DuckDB SQL."""
 
-from reelrank.queries.shared_sql import AVERAGES, EDGES, GENRE_TOPS, TEXTS, YEARMONTH, rank_by, statement, trimmed
+from reelrank.queries.shared_sql import (
+    AVERAGES,
+    EDGES,
+    EVENTS,
+    FINAL_CATALOG,
+    GENRE_TOPS,
+    MERGED_RATINGS,
+    TEXTS,
+    YEARMONTH,
+    after,
+    rank_by,
+    statement,
+    trimmed,
+)
+from reelrank.queries.streams_sql import PARSE_RATING_STREAM
 
 MONTHLY = f"""
 monthly AS (SELECT {YEARMONTH} AS yearmonth, mid, count(*) AS n FROM ratings GROUP BY ALL)"""
@@ -19,6 +33,20 @@ STATISTICS_TABLES = statement(
     MONTHLY,
 )
 
+_REMOVED_PAIRS = "ANTI JOIN (FROM requests WHERE kind = 'remove_rating') USING (uid, mid)"
+
+STATISTICS_FOLLOW_STORE = after(
+    STATISTICS_TABLES,
+    movies=FINAL_CATALOG,
+    ratings=after(
+        statement("SELECT uid, mid, score, ts FROM merged", EVENTS, MERGED_RATINGS),
+        ratings=f"FROM ratings {_REMOVED_PAIRS}",
+        rating_events=f"""SELECT row_number() OVER (ORDER BY feed, seq) AS seq, uid, mid, score, ts FROM (
+            SELECT 1 AS feed, * FROM rating_events {_REMOVED_PAIRS}
+            UNION ALL SELECT 2, * FROM ({PARSE_RATING_STREAM}))""",
+    ),
+)
+
 HOT_MOVIES = statement(
     f"""SELECT rank, mid, yearmonth, n, {TEXTS}, avg_score
         FROM (SELECT *, {rank_by("yearmonth DESC, n DESC, mid")} FROM monthly QUALIFY rank <= 100)

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import tables
 from reelrank.operators import approximate, terms
+from reelrank.operators.lookups import of_kind
 from reelrank.operators.ranking import unpack_recs
-from reelrank.plans import maintenance, publishing
-from reelrank.plans.serving import Site
+from reelrank.plans import loading, maintenance, publishing
+from reelrank.plans.serving import Site, serve
+from reelrank.sources.feeds import replay
 from reelrank.sources.store import Store
+from reelrank.streaming.requests import start_catalog_stream
+from reelrank.streaming.runner import UNTIL_DRAINED
 
 HIT_COLUMNS = ["query", "rank", "mid", "score", "name", "avg_score"]
 
@@ -37,6 +41,16 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.term_changes(before, store.read(tables.TERM_STATS))
 
 
+def search_follows_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All searches, answered from an index that has followed a delivery and a stream of tag changes and removals."""
+    store = Store.scratch(spark, data_dir)
+    requests = store.read(tables.REQUESTS)
+    publishing.publish_index(store)
+    loading.merge_catalog_delivery(store, store.read(tables.DUMP_LINES))
+    start_catalog_stream(store, replay(requests), UNTIL_DRAINED).awaitTermination()
+    return serve(store, of_kind(requests, "search", "genres", "like"), averages=False).drop("shelf")
+
+
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred best matches in titles and synopses for every distinct search text."""
     site = Site.over(spark, data_dir)
@@ -57,5 +71,5 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_text_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the six best text neighbours of every catalog movie."""
-    lists = approximate.text_neighbours(Site.over(spark, data_dir).documents())
+    lists = approximate.text_neighbours(Site.over(spark, data_dir).documents)
     return unpack_recs(lists.withColumnRenamed("mid", "seed")).select("seed", "mid", "rank", "score")

@@ -1,7 +1,7 @@
 """The search corpus, its term table and the searches, in DuckDB SQL."""
 
 from reelrank.operators.terms import CATALOG_FIELDS
-from reelrank.queries.shared_sql import AVERAGES, NEW_TAGS, TAG_ROLLUP, rank_by, statement, tokens
+from reelrank.queries.shared_sql import AVERAGES, FINAL_CATALOG, NEW_TAGS, TAG_ROLLUP, after, rank_by, statement, tokens
 
 _CATALOG_TEXTS = " UNION ALL ".join(
     f"SELECT mid, '{field}' AS field, {field} AS text FROM movies" for field in CATALOG_FIELDS
@@ -98,3 +98,26 @@ MORE_LIKE_THIS = statement(
 )
 
 ALL_TEXT_MATCHES = statement("SELECT seed, mid, rank, score FROM alike", ALIKE)
+
+SEARCH_ANSWERS = f"""
+SELECT seq, kind, rank, hits.mid, score FROM requests JOIN (
+    SELECT 'search' AS kind, query AS arg, * FROM ({TEXT_SEARCH})
+    UNION ALL SELECT 'genres', query, * FROM ({FUZZY_GENRE_SEARCH})) hits USING (kind, arg)
+UNION ALL SELECT seq, 'like', rank, mid, score FROM ({MORE_LIKE_THIS})"""
+
+# All of a movie's remaining tags as one, so that the repeats among submitted tags count.
+_FINAL_TAGS = statement(
+    """SELECT mid, string_agg(tag, '|') AS tag FROM (
+           SELECT DISTINCT mid, tag, seq FROM (FROM new_tags UNION ALL SELECT NULL, * FROM movie_tags) t
+           WHERE NOT EXISTS (
+               FROM requests r WHERE kind = 'remove_tag' AND r.uid = t.uid AND r.mid = t.mid AND arg = tag
+                                 AND (t.seq IS NULL OR t.seq < r.seq)))
+       GROUP BY mid""",
+    NEW_TAGS,
+)
+
+SEARCH_FOLLOWS_CATALOG = after(
+    f"SELECT answers.*, name FROM ({SEARCH_ANSWERS}) answers JOIN movies USING (mid)",
+    movies=FINAL_CATALOG,
+    movie_tags=_FINAL_TAGS,
+)

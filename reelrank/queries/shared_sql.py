@@ -15,6 +15,13 @@ def statement(body: str, *definitions: str) -> str:
     return f"WITH {','.join(definitions)}\n{body}"
 
 
+def after(body: str, **changed: str) -> str:
+    """The query as it answers once the named tables hold what the given queries return."""
+    staged = ", ".join(f"next_{name} AS MATERIALIZED ({query})" for name, query in changed.items())
+    renamed = ", ".join(f"{name} AS (FROM next_{name})" for name in changed)
+    return f"WITH {staged} FROM (WITH {renamed} FROM ({body}))"
+
+
 def rank_by(order: str, partition: str = "") -> str:
     """A row's position as an INTEGER column ``rank``."""
     return f"CAST(row_number() OVER ({partition and f'PARTITION BY {partition} '}ORDER BY {order}) AS INTEGER) AS rank"
@@ -99,3 +106,36 @@ merged AS (
     FROM numbered r LEFT JOIN net ON net.uid = r.uid AND net.mid = r.mid AND place = 1
     UNION ALL
     SELECT *, 'inserted' FROM net ANTI JOIN ratings USING (uid, mid))"""
+
+_TRIMMED_TEXTS = ", ".join(f"{trimmed(f'f[{place}]')} AS {name}" for place, name in enumerate(MOVIE_TEXTS, 2))
+
+DELIVERY = f"""
+fields AS (
+    SELECT *, string_split(line, CASE file_name WHEN 'movies.csv' THEN '^' ELSE ',' END) AS f FROM dump_lines),
+movie_lines AS (
+    SELECT * FROM (SELECT line, {integer("f[1]")} AS mid, {_TRIMMED_TEXTS}
+                   FROM fields WHERE file_name = 'movies.csv' AND len(f) >= 10)
+    WHERE mid IS NOT NULL),
+delivered AS (
+    SELECT * EXCLUDE (line) FROM movie_lines QUALIFY row_number() OVER (PARTITION BY mid ORDER BY line DESC) = 1),
+typed AS (SELECT *, {RATING_FIELDS}, {trimmed("f[3]")} AS tag FROM fields),
+rating_lines AS (SELECT uid, mid, score, ts FROM typed WHERE file_name = 'ratings.csv' AND {COMPLETE}),
+tag_lines AS (
+    SELECT uid, mid, tag, ts FROM typed
+    WHERE file_name = 'tags.csv' AND uid IS NOT NULL AND mid IS NOT NULL AND ts IS NOT NULL),
+judged AS (
+    SELECT line_id, file_name, line,
+           CASE WHEN file_name NOT IN ('movies.csv', 'ratings.csv', 'tags.csv') THEN 'unknown_file'
+                WHEN len(f) < CASE file_name WHEN 'movies.csv' THEN 10 ELSE 4 END THEN 'too_few_fields'
+                WHEN file_name = 'movies.csv' THEN CASE WHEN {integer("f[1]")} IS NULL THEN 'bad_mid' END
+                WHEN uid IS NULL THEN 'bad_uid'
+                WHEN mid IS NULL THEN 'bad_mid'
+                WHEN score IS NULL AND file_name = 'ratings.csv' THEN 'bad_score'
+                WHEN ts IS NULL THEN 'bad_ts' END AS reason
+    FROM typed)"""
+
+FINAL_CATALOG = statement(
+    """FROM (FROM delivered UNION ALL FROM movies ANTI JOIN delivered USING (mid))
+       ANTI JOIN (FROM requests WHERE kind = 'remove_movie') USING (mid)""",
+    DELIVERY,
+)

@@ -10,7 +10,7 @@ from reelrank.operators.realtime import Scoring
 from reelrank.plans.training import publish_movie_lists
 from reelrank.session import scratch_folder
 from reelrank.sources.feeds import replay
-from reelrank.sources.store import Store, Table
+from reelrank.sources.store import Store
 from reelrank.streaming.ratings import PAYLOAD_SCHEMA, forward_payloads, start_log_stream, start_rating_stream
 from reelrank.streaming.requests import start_account_stream, start_tag_stream
 from reelrank.streaming.runner import UNTIL_DRAINED
@@ -19,7 +19,7 @@ from reelrank.streaming.runner import UNTIL_DRAINED
 def log_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of rating payloads picked out of the server's log."""
     store, feed = Store.scratch(spark, data_dir), scratch_folder(spark, "payloads")
-    lines, progress = _feed(store, tables.SERVER_LOG), store.progress_folder("forward_payloads")
+    lines, progress = replay(store.read(tables.SERVER_LOG)), store.progress_folder("forward_payloads")
     forward_payloads(lines, progress, {"path": feed}, interval=UNTIL_DRAINED).awaitTermination()
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(feed)
 
@@ -90,30 +90,26 @@ def live_genre_top(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after one ordered stream of sign-ups, genre choices and removals."""
     store = Store.scratch(spark, data_dir)
-    start_account_stream(store, _feed(store, tables.REQUESTS), UNTIL_DRAINED).awaitTermination()
+    start_account_stream(store, replay(store.read(tables.REQUESTS)), UNTIL_DRAINED).awaitTermination()
     return store.read(tables.USERS)
 
 
 def tag_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag table after one ordered stream of added and removed tags."""
     store = Store.scratch(spark, data_dir)
-    start_tag_stream(store, _feed(store, tables.REQUESTS), UNTIL_DRAINED).awaitTermination()
+    start_tag_stream(store, replay(store.read(tables.REQUESTS)), UNTIL_DRAINED).awaitTermination()
     return store.read(tables.TAGS)
 
 
-def _feed(store: Store, table: Table) -> DataFrame:
-    return replay(store.read(table), scratch_folder(store.spark, "feed"))
-
-
 def _drain_events(spark: SparkSession, data_dir: str, *outputs: str) -> Store:
     store = Store.scratch(spark, data_dir)
-    start_rating_stream(store, _feed(store, tables.RATING_EVENTS), outputs, UNTIL_DRAINED).awaitTermination()
+    start_rating_stream(store, replay(store.read(tables.RATING_EVENTS)), outputs, UNTIL_DRAINED).awaitTermination()
     return store
 
 
 def _drain_log(spark: SparkSession, data_dir: str, *outputs: str) -> Store:
     store = Store.scratch(spark, data_dir)
-    start_log_stream(store, _feed(store, tables.SERVER_LOG), outputs, UNTIL_DRAINED).awaitTermination()
+    start_log_stream(store, replay(store.read(tables.SERVER_LOG)), outputs, UNTIL_DRAINED).awaitTermination()
     return store
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -18,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+IN_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 # Joins rely on adaptive execution: it broadcasts a side once it has measured it as small, and
 # otherwise cuts the partitions of hot keys into several tasks.
@@ -50,8 +50,8 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of the adaptive settings that the session's owner has left unset."""
-    defaults = dict(ADAPTIVE_SETTINGS)
+    """Apply those of the settings for joins and lookups that the session's owner has left unset."""
+    defaults = {**ADAPTIVE_SETTINGS, IN_LIST_SETTING: "200"}
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
         del defaults["spark.sql.adaptive.autoBroadcastJoinThreshold"]
     for key, value in defaults.items():
@@ -72,8 +72,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/reelrank-{label}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, inside a new shared folder that lasts until the application ends."""
+    return Folder(spark, shared_folder(spark)).create_temporary("reelrank") + f"/{label}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,10 +90,9 @@ def stage(rows: DataFrame) -> DataFrame:
     That suits many narrow rows that are read several times: scans are vectorised and pruned, and
     joins are planned from the real size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).create_temporary("reelrank-staged") + "/rows"
+    path = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -2,16 +2,89 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Mapping
+from typing import Literal
 
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.session import in_parallel
+from reelrank.sources.files import Folder
 from reelrank.sources.store import Store, Table
 
+log = logging.getLogger(__name__)
+
+SAVE_MODES = {"create": "errorifexists", "append": "append", "replace": "overwrite"}
+
+
+class Collections:
+    """Named collections of documents in a folder, as plain files of a Spark ``format`` that any program can read.
+
+    A collection is the last folder ``<name>/edition-<number>`` that has a ``_SUCCESS`` file. Replacing it writes
+    the next edition, so a reader never finds half of one, even after a stop. An edition that this object wrote
+    is removed once it is superseded. Any other is left alone and logged, for its owner to remove.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, format: str = "json", **options: str):
+        self._spark, self._root, self._format, self._options = spark, Folder(spark, location), format, options
+        self._written: set[str] = set()
+
+    def write(self, collections: Mapping[str, DataFrame], replace: bool = False) -> None:
+        """Write the given collections and leave all others alone. Existing ones are refused unless ``replace``."""
+        if taken := [name for name in collections if self._complete(name) and not replace]:
+            raise FileExistsError(f"{self._root.location} already has {', '.join(taken)}; choose to replace them")
+        for name in collections:
+            if set(self._root.children(name)) - set(self._editions(name)):
+                raise FileExistsError(f"{self._root.path(name)} holds files that are not editions of a collection")
+        in_parallel(self._spark, lambda name: self._write(name, collections[name]), collections)
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A typed scan of the collection. Its other fields are ignored."""
+        if not (editions := self._complete(name)):
+            raise FileNotFoundError(f"no collection {name} in {self._root.location}")
+        return self._spark.read.load(self._root.path(editions[-1]), self._format, schema, **self._options)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        superseded = self._complete(name)
+        number = max((int(edition.removeprefix("edition-")) for edition in self._editions(name)), default=0) + 1
+        edition = f"{name}/edition-{number:08d}"
+        rows.write.save(self._root.path(edition), self._format, **self._options)
+        self._written.add(edition)
+        for earlier in superseded:
+            if earlier in self._written:
+                self._root.remove(earlier)
+            else:
+                log.info("%s is superseded and can be removed", self._root.path(earlier))
+
+    def _editions(self, name: str) -> list[str]:
+        return sorted(child for child in self._root.children(name) if re.fullmatch(r"edition-\d{8}", child))
+
+    def _complete(self, name: str) -> list[str]:
+        editions = (f"{name}/{edition}" for edition in self._editions(name))
+        return [edition for edition in editions if self._root.exists(f"{edition}/_SUCCESS")]
+
 
 def import_table(store: Store, table: Table, format: str, options: Mapping[str, str]) -> None:
     """Replace a stored table with a typed scan of an outside collection. Its other fields are ignored."""
     store.commit(table.replace(store.spark.read.load(format=format, schema=table.schema, **options)))
 
 
-def export_table(store: Store, table: Table, format: str, options: Mapping[str, str], append: bool = False) -> None:
-    """Write a stored table to a new outside collection, or ``append`` it to one. Nothing is ever overwritten."""
-    store.read(table).write.save(format=format, mode="append" if append else "errorifexists", **options)
+def export_table(
+    store: Store,
+    table: Table,
+    format: str,
+    options: Mapping[str, str],
+    mode: Literal["create", "append", "replace"] = "create",
+) -> None:
+    """Write a stored table to a new outside collection, append it to one, or replace one.
+
+    A database's connector replaces its own collection. Files at a ``path`` are never overwritten: they are
+    replaced by editions, as :class:`Collections` describes.
+    """
+    options = {key.lower() if key.lower() == "path" else key: value for key, value in options.items()}
+    if mode == "replace" and "path" in options:
+        location, _, name = options.pop("path").rstrip("/").rpartition("/")
+        Collections(store.spark, location or ".", format, **options).write({name: store.read(table)}, replace=True)
+    else:
+        store.read(table).write.save(format=format, mode=SAVE_MODES[mode], **options)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.session import block_count
+from reelrank.session import block_count, scratch_folder
 
 REPLAY_BATCHES = 3
+PARTITION_BITS = 16
 SMALLEST_FILE = 20_000
 LARGEST_FILE = 5_000_000
 
@@ -25,7 +26,7 @@ def read_feed(
 ) -> DataFrame:
     """Stream the files that appear in the folder ``source``, oldest first, or the Kafka topic of that name.
 
-    Later files must hold later ``seq`` values. A topic needs Spark's Kafka connector.
+    A topic needs Spark's Kafka connector.
     """
     reader = spark.readStream.format(format).options(**(options or {}))
     if format == "kafka":
@@ -40,20 +41,37 @@ def topic_messages(records: DataFrame, schema: str | StructType) -> DataFrame:
     provided that the producer keys its records by user.
     """
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    content = StructType([column for column in columns if column.name != "seq"])
-    seq, text = F.expr("shiftleft(`offset`, 16) + `partition` AS seq"), F.col("value").cast("string")
+    places = {
+        "seq": topic_seq("partition", "offset"),
+        "topic_partition": F.col("partition").alias("topic_partition"),
+        "topic_offset": F.col("offset").alias("topic_offset"),
+    }
+    content = StructType([column for column in columns if column.name not in places])
+    place, text = [places[name] for name in columns.names if name in places], F.col("value").cast("string")
     if len(content) == 1:
-        return records.select(seq, text.alias(content.names[0]))
-    return records.select(seq, F.from_json(text, content).alias("fields")).select("seq", "fields.*")
+        return records.select(*place, text.alias(content.names[0]))
+    return records.select(*place, F.from_json(text, content).alias("fields")).select("*", "fields.*").drop("fields")
 
 
-def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Append ``rows`` to a feed folder and stream them in about equal micro-batches of rising ``seq``.
+def topic_seq(partition: str, offset: str) -> Column:
+    """A record's place in a topic as one number ``seq``."""
+    return (F.shiftleft(offset, PARTITION_BITS) + F.col(partition)).alias("seq")
+
+
+def topic_place(seq: str) -> list[Column]:
+    """The ``topic_partition`` and ``topic_offset`` that a :func:`topic_seq` was made from."""
+    partition = F.pmod(seq, F.lit(2**PARTITION_BITS)).cast("int")
+    return [partition.alias("topic_partition"), F.shiftright(seq, PARTITION_BITS).alias("topic_offset")]
+
+
+def replay(rows: DataFrame, folder: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Append ``rows`` to a feed folder, by default a new one, and stream them in micro-batches of rising ``seq``.
 
     Each batch is written after the one before and as the same number of files, so that reading
     that many files per trigger never mixes two of them. Drain the feed before appending again.
     """
     spark, seq = rows.sparkSession, F.col("seq")
+    folder = folder or scratch_folder(spark, "feed")
     shares = [index / batches for index in range(1, batches + 1)]
     n_rows, cuts = rows.select(F.count("*"), F.percentile_approx(seq, shares)).first()
     files = block_count(spark, n_rows // batches, SMALLEST_FILE, LARGEST_FILE)

@@ -64,5 +64,9 @@ class Folder:
         self._file_system.deleteOnExit(self._hadoop_path(name))
         return self.path(name)
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. Only for one that the caller has made itself."""
+        self._file_system.delete(self._hadoop_path(name), True)
+
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))

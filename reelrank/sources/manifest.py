@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -16,15 +16,20 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Parts:
-    """A table's data: its copy in the ``base`` folder, folders of ``rows`` and folders of unmerged ``changes``.
+    """A table's data: its copy in the ``base`` folder, folders of ``rows`` and folders of later ``changes``.
 
-    With more than one of ``buckets``, the rows are partitioned by a hash of the table's lookup key.
+    ``revision`` counts the commits that changed its content, and ``sources`` holds the revisions of the tables
+    that it was then derived from. Rows are ``sorted`` by the lookup key once compacted. ``notes`` are what the
+    job that made the table had to say about it.
     """
 
     base: bool = False
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
-    buckets: int = 1
+    revision: int = 0
+    sources: dict[str, int] = field(default_factory=dict)
+    sorted: bool = False
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.base or self.rows or self.changes)
@@ -34,47 +39,70 @@ class Parts:
 class Manifest:
     """The state after one commit: every table's parts, and the ``marks`` in which jobs note their progress."""
 
-    version: int = 0
     tables: dict[str, Parts] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def revision(self, name: str) -> int:
+        """How often the named table's content has changed."""
+        return self.tables.get(name, Parts()).revision
+
+
+Edit = Callable[[Manifest], Manifest]
+
 
 class Manifests:
-    """The numbered manifests of a store."""
+    """The manifests of a store, numbered from 1 without gaps."""
 
     def __init__(self, root: Folder):
         self._root = root
-        names = [name.removesuffix(".json") for name in root.children("commits") if name.endswith(".json")]
-        self._known = self._load(max(map(int, names))) if names else Manifest()
+        self._known = 0, Manifest()
 
     def latest(self) -> Manifest:
         """The newest manifest, whichever job published it."""
-        known = self._known
-        version = known.version
-        while self._root.exists(_file_name(version + 1)):
-            version += 1
-        if version > known.version:
-            known = self._known = self._load(version)
-        return known
+        return self._newest()[1]
 
-    def publish(self, start: Manifest, tables: Mapping[str, Parts], marks: Mapping[str, Any]) -> None:
-        """Publish new parts and marks, unless one of those tables has changed since ``start``."""
+    def publish(self, *edits: Edit) -> None:
+        """Publish what the edits make of the newest manifest, starting over if another job is quicker."""
         while True:
-            latest = self.latest()
-            for name in tables:
-                if latest.tables.get(name) != start.tables.get(name):
-                    raise ConcurrentWriteError(f"{name} was changed by another job")
-            manifest = Manifest(latest.version + 1, {**latest.tables, **tables}, {**latest.marks, **marks})
-            file_name = _file_name(manifest.version)
-            if self._root.create_text(file_name, json.dumps(asdict(manifest), indent=1)):
+            number, manifest = self._newest()
+            for edit in edits:
+                manifest = edit(manifest)
+            if self._root.create_text(_file_name(number + 1), json.dumps(asdict(manifest), indent=1)):
                 return
-            if not self._root.exists(file_name):
-                raise OSError(f"could not create {self._root.path(file_name)}")
+            if not self._root.exists(_file_name(number + 1)):
+                raise OSError(f"could not create {self._root.path(_file_name(number + 1))}")
+
+    def _newest(self) -> tuple[int, Manifest]:
+        """Found by doubling and halving a step, so a long history is never listed."""
+        known = self._known
+        number, step = known[0], 1
+        while step:
+            found = self._root.exists(_file_name(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > known[0]:
+            content = json.loads(self._root.read_text(_file_name(number)))
+            tables = {name: Parts(**parts) for name, parts in content["tables"].items()}
+            known = self._known = number, Manifest(tables, content["marks"])
+        return known
+
+
+class Draft:
+    """Stands in for :class:`Manifests`: it stays at one manifest, and keeps its own ``edits`` in memory."""
+
+    def __init__(self, start: Manifest):
+        self.edits: list[Edit] = []
+        self._current = start
+
+    def latest(self) -> Manifest:
+        """The starting manifest with the edits so far."""
+        return self._current
 
-    def _load(self, version: int) -> Manifest:
-        content = json.loads(self._root.read_text(_file_name(version)))
-        return Manifest(version, {name: Parts(**parts) for name, parts in content["tables"].items()}, content["marks"])
+    def publish(self, *edits: Edit) -> None:
+        """Take the edits in, without showing them to anyone else."""
+        for edit in edits:
+            self._current = edit(self._current)
+            self.edits.append(edit)
 
 
-def _file_name(version: int) -> str:
-    return f"commits/{version:08d}.json"
+def _file_name(number: int) -> str:
+    return f"commits/{number:08d}.json"

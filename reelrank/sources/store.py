@@ -7,30 +7,29 @@ changes nothing. Nothing is overwritten or deleted; :meth:`Store.unused_folders`
 
 from __future__ import annotations
 
+import copy
 import logging
-import math
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators.skew import semi_join
 from reelrank.session import configure, in_parallel, scratch_folder
 from reelrank.sources.files import Folder
-from reelrank.sources.manifest import Manifest, Manifests, Parts
+from reelrank.sources.manifest import ConcurrentWriteError, Draft, Manifest, Manifests, Parts
+from reelrank.sources.pushdown import key_filter, lookup_options
 
 log = logging.getLogger(__name__)
 
-# A stream adds a folder per batch. This many of them are gathered into one, this many of those
-# again into one, and so on, which keeps folders few while rewriting each row only a few times.
-GATHER = 16
 
-BUCKET_BYTES = 256 * 2**20
-MAX_BUCKETS = 100_000
+class OutdatedTableError(RuntimeError):
+    """A derived table is missing, or older than a table that it is made from."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,8 @@ class Table:
     ``fold(rows, changes)`` merges committed changes into the rows when the table is read, so a
     micro-batch writes only what it changed. It finds the rows it needs by the column ``lookup_key``.
     A table that ``starts_empty`` can be read before its first commit; for any other that is an error.
-    ``optional`` columns are null where a writer or the base folder leaves them out.
+    ``optional`` columns are null where a writer or the base folder leaves them out. So are those for
+    ``bookkeeping``, which only jobs that ask for them get to see. A derived table names its ``sources``.
     """
 
     name: str
@@ -49,16 +49,18 @@ class Table:
     lookup_key: str | None = None
     starts_empty: bool = False
     optional: tuple[str, ...] = ()
+    bookkeeping: tuple[str, ...] = ()
+    sources: tuple[Table, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def change_schema(self) -> str:
         """The schema of committed changes. Later commits have a greater ``version``."""
-        return f"{self.schema}, removed boolean, version bigint"
+        return f"{self.schema}, removed boolean, version bigint" if self.fold else self.schema
 
-    def replace(self, rows: DataFrame) -> Write:
-        """Make ``rows`` the whole table."""
-        return Write(self, rows, "replace")
+    def replace(self, rows: DataFrame, **notes: Any) -> Write:
+        """Make ``rows`` the whole table, with ``notes`` for its readers."""
+        return Write(self, rows, "replace", notes)
 
     def append(self, rows: DataFrame) -> Write:
         """Add ``rows`` to a table that only grows."""
@@ -80,7 +82,7 @@ class Write(NamedTuple):
     table: Table
     rows: DataFrame
     mode: Literal["replace", "append", "merge"]
-    buckets: int = 1
+    notes: dict[str, Any] | None = None
 
 
 class Store:
@@ -97,29 +99,66 @@ class Store:
         base: str | None = None,
         format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.spark = configure(spark)
         self.format = format
         self.options = dict(options or {})
-        self.bucket_bytes = bucket_bytes
         self._root = Folder(spark, root)
         self._base = Folder(spark, base) if base else None
-        self._manifests = Manifests(self._root)
+        self._manifests: Manifests | Draft = Manifests(self._root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> Store:
-        """A new store in the shared checkpoint folder. Nothing is created until the first commit."""
+        """A new store in the shared checkpoint folder, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "store"), base)
 
+    def snapshot(self) -> Store:
+        """A view of the store as it is now, which later commits of other jobs do not reach."""
+        view = copy.copy(self)
+        view._manifests = Draft(self._manifests.latest())
+        return view
+
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """A snapshot that sees its own commits. They are published as one if the block ends without an error."""
+        view = self.snapshot()
+        yield view
+        if view._manifests.edits:
+            self._manifests.publish(*view._manifests.edits)
+
     def has(self, table: Table) -> bool:
         """Whether the table has been committed or lies in the base folder."""
-        return bool(self._parts(table, self._manifests.latest()))
+        return bool(self.parts(table))
+
+    def is_current(self, table: Table) -> bool:
+        """Whether the table is there and none of its sources has changed since it was last written."""
+        manifest = self._manifests.latest()
+        parts = self._parts(table, manifest)
+        names = [source.name for source in table.sources]
+        return bool(parts) and all(parts.sources.get(name, 0) == manifest.revision(name) for name in names)
 
-    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+    def parts(self, table: Table) -> Parts:
+        """What the latest commit records of the table."""
+        return self._parts(table, self._manifests.latest())
+
+    def sizes(self, table: Table) -> tuple[int, int]:
+        """The bytes of the table's rows, and of the changes that came after them."""
+        parts = self._readable_parts(table)
+        base_bytes = self._base.size(f"{table.name}.parquet") if parts.base else 0
+        return base_bytes + sum(map(self._root.size, parts.rows)), sum(map(self._root.size, parts.changes))
+
+    def read(self, table: Table, keys: DataFrame | None = None, bookkeeping: bool = False) -> DataFrame:
         """The table as of the latest commit, or only its rows that agree with a row of ``keys``."""
         rows, changes = self._rows_and_changes(table, keys)
-        return _only(rows, keys) if changes is None else table.fold(_only(rows, keys), _only(changes, keys))
+        rows = _only(rows, keys) if changes is None else table.fold(_only(rows, keys), _only(changes, keys))
+        return rows.drop(*table.bookkeeping) if table.bookkeeping and not bookkeeping else rows
+
+    def read_current(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but an error unless the table :meth:`is_current`."""
+        if not self.is_current(table) and not table.starts_empty:
+            state = "is older than a table that it is made from" if self.has(table) else "has not been published"
+            raise OutdatedTableError(f"{table.name} {state}")
+        return self.read(table)
 
     def history(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, but the changes are listed instead of merged. ``version`` is null on the rows."""
@@ -127,9 +166,13 @@ class Store:
         rows = rows.selectExpr("*", "false AS removed", "bigint(NULL) AS version")
         return _only(rows if changes is None else rows.unionByName(changes), keys)
 
+    def marks(self) -> Mapping[str, Any]:
+        """The values that jobs have committed along with their tables to remember how far they got."""
+        return self._manifests.latest().marks
+
     def mark(self, name: str, default: Any = None) -> Any:
-        """A value that a job committed along with its tables to remember how far it got."""
-        return self._manifests.latest().marks.get(name, default)
+        """One of the :meth:`marks`."""
+        return self.marks().get(name, default)
 
     def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
         """Carry out the writes, at most one per table, and publish them together with the ``marks``."""
@@ -137,8 +180,21 @@ class Store:
         if len(set(names)) < len(names):
             raise ValueError("a commit takes at most one write per table")
         start = self._manifests.latest()
-        written = in_parallel(self.spark, lambda write: self._write(write, start), writes)
-        self._manifests.publish(start, dict(zip(names, written)), marks or {})
+        written = in_parallel(self.spark, lambda write: self._write(write, start, names), writes)
+
+        def publish(latest: Manifest) -> Manifest:
+            tables = dict(latest.tables)
+            for write, parts in zip(writes, written):
+                before = self._parts(write.table, latest)
+                if before.revision != parts.revision - 1:
+                    raise ConcurrentWriteError(f"{write.table.name} was changed by another job")
+                if write.mode != "replace":
+                    changes = before.changes + parts.changes
+                    parts = replace(before, changes=changes, revision=parts.revision, sources=parts.sources)
+                tables[write.table.name] = parts
+            return Manifest(tables, {**latest.marks, **(marks or {})})
+
+        self._manifests.publish(publish)
         if names:
             log.info("committed %s", ", ".join(names))
 
@@ -147,16 +203,31 @@ class Store:
         self.commit(table.replace(rows))
         return self.read(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table with its changes merged in, and in buckets by its lookup key if it is large."""
-        wanted = math.ceil(sum(self._sizes(table)) / self.bucket_bytes) if table.lookup_key else 1
-        self.commit(Write(table, self.read(table).hint("rebalance"), "replace", min(max(wanted, 1), MAX_BUCKETS)))
+    def compact(self, table: Table, changes_only: bool = False) -> None:
+        """Rewrite the table with its changes merged in, or just gather the changes, sorted by the lookup key.
+
+        A stream may go on adding changes meanwhile; they are kept.
+        """
+        view = self.snapshot()
+        start = view._readable_parts(table)
+        folder = _new_folder(table, start.revision)
+        rows = self._scan(table.change_schema, start.changes) if changes_only else view.read(table, bookkeeping=True)
+        if key := table.lookup_key:
+            self._save(rows.repartitionByRange(key).sortWithinPartitions(key), table, folder, lookup_options(key))
+        else:
+            self._save(rows.hint("rebalance"), table, folder)
+
+        def publish(latest: Manifest) -> Manifest:
+            parts, n_merged = self._parts(table, latest), len(start.changes)
+            if (parts.base, parts.rows, parts.changes[:n_merged]) != (start.base, start.rows, start.changes):
+                raise ConcurrentWriteError(f"{table.name} was rewritten by another job")
+            if changes_only:
+                parts = replace(parts, changes=[folder, *parts.changes[n_merged:]])
+            else:
+                parts = replace(parts, base=False, rows=[folder], changes=parts.changes[n_merged:], sorted=bool(key))
+            return replace(latest, tables={**latest.tables, table.name: parts})
 
-    def needs_compaction(self, table: Table) -> bool:
-        """Whether a lookup by key scans far more than it has to: unbucketed rows, or many changes."""
-        row_bytes, change_bytes = self._sizes(table)
-        unbucketed = self._readable_parts(table).buckets == 1 and row_bytes > 2 * self.bucket_bytes
-        return unbucketed or change_bytes > max(self.bucket_bytes, row_bytes / 100)
+        self._manifests.publish(publish)
 
     def progress_folder(self, stream: str) -> str:
         """Where the named stream keeps its offsets, so that they stay with the tables they belong to."""
@@ -169,51 +240,37 @@ class Store:
         folders = (f"{table}/{name}" for table in tables for name in self._root.children(table))
         return sorted(self._root.path(folder) for folder in folders if folder not in used)
 
-    def _write(self, write: Write, start: Manifest) -> Parts:
-        table, version = write.table, start.version + 1
-        folder = f"tables/{table.name}/{version:08d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, write: Write, start: Manifest, changing: list[str]) -> Parts:
+        """Write one folder, and describe it as if it were all of the table."""
+        table, revision = write.table, start.revision(write.table.name) + 1
+        sources = {source.name: start.revision(source.name) + (source.name in changing) for source in table.sources}
+        folder = _new_folder(table, revision)
         if write.mode == "replace":
-            self._save(_conform(write.rows, table, table.schema), table, folder, write.buckets)
-            return Parts(rows=[folder], buckets=write.buckets)
-        parts = self._parts(table, start)
-        if write.mode == "append":
-            return replace(parts, rows=self._add(parts.rows, folder, write.rows, table, table.schema))
-        changes = write.rows.withColumn("version", F.lit(version))
-        return replace(parts, changes=self._add(parts.changes, folder, changes, table, table.change_schema))
-
-    def _add(self, folders: list[str], folder: str, rows: DataFrame, table: Table, schema: str) -> list[str]:
-        """Add a folder of ``rows``. Its suffix counts how many times it has gathered smaller folders."""
-        kept, tier = folders, 0
-        while sum(name.endswith(f"-{tier}") for name in kept) >= GATHER - 1:
-            kept, tier = kept[: 1 - GATHER], tier + 1
-        rows = _conform(rows, table, schema)
-        if tier:
-            rows = rows.unionByName(self._scan(schema, folders[len(kept) :])).hint("rebalance")
-        self._save(rows, table, f"{folder}-{tier}")
-        return [*kept, f"{folder}-{tier}"]
-
-    def _save(self, rows: DataFrame, table: Table, folder: str, buckets: int = 1) -> None:
-        writer = rows.write
-        if buckets > 1:
-            bucketed = rows.withColumn("bucket", _bucket(table, buckets))
-            writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.save(self._root.path(folder), self.format, **{**table.options, **self.options})
+            self._save(_conform(write.rows, table, table.schema), table, folder)
+            return Parts(rows=[folder], revision=revision, sources=sources, notes=write.notes or {})
+        if table.sources and not self.is_current(table):
+            raise OutdatedTableError(f"{table.name} must be rebuilt before changes can be merged into it")
+        changes = write.rows.withColumn("version", F.lit(revision))
+        self._save(_conform(changes, table, table.change_schema), table, folder)
+        return Parts(changes=[folder], revision=revision, sources=sources)
+
+    def _save(self, rows: DataFrame, table: Table, folder: str, options: Mapping[str, str] | None = None) -> None:
+        rows.write.save(self._root.path(folder), self.format, **{**(options or {}), **table.options, **self.options})
 
     def _rows_and_changes(self, table: Table, keys: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows, and the changes if there are any to fold in. A sorted table is scanned only around ``keys``."""
         parts = self._readable_parts(table)
+        folders = parts.rows if table.fold else parts.rows + parts.changes
         if parts.base:
             rows = self.spark.read.schema(table.schema).parquet(self._base.path(f"{table.name}.parquet"))
-            rows = rows.unionByName(self._scan(table.schema, parts.rows)) if parts.rows else rows
+            rows = rows.unionByName(self._scan(table.schema, folders)) if folders else rows
         else:
-            rows = self._scan(table.schema, self._row_folders(table, parts, keys))
-        return rows, self._scan(table.change_schema, parts.changes) if parts.changes else None
-
-    def _row_folders(self, table: Table, parts: Parts, keys: DataFrame | None) -> list[str]:
-        """The folders that can hold ``keys``. What is collected is bounded by the number of buckets."""
-        if parts.buckets == 1 or keys is None or table.lookup_key not in keys.columns:
-            return parts.rows
-        touched = keys.select(_bucket(table, parts.buckets)).distinct().collect()
-        return list(filter(self._root.exists, (f"{parts.rows[0]}/bucket={row[0]}" for row in touched)))
+            rows = self._scan(table.schema, folders)
+        changes = self._scan(table.change_schema, parts.changes) if table.fold and parts.changes else None
+        if keys is None or not parts.sorted or table.lookup_key not in keys.columns:
+            return rows, changes
+        wanted = key_filter(keys, table.lookup_key)
+        return rows.where(wanted), None if changes is None else changes.where(wanted)
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
@@ -221,11 +278,6 @@ class Store:
         paths = [self._root.path(name) for name in folders]
         return self.spark.read.load(paths, self.format, schema, recursiveFileLookup=True, **self.options)
 
-    def _sizes(self, table: Table) -> tuple[int, int]:
-        parts = self._readable_parts(table)
-        base_bytes = self._base.size(f"{table.name}.parquet") if parts.base else 0
-        return base_bytes + sum(map(self._root.size, parts.rows)), sum(map(self._root.size, parts.changes))
-
     def _readable_parts(self, table: Table) -> Parts:
         parts = self._parts(table, self._manifests.latest())
         if not parts and not table.starts_empty:
@@ -244,14 +296,12 @@ def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else semi_join(rows, keys)
 
 
-def _bucket(table: Table, buckets: int) -> Column:
-    """Keys are hashed as text, so that the width of an integer column cannot change its bucket."""
-    return F.expr(f"pmod(xxhash64(string({table.lookup_key})), {buckets})")
+def _new_folder(table: Table, revision: int) -> str:
+    return f"tables/{table.name}/{revision:08d}-{uuid.uuid4().hex[:12]}"
 
 
 def _conform(rows: DataFrame, table: Table, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types."""
-    for name in set(table.optional) - set(rows.columns):
-        rows = rows.withColumn(name, F.lit(None))
-    columns = StructType.fromDDL(schema)
-    return rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in columns))
+    absent = {*table.optional, *table.bookkeeping} - set(rows.columns)
+    types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+    return rows.selectExpr([f"CAST({'NULL' if name in absent else name} AS {types[name]}) AS {name}" for name in types])

@@ -1,4 +1,8 @@
-"""Streams of site requests that maintain the account and tag tables, in ``seq`` order."""
+"""Streams of site requests that maintain the accounts, the tags and the catalog, in ``seq`` order.
+
+A request that arrives after a later one about the same account, or the same tag of a movie, can no longer
+take its turn. It is set aside as ``out_of_order``. Any other late request is applied.
+"""
 
 from __future__ import annotations
 
@@ -9,28 +13,49 @@ from reelrank import tables
 from reelrank.operators.accounts import ACCOUNT_KINDS, account_changes
 from reelrank.operators.changes import net_tag_changes, screen_tags
 from reelrank.operators.lookups import of_kind
-from reelrank.session import materialize
+from reelrank.plans.intake import Intake
+from reelrank.plans.publishing import catalog_writes, catch_up
+from reelrank.session import materialize, stage
 from reelrank.sources.store import Store, Write
-from reelrank.streaming.runner import BATCH_INTERVAL, MicroBatch, start_stream
+from reelrank.streaming.runner import BATCH_INTERVAL, start_stream
 
 
 def start_account_stream(store: Store, requests: DataFrame, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Merge sign-ups, genre choices and removals into the account table, and set refused ones aside."""
 
-    def writes_for(batch: MicroBatch) -> list[Write]:
-        named = store.read(tables.USERS, batch.rows.select("username").distinct())
-        changed, refused = account_changes(materialize(named), batch.rows)
-        return [tables.USERS.merge(changed), tables.REFUSED_ACCOUNT_REQUESTS.append(refused)]
+    def writes_for(batch: Intake) -> list[Write]:
+        changed, refused = account_changes(_named_accounts(store, batch), batch.rows)
+        return [tables.USERS.merge(changed), tables.REFUSED_ACCOUNT_REQUESTS.append(batch.with_overtaken(refused))]
 
-    return start_stream(store, "account_requests", of_kind(requests, *ACCOUNT_KINDS), writes_for, interval)
+    relevant = of_kind(requests, *ACCOUNT_KINDS)
+    return start_stream(store, "account_requests", relevant, writes_for, interval, ordered_by=["username"])
 
 
 def start_tag_stream(store: Store, requests: DataFrame, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
-    """Merge added and removed tags into the tag table. A removal hits only the rows present at its turn."""
+    """Merge added and removed tags into the tag table. A removal hits only the rows present at its turn.
+
+    The search documents and the term table, if the store has them, follow with every batch.
+    """
+    return _start_catalog_stream(store, "tag_requests", of_kind(requests, "newtag", "remove_tag"), interval)
+
+
+def start_catalog_stream(store: Store, requests: DataFrame, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
+    """Like :func:`start_tag_stream`, and also take removed movies out of the catalog, search and genre lists."""
+    relevant = of_kind(requests, "newtag", "remove_tag", "remove_movie")
+    return _start_catalog_stream(store, "catalog_requests", relevant, interval)
 
-    def writes_for(batch: MicroBatch) -> list[Write]:
-        additions, refused = screen_tags(of_kind(batch.rows, "newtag"), store.read(tables.USERS))
+
+def _start_catalog_stream(store: Store, name: str, requests: DataFrame, interval: str | None) -> StreamingQuery:
+    def writes_for(batch: Intake) -> list[Write]:
+        additions, refused = screen_tags(of_kind(batch.rows, "newtag"), _named_accounts(store, batch))
         removals = of_kind(batch.rows, "remove_tag").selectExpr("seq", "uid", "mid", "arg AS tag")
-        return [tables.TAGS.merge(net_tag_changes(additions, removals)), tables.REFUSED_TAG_REQUESTS.append(refused)]
+        tag_changes, movies = stage(net_tag_changes(additions, removals)), of_kind(batch.rows, "remove_movie")
+        writes = catalog_writes(store, tag_changes, None if movies.isEmpty() else movies.select("mid"))
+        return [*writes, tables.REFUSED_TAG_REQUESTS.append(batch.with_overtaken(refused))]
+
+    catch_up(store)
+    return start_stream(store, name, requests, writes_for, interval, ordered_by=["mid", "arg"])
+
 
-    return start_stream(store, "tag_requests", of_kind(requests, "newtag", "remove_tag"), writes_for, interval)
+def _named_accounts(store: Store, batch: Intake) -> DataFrame:
+    return materialize(store.read(tables.USERS, batch.rows.select("username").distinct()))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelrank.plans.intake import Intake, take_in
 from reelrank.session import is_small, materialize
 from reelrank.sources.store import Store, Write
 
@@ -16,28 +17,25 @@ log = logging.getLogger(__name__)
 
 BATCH_INTERVAL = "2 seconds"
 UNTIL_DRAINED = None
-BATCHES_PER_COMPACTION_CHECK = 100
-
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """The rows of one trigger, and their number."""
-
-    rows: DataFrame
-    size: int
 
 
 def start_stream(
     store: Store,
     name: str,
     stream: DataFrame,
-    writes_for: Callable[[MicroBatch], list[Write]],
+    writes_for: Callable[[Intake], list[Write]],
     interval: str | None = BATCH_INTERVAL,
+    ordered_by: Sequence[str] = (),
+    marks: Mapping[str, Any] | None = None,
+    ledger: str | None = None,
+    report: Callable[[DataFrame, Intake], Write] | None = None,
 ) -> StreamingQuery:
-    """Commit ``writes_for`` each micro-batch, every ``interval`` or, with None, until the source is drained.
+    """Commit ``writes_for`` the new rows of each micro-batch, every ``interval`` or, with None, until drained.
 
-    The batch's number is committed with its writes. After a failure Spark offers the last batch
-    again, and that number tells whether it has already been applied.
+    The batch's number is committed with its writes and any further ``marks``. After a failure Spark offers
+    the last batch again, and that number tells whether it has already been applied. Rows that come again in
+    another batch are recognised by :func:`take_in`; streams that read one feed may share its ``ledger``.
+    ``report`` makes a further write from the rows offered and their intake.
     """
     mark = f"stream:{name}"
 
@@ -49,14 +47,11 @@ def start_stream(
             return
         # A batch is read several times. That is cheapest from its own files if they are known to be small.
         rows = rows if is_small(rows) else materialize(rows)
-        size = rows.count()
-        log.info("%s: batch %d has %d rows", name, batch_id, size)
-        writes = writes_for(MicroBatch(rows, size)) if size else []
-        store.commit(*writes, marks={mark: batch_id})
-        if batch_id % BATCHES_PER_COMPACTION_CHECK == 0:
-            for write in writes:
-                if write.mode == "merge" and store.needs_compaction(write.table):
-                    store.compact(write.table)
+        batch = take_in(store, ledger or name, rows, ordered_by)
+        log.info("%s: batch %d has %d new rows", name, batch_id, batch.size)
+        writes = [*writes_for(batch), batch.record] if batch.size else []
+        writes += [report(rows, batch)] if report else []
+        store.commit(*writes, marks={mark: batch_id, **batch.marks, **(marks or {})})
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", store.progress_folder(name))
     return with_trigger(writer, interval).start()

@@ -8,23 +8,25 @@ from functools import partial
 from reelrank.functions.lists import RECS
 from reelrank.operators.catalog import MOVIE_TEXTS
 from reelrank.operators.changes import fold_by_key, fold_ratings, fold_tags
+from reelrank.operators.terms import fold_terms
 from reelrank.operators.tuning import TUNING_SCHEMA
 from reelrank.sources.store import Table
 
 RATING_SCHEMA = "uid bigint, mid bigint, score double, ts bigint"
 _MOVIE = "mid bigint, " + ", ".join(f"{text} string" for text in MOVIE_TEXTS)
 _EVENT = f"seq bigint, {RATING_SCHEMA}"
+_TURN = "struct<era:int,seq:bigint>"
 _REQUEST = "seq bigint, kind string, username string, uid bigint, mid bigint, arg string, num int, ts bigint"
 
 
-def _keyed(name: str, schema: str, *key: str, starts_empty: bool = False) -> Table:
+def _keyed(name: str, schema: str, *key: str, **traits) -> Table:
     """A table with one row per ``key``, which is looked up by the key's first column."""
-    return Table(name, schema, partial(fold_by_key, key=list(key)), key[0], starts_empty)
+    return Table(name, schema, partial(fold_by_key, key=list(key)), key[0], **traits)
 
 
-def _lists(name: str, key: str) -> Table:
+def _lists(name: str, key: str, *sources: Table) -> Table:
     """Lists can be long, and a reader decodes many rows of a row group at once, so groups are kept small."""
-    return Table(name, f"{key}, recs {RECS}", options={"parquet.block.size": str(16 * 2**20)})
+    return Table(name, f"{key}, recs {RECS}", sources=sources, options={"parquet.block.size": str(16 * 2**20)})
 
 
 def _log(name: str, schema: str) -> Table:
@@ -33,12 +35,21 @@ def _log(name: str, schema: str) -> Table:
 
 
 # The site's own records. Ratings, tags and the movie rows as delivered have no unique key.
-# Of several ratings of one pair, ``rerated`` marks the one that has been taking the new scores.
-MOVIES = Table("movies", _MOVIE)
-DELIVERED_MOVIES = Table("delivered_movies", _MOVIE)
-RATINGS = Table("ratings", f"{RATING_SCHEMA}, rerated boolean", fold_ratings, lookup_key="uid", optional=("rerated",))
+# Of several ratings of one pair, ``rerated`` marks the one that has been taking the new scores. ``first_event``
+# made a row and ``last_event`` gave it its score, unless it was loaded. Tags that users submitted have a ``seq``.
+MOVIES = _keyed("movies", _MOVIE, "mid")
+DELIVERED_MOVIES = Table("delivered_movies", _MOVIE, sources=(MOVIES,))
+RATINGS = Table(
+    "ratings",
+    f"{RATING_SCHEMA}, rerated boolean, first_event {_TURN}, last_event {_TURN}",
+    fold_ratings,
+    lookup_key="uid",
+    bookkeeping=("rerated", "first_event", "last_event"),
+)
 COMPACTED_RATINGS = Table("compacted_ratings", f"{RATING_SCHEMA}, n_rows bigint")
-TAGS = Table("movie_tags", "uid bigint, mid bigint, tag string, ts bigint", fold_tags, lookup_key="mid")
+TAGS = Table(
+    "movie_tags", "uid bigint, mid bigint, tag string, ts bigint, seq bigint", fold_tags, "mid", bookkeeping=("seq",)
+)
 USERS = _keyed(
     "app_users", "username string, uid bigint, is_first boolean, ts bigint, pref_genres array<string>", "username"
 )
@@ -51,35 +62,49 @@ DUMP_LINES = Table("dump_lines", "line_id bigint, file_name string, line string"
 REQUESTS = Table("requests", _REQUEST)
 
 # Popularity.
-RATING_COUNTS = _keyed("rating_counts", "mid bigint, n bigint", "mid")
-MONTHLY_COUNTS = _keyed("monthly_counts", "yearmonth int, mid bigint, n bigint", "mid", "yearmonth")
-AVERAGE_SCORES = _keyed("average_scores", "mid bigint, n bigint, total double, avg_score double", "mid")
-GENRE_LISTS = _lists("genre_lists", "genre string")
+RATING_COUNTS = _keyed("rating_counts", "mid bigint, n bigint", "mid", sources=(RATINGS,))
+MONTHLY_COUNTS = _keyed("monthly_counts", "yearmonth int, mid bigint, n bigint", "mid", "yearmonth", sources=(RATINGS,))
+AVERAGE_SCORES = _keyed(
+    "average_scores", "mid bigint, n bigint, total double, avg_score double", "mid", sources=(RATINGS,)
+)
+GENRE_LISTS = _lists("genre_lists", "genre string", RATINGS, MOVIES, GENRE_LABELS)
+STATISTICS = (RATING_COUNTS, MONTHLY_COUNTS, AVERAGE_SCORES, GENRE_LISTS)
 
 # The factor model, and the lists made from it or from genres.
 USER_FACTORS = Table("user_factors", "uid bigint, features array<double>, n_ratings bigint", optional=("n_ratings",))
 MOVIE_FACTORS = Table("movie_factors", "mid bigint, features array<double>, n_ratings bigint", optional=("n_ratings",))
 TUNING_RESULTS = Table("tuning_results", TUNING_SCHEMA)
-USER_LISTS = _lists("user_lists", "uid bigint")
-MOVIE_NEIGHBOURS = _lists("movie_neighbours", "mid bigint")
-CONTENT_LISTS = _lists("content_lists", "mid bigint")
+USER_LISTS = _lists("user_lists", "uid bigint", USER_FACTORS, MOVIE_FACTORS)
+MOVIE_NEIGHBOURS = _lists("movie_neighbours", "mid bigint", MOVIE_FACTORS)
+CONTENT_LISTS = _lists("content_lists", "mid bigint", MOVIES)
 
 # Search and serving.
-SEARCH_DOCUMENTS = _keyed("search_documents", f"{_MOVIE}, tags string", "mid")
-TERM_STATS = Table("term_stats", "field string, term string, mid bigint, tf bigint, dl bigint, df bigint")
-INDEXED_MOVIES = Table("indexed_movies", "mid bigint")
+SEARCH_DOCUMENTS = _keyed("search_documents", f"{_MOVIE}, tags string", "mid", sources=(MOVIES, TAGS))
+TERM_STATS = Table(
+    "term_stats",
+    "field string, term string, mid bigint, tf bigint, dl bigint, df bigint",
+    fold_terms,
+    optional=("df",),
+    sources=(MOVIES, TAGS),
+)
+INDEXED_MOVIES = _keyed("indexed_movies", "mid bigint", "mid")
 HOME_SHELVES = Table(
     "home_shelves", "username string, shelf string, rank int, mid bigint, name string, avg_score double"
 )
 
 # State and output of the rating streams.
 RECENT_QUEUES = _keyed(
-    "recent_queues", "uid bigint, recent array<struct<seq:bigint,mid:bigint,score:double>>", "uid", starts_empty=True
+    "recent_queues",
+    "uid bigint, recent array<struct<seq:bigint,mid:bigint,score:double>>, era int, n_in_era int",
+    "uid",
+    starts_empty=True,
+    bookkeeping=("era", "n_in_era"),
 )
 STREAM_LISTS = _keyed("stream_lists", f"uid bigint, seq bigint, recs {RECS}", "uid", starts_empty=True)
 RATING_JOURNAL = _log("rating_journal", "seq bigint, uid bigint, mid bigint, outcome string, line string")
 RATING_LOG = _log("rating_log", SERVER_LOG.schema)
 PARSED_EVENTS = _log("parsed_events", _EVENT)
+TOPIC_REPORT = _log("topic_report", "consumer string, topic_partition int, n_recovered bigint, n_repeated bigint")
 
 # Input that was set aside, with the reason.
 REJECTED_LINES = _log("rejected_lines", "file_name string, line string, reason string")
@@ -91,3 +116,8 @@ REFUSED_ACCOUNT_REQUESTS = _log("refused_account_requests", f"{_REQUEST}, reason
 REFUSED_TAG_REQUESTS = _log("refused_tag_requests", f"{_REQUEST}, reason string")
 
 BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+
+
+def ledger(job: str) -> Table:
+    """The input rows that a job has dealt with, and a hash of what each was about where their order matters."""
+    return _log(f"ledger_{job}", "seq bigint, subject bigint")

@@ -32,6 +32,22 @@ def top_movies(taste, movies: dict, limit: int = 20) -> list[tuple[int, float]]:
     return ranked({mid: np.dot(taste, vector) for mid, vector in movies.items()}, 0.0, limit)
 
 
+def live_lists(events: list[tuple], ratings: list[tuple], lists: dict) -> dict[int, list]:
+    """Each user's real-time list after their last event, from best-first similarity lists."""
+    final = {}
+    for uid in {event[1] for event in events}:
+        own = [event[2:4] for event in sorted(events) if event[1] == uid]
+        seen, scores = {row[1] for row in ratings if row[0] == uid} | dict(own).keys(), {}
+        for candidate in [mid for mid, _ in lists.get(own[-1][0], []) if mid not in seen][:20]:
+            similar = dict(lists.get(candidate, []))
+            if matches := [(similar[mid], score) for mid, score in own[-20:] if round(similar.get(mid, 0), 6) > 0.7]:
+                liked = sum(score > 3 for _, score in matches)
+                mood = np.log10(max(liked, 1) / max(len(matches) - liked, 1))
+                scores[candidate] = np.mean([sim * score for sim, score in matches]) + mood
+        final[uid] = ranked(scores, -np.inf)
+    return final
+
+
 def ridge(rows: list[tuple], fixed: dict, reg: float) -> dict:
     """The best vector for each key of the rows ``key, partner, score``, given the partners' vectors."""
     by_key = defaultdict(list)

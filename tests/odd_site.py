@@ -62,7 +62,8 @@ def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, table_rows in rows.items():
         table = tables.BY_NAME[name]
-        schema = ", ".join(column for column in table.schema.split(", ") if not column.startswith(table.optional))
+        left_out = table.optional + table.bookkeeping
+        schema = ", ".join(column for column in table.schema.split(", ") if not column.startswith(left_out))
         pq.write_table(arrow_table(table_rows, schema), folder / f"{name}.parquet")
     return str(folder)
 

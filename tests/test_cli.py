@@ -7,6 +7,7 @@ from reelrank.operators.als import AlsSettings
 from reelrank.plans import training
 from reelrank.queries import loading_sql, maintenance_sql, popularity_sql, search_sql, streams_sql
 from reelrank.sources import feeds
+from reelrank.sources.store import OutdatedTableError
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -44,7 +45,6 @@ def test_tuning_names_the_winner(run):
         ("lists", tables.USER_LISTS),
         ("content", tables.CONTENT_LISTS),
         ("shelves {base}/requests.parquet", tables.HOME_SHELVES),
-        ("retrain --events {base}/rating_events.parquet --ranks 2 --regs 1 --iterations 1", tables.STREAM_LISTS),
     ],
     ids=lambda value: value.split()[0] if isinstance(value, str) else value.name,
 )
@@ -54,6 +54,25 @@ def test_job_publishes_its_table(run, store, delivery, odd_dir, arguments, table
     assert store.read(table).count() > 0
 
 
+def test_serving_after_retraining_answers_from_the_new_model(run, spark, store, odd_dir, tmp_path):
+    store.read(tables.REQUESTS).where("kind = 'wish'").write.parquet(str(tmp_path / "wishes"))
+    with pytest.raises(OutdatedTableError):
+        run("serve", tmp_path / "wishes")
+    run("retrain", "--events", f"{odd_dir}/rating_events.parquet", "--ranks", 2, "--regs", 1, "--iterations", 1)
+    run("serve", tmp_path / "wishes", "--output", tmp_path / "answers")
+    served = set(rows_of(spark.read.parquet(str(tmp_path / "answers")).select("mid", "score")))
+    learned = set(rows_of(store.read(tables.USER_LISTS).selectExpr("inline(recs)")))
+    assert len(served & learned) > 0.5 * len(served) > 0 and store.read(tables.STREAM_LISTS).count() > 0
+
+
+def test_an_export_is_replaced_only_on_request(run, spark, odd_rows, tmp_path):
+    for _ in range(2):
+        run("export", "movies", "--format", "json", "--option", f"path={tmp_path}/movies", "--mode", "replace")
+    assert spark.read.json(f"{tmp_path}/movies/edition-00000002").count() == len(odd_rows["movies"])
+    with pytest.raises(OutdatedTableError):
+        run("export-site", tmp_path, "--replace")
+
+
 def test_changes_then_compaction(run, store, odd_dir):
     run("index")
     assert_matches_sql(store.read(tables.TERM_STATS), search_sql.TERM_STATS, odd_dir)
@@ -81,7 +100,9 @@ def test_requests_stream_from_exported_json(run, store, odd_dir, tmp_path):
 def test_sql_and_ready_made_queries(run, spark, odd_dir, odd_rows, tmp_path):
     shown = run("sql", "ids=SELECT mid FROM movies", "total=SELECT 1000 * count(*) AS n FROM ids")
     assert str(1000 * len(odd_rows["movies"])) in shown
-    run("query", "genre_top_movies", "--output", tmp_path / "result")
+    with pytest.raises(SystemExit):
+        run("query", "genre_top_movies")
+    cli.main(["--base", odd_dir, "query", "genre_top_movies", "--output", str(tmp_path / "result")], spark)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), popularity_sql.GENRE_TOP_MOVIES, odd_dir)
 
 

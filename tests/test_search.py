@@ -1,9 +1,10 @@
 """Search beyond the ready-made queries: sharded corpora, index upkeep and typos."""
 
+import math
 import random
 
 from reelrank import tables
-from reelrank.operators import fuzzy, search, terms
+from reelrank.operators import fuzzy, search, skew, terms
 from reelrank.operators.changes import delete_by_key, screen_tags
 from reelrank.operators.ranking import unpack_recs
 from reelrank.plans import maintenance, publishing
@@ -11,7 +12,18 @@ from reelrank.plans.serving import Site
 from reelrank.queries import search_sql
 from reelrank.queries.search import HIT_COLUMNS
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of, run_sql
+
+
+def test_scores_worked_by_hand_with_a_word_that_every_movie_holds(spark):
+    rows = [(1, "The sea", "the the storm"), (2, "The", "the sea sea sea calm"), (3, "The end of", "the")]
+    texts = terms.catalog_texts(frame(spark, rows, "mid bigint, name string, descri string"), search.SEARCH_FIELDS)
+    found = search.text_search(frame(spark, [("SEA, the sea",), ("none",)], "query string"), terms.term_counts(texts))
+    everywhere, once = math.log(1 + 0.5 / 3.5), math.log(1 + 2.5 / 1.5)
+    by_synopsis, by_title = everywhere * 2.2 / 2.8 + once * 6.6 / 4.8, everywhere + once
+    assert_same_rows(found.drop("query"), [(1, 2, by_synopsis), (2, 1, by_title), (3, 3, everywhere * 2.2 / 1.6)])
+    assert [node for node in ("Python", "Arrow", "Pandas") if node in plan_of(found)] == []
+    assert "WindowGroupLimit" in plan_of(found)
 
 
 def test_text_search_over_many_shards(store, odd_dir):
@@ -22,8 +34,8 @@ def test_text_search_over_many_shards(store, odd_dir):
     assert_same_rows(found, [hit[:4] for hit in hits if hit[1] <= 7])
 
 
-def test_more_like_this_over_many_shards_and_query_blocks(store, odd_dir, monkeypatch):
-    monkeypatch.setattr(search, "LARGEST_QUERY_BLOCK", 60)
+def test_more_like_this_over_many_shards_without_a_broadcast(store, odd_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     movies = store.read(tables.MOVIES)
     corpus = search.weigh_terms(terms.pooled_term_counts(terms.document_texts(movies, store.read(tables.TAGS))), 200)
     assert corpus.shards > 3

@@ -41,7 +41,7 @@ def test_crowded_cells_are_cut_into_tiles_without_losing_a_pair(spark, users, mo
     parts = tiles.best_matches_in_cells(seekers, targets, MatchRule(0.0, 9), tile_rows=60)
     reachable = {mid: vector for mid, vector in movies.items() if mid % 5 < 2}
     expected = [(uid, brute_force.top_movies(taste, reachable, 9)) for uid, taste in users.items() if uid]
-    assert_same_rows(tiles.merge_lists(parts, ["uid"], 9).select("uid", "recs"), expected)
+    assert_same_rows(tiles.merge_lists(parts, ["uid"], 9, n_lists=2_000).select("uid", "recs"), expected)
 
 
 def test_cosine_threshold_is_strict_and_ignores_scale(spark):

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelrank import session
@@ -29,6 +30,27 @@ def large_tables(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of everything that jobs write or checkpoint on the way to their results."""
+    seen = []
+
+    def record(owner: type, method: str) -> None:
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            seen.append(rows._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrameWriter, "save")
+    record(DataFrameWriter, "parquet")
+    record(type(spark.range(0)), "checkpoint")
+    return seen
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_key_with_a_third_of_the_rows_is_split_in_a_join_to_an_aggregate(spark, how):
     rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "md5(string(id)) AS load")
@@ -110,7 +132,8 @@ def test_previous_items_do_not_depend_on_slicing(spark, visits, slice_rows):
         "guess_movies",
     ],
 )
-def test_query_is_right_and_free_of_cross_joins_on_the_path_for_large_tables(spark, odd_dir, large_tables, name):
+def test_query_is_right_and_free_of_cross_joins_on_the_path_for_large_tables(spark, odd_dir, large_tables, plans, name):
     result = all_queries()[name](spark, odd_dir)
     assert_matches_sql(result, statement_of(name), odd_dir)
-    assert [node for node in ("Broadcast", "CartesianProduct", "BatchEvalPython") if node in plan_of(result)] == []
+    everything = "".join([*plans, plan_of(result)])
+    assert [node for node in ("Broadcast", "CartesianProduct", "BatchEvalPython") if node in everything] == []

@@ -1,4 +1,4 @@
-"""The table store: atomic commits, merged changes, bucketed lookups and outside sources."""
+"""The table store: atomic commits, merged changes, keyed lookups and outside sources."""
 
 from functools import partial
 from pathlib import Path
@@ -9,17 +9,17 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from reelrank import tables
 from reelrank.operators.changes import fold_by_key
-from reelrank.sources import store as store_module
-from reelrank.sources.connectors import export_table, import_table
-from reelrank.sources.files import Folder
-from reelrank.sources.manifest import ConcurrentWriteError, Manifests, Parts
-from reelrank.sources.store import Store, Table
+from reelrank.plans.upkeep import compact_where_due
+from reelrank.sources.connectors import Collections, export_table, import_table
+from reelrank.sources.manifest import ConcurrentWriteError
+from reelrank.sources.store import OutdatedTableError, Store, Table
 from reelrank.sources.views import sql_views
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 SCHEMA = "id bigint, value string"
 LOG = Table("log", SCHEMA, starts_empty=True)
 KEYED = Table("keyed", SCHEMA, partial(fold_by_key, key=["id"]), lookup_key="id")
+DERIVED = Table("derived", SCHEMA, KEYED.fold, sources=(KEYED,))
 
 
 @pytest.fixture
@@ -57,37 +57,67 @@ def test_changes_merge_in_commit_order_and_survive_compaction(spark, root):
     assert_same_rows(store.history(KEYED), [(1, "y", False, None), (3, "back", False, None)])
 
 
-def test_many_appends_are_gathered_into_few_folders(spark, root, monkeypatch):
-    monkeypatch.setattr(store_module, "GATHER", 3)
-    store = Store(spark, root)
+def test_upkeep_gathers_many_appends_into_one_folder(spark, root):
+    store, table = Store(spark, root), tables.RATING_LOG
     for index in range(13):
-        store.commit(LOG.append(frame(spark, [(index, "x")], SCHEMA)))
-    assert_same_rows(store.read(LOG), [(index, "x") for index in range(13)])
-    assert len({Path(file).parent for file in store.read(LOG).inputFiles()}) == 3
+        store.commit(table.append(frame(spark, [(index, "x")], table.schema)))
+    assert (compact_where_due(store), compact_where_due(store, many_folders=13)) == ([], [table.name])
+    assert_same_rows(Store(spark, root).read(table), [(index, "x") for index in range(13)])
+    assert len({Path(file).parent for file in store.read(table).inputFiles()}) == 1
 
 
-def test_a_lookup_in_a_large_table_opens_only_the_buckets_of_its_keys(spark, root):
-    store = Store(spark, root, bucket_bytes=2_000)
-    store.commit(KEYED.replace(spark.range(600).selectExpr("id", "md5(string(id)) AS value")))
-    whole = rows_of(store.read(KEYED))
-    assert store.needs_compaction(KEYED)
-    store.compact(KEYED)
-    assert not store.needs_compaction(KEYED)
+def test_a_lookup_scans_no_more_rows_when_the_table_grows_tenfold(spark, root):
+    def rows_scanned(n_rows: int) -> int:
+        store, keys = Store(spark, root), range(7, n_rows, n_rows // 25)
+        store.commit(KEYED.replace(spark.range(n_rows).selectExpr("id", "string(id) AS value").repartition(3)))
+        store.compact(KEYED)
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = store.read(KEYED, frame(spark, zip([*keys, -1, None]), "id int"))
+            assert_same_rows(found, [(key, str(key)) for key in keys])
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
 
-    found = store.read(KEYED, frame(spark, [(5,), (77,), (-1,)], "id int"))
-    assert_same_rows(found, [row for row in whole if row[0] in (5, 77)])
-    assert len(found.inputFiles()) <= 3 < 8 < len(store.read(KEYED).inputFiles())
-    assert_same_rows(store.read(KEYED), whole)
+    assert max(rows_scanned(100_000), rows_scanned(1_000_000)) <= 25 * 1_000
 
 
 def test_two_writers_may_share_a_store_but_not_a_table(spark, root):
-    first, second = Manifests(Folder(spark, root)), Manifests(Folder(spark, root))
-    start = first.latest()
-    second.publish(start, {"a": Parts(rows=["one"])}, {})
-    first.publish(start, {"b": Parts(rows=["two"])}, {})
-    with pytest.raises(ConcurrentWriteError):
-        first.publish(start, {"a": Parts(rows=["three"])}, {})
-    assert second.latest().tables == {"a": Parts(rows=["one"]), "b": Parts(rows=["two"])}
+    first, second, rows = Store(spark, root), Store(spark, root), frame(spark, [(1, "a")], SCHEMA)
+    with first.transaction() as draft:
+        draft.commit(LOG.append(rows))
+        second.commit(KEYED.replace(rows))
+        assert (draft.has(LOG), draft.has(KEYED), second.has(LOG)) == (True, False, False)
+    with pytest.raises(ConcurrentWriteError), first.transaction() as draft:
+        draft.commit(LOG.append(rows))
+        draft.commit(KEYED.replace(rows.limit(0)))
+        second.commit(KEYED.merge(frame(spark, [(1, "b")], SCHEMA)))
+    assert (rows_of(first.read(LOG)), rows_of(first.read(KEYED))) == ([(1, "a")], [(1, "b")])
+
+
+@pytest.mark.parametrize("changes_only", [False, True])
+def test_compaction_and_a_stream_do_not_disturb_each_other(spark, root, changes_only):
+    stream, upkeep = Store(spark, root), Store(spark, root)
+    stream.commit(KEYED.replace(frame(spark, [(1, "a"), (2, "a"), (3, "a")], SCHEMA)))
+    stream.commit(KEYED.merge(frame(spark, [(1, "b"), (2, "b")], SCHEMA)))
+    with stream.transaction() as slow_batch, upkeep.transaction() as compaction:
+        compaction.compact(KEYED, changes_only)
+        slow_batch.commit(KEYED.merge(frame(spark, [(2, "c")], SCHEMA)))
+    with upkeep.transaction() as compaction:
+        compaction.compact(KEYED, changes_only)
+        stream.commit(KEYED.merge(frame(spark, [(3, "d")], SCHEMA)))
+    assert_same_rows(stream.read(KEYED), [(1, "b"), (2, "c"), (3, "d")])
+
+
+def test_a_derived_table_is_outdated_by_a_change_to_its_source_but_not_by_compaction(spark, root):
+    store, rows = Store(spark, root), frame(spark, [(1, "a")], SCHEMA)
+    with pytest.raises(OutdatedTableError, match="not been published"):
+        store.read_current(DERIVED)
+    store.commit(KEYED.replace(rows), DERIVED.replace(rows))
+    store.compact(KEYED)
+    assert store.is_current(DERIVED)
+    store.commit(KEYED.merge(rows))
+    with pytest.raises(OutdatedTableError, match="older"):
+        store.read_current(DERIVED)
+    with pytest.raises(OutdatedTableError, match="rebuilt"):
+        store.commit(DERIVED.merge(rows))
 
 
 def test_misuse_is_reported(spark, root):
@@ -112,6 +142,21 @@ def test_a_table_survives_export_and_import_and_nothing_is_overwritten(store, tm
     assert_same_rows(store.read(tables.DELIVERED_MOVIES), odd_rows["movies"])
 
 
+@pytest.mark.parametrize("format", ["json", "parquet"])
+def test_replacing_a_collection_is_a_choice_and_removes_only_what_this_run_wrote(spark, tmp_path, format):
+    rows, outside = frame(spark, [(1, ""), (2, None)], SCHEMA), Collections(spark, str(tmp_path), format)
+    Collections(spark, str(tmp_path), format).write({"ours": rows.limit(1), "other": rows})
+    with pytest.raises(FileExistsError, match="choose to replace"):
+        outside.write({"ours": rows})
+    (tmp_path / "ours/edition-00000002").mkdir()
+    assert outside.read("ours", SCHEMA).count() == 1
+    for content in (rows, rows.limit(0)):
+        outside.write({"ours": content}, replace=True)
+        assert_same_rows(outside.read("ours", SCHEMA), content)
+    assert_same_rows(outside.read("other", SCHEMA), rows)
+    assert sorted(path.name[-1] for path in (tmp_path / "ours").iterdir()) == ["1", "2", "4"]
+
+
 def test_a_typed_scan_ignores_further_fields_of_a_document(spark, root, tmp_path):
     documents = tmp_path / "documents.json"
     documents.write_text('{"_id": {"oid": "a1"}, "id": 9007199254740993, "value": ""}\n{"id": 2}\n')

@@ -21,11 +21,11 @@ from reelrank.llm.text import TextBlock, ranges
 
 LABELS = ("harmless", "name", "secret", "number")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
-TRAINING_TEXTS = 1_000
+TRAINING_TEXTS = 1_200
 MIN_BELIEF = 0.75
 
 
-def train_tagger(extra_examples: Sequence[tuple[str, Sequence[Span]]] = (), steps: int = 80, l2: float = 0.2) -> Field:
+def train_tagger(extra_examples: Sequence[tuple[str, Sequence[Span]]] = (), steps: int = 80, l2: float = 0.1) -> Field:
     """Fit the field to generated texts, and to any texts of your own with their spans of the kinds in ``LABELS``."""
     texts, spans = zip(*make_examples(TRAINING_TEXTS), *extra_examples)
     tagged = _TaggedBlock(pa.array(texts))
@@ -40,7 +40,7 @@ def find_personal_data(docs: DataFrame, tagger: Field, keep: Sequence[str] = ("d
     """The columns in ``keep`` and each row's ``spans`` of ``kind, start, end``, by start and then as in ``KINDS``.
 
     Positions are code points and the end is exclusive. A null or empty text has no spans. Spans of different
-    patterns may overlap; the field only adds spans beside them.
+    kinds may overlap; the field only ever adds to those of the patterns.
     """
     schema = "spans array<struct<kind: string, start: long, end: long>>"
     return annotate(docs, lambda texts: [find_spans(texts, tagger)], schema, keep)
@@ -87,12 +87,12 @@ class _TaggedBlock:
         self._origins = self._points(self.block.bounds)
 
     def tokens_in(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
-        """Marks the tokens that overlap a span of their text."""
+        """Marks the tokens that lie within a span of their text."""
         points = [self._origins[row] + np.array(span[1:]) for row, found in enumerate(spans) for span in found]
         starts, ends = self._bytes(np.array(points, np.int64).reshape(-1, 2)).T
-        firsts = np.searchsorted(self.tokens.ends, starts, side="right")
+        firsts, beyond = np.searchsorted(self.tokens.starts, starts), np.searchsorted(self.tokens.ends, ends, "right")
         marked = np.zeros(len(self.tokens.starts), bool)
-        marked[ranges(firsts, np.searchsorted(self.tokens.starts, ends) - firsts)] = True
+        marked[ranges(firsts, np.maximum(beyond - firsts, 0))] = True
         return marked
 
     def places(self, firsts: np.ndarray, lasts: np.ndarray) -> list[list[int]]:

@@ -24,10 +24,14 @@ PERSONAL_PHRASES = (
     "{secret_cue} {link} {secret:code}",
     "{secret_cue} {secret:code}",
     "{secret:key}",
+    "{word}. {secret:key} {Word}",
+    "{word}.\n{secret:key} {Word}",
+    "{WORD} | {secret:key} | {number:long} | {WORD}",
     "{number_cue} {number:grouped}",
     "{number_cue}: {number:grouped}",
     "{number_cue} {link} {number:grouped}",
     "{number:long}",
+    "{word} {number:long} {Word}",
 )
 HARMLESS_PHRASES = (
     "{Word} {Word}",
@@ -46,6 +50,10 @@ HARMLESS_PHRASES = (
     "{word}. {Given} {word}",
     "{word}.\n{Given}, {word}",
     "{word}. {Given}",
+    "{Link} {Link} {Link} {Link} {Link} {Link}",
+    "{Word} {link} {Word} {Word}",
+    "{Word}{Word} {word}",
+    "{word} {word}{Word}",
     "{year}",
     "{year}-{small}-{small}",
     "{small} {word} {small}{small}",
@@ -58,6 +66,8 @@ HARMLESS_PHRASES = (
     "{number_cue} {word} {small}",
     "{word}-{word}{small} {Initial}",
 )
+OPENINGS = ("{Word} {word} ", "{Word} {word}, ", "")
+CLOSINGS = (" {word}. ", " {word}.\n", ", {word}. ", ". ", ".\n", "\n")
 NUMBER_FORMS = ("###-###-####", "### ### ####", "###-##-####", "#### #### ####", "########", "###) ###-####")
 
 
@@ -88,11 +98,10 @@ class _Draft:
         phrases = chance.sample(PERSONAL_PHRASES, chance.randint(0, 2))
         for field, repeat in (("{name:", "{name:family}"), ("{secret:code}", "{secret:code}")):
             phrases += [repeat] * chance.randint(0, 3) * any(field in phrase for phrase in phrases)
-        phrases += chance.sample(HARMLESS_PHRASES, 3)
+        phrases += chance.sample(HARMLESS_PHRASES, 4)
         chance.shuffle(phrases)
         for phrase in phrases:
-            opening, closing = chance.choice(("{Word} {word} ", "{Word} {word}, ", "")), chance.choice((" {word}", ""))
-            self._add(opening + phrase + closing + chance.choice((". ", ".\n")))
+            self._add(chance.choice(OPENINGS) + phrase + chance.choice(CLOSINGS))
         return self._text, self._spans
 
     def _add(self, template: str) -> None:

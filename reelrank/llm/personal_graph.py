@@ -45,7 +45,7 @@ SHAPE = {name: number for number, name in enumerate(SHAPES)}
 # What can stand between two tokens.
 SPACE, STOP, ASSIGNMENT, JOINT, BRACKET, OTHER, LINE = range(7)
 VALUES = 16
-TEMPLATES = 10
+TEMPLATES = 11
 N_FEATURES = TEMPLATES * VALUES**2
 MIN_SKIP_BYTES = 3
 
@@ -78,6 +78,7 @@ def token_graph(block: TextBlock, tokens: Tokens, settled: np.ndarray) -> tuple[
     left = np.where(gap_before == LINE, len(SHAPES), shape[nodes - 1])
     right = np.where(gap_after == LINE, len(SHAPES), shape[following])
     pairs = (
+        (np.zeros_like(own), 0),
         (own, 0),
         (own, word[nodes]),
         (own, cue[nodes]),

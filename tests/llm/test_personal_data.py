@@ -85,10 +85,16 @@ def test_held_out_examples_are_found_and_clean_texts_left_alone(tagger):
     )
     assert len(found & wanted) >= 0.9 * max(len(found), len(wanted))
     chance = random.Random(3)
-    clean = [make(chance, 200) for make in (prose, junk) * 50] + ["Licensed under the Apache License, Version 2.0."]
+    clean = [make(chance, 200) for make in (prose, junk) * 50]
+    clean += ["Licensed under the Apache License, Version 2.0.", "Was " * 90, "Use it. McLeanings is a camelCase word."]
     assert not any(find_spans(pa.array(clean), tagger))
 
 
+def test_a_secret_is_found_whole_even_if_a_card_number_hides_in_it(tagger):
+    secret = "068c4111111111111111d35406d6b34bf01ab"
+    assert mentions(f'my token = "{secret}"', tagger) == [("secret", secret), ("card", "4111111111111111")]
+
+
 def test_spans_and_redaction_on_odd_rows(spark, tagger):
     text = 'é😀 mail 10.0.0.1@host.example, token = "0a1b2c3d4e5f60718293" für 日本 John Smith, 4111 1111 1111 1111'
     rows = [*enumerate(AWKWARD_TEXTS), (None, text), (None, text)]

@@ -19,7 +19,7 @@ from reelrank.llm.boosting import sigmoid
 from reelrank.llm.frames import annotate, bounded_sample, map_blocks, thinned, whole_text
 from reelrank.llm.html_blocks import HEADINGS, Block, Element, Page
 from reelrank.llm.mincut import minimum_cut
-from reelrank.session import spread, stage
+from reelrank.session import stage
 
 TRAINING_PAGES = 2_000
 TRAINING_BLOCKS = 50_000
@@ -43,7 +43,7 @@ CAPACITY_UNIT = 0.001
 def train_block_classifier(
     pages: DataFrame, max_pages: int = TRAINING_PAGES, max_blocks: int = TRAINING_BLOCKS
 ) -> np.ndarray:
-    """Logistic weights from at most ``max_blocks`` blocks of about ``max_pages`` pages, chosen by a hash.
+    """Logistic weights from at most ``max_blocks`` blocks of about ``max_pages`` different pages, chosen by a hash.
 
     Pages that mark their main text supply the labels, and the classifier carries them over to pages that
     don't. Where there are none, the result is ``PRIOR_WEIGHTS``.
@@ -58,7 +58,7 @@ def train_block_classifier(
                 labels += [mark > 0 for mark in marks]
         return [features, labels]
 
-    chosen = spread(thinned(pages.select(whole_text("html").alias("text")), max_pages, "text"))
+    chosen = thinned(pages.select(whole_text("html").alias("text")), max_pages, "text").distinct()
     labelled = stage(map_blocks(chosen, examples, "features array<double>, label boolean"))
     sample = bounded_sample(labelled.groupBy("features", "label").count(), max_blocks, "features").toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ SPELLINGS = {
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license, text`` for the built-in texts and notices. Add rows of your own to recognise more."""
-    return spark.createDataFrame(pa.table(list(zip(*wordings())), names=["license", "text"]))
+    listed = F.lit(json.dumps([{"license": identifier, "text": text} for identifier, text in wordings()]))
+    return spark.range(1).select(F.inline(F.from_json(listed, "array<struct<license: string, text: string>>")))
 
 
 def canonical(text: Column) -> Column:

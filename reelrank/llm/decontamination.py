@@ -96,7 +96,7 @@ class ItemIndex:
     def search(self, block: pa.RecordBatch) -> list:
         """The columns of the leaks in a block of documents."""
         passages, best = Passages(block["text"], self._vocabulary), {}
-        for (row, item, origin), cosine in sorted(self._alignments(passages).items()):
+        for (row, item, origin), cosine in sorted(self._alignments(passages).items(), key=lambda entry: -entry[1]):
             known = best.get((row, item))
             if known is None or known[1] < 1:
                 found = self._verify(passages.hashes[passages.bounds[row] : passages.bounds[row + 1]], item, origin)

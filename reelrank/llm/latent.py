@@ -98,9 +98,11 @@ def fit_latent_space(texts: DataFrame, queries: DataFrame, rank: int = RANK) ->
     """Fit the space to every passage in the ``text`` of both tables.
 
     Corpus rows are scaled so that the queries hold ``QUERY_SHARE`` of the matrix's energy at any corpus size.
+    The sketch draws its random signs from a hash of the whole row, so copies of a text do not pile up in it.
     """
     vocabulary, width = _vocabulary_of(queries), rank + OVERSAMPLING
-    rows = texts.select("text", F.lit(0).alias("side")).union(queries.select("text", F.lit(1).alias("side")))
+    corpus, asked = (table.select("text", F.xxhash64(*table.columns).alias("seed")) for table in (texts, queries))
+    rows = corpus.withColumn("side", F.lit(0)).union(asked.withColumn("side", F.lit(1)))
 
     def add_sketch(total: np.ndarray, block: pa.RecordBatch) -> None:
         """By side and column: the sketch, then the document frequency, which in column 0 counts the passages."""
@@ -115,7 +117,7 @@ def fit_latent_space(texts: DataFrame, queries: DataFrame, rank: int = RANK) ->
             place, sign = np.divmod((lots % np.uint64(2 * width)).astype(np.int64), 2)
             np.add.at(flat, (cells + place[:, None]).ravel(), np.repeat(2.0 * sign - 1, PASSAGE_TERMS))
 
-    sums = sum_over_blocks(rows.withColumn("seed", F.xxhash64("text")), add_sketch, (2, vocabulary.size, width + 1))
+    sums = sum_over_blocks(rows, add_sketch, (2, vocabulary.size, width + 1))
     frequencies, n_passages = sums[:, :, width], sums[:, 0, width]
     idf = np.log((n_passages.sum() + 1) / (frequencies.sum(axis=0) + 0.5))
     idf[0] = 0

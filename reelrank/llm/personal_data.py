@@ -11,6 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.llm.crf import Field, train_field
 from reelrank.llm.frames import annotate
@@ -46,17 +47,22 @@ def find_personal_data(docs: DataFrame, tagger: Field, keep: Sequence[str] = ("d
     return annotate(docs, lambda texts: [find_spans(texts, tagger)], schema, keep)
 
 
-def redact_personal_data(docs: DataFrame, tagger: Field, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep``, the ``text`` with a mark such as ``[EMAIL]`` for each span, and its ``n_chars``.
+def redact_personal_data(docs: DataFrame, tagger: Field) -> DataFrame:
+    """``docs`` with a mark such as ``[EMAIL]`` in place of each span, and ``n_chars`` counted anew if it has that.
 
-    Overlapping spans become one mark. A text without personal data is unchanged, and a null one becomes empty.
+    Overlapping spans become one mark. A row without personal data is unchanged, nulls included.
     """
 
     def redact(texts: pa.Array) -> list:
-        redacted = list(map(_redacted, texts.to_pylist(), find_spans(texts, tagger)))
-        return [redacted, [len(text) for text in redacted]]
-
-    return annotate(docs, redact, "text string, n_chars long", keep)
+        spans = find_spans(texts, tagger)
+        return [list(map(_redacted, texts.to_pylist(), spans)), list(map(bool, spans))]
+
+    rows = docs.select(F.struct("*").withField("text", F.col("text").isNotNull()).alias("row"), "text")
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("changed"), length).otherwise(F.col("row.n_chars")))
+    return annotate(rows, redact, "text string, changed boolean", ["row"]).select(row.alias("row")).select("row.*")
 
 
 def find_spans(texts: pa.Array, tagger: Field) -> list[list[Span]]:

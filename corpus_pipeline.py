@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import decontamination, jaccard, language, personal_data
-from reelrank.llm.frames import quoted
 from reelrank.llm.queries import packing_layout, read_table
 from reelrank.session import configure, stage
 
@@ -40,9 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and count ``n_chars`` anew."""
-    redacted = personal_data.redact_personal_data(docs, personal_data.train_tagger(), keep=docs.columns)
-    return redacted.select(*map(quoted, docs.columns))
+    """Replace personal data by marks such as ``[EMAIL]``, and count ``n_chars`` anew where it was."""
+    return personal_data.redact_personal_data(docs, personal_data.train_tagger())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

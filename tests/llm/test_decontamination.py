@@ -68,10 +68,10 @@ def test_recall_against_comparing_every_pair_with_far_more_items_than_dimensions
     items = [prose(chance, chance.randint(12, 90)) for _ in range(500)]
     planted = [reworded(chance, items[place], (0, 0.15, 0.3)[place % 3]) for place in range(90)]
     texts = [f"{prose(chance, chance.randint(0, 60))} {part} {prose(chance, 30)}" for part in planted + [""] * 30]
-    expected = set()
+    expected, split = set(), list(map(terms, texts))
     for item_id, item in enumerate(map(terms, items)):
         pattern, span, least = Subsequences(item), -(-3 * len(item) // 2), criteria.min_share * len(item)
-        expected |= {(n, item_id) for n, text in enumerate(map(terms, texts)) if pattern.best_overlap(text, span, least)}
+        expected |= {(n, item_id) for n, text in enumerate(split) if pattern.best_overlap(text, span, least)}
 
     leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), block_bytes=70_000)
     found = {row[:2] for row in rows_of(leaks)}
@@ -100,6 +100,7 @@ def test_an_empty_table_on_either_side(spark, rows, items):
 
 def test_the_query_finds_just_the_items_that_the_sample_documents_contain(spark, samples):
     folder = str(samples / "sf0.01")
-    _, expected = run_sql("SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)", folder)
+    containing = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    _, expected = run_sql(containing, folder)
     assert expected
     assert_same_rows(queries.benchmark_leaks(spark, folder).select("doc_id", "item_id"), expected)

@@ -36,9 +36,8 @@ def test_texts_and_notices_with_built_in_functions_only(spark):
 def test_a_catalogue_of_your_own_that_is_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     rows = [("Own", "Do as you like."), ("Twin", "DO AS YOU LIKE"), ("Blank", "..."), ("Null", None), (None, "one")]
-    found = scan_licenses(
-        documents(spark, [(1, "do as\nyou like!"), (2, ""), (3, "one")]), frame(spark, rows, "license string, text string")
-    )
+    docs = documents(spark, [(1, "do as\nyou like!"), (2, ""), (3, "one")])
+    found = scan_licenses(docs, frame(spark, rows, "license string, text string"))
     assert_same_rows(found, [(1, ["Own", "Twin"], True), (2, [], False), (3, [], False)])
 
 

@@ -19,6 +19,7 @@ from reelrank.sources.store import Store, Write
 
 ERA_MARK = "rating_era"
 EVENT_FEED = "rating_events"
+TAG_LEDGER = "tag_requests"
 
 
 class Intake(NamedTuple):

@@ -15,9 +15,10 @@ from reelrank.operators.content import content_neighbours
 from reelrank.operators.skew import anti_join, broadcast_if_small
 from reelrank.operators.terms import document_texts, reindexed_terms, term_stats
 from reelrank.session import materialize, stage
-from reelrank.sources.store import Store, Write
+from reelrank.sources.store import Store, Write, atomic
 
 
+@atomic
 def publish_statistics(store: Store) -> None:
     """Replace the rating counts, monthly counts, averages and genre lists, reading the ratings once."""
     monthly = stage(statistics.monthly_rating_counts(store.read(tables.RATINGS)))
@@ -31,17 +32,20 @@ def publish_statistics(store: Store) -> None:
     )
 
 
+@atomic
 def publish_content_lists(store: Store, max_neighbours: int | None = None) -> None:
     """Replace each movie's list of movies with similar genres: all of them, or the nearest ``max_neighbours``."""
     store.commit(tables.CONTENT_LISTS.replace(content_neighbours(store.read(tables.MOVIES), max_neighbours)))
 
 
+@atomic
 def publish_search_documents(store: Store) -> None:
     """Replace the search corpus with the catalog and its tags."""
     documents = movies_with_tags(store.read(tables.MOVIES), store.read(tables.TAGS, bookkeeping=True))
     store.commit(tables.SEARCH_DOCUMENTS.replace(documents))
 
 
+@atomic
 def publish_term_stats(store: Store) -> None:
     """Replace the term table with that of the whole catalog and its tags."""
     movies = store.read(tables.MOVIES)
@@ -49,11 +53,11 @@ def publish_term_stats(store: Store) -> None:
     store.commit(tables.TERM_STATS.replace(terms), tables.INDEXED_MOVIES.replace(movies))
 
 
+@atomic
 def publish_index(store: Store) -> None:
     """Replace the search documents and the term table together."""
-    with store.transaction() as draft:
-        publish_search_documents(draft)
-        publish_term_stats(draft)
+    publish_search_documents(store)
+    publish_term_stats(store)
 
 
 def catch_up(store: Store) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -201,6 +201,12 @@ class Site:
         entries = shared.agg(F.collect_list(F.struct(*shared.columns))).scalar()
         return personal.unionByName(asked.withColumn("entries", entries).selectExpr("username", "inline(entries)"))
 
+    def prepare(self, kinds: Sequence[str]) -> None:
+        """Work out once what several kinds of request share, before they are answered side by side."""
+        for shared, needing in (("index", {"search", "genres"}), ("documents", {"like", "guess", "home"})):
+            if needing.intersection(kinds):
+                getattr(self, shared)
+
     def answer(self, kind: str, requests: DataFrame) -> DataFrame:
         """``ANSWER_COLUMNS`` for requests of one of the ``LIST_KINDS``. But for 'home', ``shelf`` is the kind."""
         rows = _ANSWERS[kind](self, requests).withColumnRenamed("rec_score", "score").withColumn("kind", F.lit(kind))
@@ -250,6 +256,7 @@ def serve(store: Store, requests: DataFrame, averages: bool = True) -> DataFrame
     if not averages:
         site.averages = nothing.selectExpr("mid", "seq AS n", "avg_score")
     kinds = sorted(row.kind for row in of_kind(requests, *LIST_KINDS).select("kind").distinct().collect())
+    site.prepare(kinds)
     answers = in_parallel(store.spark, lambda kind: site.answer(kind, of_kind(requests, kind)), kinds)
     return reduce(DataFrame.union, answers, nothing).select(ANSWER_COLUMNS if averages else ANSWER_COLUMNS[:-1])
 

@@ -13,7 +13,7 @@ from reelrank.operators import als, tuning
 from reelrank.operators.als import AlsSettings
 from reelrank.operators.factors import FactorModel, user_recs
 from reelrank.operators.similarity import cosine_neighbours
-from reelrank.sources.store import Store, Write
+from reelrank.sources.store import Store, Write, atomic
 
 MODEL_MARK = "model_settings"
 
@@ -45,11 +45,13 @@ def publish_model(store: Store, settings: AlsSettings = AlsSettings(), max_neigh
     _save(store, model, settings, user_lists, _movie_lists(model.movies, max_neighbours, round_scores=True))
 
 
+@atomic
 def publish_user_lists(store: Store) -> None:
     """Replace the user lists with those of the saved vectors."""
     store.commit(tables.USER_LISTS.replace(user_recs(load_model(store))))
 
 
+@atomic
 def publish_movie_lists(store: Store, max_neighbours: int | None = None, round_scores: bool = False) -> None:
     """Replace the similarity lists with those of the saved vectors. Movies without a neighbour lose their row."""
     store.commit(_movie_lists(store.read(tables.MOVIE_FACTORS), max_neighbours, round_scores))

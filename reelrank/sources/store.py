@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import wraps
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,12 +175,15 @@ class Store:
         """One of the :meth:`marks`."""
         return self.marks().get(name, default)
 
-    def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None) -> None:
-        """Carry out the writes, at most one per table, and publish them together with the ``marks``."""
+    def commit(self, *writes: Write, marks: Mapping[str, Any] | None = None, since: Store | None = None) -> None:
+        """Carry out the writes, at most one per table, and publish them together with the ``marks``.
+
+        That fails if another job changes one of the tables meanwhile, or has done so ``since`` a snapshot.
+        """
         names = [write.table.name for write in writes]
         if len(set(names)) < len(names):
             raise ValueError("a commit takes at most one write per table")
-        start = self._manifests.latest()
+        start = (since or self)._manifests.latest()
         written = in_parallel(self.spark, lambda write: self._write(write, start, names), writes)
 
         def publish(latest: Manifest) -> Manifest:
@@ -292,6 +296,17 @@ class Store:
         return Parts(base=self._base is not None and self._base.exists(f"{table.name}.parquet"))
 
 
+def atomic(job: Callable) -> Callable:
+    """Run a job whose first argument is a store in a transaction, so that it commits to the state that it read."""
+
+    @wraps(job)
+    def run(store: Store, *arguments: Any, **options: Any) -> Any:
+        with store.transaction() as draft:
+            return job(draft, *arguments, **options)
+
+    return run
+
+
 def _only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else semi_join(rows, keys)
 

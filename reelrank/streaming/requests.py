@@ -13,7 +13,7 @@ from reelrank import tables
 from reelrank.operators.accounts import ACCOUNT_KINDS, account_changes
 from reelrank.operators.changes import net_tag_changes, screen_tags
 from reelrank.operators.lookups import of_kind
-from reelrank.plans.intake import Intake
+from reelrank.plans.intake import TAG_LEDGER, Intake
 from reelrank.plans.publishing import catalog_writes, catch_up
 from reelrank.session import materialize, stage
 from reelrank.sources.store import Store, Write
@@ -54,7 +54,7 @@ def _start_catalog_stream(store: Store, name: str, requests: DataFrame, interval
         return [*writes, tables.REFUSED_TAG_REQUESTS.append(batch.with_overtaken(refused))]
 
     catch_up(store)
-    return start_stream(store, name, requests, writes_for, interval, ordered_by=["mid", "arg"])
+    return start_stream(store, name, requests, writes_for, interval, ordered_by=["mid", "arg"], ledger=TAG_LEDGER)
 
 
 def _named_accounts(store: Store, batch: Intake) -> DataFrame:

@@ -40,7 +40,8 @@ def start_stream(
     mark = f"stream:{name}"
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        applied = store.mark(mark, -1)
+        before = store.snapshot()
+        applied = before.mark(mark, -1)
         if batch_id < applied:
             raise RuntimeError(f"stream {name} has lost its progress: batch {applied} is stored, {batch_id} offered")
         if batch_id == applied:
@@ -51,7 +52,7 @@ def start_stream(
         log.info("%s: batch %d has %d new rows", name, batch_id, batch.size)
         writes = [*writes_for(batch), batch.record] if batch.size else []
         writes += [report(rows, batch)] if report else []
-        store.commit(*writes, marks={mark: batch_id, **batch.marks, **(marks or {})})
+        store.commit(*writes, marks={mark: batch_id, **batch.marks, **(marks or {})}, since=before)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", store.progress_folder(name))
     return with_trigger(writer, interval).start()

@@ -30,10 +30,10 @@ ENDED_BY = {
 # Tags, and words in a class, id or role, by which pages mark their furniture and their main text.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies disclaimer footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr header login masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo rail recommended related replies reply respond share
+    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 MAIN_TAGS = frozenset({"article", "main"})
 MAIN_WORDS = frozenset({"article", "entry", "main", "post", "story"})
@@ -41,18 +41,25 @@ MAIN_WORDS = frozenset({"article", "entry", "main", "post", "story"})
 MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*>?""", re.DOTALL
 )
+# Eight digits already put a character reference out of range, and Python refuses to parse thousands.
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Class names such as "has-sidebar" say what surrounds an element, not what it is.
+MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element:
-    """A node of the tree. ``furniture`` is the nearest element, itself or above, that is marked as such."""
+    """A node of the tree. ``furniture`` is the nearest element, itself or above, that is marked as such.
 
-    def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
+    The element holds the page's blocks from number ``first`` up to ``end``.
+    """
+
+    def __init__(self, tag: str, attributes: str = "", parent: Element | None = None, first: int = 0):
         words, hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ((), False)
         is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.first, self.end = tag, parent, first, first
         self.is_main = tag in BLOCK and not is_furniture and (tag in MAIN_TAGS or not MAIN_WORDS.isdisjoint(words))
         if parent is None:
             self.container, self.furniture = self, None
@@ -65,6 +72,10 @@ class Element:
         self.hidden = parent.hidden or hidden or tag in UNSEEN
         self.furniture = self if is_furniture and not self.in_code else parent.furniture
 
+    def holds(self, place: int | None) -> bool:
+        """Whether the block of this number lies inside."""
+        return place is not None and self.first <= place < self.end
+
 
 class Block(NamedTuple):
     """The text between two block-level tags, the share of it in links, and the element that holds it."""
@@ -96,12 +107,14 @@ class Page:
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
+        while self._top:
+            self._top.end, self._top = len(self.blocks), self._top.parent
 
     def _add_text(self, raw: str) -> None:
         """Furniture within a line of text, such as a sharing link, is passed over like hidden text."""
         top = self._top
         if raw and not top.hidden and top.furniture is top.container.furniture:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(LONG_REFERENCE.sub(r"&#\1", raw)))
             self._linked += len(self._parts[-1].strip()) if top.in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -114,7 +127,7 @@ class Page:
         elif tag == "a" and self._top.tag == "a":
             self._end(tag)
         if tag not in VOID and (tag in BLOCK or tag == "a" or not attributes.endswith("/")):
-            self._top = Element(tag, attributes, self._top)
+            self._top = Element(tag, attributes, self._top, len(self.blocks))
             self._open[tag] += 1
             if self._top.is_main and not self._top.hidden:
                 self.mains.append(self._top)
@@ -128,7 +141,7 @@ class Page:
             if closed in BLOCK:
                 self._end_block()
             self._open[closed] -= 1
-            self._top = self._top.parent
+            self._top.end, self._top = len(self.blocks), self._top.parent
 
     def _end_block(self) -> None:
         if self._parts:
@@ -143,7 +156,7 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words += [part.lower() for part in NAME_PART.findall(value)]
+            words += [part.lower() for part in NAME_PART.findall(MODIFIER.sub("", value))]
         elif name == "hidden" or (name == "style" and HIDING_STYLE.search(value)):
             hidden = True
     return words, hidden

@@ -1,14 +1,13 @@
 """Separate the main text of web pages from their boilerplate by a minimum cut.
 
-A logistic classifier judges each block by its text, and the page's own markup adds to that. The resulting log
-odds are the block's capacity from the source or to the sink. Blocks that follow each other, or are close in
-the element tree, are tied by edges, so a doubtful block takes the side of its surroundings.
+A logistic classifier judges each block by its text and its place, and the page's own markup adds to that. The
+resulting log odds are the block's capacity from the source or to the sink. Blocks that follow each other, or
+are close in the element tree, are tied by edges, so a doubtful block takes the side of its surroundings.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.llm.boosting import sigmoid
 from reelrank.llm.frames import annotate, bounded_sample, map_blocks, thinned, whole_text
-from reelrank.llm.html_blocks import HEADINGS, Block, Element, Page
+from reelrank.llm.html_blocks import HEADINGS, Block, Element
+from reelrank.llm.html_layout import ELSEWHERE, FURNITURE, IN_ARTICLE, IN_WRAPPER, UNMARKED, Layout
 from reelrank.llm.mincut import minimum_cut
 from reelrank.session import stage
 
@@ -25,13 +25,12 @@ TRAINING_PAGES = 2_000
 TRAINING_BLOCKS = 50_000
 
 # The weights that fitting starts from and is drawn towards, in the order of the features.
-PRIOR_WEIGHTS = (-1.5, 1.0, -4.0, 1.0, 0.5, 1.5)
+PRIOR_WEIGHTS = (-6.0, 0.7, -4.0, 1.0, 0.5, 1.5, 6.0)
 PRIOR_STRENGTH = 20.0
 
-# Log odds: the most that the text alone may say, and what markup adds.
-TEXT_LIMIT = 3.0
-IN_MAIN = 4.5
-IN_FURNITURE = -20.0
+# Log odds: the most that the classifier may say, and what markup adds.
+ODDS_LIMIT = 3.0
+REGION_ODDS = {FURNITURE: -20.0, ELSEWHERE: -4.5, UNMARKED: 0.0, IN_WRAPPER: 1.0, IN_ARTICLE: 4.5}
 MOSTLY_LINKS = -4.5
 # The cost of parting blocks that are adjacent, that have a common ancestor close by, and that are like siblings.
 ADJACENT = 0.4
@@ -45,17 +44,16 @@ def train_block_classifier(
 ) -> np.ndarray:
     """Logistic weights from at most ``max_blocks`` blocks of about ``max_pages`` different pages, chosen by a hash.
 
-    Pages that mark their main text supply the labels, and the classifier carries them over to pages that
+    Pages that mark their article supply the labels, and the classifier carries them over to pages that
     don't. Where there are none, the result is ``PRIOR_WEIGHTS``.
     """
 
     def examples(block: pa.RecordBatch) -> list:
         features, labels = [], []
-        for page in map(Page, block["text"].to_pylist()):
-            marks = _markup_evidence(page)
-            if IN_MAIN in marks:
-                features += map(_features, page.blocks)
-                labels += [mark > 0 for mark in marks]
+        for page in map(Layout, block["text"].to_pylist()):
+            if IN_ARTICLE in page.regions:
+                features += map(_features, page.blocks, page.in_core)
+                labels += [region == IN_ARTICLE for region in page.regions]
         return [features, labels]
 
     chosen = thinned(pages.select(whole_text("html").alias("text")), max_pages, "text").distinct()
@@ -83,55 +81,24 @@ def extract_main_text(
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The blocks of one page that lie on the content side of the cut."""
-    page = Page(html)
+    page = Layout(html)
     if not page.blocks:
         return ""
-    from_text = (np.array([_features(block) for block in page.blocks]) @ weights).clip(-TEXT_LIMIT, TEXT_LIMIT)
+    judged = (np.array(list(map(_features, page.blocks, page.in_core))) @ weights).clip(-ODDS_LIMIT, ODDS_LIMIT)
     from_links = [MOSTLY_LINKS * (block.link_share > 0.8 and block.element.tag != "h1") for block in page.blocks]
-    gains = ((from_text + from_links + _markup_evidence(page)) / CAPACITY_UNIT).astype(int).tolist()
+    from_markup = [REGION_ODDS[region] for region in page.regions]
+    gains = ((judged + from_links + from_markup) / CAPACITY_UNIT).astype(int).tolist()
     edges = ((one, other, round(cost / CAPACITY_UNIT)) for one, other, cost in _smoothness(page.blocks))
     return "\n\n".join(block.text for block, chosen in zip(page.blocks, minimum_cut(gains, edges)) if chosen)
 
 
-def _features(block: Block) -> list[float]:
-    """A constant, the length, the share in links, and whether it ends a sentence, is a paragraph or a heading."""
+def _features(block: Block, in_core: bool) -> list[float]:
+    """A constant, the length, the share in links, and whether it is a sentence, paragraph, heading or in the core."""
     tag, length = block.element.tag, math.log1p(len(block.text) // 6)
-    flags = (block.text[-1] in '.!?…。"”', tag in ("p", "blockquote", "pre"), tag in HEADINGS)
+    flags = (block.text[-1] in '.!?…。"”', tag in ("p", "blockquote", "pre"), tag in HEADINGS, in_core)
     return [1.0, length, block.link_share, *map(float, flags)]
 
 
-def _markup_evidence(page: Page) -> list[float]:
-    """What the markup says of each block. The heading in an article's own header belongs to the article."""
-    harmless = {None}
-    if all(main.furniture for main in page.mains):
-        harmless |= _wrappers(page)
-    elsewhere = -IN_MAIN if any(main.furniture in harmless for main in page.mains) else 0.0
-
-    def evidence(element: Element) -> float:
-        furniture = element.furniture
-        if furniture and element.tag == "h1" and furniture.in_main:
-            furniture = furniture.parent.furniture
-        if furniture not in harmless:
-            return IN_FURNITURE
-        return IN_MAIN if element.in_main else elsewhere
-
-    return [evidence(block.element) for block in page.blocks]
-
-
-def _wrappers(page: Page) -> set[Element]:
-    """Elements marked as furniture that hold the first heading and most of the text, as a page-wide form does."""
-    held = Counter()
-    for block in page.blocks:
-        held[block.element.furniture] += len(block.text)
-    anchors = [*(block.element for block in page.blocks if block.element.tag == "h1"), *page.mains]
-    furniture, wrappers = anchors[0].furniture if anchors else None, set()
-    if 2 * held[furniture] > held.total():
-        while furniture:
-            wrappers.add(furniture)
-            furniture = furniture.parent.furniture
-    return wrappers
-
-
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     last_of_kind: dict[tuple, int] = {}
     for place, (_, _, element) in enumerate(blocks):

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, frame, rows_of, run_sql
 FIRST = "The harbour was rebuilt over twelve years, and most of the old warehouses were kept as they stood."
 SECOND = "Ships of any size can now enter at low tide, which has doubled the trade of the town since then."
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "Sport", "Contact")) + "</ul>"
+REMARKS = f"<div><div>A reader</div><p>{SECOND}</p></div>" * 5
 PAGES = "page_id bigint, url string, html string, text string"
 
 CASES = {
@@ -29,12 +30,35 @@ CASES = {
         f"<div>{MENU}</div><div><h2>Port</h2><div>{FIRST}</div><div>And then</div><div>{SECOND}</div></div>{MENU}",
         ["Port", FIRST, "And then", SECOND],
     ),
+    "unmarked notice, sidebar and comments": (
+        f"""<div>{MENU}</div><div><p>{SECOND}</p></div><div><div><h1>Port</h1><div><p>{FIRST}<p>So.<p>{SECOND}</div>
+        </div><div>{REMARKS}</div><div><h3>About</h3><p>{FIRST}</p>{MENU}</div></div><div>{SECOND}</div>""",
+        ["Port", FIRST, "So.", SECOND],
+    ),
+    "more than the article in the main element": (
+        f"<main><div class='text with-sidebar'><h1>Port</h1><p>{FIRST}<p>{SECOND}</div><div>{REMARKS}</div></main>",
+        ["Port", FIRST, SECOND],
+    ),
+    "comments and teasers as articles": (
+        f"""<article><h1>Port</h1><p>{FIRST}<article><p>{SECOND}</article><h3>2 comments</h3><p>{SECOND}</article>
+        <article><h2>Next</h2><p>{SECOND}</article>""",
+        ["Port", FIRST],
+    ),
+    "in sections": (
+        f"{MENU}<div><h1>Port</h1>" + f"<div><h2>Part</h2><p>{FIRST}<p>{SECOND}</div>" * 3 + f"</div>{MENU}",
+        ["Port", *["Part", FIRST, SECOND] * 3],
+    ),
+    "in two sections": (
+        f"{MENU}<div><h1>Port</h1><div><p>{FIRST}<p>{FIRST}<p>{FIRST}</div><div><h2>Part</h2><p>{SECOND}</div></div>",
+        ["Port", FIRST, FIRST, FIRST, "Part", SECOND],
+    ),
     "a short block among links": (f"{MENU}<div>And then</div>{MENU}<div><p>{FIRST}</p></div>", [FIRST]),
     "a link among paragraphs": (f"<main><p>{FIRST}<p><a>See the map</a><p>{SECOND}", [FIRST, "See the map", SECOND]),
     "wrapped in a form": (f"<form><nav>{MENU}</nav><h1>Port</h1><P>{FIRST}</P></form>", ["Port", FIRST]),
     "table": (f"<article><p>{FIRST}<table><tr><td>1<td>2<tr><td>3</table></article>", [FIRST, "1", "2", "3"]),
     "cut off": (f"</div></p><article><p>{FIRST} 1 < 2<p>{SECOND}<a href='x", [f"{FIRST} 1 < 2", SECOND]),
     "empty article": (f'<nav>{MENU}</nav><div class="ad">{FIRST}</div><article></article><p>{SECOND}', []),
+    "absurd references": (f"<p>{FIRST} &#{'9' * 9_000}; &#{'0' * 9_000}65;", [f"{FIRST} \ufffd A"]),
     "very deep": ("<div>" * 20_000 + FIRST, [FIRST]),
     "very long": ("<article>" + f"<p>{FIRST}<p><a>x</a>" * 5_000 + f"<p>{FIRST}", [FIRST, "x"] * 5_000 + [FIRST]),
 }
@@ -68,10 +92,11 @@ def test_every_row_is_answered_with_a_trained_classifier(spark):
 
 
 def test_marked_pages_teach_what_unmarked_ones_hold(spark):
-    verse = "<div>Low tide</div><div>Grey sky</div>"
-    marked = [(n, "u", f"<article>{verse * 9}</article><footer><a>Home {n}</a></footer>", None) for n in range(60)]
-    assert main_text(verse) == ""
-    assert main_text(verse, train_block_classifier(frame(spark, marked, PAGES))) == "Low tide\n\nGrey sky"
+    credits, article = "<div>Photo by someone.</div>" * 3, f"<p>{FIRST}</p><p>{SECOND}</p>"
+    marked = [(n, "u", f"<article>{article}<aside id='{n}'>{credits}</aside></article>", None) for n in range(200)]
+    weights = train_block_classifier(frame(spark, marked, PAGES))
+    assert "Photo" in main_text(article + credits)
+    assert main_text(article + credits, weights) == f"{FIRST}\n\n{SECOND}"
 
 
 def test_no_pages(spark):

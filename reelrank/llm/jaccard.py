@@ -22,7 +22,7 @@ from reelrank.llm.components import connected_components
 from reelrank.llm.frames import blocks, map_blocks, texts_of, with_ids, without_ids
 from reelrank.llm.sketches import BANDS, ShingleSets, Similarity
 from reelrank.llm.text import ranges
-from reelrank.operators.skew import lookup
+from reelrank.operators.skew import broadcast_if_small, lookup
 from reelrank.session import shuffle_partitions, stage
 
 TILE_SHINGLES = 400_000
@@ -156,10 +156,11 @@ def _links_within_groups(members: DataFrame, texts: DataFrame, similarity: Simil
 
 
 def _deal(members: DataFrame, tile_shingles: int, part: str, n_parts: str) -> DataFrame:
-    """Deal each leader's members into parts that weigh about ``tile_shingles``."""
+    """Deal each leader's members into parts that weigh about ``tile_shingles``. Few groups need more than one."""
     enough = F.least(F.ceil(F.sum("weight") / tile_shingles), F.count("*"))
-    sizes = members.groupBy("leader").agg(enough.alias(n_parts))
-    return lookup(members, sizes, "leader").withColumn(part, F.pmod(F.xxhash64("doc_id"), n_parts))
+    large = stage(members.groupBy("leader").agg(enough.alias(n_parts)).where(F.col(n_parts) > 1))
+    sized = lookup(members, broadcast_if_small(large, large.count()), "leader", "left").fillna({n_parts: 1})
+    return sized.withColumn(part, F.pmod(F.xxhash64("doc_id"), n_parts))
 
 
 def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.frames import map_blocks, texts_of, whole_text, without_ids
 from reelrank.llm.latent import PASSAGE_TERMS, RANK, LatentSpace, Passages, fit_latent_space, lower_terms
 from reelrank.llm.subsequence import Subsequences
+from reelrank.session import stage
 
 BLOCK_BYTES = 2 * 2**20
 SCORES_AT_ONCE = 2**20
@@ -59,7 +60,7 @@ def find_leaks(
     The benchmark goes to the tasks in blocks of about ``block_bytes``, and each block is held against all rows.
     """
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
-    items = benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct()
+    items = stage(benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct())
     texts = texts_of(docs)
     space = fit_latent_space(texts, items, rank)
 

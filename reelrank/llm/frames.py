@@ -16,6 +16,8 @@ from reelrank.operators.skew import broadcast_if_small
 from reelrank.session import spread, stage
 
 BLOCK_BYTES = 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3_900_000
 ROW_BYTES = 128
 HASH_RANGE = 2**40
 SUM_WIDTH = 32
@@ -26,9 +28,14 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and the :func:`whole_text`."""
+    return _in_short_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and the :func:`whole_text`, on all cores."""
-    return spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")))
+    """:func:`ids_and_texts` on all cores."""
+    return spread(ids_and_texts(docs))
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -59,7 +66,7 @@ def annotate(
     added = StructType.fromDDL(schema)
     kept = [quoted(name) for name in keep if name.lower() not in added.names]
     carried = [column.alias(f"kept_{place}") for place, column in enumerate(kept)]
-    rows = spread(docs.select(*carried, whole_text(source).alias("text")))
+    rows = spread(_in_short_batches(docs).select(*carried, whole_text(source).alias("text")))
     result = StructType([*docs.select(kept).schema, *added])
     return map_blocks(rows, lambda block: [*block.columns[:-1], *function(block["text"])], result)
 
@@ -115,6 +122,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
+def _in_short_batches(docs: DataFrame) -> DataFrame:
+    """Unless the session says otherwise, hand a task a few blocks at a time. Both sides buffer a whole batch."""
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs
+
+
 def _by_id(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     ids = stage(chosen.select("doc_id").distinct())
     ids = broadcast_if_small(ids, ids.count())

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import blocks, whole_text
+from reelrank.llm.frames import blocks, ids_and_texts
 from reelrank.llm.seekable import FrameReader, FrameWriter
 from reelrank.llm.tokenizing import Encoder
 from reelrank.operators.skew import matching
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, file_bytes
 
     order = ["doc_id", F.xxhash64("text")]
     (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+        ids_and_texts(docs)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, "file string, n_documents long, n_tokens long")

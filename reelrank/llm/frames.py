@@ -45,6 +45,8 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
         starts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // size, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and Arrow's allocator would keep what this one has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str | StructType) -> DataFrame:

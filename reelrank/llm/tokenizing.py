@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Sequence
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +17,7 @@ from reelrank.llm.text import bounds_of, cut_at, flat_bytes, ranges
 
 END_ID = 2
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 500
 
 # Steps of public tokenizers that never look across the end of a word, as tokenizer files state them.
 WORDWISE_NORMALIZERS = (
@@ -36,7 +37,8 @@ WORDWISE_SPLITTERS = ([{**BYTE_SPELLER, "use_regex": True}], [WORD_SPLITTER, BYT
 # A word of Latin-1 letters, which those steps never split and at most put in lower case.
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies spell a byte as its Latin-1 character, and the invisible ones in order from U+0100.
-INVISIBLE_BYTES = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_SPELLINGS = [0x100 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -81,20 +83,27 @@ class Encoder:
         ids = np.insert(self._ids[ranges(starts, counts)], bounds[1:], self.end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        if len(self._slots) > CACHED_WORDS or len(self._ids) > 10 * CACHED_WORDS:
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct words is among the known ones, after the new ones have been added."""
+        if len(self._known) > CACHED_WORDS or len(self._ids) > 10 * CACHED_WORDS:
             self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
+        places = pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        slots = np.full(len(words), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(slots < 0)
-        plain = self.wordwise & pc.match_substring_regex(distinct.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
-        for places, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_any)):
-            if chosen := words[places].tolist():
-                ids, counts = encode(chosen)
-                slots[places] = len(self._slots) + np.arange(len(chosen))
-                self._slots.update(zip(chosen, slots[places].tolist()))
-                self._ids = np.concatenate([self._ids, np.fromiter(ids, "<u4")])
-                self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
+        plain = self.wordwise & pc.match_substring_regex(words.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids, counts = [self._ids], [np.zeros(0, np.int64)]
+        for chosen, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_any)):
+            for start in range(0, len(chosen), WORDS_AT_ONCE):
+                part = words.take(chosen[start : start + WORDS_AT_ONCE])
+                part_ids, part_counts = encode(part.to_numpy(zero_copy_only=False).tolist())
+                ids.append(np.fromiter(part_ids, "<u4"))
+                counts.append(part_counts)
+        added = np.concatenate([new[plain], new[~plain]])
+        slots[added] = len(self._known) + np.arange(len(added))
+        self._known = pa.chunked_array([*self._known.chunks, words.take(added)])
+        self._ids = np.concatenate(ids)
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(counts))])
         return slots
 
     def _encode_any(self, words: list[str]) -> tuple[Iterable[int], Sequence[int]]:
@@ -104,12 +113,12 @@ class Encoder:
     def _encode_plain(self, words: list[str]) -> tuple[Iterable[int], Sequence[int]]:
         joined = ",".join(words).lower() if self._lowers else ",".join(words)
         joined = joined.replace(" ", "") if self._drops_spaces else joined
-        spelled = joined.encode().decode("latin-1").translate([INVISIBLE_BYTES.get(byte, byte) for byte in range(256)])
+        spelled = joined.encode().decode("latin-1").translate(BYTE_SPELLINGS)
         ids = [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled.split(","))]
         return chain.from_iterable(ids), list(map(len, ids))
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
+        self._known = pa.chunked_array([], pa.large_string())
         self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
 

@@ -26,6 +26,48 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+BSD_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_2_CLAUSE = f"{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}"
+BSD_3_CLAUSE = f"{BSD_CONDITIONS}\n\n{BSD_NO_ENDORSEMENT}\n\n{BSD_DISCLAIMER}"
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
@@ -41,11 +83,23 @@ the MPL was not distributed with this file, You can obtain one at http://mozilla
 TEXTS = {
     "MIT": (MIT, f"MIT License\n{MIT}", f"The MIT License (MIT)\n{MIT}"),
     "ISC": (ISC, f"ISC License\n{ISC}"),
+    "BSD-2-Clause": (BSD_2_CLAUSE, f"BSD 2-Clause License\n{BSD_2_CLAUSE}"),
+    "BSD-3-Clause": (BSD_3_CLAUSE, f"BSD 3-Clause License\n{BSD_3_CLAUSE}"),
+    "Zlib": (ZLIB, f"zlib License\n{ZLIB}"),
     "Apache-2.0": (APACHE_HEADER,),
     "MPL-2.0": (MOZILLA_HEADER,),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
 
+# The name and version by which the header of a source file refers to each GNU licence.
+GNU_LICENSES = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
 # What notices call each licence, besides its identifier.
 NAMES = {
     "MIT": ("MIT License",),
@@ -76,6 +130,9 @@ def wordings() -> Iterator[tuple[str, str]]:
     """Every known text and notice, after the identifier of its licence."""
     for identifier, texts in TEXTS.items():
         yield from ((identifier, text) for text in texts)
+    for identifier, (name, version) in GNU_LICENSES.items():
+        for work in ("program", "library", "file"):
+            yield identifier, GNU_HEADER.format(work=work, name=name, version=version)
     openings = [f"{subject} {verb} {article}" for subject in SUBJECTS for verb in VERBS for article in ARTICLES]
     for identifier, names in NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import texts_of
+from reelrank.llm.frames import texts_of, whole_text
 from reelrank.llm.license_texts import wordings
 from reelrank.operators.skew import broadcast_if_small, lookup
 from reelrank.session import stage
@@ -22,7 +22,6 @@ COPYRIGHT_LINE = (
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "https": "http",
     "licenc": "licens",
@@ -33,6 +32,22 @@ SPELLINGS = {
     "whilst": "while",
 }
 
+# Patterns of phrases that vary without changing the terms, mostly by naming the holder, and what stands for each.
+PHRASES = {
+    "copyright owner": "copyrightholder",
+    "neither the names? of.{1,120}?may be used to endorse": "neitherthenameoftheholdermaybeusedtoendorse",
+    "software is provided by.{1,80}?as is and any express(?:ed)?": "softwareisprovidedbytheholderasisandanyexpress",
+    "in no event shall.{1,80}?be liable": "innoeventshalltheholderbeliable",
+}
+
+# The number before a clause. Where clauses have bullets instead, those go with the punctuation.
+CLAUSE_NUMBER = r"(?m)^[ \t#*/;]*+\(?[0-9][.)][ \t]++(?=\p{L})"
+
+# A known text of this many bytes is unmistakable, so it counts even where other text follows on its last line.
+LONG_TEXT_BYTES = 150
+OPENING_CHARS = 10
+OPENING_SLOTS = 2**14
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license, text`` for the built-in texts and notices. Add rows of your own to recognise more."""
@@ -40,12 +55,21 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.from_json(listed, "array<struct<license: string, text: string>>")))
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """``license, text`` for a folder that has one file per licence, named after it, such as ``EPL-2.0.txt``."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text"))
+
+
 def canonical(text: Column) -> Column:
-    """Lower-case letters, digits and line feeds only, without copyright lines and in one spelling."""
-    text = F.replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), F.lit("&"), F.lit("and"))
-    text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    """Lower-case letters, digits and line feeds in one spelling, without copyright lines, holders or clause numbers."""
+    text = F.regexp_replace(F.lower(text), f"{COPYRIGHT_LINE}|{CLAUSE_NUMBER}", "")
+    text = F.regexp_replace(F.replace(F.replace(text, F.lit("&"), F.lit("and")), F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
     for variant, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
+    for variant, phrase in PHRASES.items():
+        text = F.regexp_replace(text, "(?s)" + variant.replace(" ", r"\n?"), phrase)
     return text
 
 
@@ -53,33 +77,23 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per ``doc_id``: its sorted ``licenses``, and whether a text of it ``is_license`` from end to end.
 
     The digest of the entire text is joined to those of ``known``. So is the digest of each entire paragraph
-    and line, which finds notices inside other texts. A licence that is merely mentioned or has been reworded
-    does not match. Null and empty texts match nothing, on either side. Rows that share an id, or have none,
-    pool their findings.
+    and line, which finds notices inside other texts. Where a line opens like a long known text, as much as that
+    text is long is digested too, which finds a licence in a source file or a readme however it is wrapped.
+
+    A licence that is merely mentioned, cut short or reworded does not match. Null and empty texts match
+    nothing, on either side. Rows that share an id, or have none, pool their findings.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
-    catalogue = stage(
-        known.select("license", _unbroken(canonical(F.col("text"))).alias("unit"))
-        .where("license IS NOT NULL AND unit != ''")
-        .select("license", _digest("unit"), F.octet_length("unit").alias("size"))
-        .distinct()
-    )
-    n_known, name_bytes, shortest, longest = catalogue.agg(
-        F.count("*"), F.max(F.octet_length("license")), F.min("size"), F.max("size")
+    catalogue = _catalogue(known_licenses(docs.sparkSession) if known is None else known)
+    n_known, name_bytes, shortest, longest, openings = catalogue.agg(
+        F.count("*"), F.max(F.octet_length("license")), F.min("size"), F.max("size"), F.collect_set("opening")
     ).first()
-    digests = broadcast_if_small(catalogue.drop("size"), n_known, 128 + (name_bytes or 0))
-
-    parts = F.concat(F.array("form"), F.split("form", "\n\n"), F.split("form", "\n"))
-    units = (
-        texts_of(docs)
-        .select("doc_id", canonical(F.col("text")).alias("form"))
-        .select("doc_id", F.posexplode(F.array_distinct(parts)).alias("place", "part"))
-        .select("doc_id", (F.col("place") == 0).alias("entire"), _unbroken(F.col("part")).alias("unit"))
-        .where(F.col("entire") | F.octet_length("unit").between(shortest or 0, longest or 0))
-        .select("doc_id", "entire", _digest("unit"))
-    )
+    digests = broadcast_if_small(catalogue.select("license", "digest"), n_known, 128 + (name_bytes or 0))
+    sizes = broadcast_if_small(catalogue.select("opening", "size").dropna().distinct(), n_known)
+
+    units = lookup(_units(texts_of(docs), shortest or 0, longest or 0, openings), sizes, "opening", "left")
+    digest = F.coalesce("digest", _digest(F.substring(F.col("onward").cast("binary"), 1, "size")))
     return (
-        lookup(units, digests, "digest", "left")
+        lookup(units.select("doc_id", "entire", digest.alias("digest")), digests, "digest", "left")
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("license")).alias("licenses"),
@@ -88,9 +102,53 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _catalogue(known: DataFrame) -> DataFrame:
+    """``license, digest, size`` of each known text, and the ``opening`` of the long ones."""
+    unit, size = F.col("unit"), F.octet_length("unit")
+    opening = F.when(size >= LONG_TEXT_BYTES, _opening(unit))
+    return stage(
+        known.select("license", _unbroken(canonical(whole_text())).alias("unit"))
+        .where("license IS NOT NULL AND unit != ''")
+        .select("license", _digest(unit).alias("digest"), size.alias("size"), opening.alias("opening"))
+        .distinct()
+    )
+
+
+def _units(texts: DataFrame, shortest: int, longest: int, openings: list[int]) -> DataFrame:
+    """What may be a known text: a ``digest``, or an ``opening`` with enough of the text from there ``onward``."""
+
+    def onward(line: Column, place: Column) -> Column:
+        rest = F.array_join(F.slice("lines", place + 1, longest), "")
+        return F.when(_opening(line).isin(openings), F.left(rest, F.lit(longest)))
+
+    parts = F.array_distinct(F.concat(F.array("form"), F.split("form", "\n\n"), "lines"))
+    unit, is_start = F.col("unit"), F.col("place") < F.col("n_starts")
+    return (
+        texts.select("doc_id", canonical(F.col("text")).alias("form"))
+        .withColumn("lines", F.array_remove(F.split("form", "\n"), ""))
+        .withColumn("starts", F.array_distinct(F.array_compact(F.transform("lines", onward))))
+        .select("doc_id", F.size("starts").alias("n_starts"), F.concat("starts", parts).alias("parts"))
+        .select("doc_id", "n_starts", F.posexplode_outer("parts").alias("place", "part"))
+        .withColumns({"entire": F.col("place") == F.col("n_starts"), "unit": _unbroken(F.col("part"))})
+        .where(is_start | F.col("entire") | F.octet_length(unit).between(shortest, longest))
+        .select(
+            "doc_id",
+            "entire",
+            F.when(~is_start, _digest(unit)).alias("digest"),
+            F.when(is_start, _opening(unit)).alias("opening"),
+            F.when(is_start, unit).alias("onward"),
+        )
+    )
+
+
 def _unbroken(form: Column) -> Column:
     return F.replace(form, F.lit("\n"))
 
 
-def _digest(unit: str) -> Column:
-    return F.sha2(unit, 256).alias("digest")
+def _opening(unit: Column) -> Column:
+    """A hash of the first characters, with so few values that all known ones fit in the plan."""
+    return F.pmod(F.hash(F.left(unit, F.lit(OPENING_CHARS))), F.lit(OPENING_SLOTS))
+
+
+def _digest(unit: Column) -> Column:
+    return F.sha2(unit, 256)

@@ -1,14 +1,21 @@
 """Licences are recognised whatever their layout, and only when they are there in full."""
 
+import re
 import textwrap
 
-from reelrank.llm.license_texts import APACHE_HEADER, ISC, MIT
-from reelrank.llm.licenses import scan_licenses
+from reelrank.llm.license_texts import APACHE_HEADER, BSD_2_CLAUSE, BSD_3_CLAUSE, GNU_HEADER, ISC, MIT, ZLIB
+from reelrank.llm.licenses import read_licenses, scan_licenses
 from reelrank.operators import skew
 from tests.llm.corpus import AWKWARD_TEXTS, documents
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
-# The holders in the copyright lines are made up.
+# The holders in the copyright lines and clauses are made up.
+OWN_BSD = (
+    re.sub(r"\n\n[123]\.", "\n  *", BSD_3_CLAUSE)
+    .replace("of the copyright holder", "of Nobody\nLtd.")
+    .replace("SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS", "SHALL\nNOBODY LTD.")
+)
+LESSER_HEADER = GNU_HEADER.format(work="library", name="GNU Lesser General Public License", version="2.1")
 CASES = [
     (f"MIT Licence\r\n\r\nCopyright (c) 2031 Nobody Ltd.\r\nAll rights reserved.\r\n\r\n{MIT}", ["MIT"], True),
     (textwrap.fill(MIT.upper().replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“"), 33), ["MIT"], True),
@@ -16,6 +23,13 @@ CASES = [
     (APACHE_HEADER.replace("http:", "https:"), ["Apache-2.0"], True),
     (MIT.replace("free of charge", "for a fee"), [], False),
     (MIT[:400], [], False),
+    (OWN_BSD, ["BSD-3-Clause"], True),
+    (OWN_BSD.replace("must retain", "need not retain"), [], False),
+    (textwrap.indent(textwrap.fill(APACHE_HEADER, 50), "# ") + "\nimport os", ["Apache-2.0"], False),
+    (f"/* A parser.\n{LESSER_HEADER} */ int main;", ["LGPL-2.1"], False),
+    (f"Ours:\n{BSD_3_CLAUSE}\nTheirs:\n{MIT}\n{ZLIB}\n{MIT}", ["BSD-3-Clause", "MIT", "Zlib"], False),
+    (f"{BSD_2_CLAUSE}\nAnd never on a Sunday.", ["BSD-2-Clause"], False),
+    ("Permission is hereby granted.\n" * 5_000 + ISC, ["ISC"], False),
     ("Text.\nReleased under the MIT License.\nMore.\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], False),
     ("Text.\n \nThis work is licensed under the GNU\nGeneral Public Licence, version 3.\n\nMore.", ["GPL-3.0"], False),
     ("word " * 200_000 + "\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"], False),
@@ -36,9 +50,15 @@ def test_texts_and_notices_with_built_in_functions_only(spark):
 def test_a_catalogue_of_your_own_that_is_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     rows = [("Own", "Do as you like."), ("Twin", "DO AS YOU LIKE"), ("Blank", "..."), ("Null", None), (None, "one")]
-    docs = documents(spark, [(1, "do as\nyou like!"), (2, ""), (3, "one")])
-    found = scan_licenses(docs, frame(spark, rows, "license string, text string"))
-    assert_same_rows(found, [(1, ["Own", "Twin"], True), (2, [], False), (3, [], False)])
+    docs = documents(spark, [(1, "do as\nyou like!"), (2, ""), (3, "one"), (4, f"Terms:\nÜber {ZLIB} The end.")])
+    found = scan_licenses(docs, frame(spark, [*rows, ("Long", f"ÜBER {ZLIB}")], "license string, text string"))
+    assert_same_rows(found, [(1, ["Own", "Twin"], True), (2, [], False), (3, [], False), (4, ["Long"], False)])
+
+
+def test_a_catalogue_from_a_folder(spark, tmp_path):
+    (tmp_path / "Own 1.0+.txt").write_text("Do as\n\nyou like.")
+    found = scan_licenses(documents(spark, [(1, "do as you like")]), read_licenses(spark, str(tmp_path)))
+    assert_same_rows(found, [(1, ["Own 1.0+"], True)])
 
 
 def test_an_empty_table_on_either_side(spark):

@@ -34,6 +34,9 @@ class LeakCriteria:
     along that passage's vector. It is a leak if a stretch of up to ``stretch`` times the item's length has
     ``min_share`` of the item's terms in order, or ``min_share_with_answer`` of them with the answer close by.
     The last ``closing_terms`` terms of an item stand in for a missing answer.
+
+    An item of more than ``section_terms`` terms is judged by the section of that length around each of its
+    passages. So a part of a long item is a leak too: by default, any fifty consecutive terms.
     """
 
     min_cosine: float = 0.35
@@ -42,6 +45,7 @@ class LeakCriteria:
     min_share: float = 0.65
     min_share_with_answer: float = 0.5
     closing_terms: int = 3
+    section_terms: int = 75
 
 
 def find_leaks(
@@ -53,11 +57,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each row of ``docs`` and item of ``benchmark`` (``item_id``, ``text``, maybe ``answer``) in it.
 
-    It has ``doc_id``, ``item_id``, the candidate's ``cosine``, the ``lcs_share`` of the item's terms found in
-    order, ``answer_found``, and where the best match lies among the document's terms. Terms are runs of letters
-    and digits in any case, so null and empty texts match nothing on either side. Repeated items count once.
+    It has ``doc_id``, ``item_id``, the candidate's ``cosine``, the ``lcs_share`` of the item's or section's terms
+    found in order, ``answer_found``, and where the best match lies among the document's terms. Terms are runs of
+    letters and digits in any case, so null and empty texts match nothing on either side. Repeated items count once.
 
     The benchmark goes to the tasks in blocks of about ``block_bytes``, and each block is held against all rows.
+    A block's findings are written to the shared folder before the next block is fetched.
     """
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = stage(benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct())
@@ -72,7 +77,7 @@ def find_leaks(
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == block)
         return map_blocks(texts, ItemIndex(chosen.toArrow(), space, criteria).search, schema)
 
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+    return search(0) if n_blocks == 1 else reduce(DataFrame.union, map(stage, map(search, range(n_blocks))))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
@@ -92,27 +97,32 @@ class ItemIndex:
         vectors = self._items.times(self._projection)
         self._norms = np.linalg.norm(vectors, axis=1)
         self._duals = (vectors / np.maximum(self._norms**2, 1e-20)[:, None]).T.copy()
-        self._patterns: dict[int, Subsequences] = {}
+        self._patterns: dict[tuple[int, int], Subsequences] = {}
 
     def search(self, block: pa.RecordBatch) -> list:
         """The columns of the leaks in a block of documents."""
         passages, best = Passages(block["text"], self._vocabulary), {}
-        for (row, item, origin), cosine in sorted(self._alignments(passages).items(), key=lambda entry: -entry[1]):
+        closest_first = sorted(self._alignments(passages).items(), key=lambda entry: -entry[1])
+        for (row, item, section, origin), cosine in closest_first:
             known = best.get((row, item))
             if known is None or known[1] < 1:
-                found = self._verify(passages.hashes[passages.bounds[row] : passages.bounds[row + 1]], item, origin)
+                terms = passages.hashes[passages.bounds[row] : passages.bounds[row + 1]]
+                found = self._verify(terms, item, section, origin)
                 if found and (known is None or found[0] > known[1]):
                     best[row, item] = (cosine, *found)
         leaks = [(block["doc_id"][row].as_py(), self._item_ids[item], *found) for (row, item), found in best.items()]
         return [[leak[place] for leak in leaks] for place in range(3 + FINDINGS.count(","))]
 
-    def _alignments(self, passages: Passages) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each text, item and position at which the item would begin in the text."""
-        cosines: dict[tuple[int, int, int], float] = {}
+    def _alignments(self, passages: Passages) -> dict[tuple[int, ...], float]:
+        """The best cosine for each text, item, start of a section in it, and place for that start in the text."""
+        cosines: dict[tuple[int, ...], float] = {}
+        width = self._criteria.section_terms
+        last_sections = (np.diff(self._items.bounds) - width).clip(min=0)
         for passage, query, cosine in self.candidates(passages):
-            origin = passages.start[passage] - self._items.start[query]
-            keys = zip(passages.owner[passage].tolist(), self._items.owner[query].tolist(), origin.tolist())
-            for key, value in zip(keys, cosine.tolist()):
+            item, start = self._items.owner[query], self._items.start[query]
+            section = (start - (width - PASSAGE_TERMS) // 2).clip(0, last_sections[item])
+            keys = (passages.owner[passage], item, section, passages.start[passage] - start + section)
+            for key, value in zip(zip(*(part.tolist() for part in keys)), cosine.tolist()):
                 cosines[key] = max(min(value, 1.0), cosines.get(key, 0.0))
         return cosines
 
@@ -128,20 +138,21 @@ class ItemIndex:
             close = cosine >= self._criteria.min_cosine
             yield passage[close], query[close], cosine[close]
 
-    def _verify(self, terms: np.ndarray, item: int, origin: int) -> tuple[float, bool, int, int] | None:
-        criteria, wording = self._criteria, self._items.hashes[self._items.bounds[item] : self._items.bounds[item + 1]]
-        if item not in self._patterns:
-            self._patterns[item] = Subsequences(wording.tolist())
+    def _verify(self, terms: np.ndarray, item: int, section: int, origin: int) -> tuple[float, bool, int, int] | None:
+        criteria, whole = self._criteria, self._items.hashes[self._items.bounds[item] : self._items.bounds[item + 1]]
+        wording = whole[section : section + criteria.section_terms]
+        if (item, section) not in self._patterns:
+            self._patterns[item, section] = Subsequences(wording.tolist())
         span = math.ceil(criteria.stretch * len(wording))
         start = max(0, origin - PASSAGE_TERMS - (span - len(wording)))
         region = terms[start : max(0, origin + PASSAGE_TERMS + span)].tolist()
         fewest = math.ceil(min(criteria.min_share, criteria.min_share_with_answer) * len(wording))
-        overlap = self._patterns[item].best_overlap(region, span, max(fewest, 1))
+        overlap = self._patterns[item, section].best_overlap(region, span, max(fewest, 1))
         if overlap is None:
             return None
         first, end, share = start + overlap.start, start + overlap.end, overlap.length / len(wording)
         answer = self._answers[self._answer_bounds[item] : self._answer_bounds[item + 1]]
-        answer = answer if len(answer) else wording[-criteria.closing_terms :]
+        answer = answer if len(answer) else whole[-criteria.closing_terms :]
         reach = PASSAGE_TERMS + len(answer)
         answered = answer.tobytes() in terms[max(0, first - reach) : end + reach].tobytes()
         return (share, answered, first, end) if answered or share >= criteria.min_share else None

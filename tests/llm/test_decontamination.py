@@ -93,6 +93,20 @@ def test_an_answer_decides_a_loose_rewording_and_odd_rows_are_left_alone(spark):
     assert_same_rows(decontaminate(docs, benchmark), [(*row, "clash", "clash") for row in clean])
 
 
+def test_fifty_terms_from_anywhere_in_a_long_item_are_a_leak_and_a_short_quotation_is_none(spark):
+    chance = random.Random(4)
+    items = [prose(chance, n_words) for n_words in (76, 150, 600, 3_000)]
+    texts, expected = [], []
+    for item_id, words in enumerate(map(str.split, items)):
+        for start in (0, len(words) - 50, *chance.sample(range(len(words) - 50), 16)):
+            expected.append((len(texts), item_id))
+            for size in (50, 20):
+                quotation = " ".join(words[start : start + size])
+                texts.append(f"{prose(chance, chance.randint(0, 60))} {quotation} {prose(chance, 40)}")
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "an item")]), ([(1, "a text")], [])])
 def test_an_empty_table_on_either_side(spark, rows, items):
     assert rows_of(find_leaks(documents(spark, rows), frame(spark, items, ITEMS))) == []

@@ -45,11 +45,15 @@ class Contenders(NamedTuple):
 def match_vectors(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
     """``owner, recs, n_matches`` for each seeker with a match. Targets are the tile's rows with a ``mid``."""
     seekers = tile.select(["owner", "features", "banned"]).filter(pc.is_null(tile["mid"]))
-    if len(seekers) in (0, len(tile)):
-        return
-    targets = Targets(tile.select(["mid", "features", "weight"]).filter(pc.is_valid(tile["mid"])), rule)
+    if 0 < len(seekers) < len(tile):
+        targets = Targets(tile.select(["mid", "features", "weight"]).filter(pc.is_valid(tile["mid"])), rule)
+        yield from match_lists(seekers, targets)
 
-    longest_list = min(rule.limit or len(tile), len(targets.mids))
+
+def match_lists(seekers: pa.Table, targets: "Targets") -> Iterator[pa.RecordBatch]:
+    """:func:`match_vectors` for sides that are held apart."""
+    rule = targets.rule
+    longest_list = min(rule.limit or len(targets.mids), len(targets.mids))
     for chunk in seekers.combine_chunks().to_batches(min(SLAB, 1 + ENTRIES_AT_ONCE // longest_list)):
         rows, columns, scores, n_matches = targets.contenders(chunk["features"], chunk["banned"])
         order = _best_first(rows, in_steps(scores))

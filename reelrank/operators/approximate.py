@@ -20,7 +20,14 @@ from reelrank.operators.ranking import first_per_key, pack_recs, unpack_recs
 from reelrank.operators.search import Corpus, Likeness
 from reelrank.operators.similarity import SIMILAR
 from reelrank.operators.skew import lookup, semi_join
-from reelrank.operators.tiles import TILE_ROWS, best_matches, best_matches_in_cells, merge_lists, non_zero
+from reelrank.operators.tiles import (
+    TILE_ROWS,
+    best_matches,
+    best_matches_among_few,
+    best_matches_in_cells,
+    merge_lists,
+    non_zero,
+)
 from reelrank.session import materialize, side_by_side, stage
 
 log = logging.getLogger(__name__)
@@ -58,7 +65,7 @@ def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float
             break
 
     log.info("each of %d movies meets those of %d cells out of about %d", n_movies, probes, math.isqrt(n_movies))
-    seekers = placed.selectExpr("mid", "features", "banned", f"explode(slice(cells, 1, {probes})) AS cell")
+    seekers = placed.selectExpr("mid", "features", "array(mid) AS banned", f"explode(slice(cells, 1, {probes})) AS cell")
     lists = best_matches_in_cells(seekers, placed.withColumn("cell", F.expr("cells[0]")), rule)
     return (
         unpack_recs(lists, mid="other")
@@ -166,6 +173,7 @@ def _cluster_directions(vectors: DataFrame, key: str, cells: int) -> DataFrame:
 
 
 def _with_cells(vectors: DataFrame, key: str, centres: DataFrame, n: int) -> DataFrame:
-    """Add ``cells``: the numbers of the ``n`` centres closest in direction, closest first."""
-    nearest = best_matches(vectors.select(key, "features"), centres, MatchRule(-math.inf, n, cosine=True))
-    return vectors.join(nearest.selectExpr(key, "CAST(recs.mid AS array<int>) AS cells"), key)
+    """``key, features, cells``, which are the numbers of the ``n`` centres closest in direction, closest first."""
+    seekers = vectors.selectExpr(key, "features", "features AS carried")
+    nearest = best_matches_among_few(seekers, centres, MatchRule(-math.inf, n, cosine=True))
+    return nearest.selectExpr(key, "carried AS features", "CAST(recs.mid AS array<int>) AS cells")

@@ -1,8 +1,9 @@
 """Exact best-match lists between two sets of vectors, as a tiled matrix product.
 
 Seekers are hashed into blocks and target movies into shards, so no key can be hot. One task
-multiplies one block with one shard and passes on only what makes a list. Nothing is broadcast
-or collected, and a task's memory does not depend on the size of either table.
+multiplies one block with one shard and passes on only what makes a list, so its memory does not
+depend on the size of either table. A side that has been measured as small can instead be
+broadcast to where the other lies, which then needs no shuffle.
 """
 
 import math
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from reelrank.functions.lists import RECS, best_first, first_entries
-from reelrank.kernels.products import MatchRule, match_vectors
-from reelrank.operators.skew import lookup, semi_join
+from reelrank.kernels.products import MatchRule, Targets, match_lists, match_vectors
+from reelrank.operators.skew import NARROW_ROW_BYTES, fits_broadcast, lookup, semi_join
 from reelrank.session import block_count, materialize, side_by_side
 
 TILE_ROWS = 50_000
@@ -82,6 +83,42 @@ def best_matches(
     return lists if shards == 1 else merge_lists(lists, left.schema["owner"].dataType.names, rule.limit, shards)
 
 
+def best_matches_among_few(seekers: DataFrame, targets: DataFrame, rule: MatchRule) -> DataFrame:
+    """:func:`best_matches` for ``targets`` that are likely to be few. If they are, the seekers stay where they lie."""
+    n_targets, row_bytes = _extent(targets)
+    if not (0 < n_targets <= TILE_ROWS and fits_broadcast(n_targets, row_bytes)):
+        return best_matches(seekers, targets, rule)
+    shared = seekers.sparkSession.sparkContext.broadcast(_target_rows(targets, rule).toArrow())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Targets(shared.value, rule)
+        for batch in batches:
+            yield from match_lists(pa.table(batch), held)
+
+    left = _seeker_rows(seekers, rule)
+    return left.mapInArrow(run, _list_schema(left)).select("owner.*", "recs", "n_matches")
+
+
+def best_matches_of_few(seekers: DataFrame, targets: DataFrame, rule: MatchRule, excluded: DataFrame) -> DataFrame:
+    """:func:`best_matches` for ``seekers`` that are likely to be few, each with a key of its own in ``excluded``.
+
+    If they and their exclusions fit a broadcast, targets that fill more than one tile stay where they lie.
+    """
+    n_targets = targets.count()
+    if n_targets <= TILE_ROWS or not (fits_broadcast(*_extent(seekers)) and fits_broadcast(excluded.count())):
+        return best_matches(seekers, targets, rule, excluded)
+    left = _with_exclusions(*(rows.withColumn("shard", F.lit(0)) for rows in (_seeker_rows(seekers, rule), excluded)))
+    visitors, tile_rows = left.toArrow(), TILE_ROWS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _gathered(batches, tile_rows):
+            yield from match_lists(visitors, Targets(shard, rule))
+
+    lists = _target_rows(targets, rule).mapInArrow(run, _list_schema(left)).select("owner.*", "recs", "n_matches")
+    n_lists = n_targets // tile_rows + targets.rdd.getNumPartitions()
+    return merge_lists(lists, left.schema["owner"].dataType.names, rule.limit, n_lists)
+
+
 def best_matches_in_cells(
     seekers: DataFrame, targets: DataFrame, rule: MatchRule, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -129,6 +166,27 @@ def non_zero(vectors: DataFrame) -> DataFrame:
     return vectors.where("array_max(features) != 0 OR array_min(features) != 0")
 
 
+def _extent(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the bytes in the row of the longest."""
+    n_vectors, rank = vectors.selectExpr("count(*)", "max(size(features))").first()
+    return n_vectors, NARROW_ROW_BYTES + 8 * (rank or 0)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= n_rows:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _list_schema(seekers: DataFrame) -> StructType:
+    return StructType([seekers.schema["owner"], *StructType.fromDDL(f"recs {RECS}, n_matches bigint")])
+
+
 def _join_lists(lists: DataFrame, keys: list[str], limit: int | None) -> DataFrame:
     joined = lists.groupBy(keys).agg(
         F.expr("flatten(collect_list(recs)) AS recs"), F.expr("sum(n_matches) AS n_matches"), F.expr("count(*) AS n")
@@ -166,8 +224,7 @@ def _score(left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *ke
         right.select("tile", *keys, nobody, "features", _blank(left.schema["banned"]), "mid", "weight"),
         allowMissingColumns=True,
     )
-    schema = StructType([rows.schema["owner"], *StructType.fromDDL(f"recs {RECS}, n_matches bigint")])
-    lists = apply_per_tile(rows, n_tasks, partial(match_vectors, rule=rule), schema, *keys)
+    lists = apply_per_tile(rows, n_tasks, partial(match_vectors, rule=rule), _list_schema(rows), *keys)
     return lists.select("owner.*", "recs", "n_matches")
 
 

@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
+from reelrank import session
 from reelrank.kernels.products import MatchRule
-from reelrank.operators import content, tiles
+from reelrank.operators import content, realtime_vectors, skew, tiles
 from reelrank.queries import loading_sql, neighbours
 from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql, vector_frame
+from tests.support import assert_same_rows, frame, plan_of, rows_of, run_sql, settings, vector_frame
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,45 @@ def test_best_matches_do_not_depend_on_tiling(spark, users, movies, tile_rows, l
     assert_same_rows(lists.select("uid", "recs"), [row for row in expected if row[1]])
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_few_targets_go_to_the_seekers_only_if_they_fit(spark, users, movies, monkeypatch, fits):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 2**20 if fits else 1_000)
+    seekers, targets = vector_frame(spark, users, "uid"), vector_frame(spark, movies)
+    lists = tiles.best_matches_among_few(seekers, targets, MatchRule(0, 9))
+    assert ("Exchange" not in plan_of(lists)) == fits
+    expected = [(uid, brute_force.top_movies(taste, movies, 9)) for uid, taste in users.items() if uid]
+    assert_same_rows(lists.select("uid", "recs"), expected)
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_few_seekers_go_to_the_targets_only_if_their_exclusions_fit(spark, users, movies, monkeypatch, fits):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 20)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 2**20 if fits else 20_000)
+    seen = {mid for mid, _ in brute_force.top_movies(users[1], movies, 400)}
+    excluded = frame(spark, [(1, mid) for mid in [*seen, *seen, None]], "uid bigint, mid bigint")
+    seekers, targets = vector_frame(spark, users, "uid"), vector_frame(spark, movies)
+    unseen = {mid: movies[mid] for mid in movies.keys() - seen}
+    expected = [(uid, brute_force.top_movies(users[uid], unseen if uid == 1 else movies, 9)) for uid in users if uid]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        lists = tiles.best_matches_of_few(seekers, targets, MatchRule(0, 9), excluded)
+        assert ("MapInArrow" in plan_of(lists)) == fits
+        assert_same_rows(lists.select("uid", "recs"), expected)
+
+
+def test_real_time_lists_are_the_same_when_the_catalog_counts_as_large(spark, movies, monkeypatch):
+    mids = [*movies, 10**9]
+    recent = {uid: [(100 * uid - age, mids[-uid * (age + 1)], age / 2) for age in range(9)] for uid in range(1, 30)}
+    schema = "uid bigint, recent array<struct<seq: bigint, mid: bigint, score: double>>"
+    queues = spark.createDataFrame(list(recent.items()), schema)
+    rated = queues.selectExpr("uid", "explode(recent.mid) AS mid")
+    vectors = realtime_vectors.scoring_vectors(vector_frame(spark, movies))
+    expected = rows_of(realtime_vectors.current_lists(queues, vectors, rated))
+    monkeypatch.setattr(tiles, "TILE_ROWS", 100)
+    monkeypatch.setattr(session, "BYTES_PER_CORE", 0)
+    assert_same_rows(realtime_vectors.current_lists(queues, vectors, rated), expected)
+    assert expected and rows_of(realtime_vectors.current_lists(queues.limit(0), vectors, rated)) == []
+
+
 def test_crowded_cells_are_cut_into_tiles_without_losing_a_pair(spark, users, movies):
     seekers = vector_frame(spark, users, "uid").selectExpr("*", "explode(array(0, 1)) AS cell")
     targets = vector_frame(spark, movies).selectExpr("*", "int(least(pmod(mid, 5), 2)) AS cell")

@@ -91,6 +91,23 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
 }
 
+# Long licences, known only by the opening, the size in bytes and the SHA-256 digest of their canonical form. The Apache
+# licence circulates with its appendix, without it, and without its closing line too. Whenever the canonical form
+# changes, ``licenses.catalogue_of`` has to make these anew from the published texts.
+DIGESTS = (
+    ("Apache-2.0", "apachelice", 8_277, "cb3fccef5e9104de44a4776a1ba44a6cbe322f4da37d0082142ad9791ab751b5"),
+    ("Apache-2.0", "apachelice", 7_432, "e801bfaaebbeff6ff08c7523eb45f9384b88fa8f7ad1e0a0d695b120efc460a3"),
+    ("Apache-2.0", "apachelice", 7_409, "84c24b0f9bcc682a6aba27280c8ac409db43da67aa3760bb4e88c8bd0eef2b44"),
+    ("CC0-1.0", "creativeco", 5_601, "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    ("GFDL-1.3", "gnufreedoc", 18_271, "bcea486508fbf96b3b475e252765c55517c226acf19898785425506be6025ad5"),
+    ("GPL-2.0", "gnugeneral", 14_130, "d2be94ba95883abd38fe7eea1febdcb57d57a5cdc2778990d8a4f55d52366ac8"),
+    ("GPL-3.0", "gnugeneral", 27_709, "9e9e5510eaee48b97e61778eb314cab34e602482df3e76432cc2f069b3710e81"),
+    ("LGPL-2.1", "gnulesserg", 20_805, "efe88b12c5491bfde66927c6b595fb34173ac9713fa8e2a4f8537d46f5d24629"),
+    ("LGPL-3.0", "gnulesserg", 5_865, "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59"),
+    ("MPL-1.1", "mozillapub", 18_668, "4d35cafedadb98fe890363e1908eac9a3463059d4d42613938b05298f78b01a1"),
+    ("MPL-2.0", "mozillapub", 11_908, "b24714596a69083f1f3e63f64a5da35067e7fdbd87298dae0367c7a9f035d298"),
+)
+
 # The name and version by which the header of a source file refers to each GNU licence.
 GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),

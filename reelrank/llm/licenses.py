@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.llm.frames import texts_of, whole_text
-from reelrank.llm.license_texts import wordings
+from reelrank.llm.license_texts import DIGESTS, wordings
 from reelrank.operators.skew import broadcast_if_small, lookup
 from reelrank.session import stage
 
@@ -46,13 +48,22 @@ CLAUSE_NUMBER = r"(?m)^[ \t#*/;]*+\(?[0-9][.)][ \t]++(?=\p{L})"
 # A known text of this many bytes is unmistakable, so it counts even where other text follows on its last line.
 LONG_TEXT_BYTES = 150
 OPENING_CHARS = 10
-OPENING_SLOTS = 2**14
+MAX_LONG_TEXTS = 20_000
+CATALOGUE = "license: string, opening: string, size: int, digest: string"
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license, text`` for the built-in texts and notices. Add rows of your own to recognise more."""
-    listed = F.lit(json.dumps([{"license": identifier, "text": text} for identifier, text in wordings()]))
-    return spark.range(1).select(F.inline(F.from_json(listed, "array<struct<license: string, text: string>>")))
+    """The catalogue of the built-in texts and notices. Unite it with one of your own to recognise more."""
+    texts = _table(spark, wordings(), "license: string, text: string")
+    return catalogue_of(texts).unionByName(_table(spark, DIGESTS, CATALOGUE))
+
+
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """``license, opening, size, digest`` for the canonical form of every ``text`` that has a ``license``."""
+    unit = F.col("unit")
+    described = [_opening(unit).alias("opening"), F.octet_length(unit).alias("size"), _digest(unit).alias("digest")]
+    forms = texts.select("license", _unbroken(canonical(whole_text())).alias("unit"))
+    return forms.where("license IS NOT NULL AND unit != ''").select("license", *described)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,18 +93,19 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     A licence that is merely mentioned, cut short or reworded does not match. Null and empty texts match
     nothing, on either side. Rows that share an id, or have none, pool their findings.
+
+    ``known`` is a catalogue, or a table of ``license, text``. The sizes of its long texts become part of the
+    plan, so more than ``MAX_LONG_TEXTS`` of them raise ``ValueError``.
     """
-    catalogue = _catalogue(known_licenses(docs.sparkSession) if known is None else known)
-    n_known, name_bytes, shortest, longest, openings = catalogue.agg(
-        F.count("*"), F.max(F.octet_length("license")), F.min("size"), F.max("size"), F.collect_set("opening")
+    known = known_licenses(docs.sparkSession) if known is None else known
+    catalogue = stage((catalogue_of(known) if "text" in known.columns else known).distinct())
+    n_known, name_bytes, shortest, longest = catalogue.agg(
+        F.count("*"), F.max(F.octet_length("license")), F.min("size"), F.max("size")
     ).first()
     digests = broadcast_if_small(catalogue.select("license", "digest"), n_known, 128 + (name_bytes or 0))
-    sizes = broadcast_if_small(catalogue.select("opening", "size").dropna().distinct(), n_known)
-
-    units = lookup(_units(texts_of(docs), shortest or 0, longest or 0, openings), sizes, "opening", "left")
-    digest = F.coalesce("digest", _digest(F.substring(F.col("onward").cast("binary"), 1, "size")))
+    units = _units(texts_of(docs), shortest or 0, longest or 0, _sizes_by_opening(catalogue))
     return (
-        lookup(units.select("doc_id", "entire", digest.alias("digest")), digests, "digest", "left")
+        lookup(units, digests, "digest", "left")
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("license")).alias("licenses"),
@@ -102,52 +114,56 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _catalogue(known: DataFrame) -> DataFrame:
-    """``license, digest, size`` of each known text, and the ``opening`` of the long ones."""
-    unit, size = F.col("unit"), F.octet_length("unit")
-    opening = F.when(size >= LONG_TEXT_BYTES, _opening(unit))
-    return stage(
-        known.select("license", _unbroken(canonical(whole_text())).alias("unit"))
-        .where("license IS NOT NULL AND unit != ''")
-        .select("license", _digest(unit).alias("digest"), size.alias("size"), opening.alias("opening"))
-        .distinct()
-    )
+def _sizes_by_opening(catalogue: DataFrame) -> dict[str, list[int]]:
+    long_texts = catalogue.where(F.col("size") >= LONG_TEXT_BYTES).select("opening", "size").distinct()
+    rows, sizes = long_texts.limit(MAX_LONG_TEXTS + 1).collect(), {}
+    if len(rows) > MAX_LONG_TEXTS:
+        raise ValueError(f"scan for at most {MAX_LONG_TEXTS} long texts at a time")
+    for opening, size in sorted(rows):
+        sizes.setdefault(opening, []).append(size)
+    return sizes
+
 
+def _units(texts: DataFrame, shortest: int, longest: int, long_sizes: dict[str, list[int]]) -> DataFrame:
+    """``doc_id, entire, digest`` for each whole text, and for those of its parts that may be a known text."""
 
-def _units(texts: DataFrame, shortest: int, longest: int, openings: list[int]) -> DataFrame:
-    """What may be a known text: a ``digest``, or an ``opening`` with enough of the text from there ``onward``."""
+    def onward_from(line: Column, place: Column) -> Column:
+        sizes = _constant(long_sizes, "map<string, array<int>>")[_opening(line)]
+        rest = F.array_join(F.slice("lines", place + 1, F.array_max(sizes)), "").cast("binary")
+        digests = F.transform(sizes, lambda size: _digest(F.substring(rest, 1, size)))
+        return F.when(_opening(line).isin(*long_sizes), digests)
 
-    def onward(line: Column, place: Column) -> Column:
-        rest = F.array_join(F.slice("lines", place + 1, longest), "")
-        return F.when(_opening(line).isin(openings), F.left(rest, F.lit(longest)))
+    def of_part(part: Column) -> Column:
+        return F.when(F.octet_length(_unbroken(part)).between(shortest, longest), _digest(_unbroken(part)))
 
-    parts = F.array_distinct(F.concat(F.array("form"), F.split("form", "\n\n"), "lines"))
-    unit, is_start = F.col("unit"), F.col("place") < F.col("n_starts")
+    parts = F.array_except(F.concat(F.split("form", "\n\n"), "lines"), F.array("form"))
+    onward = F.flatten(F.array_compact(F.transform("lines", onward_from)))
+    digests = F.concat(F.array(_digest(_unbroken(F.col("form")))), F.transform(parts, of_part), onward)
     return (
         texts.select("doc_id", canonical(F.col("text")).alias("form"))
         .withColumn("lines", F.array_remove(F.split("form", "\n"), ""))
-        .withColumn("starts", F.array_distinct(F.array_compact(F.transform("lines", onward))))
-        .select("doc_id", F.size("starts").alias("n_starts"), F.concat("starts", parts).alias("parts"))
-        .select("doc_id", "n_starts", F.posexplode_outer("parts").alias("place", "part"))
-        .withColumns({"entire": F.col("place") == F.col("n_starts"), "unit": _unbroken(F.col("part"))})
-        .where(is_start | F.col("entire") | F.octet_length(unit).between(shortest, longest))
-        .select(
-            "doc_id",
-            "entire",
-            F.when(~is_start, _digest(unit)).alias("digest"),
-            F.when(is_start, _opening(unit)).alias("opening"),
-            F.when(is_start, unit).alias("onward"),
-        )
+        .select("doc_id", F.posexplode_outer(F.array_distinct(F.array_compact(digests))).alias("place", "digest"))
+        .select("doc_id", (F.col("place") == 0).alias("entire"), "digest")
     )
 
 
+def _table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
+    names = StructType.fromDDL(f"struct<{fields}>").names
+    records = [dict(zip(names, row)) for row in rows]
+    return spark.range(1).select(F.inline(_constant(records, f"array<struct<{fields}>>")))
+
+
+def _constant(value: list | dict, kind: str) -> Column:
+    """One literal however many entries it has, which keeps planning fast."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def _unbroken(form: Column) -> Column:
     return F.replace(form, F.lit("\n"))
 
 
 def _opening(unit: Column) -> Column:
-    """A hash of the first characters, with so few values that all known ones fit in the plan."""
-    return F.pmod(F.hash(F.left(unit, F.lit(OPENING_CHARS))), F.lit(OPENING_SLOTS))
+    return F.left(unit, F.lit(OPENING_CHARS))
 
 
 def _digest(unit: Column) -> Column:

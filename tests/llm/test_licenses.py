@@ -4,7 +4,7 @@ import re
 import textwrap
 
 from reelrank.llm.license_texts import APACHE_HEADER, BSD_2_CLAUSE, BSD_3_CLAUSE, GNU_HEADER, ISC, MIT, ZLIB
-from reelrank.llm.licenses import read_licenses, scan_licenses
+from reelrank.llm.licenses import catalogue_of, known_licenses, read_licenses, scan_licenses
 from reelrank.operators import skew
 from tests.llm.corpus import AWKWARD_TEXTS, documents
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -55,10 +55,11 @@ def test_a_catalogue_of_your_own_that_is_too_large_to_broadcast(spark, monkeypat
     assert_same_rows(found, [(1, ["Own", "Twin"], True), (2, [], False), (3, [], False), (4, ["Long"], False)])
 
 
-def test_a_catalogue_from_a_folder(spark, tmp_path):
+def test_a_folder_of_texts_adds_to_the_built_in_digests(spark, tmp_path):
     (tmp_path / "Own 1.0+.txt").write_text("Do as\n\nyou like.")
-    found = scan_licenses(documents(spark, [(1, "do as you like")]), read_licenses(spark, str(tmp_path)))
-    assert_same_rows(found, [(1, ["Own 1.0+"], True)])
+    catalogue = known_licenses(spark).union(catalogue_of(read_licenses(spark, str(tmp_path))))
+    found = scan_licenses(documents(spark, [(1, "do as you like"), (2, ISC)]), catalogue)
+    assert_same_rows(found, [(1, ["Own 1.0+"], True), (2, ["ISC"], True)])
 
 
 def test_an_empty_table_on_either_side(spark):

@@ -10,6 +10,7 @@ from reelrank.llm.adam import Adam
 
 SWEEPS = 10
 DAMPING = 0.2
+CHAIN, SKIP = range(2)
 
 
 class Graph(NamedTuple):
@@ -32,6 +33,27 @@ class Field(NamedTuple):
         """Beliefs by label and node. The number of sweeps is fixed, so unconnected parts don't affect each other."""
         return self._propagate(graph)[0]
 
+    def decode(self, graph: Graph, families: np.ndarray, min_belief: float) -> np.ndarray:
+        """Each node's label, or 0 where no other label reaches ``min_belief``.
+
+        A long run of skip edges can talk itself into a label, and can also lose one on the way. So one of the
+        ``families`` that those edges connect keeps a label only if some member leans to it without them. Its
+        surest member then sends its message straight to those in doubt, and the beliefs settle again.
+        """
+        nothing = np.zeros(0, np.int64)
+        leaning = self.marginals(graph._replace(edges=(graph.edges[CHAIN], (nothing, nothing)))).argmax(axis=0)
+        beliefs = self.marginals(graph)
+        labels = (beliefs >= min_belief).argmax(axis=0)
+        labels *= np.isin(families, families[(labels > 0) & (labels == leaning)])
+
+        surest_first = np.lexsort((-beliefs[1:].max(axis=0), families))
+        spoken = labels[surest_first[np.searchsorted(families[surest_first], families)]]
+        in_doubt = (labels == 0) & (spoken > 0)
+        if in_doubt.any():
+            beliefs, _ = self._propagate(graph, self.couplings[SKIP, spoken].T * in_doubt)
+            labels[in_doubt] = (beliefs[:, in_doubt] >= min_belief).argmax(axis=0)
+        return labels
+
     def gradients(self, graph: Graph, labels: np.ndarray) -> Field:
         """The gradient of the negative log likelihood: what the beliefs expect, less what ``labels`` show."""
         n_labels, n_features = self.weights.shape
@@ -46,9 +68,9 @@ class Field(NamedTuple):
             couplings.append(potential * ((at_first / totals) @ at_second.T) - seen.reshape(n_labels, n_labels))
         return Field(np.stack(weights), np.stack(couplings))
 
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[list[np.ndarray]]]:
+    def _propagate(self, graph: Graph, relayed: np.ndarray | int = 0) -> tuple[np.ndarray, list[list[np.ndarray]]]:
         """Node beliefs, and for each end of each edge its belief without that edge's own message."""
-        local = sum(self.weights.take(numbers, axis=1) for numbers in graph.features)
+        local = relayed + sum(self.weights.take(numbers, axis=1) for numbers in graph.features)
         messages = [[np.zeros((len(local), len(nodes)), local.dtype) for nodes in ends] for ends in graph.edges]
 
         def cavities(total: np.ndarray) -> list[list[np.ndarray]]:

@@ -1,7 +1,7 @@
 """Find and redact personal data.
 
 Patterns find what has a fixed form. A skip-chain conditional random field adds names, secrets and other personal
-numbers. Its skip edges carry a label from where the context shows it to every recurrence in the same text.
+numbers. Its skip edges carry a label from where the context shows it to every like token in the same text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.crf import Field, train_field
+from reelrank.llm.crf import CHAIN, Field, train_field
 from reelrank.llm.frames import annotate
 from reelrank.llm.personal_examples import make_examples
 from reelrank.llm.personal_graph import N_FEATURES, token_graph
@@ -33,7 +33,7 @@ def train_tagger(extra_examples: Sequence[tuple[str, Sequence[Span]]] = (), step
     labels = np.zeros(len(tagged.tokens.starts), np.int64)
     for label, kind in enumerate(LABELS):
         labels[tagged.tokens_in([[span for span in found if span.kind == kind] for found in spans])] = label
-    nodes, graph = token_graph(tagged.block, tagged.tokens, np.zeros(len(labels), bool))
+    nodes, graph, _ = token_graph(tagged.block, tagged.tokens, np.zeros(len(labels), bool))
     return train_field(graph, labels[nodes], len(LABELS), N_FEATURES, steps, l2)
 
 
@@ -72,9 +72,9 @@ def find_spans(texts: pa.Array, tagger: Field) -> list[list[Span]]:
     for row in np.flatnonzero(tagged.block.count(tagged.block.is_any("@0123456789"))).tolist():
         spans[row] = pattern_spans(texts[row].as_py())
 
-    nodes, graph = token_graph(tagged.block, tagged.tokens, tagged.tokens_in(spans))
-    labels = (tagger.marginals(graph) >= MIN_BELIEF).argmax(axis=0)
-    earlier, later = graph.edges[0]
+    nodes, graph, families = token_graph(tagged.block, tagged.tokens, tagged.tokens_in(spans))
+    labels = tagger.decode(graph, families, MIN_BELIEF)
+    earlier, later = graph.edges[CHAIN]
     continues = np.zeros(len(nodes) + 1, bool)
     continues[later] = labels[earlier] == labels[later]
     firsts, lasts = np.flatnonzero((labels > 0) & ~continues[:-1]), np.flatnonzero((labels > 0) & ~continues[1:])
@@ -102,9 +102,11 @@ class _TaggedBlock:
         return marked
 
     def places(self, firsts: np.ndarray, lasts: np.ndarray) -> list[list[int]]:
-        """The text, start and end of each stretch of tokens."""
+        """The text, start and end of each stretch of tokens. One that closes a bracket takes the opening one too."""
         rows = np.searchsorted(self.tokens.bounds, firsts, side="right") - 1
-        edges = self._points(np.stack([self.tokens.starts[firsts], self.tokens.ends[lasts]])) - self._origins[rows]
+        starts, data = self.tokens.starts[firsts], self.block.bytes
+        starts -= (firsts < lasts) & (data[starts - 1] == ord("(")) & (data[self.tokens.ends[firsts]] == ord(")"))
+        edges = self._points(np.stack([starts, self.tokens.ends[lasts]])) - self._origins[rows]
         return np.vstack([rows, edges]).T.tolist()
 
     def _points(self, positions: np.ndarray) -> np.ndarray:

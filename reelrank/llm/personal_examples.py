@@ -13,6 +13,7 @@ PERSONAL_PHRASES = (
     "{Title} {name:family}",
     "{Title}. {name:family}",
     "{Title}. {name:rare}",
+    "{Address} {Title}. {name:family}",
     "{name:common}",
     "{address} {name:rare}",
     "{Address}: {name:common}",
@@ -42,6 +43,10 @@ HARMLESS_PHRASES = (
     "{topic} {topic} {topic} {topic} {topic} {topic}",
     "{topic} {word} {word} {topic}",
     "{Word} {topic}.\n{Word} {topic}.\n{Word} {topic}.",
+    "{word} {word} {topic}. {topic}. {topic}. {topic}",
+    "{word} {Word}. {Word} {word}",
+    "{word}. | {Word}. | {topic} | {word}, | {topic}, | {word}",
+    "{word}### {word}.### {Word}### {word}",
     "{Word} {word} {Word}",
     "{word} | {Word} | {Word} | {word}",
     "{Word} | {Word} | {Word} {word}",

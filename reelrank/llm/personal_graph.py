@@ -17,9 +17,14 @@ LEXICON = {
     "number": "phone tel mobile fax call ssn passport account iban card konto telefon teléfono".split(),
     "link": "is was number no me at ist est".split(),
     "public": "commit sha checksum version isbn order page year".split(),
-    "given": """ahmed alice ana anna carlos chen daniel david elena emma fatima hans isabel james jane jean john josé
-        juan julia laura lucas maria marie mary michael mohammed olivia paul peter pierre priya robert sarah sofia
-        thomas wei william yuki""".split(),
+    "given": """ahmed aisha alejandro alexander alice amanda amir ana andrew angela anna anthony barbara benjamin brian
+        camille carlos carmen catherine charles chen christopher claire daniel david deborah diego dmitri edward elena
+        elizabeth emily emma fatima françois gabriel george giovanni giulia hannah hans helga hiroshi ibrahim isabel
+        ivan jacques james jane javier jean jennifer jessica john jorge joseph josé joshua juan julia jürgen karen kevin
+        klaus kwame laura lena linda lisa lucas luis marco margaret maria marie mary matthew michael michelle miguel
+        mohammed monika nancy natalia nicolas olga olivia omar pablo patricia paul pedro peter pierre priya rachel rahul
+        rebecca richard robert sabine samuel sandra sarah sofia sophie stefan steven susan thomas ursula wei william
+        wolfgang yuki""".split(),
 }
 WORD_CLASS = {name: number for number, name in enumerate(LEXICON, start=1)}
 
@@ -48,14 +53,16 @@ VALUES = 16
 TEMPLATES = 11
 N_FEATURES = TEMPLATES * VALUES**2
 MIN_SKIP_BYTES = 3
+# A word of letters, as a stem and an ending in which forms of one name differ: Kowalski, Kowalsky, the Kowalskis.
+INFLECTED = r"^(\p{L}{5,}?)[aeiy]?s?$"
 
 
-def token_graph(block: TextBlock, tokens: Tokens, settled: np.ndarray) -> tuple[np.ndarray, Graph]:
-    """The tokens whose label is open, and their graph. Tokens marked ``settled`` are never open.
+def token_graph(block: TextBlock, tokens: Tokens, settled: np.ndarray) -> tuple[np.ndarray, Graph, np.ndarray]:
+    """The tokens whose label is open, their graph and their families. Tokens marked ``settled`` are never open.
 
-    An ordinary word is held to be harmless, unless a cue precedes it or it recurs, in any case, as a token
-    of the same text that is open. Held words still shape their neighbours' features. Chain edges tie adjacent
-    tokens, and skip edges tie each token to its next recurrence.
+    A family is the tokens of one text that differ at most in case, accents and ending. An ordinary word is held
+    to be harmless, unless a cue precedes it or a token of its family is open. Held words still shape their
+    neighbours' features. Chain edges tie adjacent tokens, and skip edges tie each to the next of its family.
     """
     folded = pc.utf8_lower(tokens.vocabulary).dictionary_encode()
     shape, word = _shapes(tokens.vocabulary)[tokens.codes], _word_classes(folded)[tokens.codes]
@@ -69,7 +76,7 @@ def token_graph(block: TextBlock, tokens: Tokens, settled: np.ndarray) -> tuple[
     announced = (cue == WORD_CLASS["secret"]) | (cue == WORD_CLASS["title"]) | (word == WORD_CLASS["given"])
     striking = (~ordinary | announced) & ~settled
     striking |= (gap == JOINT) & np.roll(striking, 1) | np.roll(striking & (gap == JOINT), -1)
-    identity = tokens.owners() << 32 | folded.indices.to_numpy()[tokens.codes]
+    identity = tokens.owners() << 32 | _stems(folded)[tokens.codes]
     can_skip = tokens.ends - tokens.starts >= MIN_SKIP_BYTES
     nodes = np.flatnonzero((striking | _among(identity, striking & can_skip & ~settled)) & ~settled)
 
@@ -95,7 +102,15 @@ def token_graph(block: TextBlock, tokens: Tokens, settled: np.ndarray) -> tuple[
     chain = np.flatnonzero((np.diff(nodes) == 1) & np.isin(gap_before[1:], (SPACE, JOINT, BRACKET)))
     order = np.argsort(identity[nodes], kind="stable")
     recurs = (np.diff(identity[nodes][order]) == 0) & (np.diff(nodes[order]) > 1) & can_skip[nodes[order[1:]]]
-    return nodes, Graph(np.stack(features), ((chain, chain + 1), (order[:-1][recurs], order[1:][recurs])))
+    edges = (chain, chain + 1), (order[:-1][recurs], order[1:][recurs])
+    return nodes, Graph(np.stack(features), edges), np.where(can_skip[nodes], identity[nodes], -1 - nodes)
+
+
+def _stems(folded: pa.DictionaryArray) -> np.ndarray:
+    """A number for each word, which words share if they differ only in accents and ending."""
+    plain = pc.replace_substring_regex(pc.utf8_normalize(folded.dictionary, "NFD"), r"[\x{300}-\x{36F}]", "")
+    stems = pc.replace_substring_regex(plain, INFLECTED, r"\1").dictionary_encode()
+    return stems.indices.to_numpy()[folded.indices.to_numpy()]
 
 
 def _among(identity: np.ndarray, chosen: np.ndarray) -> np.ndarray:

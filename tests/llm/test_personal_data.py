@@ -77,6 +77,29 @@ def test_a_label_reaches_distant_repeats_through_skip_edges_and_stays_in_its_tex
     assert len(mentions(text, chain_only)) == 1
 
 
+@pytest.mark.parametrize("before, after", [(0, 40), (40, 0), (300, 300)])
+def test_one_introduction_labels_any_number_of_mentions(tagger, before, after):
+    bare = "Later they met Okonkwo again. Okonkwo agreed. "
+    text = f"{bare * before}Yesterday Dr. Okonkwo saw them. {bare * after}"
+    assert mentions(text, tagger) == [("name", "Okonkwo")] * (2 * (before + after) + 1)
+
+
+def test_repetition_alone_makes_no_name(tagger):
+    assert mentions("tomo tomo tomo " + "Anen. " * 700, tagger) == []
+    assert mentions("kati | Lopi. | Dakura | sune | moda, | Dakura | rapi", tagger) == []
+
+
+def test_a_label_reaches_other_forms_of_a_name_but_not_ordinary_words(tagger):
+    text = "We asked Dr. Kowalski about it. Then the Kowalskis left, and Kowalsky wrote to Mr. Müller. So Muller came."
+    assert [name for _, name in mentions(text, tagger)] == ["Kowalski", "Kowalskis", "Kowalsky", "Müller", "Muller"]
+    assert mentions("We asked Mr. Baker about it, and the bakers agreed.", tagger) == [("name", "Baker")]
+
+
+def test_a_title_is_no_name_and_a_number_takes_its_bracket(tagger):
+    found = mentions("Dear Mr. Okafor, call me at (415) 555-0134 or ask Lena Fischer about it.", tagger)
+    assert found == [("name", "Okafor"), ("number", "(415) 555-0134"), ("name", "Lena Fischer")]
+
+
 def test_held_out_examples_are_found_and_clean_texts_left_alone(tagger):
     texts, truth = zip(*make_examples(400, seed=99))
     found, wanted = (

@@ -65,7 +65,8 @@ def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float
             break
 
     log.info("each of %d movies meets those of %d cells out of about %d", n_movies, probes, math.isqrt(n_movies))
-    seekers = placed.selectExpr("mid", "features", "array(mid) AS banned", f"explode(slice(cells, 1, {probes})) AS cell")
+    probed = f"explode(slice(cells, 1, {probes})) AS cell"
+    seekers = placed.selectExpr("mid", "features", "array(mid) AS banned", probed)
     lists = best_matches_in_cells(seekers, placed.withColumn("cell", F.expr("cells[0]")), rule)
     return (
         unpack_recs(lists, mid="other")

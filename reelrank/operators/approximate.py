@@ -16,7 +16,7 @@ from reelrank.kernels.products import MatchRule
 from reelrank.operators import search
 from reelrank.operators.factors import USER_LIST_LENGTH, FactorModel, user_recs
 from reelrank.operators.lookups import SHELF_LENGTH
-from reelrank.operators.ranking import first_per_key, pack_recs, unpack_recs
+from reelrank.operators.ranking import unpack_recs
 from reelrank.operators.search import Corpus, Likeness
 from reelrank.operators.similarity import SIMILAR
 from reelrank.operators.skew import lookup, semi_join
@@ -119,32 +119,22 @@ def text_neighbours(
 ) -> DataFrame:
     """``mid, recs``: for every movie, lists that hold about ``recall`` of the ``n`` best text neighbours.
 
-    Candidates come only from the *champions* of a seed's terms, the movies in which a term weighs
-    most (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one.
+    Candidates come only from the *champions* of a seed's terms, the movies of each shard in which a term
+    weighs most (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one.
     """
-    clauses = search.likeness_clauses(corpus.counts, corpus, likeness)
+    clauses = search.likeness_clauses(corpus.counts, corpus, likeness).withColumn("num", F.lit(n))
     corpus = corpus._replace(postings=stage(corpus.postings.select("field", "term", "mid", "weight")))
     trial = _sample(clauses, "query_id", clauses.select("query_id").distinct().count())
-    exact = search.best_per_query(search.likeness_scores(search.matching_postings(trial, corpus)), n)
-    truth = materialize(exact.select("query_id", "mid"))
+
+    def trial_pairs(depth: int | None) -> DataFrame:
+        return search.likeness_lists(trial, corpus, depth).selectExpr("mid AS seed", "explode(recs.mid) AS mid")
+
+    truth = stage(trial_pairs(None))
     enough, depth = recall * truth.count(), 8 * n
-    while semi_join(truth, _best_among_champions(trial, corpus, depth, n).select(truth.columns)).count() < enough:
+    while semi_join(truth, trial_pairs(depth)).count() < enough:
         depth *= 2
-    log.info("reading %d postings of each term", depth)
-    return pack_recs(_best_among_champions(clauses, corpus, depth, n), ["query_id"]).toDF("mid", "recs")
-
-
-def _best_among_champions(clauses: DataFrame, corpus: Corpus, depth: int, n: int) -> DataFrame:
-    """Rank movies by the ``depth`` heaviest postings of each term, and score as many of the best in full."""
-    champions, heaviest_first = corpus.postings, "weight DESC, mid"
-    if corpus.shards > 1:
-        shard = f"pmod(hash(mid), {corpus.shards})"
-        champions = first_per_key(champions, ["field", "term", shard], heaviest_first, depth)
-    champions = first_per_key(champions, ["field", "term"], heaviest_first, depth)
-    hinted = search.matching_postings(clauses, corpus._replace(postings=champions)).withColumn("needed", F.lit(1))
-    candidates = search.best_per_query(search.likeness_scores(hinted), depth).select("query_id", "mid")
-    matches = lookup(candidates.join(clauses, "query_id"), corpus.postings, ["mid", "field", "term"])
-    return search.best_per_query(search.likeness_scores(matches), n)
+    log.info("reading %d postings of each term in each of %d shards", depth, corpus.shards)
+    return search.likeness_lists(clauses, corpus, depth)
 
 
 def _sample(rows: DataFrame, key: str, n_keys: int) -> DataFrame:

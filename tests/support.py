@@ -55,6 +55,18 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def tile_inputs(monkeypatch, module) -> list[list[int]]:
+    """Records how many rows of each side the module sends to its tiles, call by call."""
+    sizes, original = [], module.map_tiles
+
+    def counting(sides, *arguments):
+        sizes.append([side.count() for side in sides])
+        return original(sides, *arguments)
+
+    monkeypatch.setattr(module, "map_tiles", counting)
+    return sizes
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

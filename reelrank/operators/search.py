@@ -18,7 +18,7 @@ from reelrank.operators.ranking import first_per_key
 from reelrank.operators.skew import NARROW_ROW_BYTES, broadcast_if_small, in_tiles, lookup, semi_join, tile_lookup
 from reelrank.operators.statistics import PAGE_LENGTH
 from reelrank.operators.terms import document_frequencies, with_terms
-from reelrank.operators.tiles import SMALLEST_BLOCK, deal, merge_lists
+from reelrank.operators.tiles import SMALLEST_BLOCK, map_tiles, merge_lists
 from reelrank.session import materialize, parallelism, side_by_side, stage
 
 SEARCH_FIELDS = ("name", "descri")
@@ -138,16 +138,18 @@ def likeness_lists(clauses: DataFrame, corpus: Corpus, depth: int | None = None)
     queries = clauses.groupBy("query_id", "needed", "num").agg(picks)
     queries = stage(queries.selectExpr("query_id", "needed", "num", "picks.term AS terms", "picks.idf AS idfs"))
     n_queries, longest = queries.selectExpr("count(*)", "coalesce(max(num), 1)").first()
-    shards = corpus.shards
-    to_fill_cores = min(math.ceil(parallelism(clauses.sparkSession) / shards), n_queries // SMALLEST_BLOCK)
+    cores, useful = parallelism(clauses.sparkSession), n_queries // SMALLEST_BLOCK
+    # A further block copies all postings and a further shard only the seeds, but a depth holds for the given shards.
+    shards = max(corpus.shards, min(cores, useful)) if depth is None else corpus.shards
+    to_fill_cores = 1 if depth is None else min(math.ceil(cores / shards), useful)
     blocks = max(1, to_fill_cores, math.ceil(n_queries / BLOCK_QUERIES))
 
     postings = semi_join(corpus.postings.select("term", "mid", "weight"), _asked(clauses, "term"))
-    left = deal(_to_every_shard(queries, blocks, shards), blocks * shards, "tile")
-    right = deal(_to_every_block(postings, blocks, shards), blocks * shards, "tile")
-    key = queries.schema["query_id"].dataType.simpleString()
-    parts = left.cogroup(right).applyInArrow(
-        lambda block, shard: match_terms(block, shard, depth), f"query_id {key}, recs {RECS}"
+    parts = map_tiles(
+        [_to_every_shard(queries, blocks, shards), _to_every_block(postings, blocks, shards)],
+        blocks * shards,
+        lambda block, shard: match_terms(block, shard, depth).to_batches(),
+        f"query_id {queries.schema['query_id'].dataType.simpleString()}, recs {RECS}",
     )
     if shards == 1:
         return parts.toDF("mid", "recs")

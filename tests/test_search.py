@@ -12,7 +12,7 @@ from reelrank.plans.serving import Site
 from reelrank.queries import search_sql
 from reelrank.queries.search import HIT_COLUMNS
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of, run_sql, tile_inputs
 
 
 def test_scores_worked_by_hand_with_a_word_that_every_movie_holds(spark):
@@ -44,6 +44,19 @@ def test_more_like_this_over_many_shards_without_a_broadcast(store, odd_dir, mon
     assert_same_rows(unpack_recs(lists).select("seed", "mid", "rank", "score"), [row for row in matches if row[2] <= 4])
 
 
+def test_more_like_this_sends_each_posting_once_however_many_cores_share_the_seeds(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = [(mid, " ".join(draw.choices("abcdefghijkl", k=25))) for mid in range(60)]
+    corpus = search.weigh_terms(terms.pooled_term_counts(frame(spark, texts, "mid bigint, text string")))
+    seeds = spark.range(60).selectExpr("id AS mid", "int(1 + id % 7) AS num")
+    in_one_task = rows_of(search.more_like_this(seeds, corpus))
+    monkeypatch.setattr(search, "SMALLEST_BLOCK", 5)
+    sent = tile_inputs(monkeypatch, search)
+    assert_same_rows(search.more_like_this(seeds, corpus), in_one_task)
+    [(n_seeds, n_postings)] = sent
+    assert n_seeds > len(in_one_task) == 60 and n_postings == corpus.counts.count()
+
+
 def test_the_stored_index_gives_the_same_hits(store, odd_dir):
     publishing.publish_term_stats(store)
     site = Site(store)

@@ -13,13 +13,16 @@ from reelrank.kernels.products import MatchRule
 from reelrank.operators.skew import fingerprint, fits_broadcast, hot_keys_of_each, in_tiles, lookup, tile_lookup
 from reelrank.operators.statistics import rating_months
 from reelrank.operators.tiles import best_matches, extent
-from reelrank.session import parallelism, stage
+from reelrank.session import parallelism, side_by_side, stage
 
 USER_LIST_LENGTH = 20
 
 # How much of either side's vectors a task holds while it predicts.
 TILE_BYTES = 128 * 2**20
 
+# With so many rows for each copy of a vector, nearly all copies are needed, and finding out which does not pay.
+ROWS_PER_COPY = 4
+
 HotIds = list[list[int]]
 
 
@@ -48,9 +51,7 @@ def predict(model: FactorModel, pairs: DataFrame, how: str = "left", hot: HotIds
     if fits_broadcast(n_movies, row_bytes):
         with_both = lookup(lookup(pairs, tastes, "uid", how, hot_users), F.broadcast(traits), "mid", how)
     else:
-        shards = max(1, math.ceil(n_movies * row_bytes / TILE_BYTES))
-        blocks = math.ceil(max(tastes.count() * row_bytes / TILE_BYTES, parallelism(pairs.sparkSession) / shards))
-        with_both = _with_vectors(pairs, tastes, traits, how, hot_users, blocks, shards)
+        with_both = _with_vectors(pairs, tastes, traits, how, hot_users, n_movies, row_bytes)
     return with_both.select(*pairs.columns, dot("taste", "traits").alias("prediction"))
 
 
@@ -103,19 +104,42 @@ def user_recs(
 
 
 def _with_vectors(
-    pairs: DataFrame, tastes: DataFrame, traits: DataFrame, how: str, hot_users: list[int], blocks: int, shards: int
+    pairs: DataFrame,
+    tastes: DataFrame,
+    traits: DataFrame,
+    how: str,
+    hot_users: list[int],
+    n_movies: int,
+    row_bytes: int,
 ) -> DataFrame:
-    """Meet both vectors in a grid of user ``blocks`` and movie ``shards``, so that no row is shuffled with one.
+    """Meet both vectors in a grid of user blocks and movie shards, so that no row is shuffled with one.
 
-    A vector goes once to each tile that needs it. A hot movie's rows lie in all blocks, and a hot user's
-    are dealt over them.
+    A vector goes straight to all tiles of its block or shard if that makes far fewer copies than there are rows,
+    and otherwise only to the tiles that need it. A hot movie's rows lie in all blocks, and a hot user's are dealt
+    over them.
     """
-    owner = F.when(fingerprint(["uid"]).isin(hot_users), F.monotonically_increasing_id()).otherwise(F.xxhash64("uid"))
-    tile = F.pmod(owner, F.lit(blocks)) * shards + F.pmod(F.xxhash64("mid"), F.lit(shards))
-    placed = stage(pairs.withColumn("tile", tile.cast("int")))
-    rows = in_tiles(placed, blocks * shards)
-    for key, vectors in (("uid", tastes), ("mid", traits)):
-        wanted = placed.groupBy(key).agg(F.expr("collect_set(tile) AS tile"))
-        copies = vectors.join(wanted, key).withColumn("tile", F.explode("tile"))
-        rows = tile_lookup(rows, copies, [key], blocks * shards, how)
+    spark = pairs.sparkSession
+    n_users, n_pairs = side_by_side(spark, tastes.count, pairs.count)
+    shards = max(1, math.ceil(n_movies * row_bytes / TILE_BYTES))
+    blocks = math.ceil(max(n_users * row_bytes / TILE_BYTES, parallelism(spark) / shards))
+    n_tiles, is_hot = blocks * shards, fingerprint(["uid"]).isin(hot_users)
+    first_tile = F.expr(f"int(pmod(xxhash64(bigint(uid)), {blocks})) * {shards}")
+    dealt = F.expr(f"int(pmod(xxhash64(mid, spark_partition_id()), {blocks})) * {shards}")
+    shard, last_tile = F.expr(f"int(pmod(xxhash64(bigint(mid)), {shards}))"), F.lit(n_tiles - 1)
+    own_block = F.sequence(first_tile, first_tile + shards - 1)
+    sides = (
+        ("uid", tastes, n_users * shards, F.when(is_hot, F.sequence(F.lit(0), last_tile)).otherwise(own_block)),
+        ("mid", traits, n_movies * blocks, F.sequence(shard, last_tile, F.lit(shards))),
+    )
+    on_demand = {key for key, _, n_copies, _ in sides if n_copies * ROWS_PER_COPY > n_pairs}
+
+    placed = pairs.withColumn("tile", F.when(is_hot, dealt).otherwise(first_tile) + shard)
+    placed = stage(placed) if on_demand else placed
+    rows = in_tiles(placed, n_tiles)
+    for key, vectors, _, all_tiles in sides:
+        if key in on_demand:
+            copies = vectors.join(placed.select(key, "tile").distinct(), key)
+        else:
+            copies = vectors.withColumn("tile", F.explode(all_tiles))
+        rows = tile_lookup(rows, copies, [key], n_tiles, how)
     return rows

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelrank import session
-from reelrank.operators import factors, skew
+from reelrank.operators import factors, skew, tiles
 from tests.support import assert_same_rows, frame, vector_frame
 
 
@@ -26,3 +26,28 @@ def test_rows_are_staged_only_if_most_copies_of_a_vector_would_go_unused(spark,
     found = factors.predict(model, frame(spark, pairs, "uid int, mid int"), how)
     assert_same_rows(found, [row for row in expected if how == "left" or row[2] is not None])
     assert len(staged) == n_staged
+
+
+@pytest.mark.parametrize("how, dtype, sent_as", [("left", "float32", "float"), ("inner", "float64", "double")])
+def test_vectors_travel_in_waves_and_in_the_narrowest_exact_type(spark, monkeypatch, how, dtype, sent_as):
+    draw, sent = np.random.default_rng(9), []
+    users, movies = (dict(enumerate(draw.normal(size=(size, 3)).astype(dtype).astype(float))) for size in (50, 60))
+    pairs = [(uid if uid % 3 else 0, mid) for uid, mid in draw.integers(0, [55, 62], (200, 2)).tolist()]
+    pairs += [(None, 1), (1, None), *pairs[:5]]
+
+    def recording(rows, copies, *arguments):
+        sent.append((copies.count(), copies.dtypes[1][1]))
+        return skew.tile_lookup(rows, copies, *arguments)
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 3_000)
+    monkeypatch.setattr(factors, "TILE_BYTES", 1_500)
+    monkeypatch.setattr(factors, "tile_lookup", recording)
+    monkeypatch.setattr(tiles, "WAVE_BYTES", 0)
+    model = factors.FactorModel(vector_frame(spark, users, "uid"), vector_frame(spark, movies))
+    hot_users = list(spark.range(1).select(skew.fingerprint(["id"])).first())
+    found = factors.predict(model, frame(spark, pairs, "uid int, mid int"), how, [hot_users, []])
+
+    known = {(uid, mid): float(users[uid] @ movies[mid]) for uid in users for mid in movies}
+    assert_same_rows(found, [(*pair, known.get(pair)) for pair in pairs if how == "left" or pair in known], 1e-13)
+    n_copies = [n_rows for n_rows, _ in sent]
+    assert max(n_copies) < sum(n_copies) / 3 and {kind for _, kind in sent} == {f"array<{sent_as}>"}

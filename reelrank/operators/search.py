@@ -169,17 +169,20 @@ def _with_floors(clauses: DataFrame, postings: DataFrame, n: int) -> DataFrame:
 
     A term that ``n`` movies hold shows a score that so many reach. A movie is sought by the rarest of its terms,
     to which the commoner ones can add no more than their heaviest postings do (Turtle and Flood, 1995).
-    ``n_candidates`` estimates how many the clause brings.
+    ``n_candidates`` estimates how many the clause brings, counting all that tie for the last place of a list.
     """
-    heaviest = first_per_key(postings, ["term", "field"], "weight DESC", n).groupBy("term", "field")
-    bounds = heaviest.agg(F.expr("max(weight) AS top"), F.expr(f"max(if(rank = {n}, weight, 0D)) AS nth"))
+    ties = postings.groupBy("term", "field", "weight").agg(F.expr("count(*) AS n_tied"))
+    ties = ties.withColumn("place", F.expr("sum(n_tied) OVER (PARTITION BY term, field ORDER BY weight DESC)"))
+    heaviest = ties.where(f"place - n_tied < {n}").groupBy("term", "field")
+    nth = F.expr(f"max(if(place >= {n}, weight, 0D)) AS nth")
+    bounds = heaviest.agg(F.expr("max(weight) AS top"), nth, F.expr("max(place) AS n_heaviest"))
     commoner = "PARTITION BY query_id, field ORDER BY df DESC, term ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
         lookup(clauses, bounds, ["field", "term"])
         .withColumn("least_score", F.expr(f"max(idf * nth) OVER (PARTITION BY query_id) - 2E-{DECIMALS}"))
         .withColumn("rest", F.expr(f"coalesce(sum(idf * top) OVER ({commoner}), 0D)"))
         .withColumn("least_weight", F.expr("(least_score - rest) / idf"))
-        .withColumn("n_candidates", F.expr(f"if(least_weight > top, 0, if(rest = 0, least(df, {n}), df))"))
+        .withColumn("n_candidates", F.expr("if(least_weight > top, 0, if(rest = 0, n_heaviest, df))"))
         .select("query_id", "field", "term", "idf", "least_score", "least_weight", "n_candidates")
     )
 

@@ -87,3 +87,18 @@ def test_the_join_on_parts_finds_every_term_within_the_allowance(spark):
     ]
     asked = frame(spark, [(query,) for query in [*queries, "", None]], "query string")
     assert_same_rows(fuzzy.fuzzy_terms(asked, frame(spark, zip(vocabulary), "term string")), expected)
+
+
+def test_movies_that_tie_for_the_last_place_count_towards_the_size_of_the_grid(spark, monkeypatch):
+    grids, original = [], search._score_candidates
+
+    def recording(clauses, postings, blocks, shards):
+        grids.append(blocks * shards)
+        return original(clauses, postings, blocks, shards)
+
+    monkeypatch.setattr(search, "TILE_CANDIDATES", 50)
+    monkeypatch.setattr(search, "_score_candidates", recording)
+    counts = spark.range(600).selectExpr("'name' AS field", "'sequel' AS term", "id AS mid", "1L AS tf")
+    hits = search.text_search(frame(spark, [("sequel",)], "query string"), counts, 3)
+    assert_same_rows(hits.select("rank", "mid"), [(1, 0), (2, 1), (3, 2)])
+    assert grids[0] >= 600 / 50

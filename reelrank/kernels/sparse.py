@@ -1,39 +1,51 @@
 """The product of one tile of sparse term vectors, of which only each query's best matches become rows."""
 
+from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelrank.kernels.arrays import SCALE, bounds_of, flatten, in_steps, to_recs
+from reelrank.kernels.arrays import SCALE, bounds_of, flatten, in_steps, owners_of, to_recs
 
 # A term that more than this share of the movies hold is quicker to add as a dense row.
 DENSE_SHARE = 1 / 8
 GROUPS = 512
+CHAMPIONS_AT_ONCE = 500_000
 
 Scored = tuple[np.ndarray, np.ndarray]
+Lists = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Queries(NamedTuple):
+    """A run of queries. The ``terms`` and ``idfs`` of each lie between two ``bounds``."""
 
+    terms: np.ndarray
+    idfs: np.ndarray
+    bounds: np.ndarray
+    seeds: np.ndarray
+    needed: np.ndarray
+    nums: np.ndarray
 
-def match_terms(queries: pa.Table, postings: pa.Table, depth: int | None = None) -> pa.Table:
+
+def match_terms(queries: pa.Table, postings: pa.Table, depth: int | None = None) -> Iterator[pa.RecordBatch]:
     """``query_id, recs``: for each query with a match, its ``num`` best other movies that hold ``needed`` terms.
 
-    With a ``depth``, they are sought only :meth:`~TermMatrix.among_champions`.
+    With a ``depth``, they are sought only :meth:`~TermMatrix.among_champions`, for many queries at once.
     """
     asked = pc.list_flatten(queries["terms"].combine_chunks()).dictionary_encode()
     matrix = TermMatrix(postings, asked.dictionary)
     terms, (idfs, bounds) = np.asarray(asked.indices), flatten(queries["idfs"])
-    wishes = zip(*(queries[name].to_pylist() for name in ("query_id", "needed", "num")))
-    mids, scores = [np.empty(0, np.int64)], [np.empty(0)]
-    for start, stop, (seed, needed, num) in zip(bounds, bounds[1:], wishes):
-        clauses = list(zip(terms[start:stop].tolist(), idfs[start:stop].tolist()))
-        if depth is None:
-            columns, sums = _best(*matrix.contenders(clauses, seed, needed, num), num)
-        else:
-            columns, sums = _best(*matrix.among_champions(clauses, seed, needed, depth), num)
-        mids.append(matrix.mids[columns])
-        scores.append(sums)
-    lengths = np.array([len(found) for found in mids[1:]], np.int64)
-    recs = to_recs(np.concatenate(mids), np.concatenate(scores), lengths)
-    return pa.table({"query_id": queries["query_id"], "recs": recs}).filter(pa.array(lengths > 0))
+    step = 1 + CHAMPIONS_AT_ONCE // ((depth or 1) * int(np.diff(bounds).max(initial=1)))
+    for first in range(0, len(queries), step):
+        run, ends = queries.slice(first, step), bounds[first : first + step + 1]
+        wishes = (np.asarray(run[name]) for name in ("query_id", "needed", "num"))
+        batch = Queries(terms[ends[0] : ends[-1]].astype(np.int64), idfs[ends[0] : ends[-1]], ends - ends[0], *wishes)
+        columns, scores, lengths = matrix.among_all(batch) if depth is None else matrix.among_champions(batch, depth)
+        lists = pa.table({"query_id": run["query_id"], "recs": to_recs(matrix.mids[columns], scores, lengths)})
+        yield from lists.filter(pa.array(lengths > 0)).to_batches()
 
 
 class TermMatrix:
@@ -46,15 +58,25 @@ class TermMatrix:
         order = np.argsort(rows[asked].astype(np.int64) * len(self.mids) + columns)
         self.columns, self.weights = columns[order], np.asarray(postings["weight"])[asked[order]]
         lengths = np.bincount(rows[asked], minlength=len(vocabulary))
-        self.bounds = bounds_of(lengths).tolist()
+        self.bounds = bounds_of(lengths)
         self.width = (len(self.mids) // GROUPS + 1) * GROUPS
         self.sums, self.products = np.zeros(self.width), np.zeros(self.width)
-        self.dense, self.champions = {}, {}
+        self.dense = {}
         for term in np.flatnonzero(lengths > DENSE_SHARE * self.width).tolist():
             columns, weights = self._row(term)
             row = np.bincount(columns, weights, self.width)
             self.dense[term] = row, (row > 0).astype(np.uint8)
 
+    def among_all(self, queries: Queries) -> Lists:
+        """The columns, scores and lengths of the queries' exact lists."""
+        terms, idfs, bounds, *wishes = (values.tolist() for values in queries)
+        found = [
+            _best(*self.contenders(list(zip(terms[start:stop], idfs[start:stop])), seed, needed, num), num)
+            for start, stop, seed, needed, num in zip(bounds, bounds[1:], *wishes)
+        ]
+        columns, scores = zip(*found)
+        return np.concatenate(columns), np.concatenate(scores), np.array([len(own) for own in columns])
+
     def contenders(self, clauses: list[tuple[int, float]], seed: int, needed: int, num: int) -> Scored:
         """The columns and scores of at least the ``num`` best matches for the ``term, idf`` pairs."""
         sums, held = self.sums, np.zeros(self.width, np.min_scalar_type(len(clauses)))
@@ -77,31 +99,35 @@ class TermMatrix:
         columns = np.flatnonzero(matches)
         return columns, sums[columns]
 
-    def among_champions(self, clauses: list[tuple[int, float]], seed: int, needed: int, depth: int) -> Scored:
+    def among_champions(self, queries: Queries, depth: int) -> Lists:
         """Rank movies by the ``depth`` heaviest weights of each term, and score as many of the best in full."""
-        rows = [self._heaviest(term, depth) for term, _ in clauses]
-        columns, places = np.unique(np.concatenate([holders for holders, _ in rows]), return_inverse=True)
-        hints = np.bincount(places, np.concatenate([weights * idf for (_, weights), (_, idf) in zip(rows, clauses)]))
-        others = self.mids[columns] != seed
-        columns = columns[others][_highest(in_steps(hints[others]), depth)]
-
-        weights = np.zeros((len(clauses), len(columns)))
-        for found, (term, _) in zip(weights, clauses):
-            holders, values = self._row(term)
-            if term in self.dense:
-                found[:] = self.dense[term][0][columns]
-            elif len(holders):
-                places = holders[:-1].searchsorted(columns)
-                np.multiply(values[places], holders[places] == columns, out=found)
-        matches = (weights > 0).sum(axis=0) >= needed
-        return columns[matches], (np.array([idf for _, idf in clauses]) @ weights)[matches]
-
-    def _heaviest(self, term: int, depth: int) -> Scored:
-        if (term, depth) not in self.champions:
-            columns, weights = self._row(term)
-            chosen = _highest(weights, depth)
-            self.champions[term, depth] = columns[chosen], weights[chosen]
-        return self.champions[term, depth]
+        terms, idfs, bounds, seeds, needed, nums = queries
+        clauses, places = _spans(self.bounds[terms], np.minimum(self.bounds[terms + 1] - self.bounds[terms], depth))
+        cells = self._heaviest_first[places]
+        pairs, numbers = np.unique(owners_of(bounds)[clauses] * self.width + self.columns[cells], return_inverse=True)
+        hints = np.bincount(numbers, self.weights[cells] * idfs[clauses])
+        rows, columns = np.divmod(pairs, self.width)
+        others = self.mids[columns] != seeds[rows]
+        rows, columns = rows[others], columns[others]
+        promising = np.sort(_best_per_row(rows, hints[others], depth))
+        rows, columns = rows[promising], columns[promising]
+
+        numbers, clauses = _spans(bounds[rows], np.diff(bounds)[rows])
+        asked = terms[clauses] * self.width + columns[numbers]
+        cells = self._keys[:-1].searchsorted(asked)
+        held = self._keys[cells] == asked
+        scores = np.bincount(numbers, held * self.weights[cells] * idfs[clauses]).astype(float)
+        matches = np.flatnonzero(np.bincount(numbers, held) >= needed[rows])
+        best = matches[_best_per_row(rows[matches], scores[matches], nums[rows[matches]])]
+        return columns[best], scores[best], np.bincount(rows[best], minlength=len(seeds))
+
+    @cached_property
+    def _heaviest_first(self) -> np.ndarray:
+        return np.lexsort((-self.weights, owners_of(self.bounds)))
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        return owners_of(self.bounds) * self.width + self.columns
 
     def _row(self, term: int) -> Scored:
         cells = slice(self.bounds[term], self.bounds[term + 1])
@@ -114,11 +140,13 @@ def _best(columns: np.ndarray, scores: np.ndarray, n: int) -> Scored:
     return columns[order], scores[order]
 
 
-def _highest(values: np.ndarray, n: int) -> np.ndarray | slice:
-    """Selects the ``n`` highest values and keeps their order. Ties go to the earlier one."""
-    if len(values) <= n:
-        return slice(None)
-    least = np.partition(values, -n)[-n]
-    chosen = values > least
-    chosen[np.flatnonzero(values == least)[: n - np.count_nonzero(chosen)]] = True
-    return chosen
+def _best_per_row(rows: np.ndarray, scores: np.ndarray, n: int | np.ndarray) -> np.ndarray:
+    """The places of the ``n`` best scores in each of the rising ``rows``, best first. Ties go to the earlier one."""
+    return np.lexsort((-in_steps(scores), rows))[np.arange(len(rows)) - rows.searchsorted(rows) < n]
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every place in a run of spans, the number of its span and the place itself."""
+    bounds = bounds_of(lengths)
+    owners = owners_of(bounds)
+    return owners, np.arange(len(owners)) + (starts - bounds[:-1])[owners]

@@ -120,7 +120,8 @@ def text_neighbours(
     """``mid, recs``: for every movie, lists that hold about ``recall`` of the ``n`` best text neighbours.
 
     Candidates come only from the *champions* of a seed's terms, the movies of each shard in which a term
-    weighs most (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one.
+    weighs most (Manning et al., 2008, section 7.1.3). So a common word costs no more than a rare one. The shards
+    share the depth, so a seed does not get more candidates just because the catalog has more shards.
     """
     clauses = search.likeness_clauses(corpus.counts, corpus, likeness).withColumn("num", F.lit(n))
     corpus = corpus._replace(postings=stage(corpus.postings.select("field", "term", "mid", "weight")))
@@ -130,7 +131,7 @@ def text_neighbours(
         return search.likeness_lists(trial, corpus, depth).selectExpr("mid AS seed", "explode(recs.mid) AS mid")
 
     truth = stage(trial_pairs(None))
-    enough, depth = recall * truth.count(), 8 * n
+    enough, depth = recall * truth.count(), math.ceil(8 * n / corpus.shards)
     while semi_join(truth, trial_pairs(depth)).count() < enough:
         depth *= 2
     log.info("reading %d postings of each term in each of %d shards", depth, corpus.shards)

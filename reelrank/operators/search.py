@@ -28,7 +28,7 @@ K1 = 1.2
 B = 0.75
 
 SHARD_POSTINGS = 5_000_000
-BLOCK_QUERIES = 200_000
+BLOCK_CLAUSES = 5_000_000
 
 # How many candidates a task of a text search scores, and how many postings or clauses it holds to do so.
 TILE_CANDIDATES = 2_000_000
@@ -137,18 +137,20 @@ def likeness_lists(clauses: DataFrame, corpus: Corpus, depth: int | None = None)
     picks = F.expr("sort_array(collect_list(struct(term, idf))) AS picks")
     queries = clauses.groupBy("query_id", "needed", "num").agg(picks)
     queries = stage(queries.selectExpr("query_id", "needed", "num", "picks.term AS terms", "picks.idf AS idfs"))
-    n_queries, longest = queries.selectExpr("count(*)", "coalesce(max(num), 1)").first()
+    n_queries, n_clauses, longest = queries.selectExpr(
+        "count(*)", "coalesce(sum(size(terms)), 0)", "coalesce(max(num), 1)"
+    ).first()
     cores, useful = parallelism(clauses.sparkSession), n_queries // SMALLEST_BLOCK
     # A further block copies all postings and a further shard only the seeds, but a depth holds for the given shards.
     shards = max(corpus.shards, min(cores, useful)) if depth is None else corpus.shards
     to_fill_cores = 1 if depth is None else min(math.ceil(cores / shards), useful)
-    blocks = max(1, to_fill_cores, math.ceil(n_queries / BLOCK_QUERIES))
+    blocks = max(1, to_fill_cores, math.ceil(n_clauses / BLOCK_CLAUSES))
 
     postings = semi_join(corpus.postings.select("term", "mid", "weight"), _asked(clauses, "term"))
     parts = map_tiles(
         [_to_every_shard(queries, blocks, shards), _to_every_block(postings, blocks, shards)],
         blocks * shards,
-        lambda block, shard: match_terms(block, shard, depth).to_batches(),
+        lambda block, shard: match_terms(block, shard, depth),
         f"query_id {queries.schema['query_id'].dataType.simpleString()}, recs {RECS}",
     )
     if shards == 1:

@@ -40,3 +40,11 @@ def test_more_events_are_ranked_in_more_tasks_with_the_same_result(inputs, monke
     replayed = realtime.replay(*inputs)
     assert expected and ", 10), REPARTITION_BY_NUM" in plan_of(replayed)
     assert_same_rows(replayed, expected)
+
+
+def test_only_one_row_per_scored_candidate_is_shuffled_for_ranking(inputs, monkeypatch):
+    expected, shuffled, original = rows_of(realtime.replay(*inputs)), [], realtime._by_event
+    monkeypatch.setattr(realtime, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr(realtime, "_by_event", lambda rows, n: shuffled.append(rows.count()) or original(rows, n))
+    assert_same_rows(realtime.replay(*inputs), expected)
+    assert shuffled == [len(expected)] and sum(n_matches for _, _, _, n_matches, *_ in expected) > len(expected)

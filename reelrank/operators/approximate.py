@@ -24,6 +24,7 @@ from reelrank.operators.tiles import (
     TILE_ROWS,
     best_matches,
     best_matches_among_few,
+    best_matches_by_probes,
     best_matches_in_cells,
     merge_lists,
     non_zero,
@@ -65,9 +66,8 @@ def similar_pairs(vectors: DataFrame, threshold: float = SIMILAR, recall: float
             break
 
     log.info("each of %d movies meets those of %d cells out of about %d", n_movies, probes, math.isqrt(n_movies))
-    probed = f"explode(slice(cells, 1, {probes})) AS cell"
-    seekers = placed.selectExpr("mid", "features", "array(mid) AS banned", probed)
-    lists = best_matches_in_cells(seekers, placed.withColumn("cell", F.expr("cells[0]")), rule)
+    seekers = placed.selectExpr("mid", "features", "array(mid) AS banned", f"slice(cells, 1, {probes}) AS cells")
+    lists = best_matches_by_probes(seekers, placed.selectExpr("mid", "features", "cells[0] AS cell"), rule)
     return (
         unpack_recs(lists, mid="other")
         .selectExpr("least(mid, other) AS low", "greatest(mid, other) AS high", "score")

@@ -107,7 +107,7 @@ class Site:
         if stored is None:
             return None
         counts = stored.select("field", "term", "mid", "tf")
-        return stage(counts) if self.store.parts(tables.TERM_STATS).changes else counts
+        return terms.stage_counts(counts) if self.store.parts(tables.TERM_STATS).changes else counts
 
     @cached_property
     def documents(self) -> search.Corpus:

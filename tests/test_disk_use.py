@@ -2,11 +2,14 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from reelrank import session
-from tests.support import assert_same_rows, settings
+from reelrank.operators import terms
+from tests.support import assert_same_rows, frame, settings
 
 COUNTS = [(mid, 20) for mid in range(5)]
 
@@ -28,6 +31,10 @@ def shuffle_files_since(spark, before: set[Path]) -> set[Path]:
     return left
 
 
+def stored_bytes(rows) -> int:
+    return sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
+
+
 @pytest.mark.parametrize("keep", [session.materialize, session.stage])
 def test_kept_rows_leave_no_shuffle_files(spark, keep):
     rows, before = counts(spark), shuffle_files(spark)
@@ -44,3 +51,13 @@ def test_the_owner_of_the_session_may_keep_shuffle_files(spark):
         session.stage(counts(spark))
         assert spark.conf.get(session.SHUFFLE_CLEANUP_SETTING, None) == "false"
     assert shuffle_files(spark) - before
+
+
+def test_term_counts_take_half_the_room_of_a_plain_table(spark):
+    numbers = np.random.default_rng(1).integers(0, 100, (500, 100))
+    rows = [(mid, "all", " ".join(f"word{number}" for number in own)) for mid, own in enumerate(numbers)]
+    texts = frame(spark, rows, "mid bigint, field string, text string")
+    plain = session.stage(terms.with_terms(texts).groupBy("term", "mid", "field").count())
+    compact = terms.pooled_term_counts(texts)
+    assert_same_rows(compact, plain)
+    assert stored_bytes(compact) < stored_bytes(plain) / 2

@@ -16,7 +16,15 @@ from reelrank.operators.lookups import SHELF_LENGTH, of_kind, visitors, with_acc
 from reelrank.operators.ranking import top_recs, unpack_recs
 from reelrank.operators.similarity import sorted_lists
 from reelrank.operators.skew import matching
-from reelrank.session import in_parallel, materialize, shuffle_partitions, side_by_side, spread, stage
+from reelrank.session import (
+    in_parallel,
+    materialize,
+    releasing_shuffles,
+    shuffle_partitions,
+    side_by_side,
+    spread,
+    stage,
+)
 from reelrank.sources.store import Store, Table
 
 SHELF_COLUMNS = ["rank", "mid", "name", "avg_score"]
@@ -87,7 +95,8 @@ class Site:
 
         def from_vectors() -> DataFrame:
             asking = materialize(matching(self.store.read(tables.USER_FACTORS), users.select("uid")))
-            return user_recs(FactorModel(asking, self.store.read(tables.MOVIE_FACTORS)))
+            with releasing_shuffles(self.store.spark):
+                return materialize(user_recs(FactorModel(asking, self.store.read(tables.MOVIE_FACTORS))))
 
         return self._stored_or(tables.USER_LISTS, from_vectors)
 

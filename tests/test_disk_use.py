@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from reelrank import session
+from reelrank import session, tables
 from reelrank.operators import terms
+from reelrank.plans.serving import Site
+from reelrank.sources.store import Store
 from tests.support import assert_same_rows, frame, settings
 
 COUNTS = [(mid, 20) for mid in range(5)]
@@ -61,3 +63,17 @@ def test_term_counts_take_half_the_room_of_a_plain_table(spark):
     compact = terms.pooled_term_counts(texts)
     assert_same_rows(compact, plain)
     assert stored_bytes(compact) < stored_bytes(plain) / 2
+
+
+def test_a_commit_leaves_no_shuffle_files(spark, tmp_path):
+    before = shuffle_files(spark)
+    stored = Store(spark, str(tmp_path)).replace(tables.RATING_COUNTS, counts(spark))
+    assert not shuffle_files_since(spark, before)
+    assert_same_rows(stored, COUNTS)
+
+
+def test_the_copies_of_vectors_are_gone_when_user_lists_are_served(spark, store):
+    before = shuffle_files(spark)
+    lists = Site(store).user_lists(store.read(tables.USERS))
+    assert lists.collect()
+    assert not shuffle_files_since(spark, before)

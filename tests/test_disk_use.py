@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank import session, tables
@@ -77,3 +78,11 @@ def test_the_copies_of_vectors_are_gone_when_user_lists_are_served(spark, store)
     lists = Site(store).user_lists(store.read(tables.USERS))
     assert lists.collect()
     assert not shuffle_files_since(spark, before)
+
+
+@pytest.mark.parametrize("options, codec", [({}, "ZSTD"), ({"compression": "gzip"}, "GZIP")])
+def test_a_store_compresses_densely_unless_told_otherwise(spark, tmp_path, options, codec):
+    stored = Store(spark, str(tmp_path), options=options).replace(tables.RATING_COUNTS, counts(spark).coalesce(1))
+    [path] = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == codec
+    assert_same_rows(stored, COUNTS)

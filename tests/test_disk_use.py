@@ -12,7 +12,7 @@ from reelrank import session, tables
 from reelrank.operators import terms
 from reelrank.plans.serving import Site
 from reelrank.sources.store import Store
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, plan_of, settings
 
 COUNTS = [(mid, 20) for mid in range(5)]
 
@@ -86,3 +86,11 @@ def test_a_store_compresses_densely_unless_told_otherwise(spark, tmp_path, optio
     [path] = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).compression == codec
     assert_same_rows(stored, COUNTS)
+
+
+@pytest.mark.parametrize("kind", ["like", "search"])
+def test_answers_hold_no_tiles_of_postings(store, kind):
+    site = Site(store)
+    answers = site.answer(kind, site.requests(kind))
+    assert "tile#" not in plan_of(answers)
+    assert answers.collect()

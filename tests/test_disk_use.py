@@ -10,6 +10,7 @@ import pytest
 
 from reelrank import session, tables
 from reelrank.operators import terms
+from reelrank.plans.publishing import publish_content_lists
 from reelrank.plans.serving import Site
 from reelrank.sources.store import Store
 from tests.support import assert_same_rows, frame, plan_of, settings
@@ -94,3 +95,17 @@ def test_answers_hold_no_tiles_of_postings(store, kind):
     answers = site.answer(kind, site.requests(kind))
     assert "tile#" not in plan_of(answers)
     assert answers.collect()
+
+
+def test_movies_of_equal_genres_share_the_room_of_their_whole_lists(spark, tmp_path):
+    mids = np.random.default_rng(2).choice(10**6, 1_500, replace=False).tolist()
+    movies = [(mid, *[None] * 6, "Drama" if place else "War", None, None) for place, mid in enumerate(mids)]
+    store = Store(spark, str(tmp_path))
+    store.replace(tables.MOVIES, frame(spark, movies, tables.MOVIES.schema))
+    publish_content_lists(store)
+
+    lists, n_pairs = store.read(tables.CONTENT_LISTS), 1_499 * 1_498
+    assert lists.selectExpr("sum(size(recs))").first()[0] == n_pairs
+    assert stored_bytes(lists) < n_pairs / 10
+    files = [pq.read_metadata(urlparse(name).path) for name in lists.inputFiles()]
+    assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) <= 128

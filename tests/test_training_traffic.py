@@ -40,3 +40,24 @@ def test_blocks_share_their_copies_of_a_vector_if_a_task_has_room(spark, monkeyp
     _, progress = als.warm_start(matrix, vector_frame(spark, start), AlsSettings(rank=3, iterations=1))
     assert_same_rows(progress, brute_force.alternate(RATINGS, start, 0.1, 1)[-1])
     assert (sum(n_vectors for _, n_vectors in sent) <= parallelism(spark) * (60 + 40)) == roomy
+
+
+def test_a_large_fit_keeps_each_vector_in_one_form(spark, monkeypatch):
+    kept, original = [], als.Checkpoints.add
+    matrix = als.pack_ratings(frame(spark, RATINGS, tables.RATING_SCHEMA))
+    monkeypatch.setattr(als, "LARGE_FIT", 0)
+    monkeypatch.setattr(als.Checkpoints, "add", lambda self, rows: kept.append(rows.columns) or original(self, rows))
+    als.train(matrix, AlsSettings(rank=4, iterations=2))
+    assert kept and all(("compact" in columns) != ("features" in columns) for columns in kept)
+
+
+def test_a_large_fit_takes_small_waves_where_large_ones_would_save_few_copies(spark, monkeypatch):
+    monkeypatch.setattr(als, "LARGE_FIT", 0)
+    monkeypatch.setattr(als, "LARGEST_BLOCK", 100)
+    ratings = frame(spark, [(uid, uid % 400, 1.0 + uid % 5, 0) for uid in range(800)], tables.RATING_SCHEMA)
+    matrix, settings = als.pack_ratings(ratings), AlsSettings(rank=4, iterations=1)
+    expected = als.train(matrix, settings).movies.collect()
+    monkeypatch.setattr(als, "WAVE_BYTES", 0)
+    sent = tile_inputs(monkeypatch, als)
+    assert_same_rows(als.train(matrix, settings).movies, expected)
+    assert max(sides[1] for sides in sent if len(sides) > 1) < 500

@@ -48,3 +48,14 @@ def test_only_one_row_per_scored_candidate_is_shuffled_for_ranking(inputs, monke
     monkeypatch.setattr(realtime, "_by_event", lambda rows, n: shuffled.append(rows.count()) or original(rows, n))
     assert_same_rows(realtime.replay(*inputs), expected)
     assert shuffled == [len(expected)] and sum(n_matches for _, _, _, n_matches, *_ in expected) > len(expected)
+
+
+@pytest.mark.parametrize("n_files, shuffled", [(1, True), (4, False)])
+def test_lists_that_lie_in_enough_files_are_prepared_without_a_shuffle(spark, tmp_path, monkeypatch, n_files, shuffled):
+    stored = frame(spark, LISTS.items(), tables.MOVIE_NEIGHBOURS.schema)
+    stored.repartitionByRange(n_files, "mid").write.parquet(str(tmp_path / "lists"))
+    plans, original = [], realtime.materialize
+    monkeypatch.setattr(realtime, "materialize", lambda rows: plans.append(plan_of(rows)) or original(rows))
+    lists = realtime.scoring_lists(spark.read.parquet(str(tmp_path / "lists")))
+    assert_same_rows(lists.selectExpr("mid", "arrays_zip(mids, sims)"), LISTS.items())
+    assert ["Exchange" in plan for plan in plans] == [shuffled]

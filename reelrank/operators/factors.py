@@ -54,12 +54,12 @@ def predict(model: FactorModel, pairs: DataFrame, how: str = "left", hot: HotIds
     models that score the same rows can share their :func:`hot_ids`. Vectors travel in single precision
     if that holds them exactly, as it does learned ones, and are multiplied in double precision.
     """
-    hot_users, _ = hot or hot_ids(pairs)
+    hot_users, hot_movies = hot or hot_ids(pairs)
     users, movies = in_parallel(pairs.sparkSession, Shipment.of, model)
     tastes = model.users.selectExpr("uid", f"CAST(features AS {users.vector_type}) AS taste")
     traits = model.movies.selectExpr("mid", f"CAST(features AS {movies.vector_type}) AS traits")
     if not fits_broadcast(movies.n_vectors, movies.row_bytes):
-        return _predict_in_tiles(pairs, tastes, traits, how, hot_users, users, movies)
+        return _predict_in_tiles(pairs, tastes, traits, how, hot_users, hot_movies, users, movies)
     with_both = lookup(lookup(pairs, tastes, "uid", how, hot_users), F.broadcast(traits), "mid", how)
     return with_both.select(*pairs.columns, _prediction())
 
@@ -122,6 +122,7 @@ def _predict_in_tiles(
     traits: DataFrame,
     how: str,
     hot_users: list[int],
+    hot_movies: list[int],
     users: Shipment,
     movies: Shipment,
 ) -> DataFrame:
@@ -129,13 +130,16 @@ def _predict_in_tiles(
 
     A vector goes straight to all tiles of its block or shard if that makes far fewer copies than there are rows,
     and otherwise only to the tiles that need it, :func:`~reelrank.operators.tiles.in_waves`. A hot movie's rows lie
-    in all blocks, and a hot user's are dealt over them.
+    in all blocks, and a hot user's are dealt over them. Where vectors have many rows each and the grid has still
+    outgrown them, :func:`_predict_by_shard` takes over.
     """
     spark, n_pairs = pairs.sparkSession, pairs.count()
     shards = max(1, math.ceil(movies.n_vectors * movies.row_bytes / TILE_BYTES))
     blocks = math.ceil(max(users.n_vectors * users.row_bytes / TILE_BYTES, parallelism(spark) / shards))
     n_copies = {"uid": users.n_vectors * shards, "mid": movies.n_vectors * blocks}
     on_demand = {key for key in n_copies if n_copies[key] * ROWS_PER_COPY > n_pairs}
+    if on_demand and (users.n_vectors + movies.n_vectors) * ROWS_PER_COPY <= n_pairs:
+        return _predict_by_shard(pairs, tastes, traits, how, hot_users, hot_movies, shards)
 
     is_hot = fingerprint(["uid"]).isin(hot_users)
     first_tile = F.expr(f"int(pmod(xxhash64(bigint(uid)), {blocks})) * {shards}")
@@ -168,3 +172,27 @@ def _predict_in_tiles(
         return predictions_of(range(blocks))
     n_bytes = min(n_copies["uid"], n_pairs) * users.row_bytes + min(n_copies["mid"], n_pairs) * movies.row_bytes
     return in_waves(spark, blocks, shards, n_bytes, predictions_of)
+
+
+def _predict_by_shard(
+    pairs: DataFrame,
+    tastes: DataFrame,
+    traits: DataFrame,
+    how: str,
+    hot_users: list[int],
+    hot_movies: list[int],
+    shards: int,
+) -> DataFrame:
+    """Stream the rows with their users' vectors past shards of movies, which are copied only to fill the cores.
+
+    A merge join leaves a user's rows together, so the compressed shuffle holds their vector about once per shard
+    that they have rated in. A hot movie is in every tile.
+    """
+    blocks = math.ceil(parallelism(pairs.sparkSession) / shards)
+    n_tiles, is_hot = blocks * shards, fingerprint(["mid"]).isin(hot_movies)
+    shard, last = F.expr(f"int(pmod(xxhash64(bigint(mid)), {shards}))"), F.lit(n_tiles - 1)
+    tile = F.when(is_hot, F.spark_partition_id() % n_tiles).otherwise(F.spark_partition_id() % blocks * shards + shard)
+    tiles = F.when(is_hot, F.sequence(F.lit(0), last)).otherwise(F.sequence(shard, last, F.lit(shards)))
+    rows = in_tiles(lookup(pairs, tastes.hint("merge"), "uid", how, hot_users).withColumn("tile", tile), n_tiles)
+    with_both = tile_lookup(rows, traits.withColumn("tile", F.explode(tiles)), ["mid"], n_tiles, how)
+    return with_both.select(*pairs.columns, _prediction())

@@ -51,3 +51,26 @@ def test_vectors_travel_in_waves_and_in_the_narrowest_exact_type(spark, monkeypa
     assert_same_rows(found, [(*pair, known.get(pair)) for pair in pairs if how == "left" or pair in known], 1e-13)
     n_copies = [n_rows for n_rows, _ in sent]
     assert max(n_copies) < sum(n_copies) / 3 and {kind for _, kind in sent} == {f"array<{sent_as}>"}
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_the_copies_of_movie_vectors_do_not_grow_with_the_users(spark, monkeypatch, how):
+    draw, sent = np.random.default_rng(10), []
+    users, movies = (dict(enumerate(draw.normal(size=(size, 3)))) for size in (200, 60))
+    pairs = [(uid if uid % 3 else 0, mid if mid % 4 else 0) for uid, mid in draw.integers(0, [205, 62], (1_500, 2))]
+    pairs = [(int(uid), int(mid)) for uid, mid in pairs] + [(None, 1), (1, None)]
+
+    def recording(rows, copies, *arguments):
+        sent.append(copies.count() if "traits" in copies.columns else 0)
+        return skew.tile_lookup(rows, copies, *arguments)
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(factors, "TILE_BYTES", 1_500)
+    monkeypatch.setattr(factors, "tile_lookup", recording)
+    model = factors.FactorModel(vector_frame(spark, users, "uid"), vector_frame(spark, movies))
+    hot = list(spark.range(1).select(skew.fingerprint(["id"])).first())
+    found = factors.predict(model, frame(spark, pairs, "uid int, mid int"), how, [hot, hot])
+
+    known = {(uid, mid): float(users[uid] @ movies[mid]) for uid in users for mid in movies}
+    assert_same_rows(found, [(*pair, known.get(pair)) for pair in pairs if how == "left" or pair in known], 1e-13)
+    assert sum(sent) < len(movies) + session.parallelism(spark)

@@ -31,6 +31,23 @@ def test_a_large_fit_gives_the_vectors_of_a_small_one(spark, monkeypatch):
         assert_same_rows(fitted, rows, 5e-4)
 
 
+def test_users_are_fitted_once_however_many_waves_read_their_vectors(spark, monkeypatch):
+    solved, original = spark.sparkContext.accumulator(0), als.solve_blocks
+
+    def counting(lists, partners, regression):
+        solved.add(len(lists))
+        return original(lists, partners, regression)
+
+    monkeypatch.setattr(als, "solve_blocks", counting)
+    monkeypatch.setattr(als, "LARGEST_BLOCK", 150)
+    monkeypatch.setattr(als, "TILE_BYTES", 15_000)
+    start = dict(enumerate(np.random.default_rng(4).normal(size=(40, 3)).tolist()))
+    matrix = als.pack_ratings(frame(spark, RATINGS, tables.RATING_SCHEMA))
+    _, progress = als.warm_start(matrix, vector_frame(spark, start), AlsSettings(rank=3, iterations=2))
+    assert_same_rows(progress, brute_force.alternate(RATINGS, start, 0.1, 2)[-1])
+    assert solved.value == 2 * (60 + 40)
+
+
 @pytest.mark.parametrize("roomy", [True, False])
 def test_blocks_share_their_copies_of_a_vector_if_a_task_has_room(spark, monkeypatch, roomy):
     monkeypatch.setattr(als, "LARGEST_BLOCK", 150)

realtime_restart_new_model: compare two groups of movies only once

Symptom: Publishing new similarity lists costs the square of the catalog, and on a large one it outweighs the stream around it.
Evidence: From 3,726 to 37,242 movies the query is still linear (14.5 to 72.7 CPU s, 23 to 217 MB shuffled). Past one shard of 50,000, every vector is copied along a whole row and column of the grid and every cosine is computed twice.
Fix: Complete lists of such catalogs come from one half of the grid, in slightly smaller tiles, and each match goes on both movies' lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1941 -> 1328 s, shuffle 5.43 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 194 -> 194 MB; at 6 GB of input CPU 22647 -> 11938 s, shuffle 67.62 -> 45.77 GB, spill 43.02 -> 22.48 GB, read 14.03 -> 14.57 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 1711 -> 1644 MB; with hot keys, at 1 GB of input CPU 1698 -> 1294 s, shuffle 5.12 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 194 -> 194 MB.

@@ -14,6 +14,7 @@ SLAB = 256
 PANEL = 64
 ENTRIES_AT_ONCE = 4_000_000
 SCORES_AT_ONCE = 2_000_000
+MIRRORED_AT_ONCE = 500_000
 
 # Targets are screened in groups, which pays if at most a small share of them has to be looked at again.
 GROUP = 16
@@ -47,12 +48,32 @@ class Contenders(NamedTuple):
     n_matches: np.ndarray
 
 
-def match_vectors(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
+def match_vectors(tile: pa.Table, rule: MatchRule, at_once: int = SLAB) -> Iterator[pa.RecordBatch]:
     """``owner, recs, n_matches`` for each seeker with a match. Targets are the tile's rows with a ``mid``."""
     seekers = tile.select(["owner", "features", "banned"]).filter(pc.is_null(tile["mid"]))
     if 0 < len(seekers) < len(tile):
         targets = Targets(tile.select(["mid", "features", "weight"]).filter(pc.is_valid(tile["mid"])), rule)
-        yield from match_lists(seekers, targets)
+        yield from match_lists(seekers, targets, at_once)
+
+
+def match_mutually(tile: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
+    """:func:`match_vectors` for seekers that are movies. In a ``mirrored`` tile the targets get their lists too.
+
+    Matches are turned round a bounded number at a time, so a target may get several lists.
+    """
+    if not tile["mirrored"][0].as_py():
+        yield from match_vectors(tile, rule)
+        return
+    pending, n_entries = [], 0
+    for lists in match_vectors(tile, rule, PANEL):
+        yield lists
+        pending.append(lists.filter(pc.is_valid(lists["owner"].field("mid"))))
+        n_entries += len(pc.list_flatten(lists["recs"]))
+        if n_entries >= MIRRORED_AT_ONCE:
+            yield from _mirrored(pa.Table.from_batches(pending))
+            pending, n_entries = [], 0
+    if n_entries:
+        yield from _mirrored(pa.Table.from_batches(pending))
 
 
 def match_cells(seekers: pa.Table, targets: pa.Table, rule: MatchRule) -> Iterator[pa.RecordBatch]:
@@ -67,11 +88,11 @@ def match_cells(seekers: pa.Table, targets: pa.Table, rule: MatchRule) -> Iterat
             yield from match_lists(seekers.take(rows), Targets(targets.take(np.flatnonzero(homes == cell)), rule))
 
 
-def match_lists(seekers: pa.Table, targets: "Targets") -> Iterator[pa.RecordBatch]:
-    """:func:`match_vectors` for sides that are held apart."""
+def match_lists(seekers: pa.Table, targets: "Targets", at_once: int = SLAB) -> Iterator[pa.RecordBatch]:
+    """:func:`match_vectors` for sides that are held apart. At most ``at_once`` seekers are scored together."""
     rule = targets.rule
     longest_list = min(rule.limit or len(targets.mids), len(targets.mids))
-    for chunk in seekers.combine_chunks().to_batches(min(SLAB, 1 + ENTRIES_AT_ONCE // longest_list)):
+    for chunk in seekers.combine_chunks().to_batches(min(at_once, 1 + ENTRIES_AT_ONCE // longest_list)):
         rows, columns, scores, n_matches = targets.contenders(chunk["features"], chunk["banned"])
         order = _best_first(rows, in_steps(scores))
         if rule.limit is not None:
@@ -197,6 +218,21 @@ class Targets:
         return unit_rows(matrix) if self.rule.cosine else matrix
 
 
+def _mirrored(lists: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The same matches as best-first lists of the movies that are listed, a share of those movies at a time."""
+    entries, owners = pc.list_flatten(lists["recs"]), np.asarray(pc.struct_field(lists["owner"], "mid"))
+    listed, scores = (np.asarray(pc.struct_field(entries, name)) for name in ("mid", "score"))
+    ends, shares = np.cumsum(np.asarray(pc.list_value_length(lists["recs"]))), 1 + len(listed) // MIRRORED_AT_ONCE
+    for share in range(shares):
+        places = np.flatnonzero(listed % shares == share)
+        others = owners[ends.searchsorted(places, "right")]
+        order = np.lexsort((others, -in_steps(scores[places]), listed[places]))
+        mids, lengths = np.unique(listed[places], return_counts=True)
+        owner = pa.StructArray.from_arrays([mids], ["mid"]).cast(lists["owner"].type)
+        recs = to_recs(others[order].astype(np.int64), scores[places[order]], lengths)
+        yield pa.record_batch({"owner": owner, "recs": recs, "n_matches": np.zeros(len(mids), np.int64)})
+
+
 def _best_first(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """The order by row, falling score and position. Sorting all three as one integer is far faster, if they fit."""
     n_cells, shortfalls = len(rows), steps.max(initial=0) - steps

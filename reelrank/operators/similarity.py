@@ -25,7 +25,8 @@ def cosine_neighbours(
     """
     movies = vectors.select("mid", "features")
     rule = MatchRule(threshold, limit, cosine=True, round_scores=round_scores)
-    return best_matches(movies.withColumn("banned", F.expr("array(mid)")), movies, rule).select("mid", "recs")
+    seekers = movies.withColumn("banned", F.expr("array(mid)"))
+    return best_matches(seekers, movies, rule, mutual=True).select("mid", "recs")
 
 
 def ranked_pairs(lists: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from reelrank.functions.lists import RECS, best_first, first_entries
 from reelrank.kernels.arrays import gathered
-from reelrank.kernels.products import MatchRule, Targets, match_cells, match_lists, match_vectors
+from reelrank.kernels.products import MatchRule, Targets, match_cells, match_lists, match_mutually, match_vectors
 from reelrank.operators.skew import NARROW_ROW_BYTES, fingerprint, fits_broadcast, in_tiles, lookup, semi_join
 from reelrank.session import Checkpoints, block_count, materialize, parallelism, side_by_side, stage
 
@@ -154,6 +154,7 @@ def best_matches(
     rule: MatchRule,
     excluded: DataFrame | None = None,
     tile_rows: int | None = None,
+    mutual: bool = False,
 ) -> DataFrame:
     """Each seeker's other columns with its best-first list ``recs``. Seekers without a match drop out.
 
@@ -162,6 +163,7 @@ def best_matches(
     ``mid, features`` and optionally ``weight``, which ``n_matches`` sums over all matches before
     the cut. Both tables are counted first, so they should be stored or materialized.
     ``tile_rows`` bounds both sides of a tile, in place of sizes that suit the vectors and the cluster.
+    ``mutual`` says that the seekers are the unweighted targets themselves, each leaving out only its own ``mid``.
     """
     spark = seekers.sparkSession
     sides = side_by_side(spark, lambda: Shipment.of(seekers), lambda: Shipment.of(targets))
@@ -172,6 +174,9 @@ def best_matches(
         rows.withColumn("features", F.col("features").cast(wider.vector_type))
         for rows in (_seeker_rows(seekers, rule), _target_rows(targets if n_seekers else targets.limit(0), rule))
     )
+    # With one shard every list is whole as it is made, and merging parts would cost more than it saves.
+    if mutual and rule.limit is None and shards > 1:
+        return _mutual_lists(asking, offered, blocks, shards, rule)
     owner = asking.schema["owner"].dataType.names
     keys = owner if excluded is None else [name for name in excluded.columns if name != "mid"]
     block = F.pmod(fingerprint([f"owner.{key}" for key in keys]), F.lit(blocks)).cast("int")
@@ -333,6 +338,23 @@ def _grid(
     return blocks, shards
 
 
+def _mutual_lists(seekers: DataFrame, targets: DataFrame, blocks: int, shards: int, rule: MatchRule) -> DataFrame:
+    """Complete lists from one half of the grid: two groups of movies meet once, and a match goes on both lists.
+
+    There are enough groups to keep the cores busy. Two of them are smaller than a block and a shard, which leaves
+    a task room for the matches that it turns round.
+    """
+    groups = max(2 * blocks * shards // (blocks + shards) + 1, math.isqrt(2 * parallelism(seekers.sparkSession)))
+    # A seeker without an id is on nobody's list, so it has to visit every group itself.
+    low = F.when(F.col("owner.mid").isNull(), 0).otherwise(_shard_of(F.col("owner.mid"), groups))
+    left = seekers.withColumn("low", low).withColumn("high", F.expr(f"explode(sequence(low, {groups - 1}))"))
+    right = targets.where("mid IS NOT NULL").withColumn("high", _shard_of(F.col("mid"), groups))
+    right = right.withColumn("low", F.expr("explode(sequence(0, high))"))
+    place = {"tile": F.expr("int(high * (high + 1) DIV 2 + low)"), "mirrored": F.expr("low < high")}
+    left, right, n_tiles = left.withColumns(place), right.withColumns(place), groups * (groups + 1) // 2
+    return merge_lists(_score(left, right, n_tiles, rule, "mirrored", kernel=match_mutually), ["mid"], None, groups)
+
+
 def _list_schema(seekers: DataFrame) -> StructType:
     return StructType([seekers.schema["owner"], *StructType.fromDDL(f"recs {RECS}, n_matches bigint")])
 
@@ -384,7 +406,9 @@ def _with_exclusions(seekers: DataFrame, excluded: DataFrame) -> DataFrame:
     return both.selectExpr("owner", "features", "coalesce(concat(banned, excluded), banned) AS banned", "shard")
 
 
-def _score(left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *keys: str) -> DataFrame:
+def _score(
+    left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *keys: str, kernel: Callable = match_vectors
+) -> DataFrame:
     if rule.limit is not None and rule.limit < 1:
         raise ValueError("a list needs room for at least one entry")
     nobody = F.struct(*map(_blank, left.schema["owner"].dataType)).alias("owner")
@@ -392,7 +416,7 @@ def _score(left: DataFrame, right: DataFrame, n_tasks: int, rule: MatchRule, *ke
         right.select("tile", *keys, nobody, "features", _blank(left.schema["banned"]), "mid", "weight"),
         allowMissingColumns=True,
     )
-    lists = apply_per_tile(rows, n_tasks, partial(match_vectors, rule=rule), _list_schema(rows), *keys)
+    lists = apply_per_tile(rows, n_tasks, partial(kernel, rule=rule), _list_schema(rows), *keys)
     return lists.select("owner.*", "recs", "n_matches")
 
 
